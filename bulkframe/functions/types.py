@@ -298,9 +298,11 @@ class WithOffset(ValueType):
         return F.when(value.isNotNull(), self.encode(value).isNotNull())
 
     def encode(self, value: Column) -> Column:
-        return F.concat(
-            self.clock.encode(value["clock"]), UTC_OFFSET.encode(value["offset_seconds"])
-        )
+        return self.encode_parts(value["clock"], value["offset_seconds"])
+
+    def encode_parts(self, clock: Column, offset_seconds: Column) -> Column:
+        """The text of a clock and an offset that are held in two columns."""
+        return F.concat(self.clock.encode(clock), UTC_OFFSET.encode(offset_seconds))
 
     def decode(self, text: Column) -> Column:
         clock, seconds = temporal.split_offset(text)

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from bulkframe.functions.columns import ceil_div
 from bulkframe.operators.joins import skew_join
 from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, running_total
+from bulkframe.sources.folders import save
 
 SUITE = ("campaign_id", "suite")
 SIZE = (*SUITE, "input_size")
 CASE = (*SUITE, "contender", "input_size", "batch_size")
 
 _TICKS_PER_MS = 10_000
+_STEPS_PER_MAGNITUDE = 2.0**28
 
 
 def rows_per_second(size: Column, ms: Column) -> Column:
@@ -58,20 +60,21 @@ def run_stability(results: DataFrame, large_size: int) -> DataFrame:
     changes = compare_runs(results).select(
         "campaign_id", change.alias("change"), F.explode(F.array_compact(scopes)).alias("scope")
     )
-    summary = changes.groupBy(group).agg(
-        F.count("*").alias("cases"),
-        F.avg("change").alias("mean_percent"),
+    counted = save(changes.groupBy(*group, "change").count()).rows
+    summary = counted.groupBy(group).agg(
+        F.sum("count").alias("cases"),
+        (F.sum(F.col("change") * F.col("count")) / F.sum("count")).alias("mean_percent"),
         F.max("change").alias("max_percent"),
     )
     # Spark's exact median holds a whole group in memory. Ranking by ranges of the value does not.
-    magnitude = F.log1p("change") * 2.0**40
-    counted = changes.groupBy(*group, "change").count()
+    magnitude = F.log1p("change") * _STEPS_PER_MAGNITUDE
     ranked = running_total(counted, F.col("count"), [magnitude], group, ties=[F.col("change")])
     middle = ceil_div(F.col("cases"), 2)
+    median = F.col("change").alias("median_percent")
     return (
         skew_join(ranked, summary, group)
         .where(middle.between(F.col("before") + 1, F.col("before") + F.col("count")))
-        .select(*group, "cases", F.col("change").alias("median_percent"), "mean_percent", "max_percent")
+        .select(*group, "cases", median, "mean_percent", "max_percent")
     )
 
 
@@ -157,7 +160,8 @@ def winners(results: DataFrame) -> DataFrame:
 def _mean_ms(among: Column | None = None) -> Column:
     """One division of two whole numbers, so that equal means give the very same double."""
     scores = F.col("ms_per_op") if among is None else F.when(among, F.col("ms_per_op"))
-    return F.try_divide((F.sum(scores) * _TICKS_PER_MS).cast("double"), F.count(scores) * _TICKS_PER_MS)
+    ticks = (F.sum(scores) * _TICKS_PER_MS).cast("double")
+    return F.try_divide(ticks, F.count(scores) * _TICKS_PER_MS)
 
 
 def _means(results: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bulkframe.functions.columns import all_of, any_of, check_names, named, pick
 from bulkframe.operators.feed import Feed
 from bulkframe.operators.joins import skew_join
+from bulkframe.operators.lookup import find_rows
 from bulkframe.operators.positions import expand_runs, number_runs
 from bulkframe.sources.target_table import SCHEMA
 
@@ -75,8 +76,7 @@ class Unique:
     def stored_before(self, feed: Feed, stored: DataFrame) -> DataFrame:
         """The rows whose key is in ``stored``, within their schema if that has schemas."""
         key = [*({SCHEMA} & set(stored.columns)), *self.columns]
-        taken = skew_join(feed.rows, stored.select(*map(named, key)), key, "left_semi")
-        return _every_copy(feed.with_rows(taken))
+        return _every_copy(feed.with_rows(find_rows(feed.rows, stored, key)))
 
 
 class ForeignKey:
@@ -144,7 +144,8 @@ def first_violations(feed: Feed, found: DataFrame, constraints: Sequence[Constra
     """Of the `violations` ``found``, the one that each call meets first, for `Feed.locate`."""
     first = F.min(F.struct(F.col(feed.order).alias("fault_id"), "spared", "rule")).alias("first")
     rule = describe_rule(constraints, F.col("first.rule"))
-    return found.groupBy(feed.call).agg(first).select(feed.call, "first.fault_id", "first.spared", *rule)
+    by_call = found.groupBy(feed.call).agg(first)
+    return by_call.select(feed.call, "first.fault_id", "first.spared", *rule)
 
 
 def list_violations(feed: Feed, found: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:

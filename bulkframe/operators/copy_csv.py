@@ -32,6 +32,28 @@ def batch_payloads(lines: DataFrame, batch: Sequence[str]) -> DataFrame:
     return lines.groupBy(*batch).agg(F.count("*").alias("row_count"), payload.alias("payload"))
 
 
+def verify_batches(sent: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``row_count``, ``file_bytes`` and ``checksum`` of each ``batch_no`` of stored records.
+
+    The checksum is the sum of the CRC-32 of every ``record_no``, a colon and ``record``, so it
+    depends on their order. A batch that differs from what was ``sent`` fails the job.
+    """
+    numbered = F.concat_ws(":", "record_no", "record").cast("binary")
+    facts = F.struct(
+        F.count("record").alias("row_count"),
+        F.sum(F.octet_length("record") + 1).alias("file_bytes"),
+        F.sum(F.crc32(numbered)).alias("checksum"),
+    )
+    expected, found = (
+        records.groupBy("batch_no").agg(facts.alias(side))
+        for records, side in ((sent, "sent"), (stored, "stored"))
+    )
+    mismatch = F.raise_error(F.format_string("batch %s differs from what was sent", "batch_no"))
+    verified = F.when(F.col("sent") == F.col("stored"), F.col("stored")).otherwise(mismatch)
+    both = expected.join(found, "batch_no", "full").withColumn("verified", verified)
+    return both.where(F.col("verified").isNotNull()).select("batch_no", "stored.*")
+
+
 def split_files(files: DataFrame, content: str = "content") -> DataFrame:
     """The records of files that are held in a text column. The other columns are kept."""
     others = [named(name) for name in files.columns if name != content]
@@ -61,23 +83,19 @@ def decode_records(
 ) -> DataFrame:
     """Typed rows from records that must all be sound. Any fault fails the job."""
     width = len(mapping.columns)
-    fields = framing.split_fields(F.col("record"))
-    framed = F.when(F.col("well_formed"), fields).otherwise(_refusal("is malformed"))
-    split = records.where(F.col("record_no").isNotNull() | ~F.col("well_formed"))
-    decoded = split.withColumn("fields", framed).withColumn(
-        "_row", F.struct(*decoded_fields(mapping))
+    fields = (
+        F.when(~F.col("well_formed"), _refusal("the file is malformed"))
+        .when(F.size("fields") != width, _refusal(f"expected {width} fields"))
+        .otherwise(F.col("fields"))
     )
     values = []
-    for place, column in enumerate(mapping.columns):
-        value = F.col("_row")[column.name]
-        allowed = value.isNotNull() | (F.get("fields", place).isNull() & column.nullable)
-        checked = (
-            F.when(F.size("fields") != width, _refusal(f"does not have {width} fields"))
-            .when(allowed, value)
-            .otherwise(_refusal(f"has a bad value in column {column.name!r}"))
-        )
-        values.append(checked.alias(column.name))
-    return decoded.select(*values, *keep)
+    for place, (column, value) in enumerate(zip(mapping.columns, decoded_fields(mapping))):
+        bad = _refusal(f"bad value in column {column.name!r}")
+        if column.nullable:
+            bad = F.when(F.get("fields", place).isNotNull(), bad)
+        values.append(F.coalesce(value, bad).alias(column.name))
+    not_empty = records.where(F.col("record_no").isNotNull() | ~F.col("well_formed"))
+    return with_fields(not_empty).withColumn("fields", fields).select(*values, *keep)
 
 
 def field_errors(records: DataFrame, mapping: TableMapping) -> DataFrame:
@@ -95,6 +113,7 @@ def audit_files(records: DataFrame, mapping: TableMapping, *, check_values: bool
     """
     declared = F.col("declared_rows") if "declared_rows" in records.columns else F.lit(None)
     record_no = F.col("record_no")
+    parsed_so_far = F.when(F.col("well_formed"), F.coalesce(record_no, F.lit(0)))
     error = F.when(F.lit(check_values) & record_no.isNotNull(), F.coalesce(*_field_errors(mapping)))
     files = (
         with_fields(records)
@@ -103,7 +122,7 @@ def audit_files(records: DataFrame, mapping: TableMapping, *, check_values: bool
         .agg(
             F.count_if(F.coalesce(record_no == 1, F.lit(True))).alias("deliveries"),
             F.max(declared.cast("bigint")).alias("declared_rows"),
-            F.max(F.when(F.col("well_formed"), F.coalesce(record_no, F.lit(0)))).alias("parsed_rows"),
+            F.max(parsed_so_far).alias("parsed_rows"),
             F.min(F.when(F.size("fields") != len(mapping.columns), record_no)).alias("misshapen"),
             F.min(F.when(F.col("error").isNotNull(), F.struct(record_no, "error"))).alias("bad"),
         )
@@ -168,6 +187,5 @@ def _field_errors(mapping: TableMapping) -> list[Column]:
 
 
 def _refusal(fault: str) -> Column:
-    record = F.concat(F.lit("record "), F.col("record_no").cast("string"), F.lit(" of"))
-    file = F.col("file_id").cast("string")
-    return F.raise_error(F.concat_ws(" ", record, F.lit("file"), file, F.lit(fault)))
+    place = F.format_string("file %s, record %s: %s", "file_id", "record_no", F.lit(fault))
+    return F.raise_error(place)

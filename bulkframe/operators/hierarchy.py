@@ -76,7 +76,8 @@ def ancestors(wanted: DataFrame, rows: DataFrame, id_column: str, parent_column:
 
 def _climb(climbing: DataFrame, known: DataFrame) -> DataFrame:
     """Move each open pointer to where the row that it points at points."""
-    targets = known.select(F.col("node").alias("up"), F.struct("up", "hops", "verdict").alias("next"))
+    onward = F.struct("up", "hops", "verdict").alias("next")
+    targets = known.select(F.col("node").alias("up"), onward)
     dead_end = F.when(F.col("next").isNull(), "missing_ancestor")
     return skew_join(climbing, targets, "up", "left").select(
         "node",

@@ -25,14 +25,14 @@ def skew_join(
 
     Joining on the key and its hash matches the same rows, but gives the join a partitioning that
     no neighbouring step shares. So hot keys are always split, and a later aggregate combines the
-    pieces before it shuffles.
+    pieces before it shuffles. With the hash first, sorting also compares numbers, not long texts.
     """
     keys = [on] if isinstance(on, str) else list(on)
     hashed = [key for key in keys if _hash_alike(rows.schema[key], per_key.schema[key])]
     if not hashed:
         return rows.join(per_key, keys, how)
     key_hash = F.xxhash64(*map(named, hashed)).alias(_HASH)
-    joined = rows.select("*", key_hash).join(per_key.select("*", key_hash), [*keys, _HASH], how)
+    joined = rows.select("*", key_hash).join(per_key.select("*", key_hash), [_HASH, *keys], how)
     return joined.drop(_HASH)
 
 

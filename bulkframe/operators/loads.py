@@ -25,7 +25,7 @@ from bulkframe.operators.constraints import (
 )
 from bulkframe.operators.feed import Feed
 from bulkframe.operators.mapping import TableMapping
-from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, expand_runs, fold_copies, number_runs
+from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, fold_copies, number_rows
 from bulkframe.sources.folders import save
 from bulkframe.sources.target_table import SCHEMA, TargetTable
 from bulkframe.sources.workspace import Workspace
@@ -54,7 +54,7 @@ class WriteResult:
 
 
 def mapped_items(feed: Feed, mapping: TableMapping) -> tuple[Feed, list[RowRule]]:
-    """The feed as flat rows, and the rules that hold for every load: an item, of the right types."""
+    """The feed as flat rows, and the rules of every load: no null item and no misfit value."""
     items = feed.select(*mapping.values(feed.rows, feed.item), feed.null_item.alias(_NULL_ITEM))
     misfits = [RowRule("wrong_type", (name,), test) for name, test in mapping.misfits().items()]
     return items, [RowRule("null_item", (), F.col(_NULL_ITEM)), *misfits]
@@ -111,7 +111,7 @@ def judge_loads(
 
 
 def successful_items(feed: Feed, mapping: TableMapping, verdicts: DataFrame) -> Feed:
-    """The mapped items of the calls that `judge_loads` passed, with their schema if they have one."""
+    """The mapped items of the calls whose outcome is ``ok``, with their schema if any."""
     passed = _destinations(verdicts.where(F.col("outcome") == OK), feed)
     return feed.select(*mapping.values(feed.rows, feed.item)).of(passed)
 
@@ -136,7 +136,7 @@ def insert_loads(
     verdicts = workspace.report("loads", judged, kept=total("rows_kept"))
     rows = successful_items(feed, mapping, verdicts.rows).rows
     if autocommit:
-        rows = rows.unionByName(_finished_batches(feed, mapping, verdicts.rows).select(rows.columns))
+        rows = rows.unionByName(_finished_batches(feed, mapping, verdicts.rows))
     table.append(storable(rows, table, mapping), expected_rows=verdicts.measures["kept"])
     return verdicts.rows
 
@@ -157,9 +157,9 @@ def insert_with_quarantine(
     """
     items, rules = mapped_items(feed, mapping)
     rules += [each for each in constraints if not isinstance(each, Unique)]
-    distinct = items.with_rows(fold_copies(items.rows, [feed.order]))
     faults = _first_fault_of_each(items, rules, None)
-    routed = routing.route_rows(distinct.with_rows(distinct.rows.join(faults, feed.order, "left")), calls)
+    distinct = fold_copies(items.rows, [feed.order]).join(faults, feed.order, "left")
+    routed = routing.route_rows(items.with_rows(distinct), calls)
     screened = save(routed.withColumn("disposition", F.coalesce("refusal", "fault")).drop("fault"))
 
     judged, sound = screened.rows, F.col("disposition").isNull()
@@ -172,7 +172,7 @@ def insert_with_quarantine(
 
     loaded = table.stage(storable(judged.where(sound), table, mapping))
     set_aside = quarantine.stage(storable(judged.where(~sound), quarantine, mapping))
-    verify_count("items loaded or quarantined", screened.count, loaded.row_count + set_aside.row_count)
+    verify_count("items placed", screened.count, loaded.row_count + set_aside.row_count)
     quarantine.commit([set_aside])
     table.commit([loaded])
 
@@ -191,9 +191,9 @@ def _finished_batches(feed: Feed, mapping: TableMapping, verdicts: DataFrame) ->
     """The items that failed calls committed before their fault. Only these calls are numbered."""
     stopped = verdicts.where((F.col("outcome") != OK) & (F.col("rows_kept") > 0))
     items = feed.select(*mapping.values(feed.rows, feed.item))
-    runs = number_runs(items.of(_destinations(stopped, feed, "rows_kept")).rows, feed.order, [feed.call])
-    room = F.col("rows_kept") - F.col("position") + 1
-    return expand_runs(runs.where(room > 0).withColumn("copies", F.least("copies", room)), [feed.call])
+    rows = items.of(_destinations(stopped, feed, "rows_kept")).rows
+    numbered = number_rows(rows, feed.order, [feed.call])
+    return numbered.where(F.col("position") <= F.col("rows_kept")).drop("position", "rows_kept")
 
 
 def _first_fault_of_each(

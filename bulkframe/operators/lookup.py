@@ -100,9 +100,10 @@ def missing_keys(asked: DataFrame, found: DataFrame, key: Sequence[str]) -> Data
 class Lookups:
     """Many independent lookups of one target, answered together.
 
-    Building it checks every lookup and writes the report ``refused_lookups``. With ``calls``,
-    which carry a ``target_schema`` and a ``refusal``, each lookup sees its own schema only and
-    keys without a call are ignored.
+    Building it checks every lookup and writes the report ``lookups``, which gives each refused one
+    its ``refusal`` and the ``key_position`` and ``column_name`` of its first null. With ``calls``,
+    which carry a ``target_schema`` and a ``refusal``, each lookup sees its own schema only, keys
+    without a call are ignored, and the report lists the accepted calls too.
     """
 
     def __init__(
@@ -120,16 +121,16 @@ class Lookups:
         refusals = null_key_errors(staged, self.key).select(
             keys.call, F.lit(NULL_KEY).alias("refusal"), "key_position", "column_name"
         )
-        if calls is not None:
-            refusals = refusals.join(routing.accepted(calls), keys.call, "left_semi").unionByName(
-                routing.refused(calls).select(keys.call, "refusal"), allowMissingColumns=True
-            )
-        self.refused = workspace.report("refused_lookups", refusals).rows
         if calls is None:
+            self.refused = workspace.report("lookups", refusals).rows
             self.keys = staged.without(self.refused)
             self.calls = self.keys.rows.select(keys.call).distinct()
         else:
-            self.calls = routing.accepted(calls).join(self.refused, keys.call, "left_anti")
+            judged = calls.join(refusals.drop("refusal"), keys.call, "left")
+            judged = routing.refuse(judged, NULL_KEY, F.col("key_position").isNotNull())
+            verdicts = workspace.report("lookups", judged).rows
+            self.refused = routing.refused(verdicts)
+            self.calls = routing.accepted(verdicts).drop("key_position", "column_name")
             self.keys = staged.of(self.calls)
 
     def found(self) -> DataFrame:

@@ -7,22 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bulkframe.functions.columns import first_match, named
+from bulkframe.functions.columns import all_of, first_match, named
 from bulkframe.operators.joins import skew_join
 from bulkframe.sources.target_table import Commit, TargetTable
 
 
-def one_per_key(rows: DataFrame, key: Sequence[str], order: str, *, last: bool = False) -> DataFrame:
-    """The first, or last, row of each key. Rows compete before the shuffle, so hot keys are cheap."""
+def one_per_key(
+    rows: DataFrame, key: Sequence[str], order: str, *, last: bool = False
+) -> DataFrame:
+    """The first, or last, row of each key. Rows compete before the shuffle, so hot keys fold."""
+    columns = [named(name) for name in key]
     others = F.struct(*(named(name) for name in rows.columns if name not in key))
-    winner = (F.max_by if last else F.min_by)(others, named(order))
-    return rows.groupBy(*map(named, key)).agg(winner.alias("_row")).select(*map(named, key), "_row.*")
+    winner = (F.max_by if last else F.min_by)(others, named(order)).alias("_row")
+    # This aggregate sorts its input, which is much faster by a number than by texts.
+    return rows.groupBy(F.xxhash64(*columns), *columns).agg(winner).select(*columns, "_row.*")
 
 
 def insert_absent(table: TargetTable, rows: DataFrame, key: Sequence[str], order: str) -> Commit:
     """Append the first row of each key that the table lacks. A repeat of the call adds nothing."""
     stored_keys = table.read().select(*map(named, key)).distinct()
-    return table.append(one_per_key(rows, key, order).join(stored_keys, list(key), "left_anti"))
+    return table.append(skew_join(one_per_key(rows, key, order), stored_keys, key, "left_anti"))
 
 
 def upsert(
@@ -34,22 +38,22 @@ def upsert(
     column ``change_kind``, if the table has one, is set to inserted, updated or unchanged.
     """
     stored = table.read().drop("change_kind")
+    columns = [named(name) for name in key]
     values = [name for name in stored.columns if name not in key]
-    incoming = one_per_key(rows, key, order, last=True)
+    row = F.struct(*map(named, values))
+    incoming = one_per_key(rows, key, order, last=True).select(*columns, row.alias("_new"))
+    both = skew_join(stored.select(*columns, row.alias("_old")), incoming, key, "full")
+
     old, new = F.col("_old"), F.col("_new")
-    sides = [
-        side.select(*map(named, key), F.struct(*map(named, values)).alias(name))
-        for side, name in ((stored, "_old"), (incoming, "_new"))
-    ]
     merged = [
         (F.coalesce(new, old) if name in updatable else F.coalesce(old, new))[name].alias(name)
         for name in values
     ]
     if "change_kind" in table.columns.names:
-        before, after = (F.struct(*(side[name].alias(name) for name in updatable)) for side in (old, new))
-        kinds = [("inserted", old.isNull()), ("updated", new.isNotNull() & (before != after))]
-        merged.append(first_match(kinds, "unchanged").alias("change_kind"))
-    return table.replace(sides[0].join(sides[1], list(key), "full").select(*map(named, key), *merged))
+        same = new.isNull() | all_of(old[name].eqNullSafe(new[name]) for name in updatable)
+        kind = first_match([("inserted", old.isNull()), ("unchanged", same)], "updated")
+        merged.append(kind.alias("change_kind"))
+    return table.replace(both.select(*columns, *merged))
 
 
 def compare_with_stored(
@@ -62,8 +66,8 @@ def compare_with_stored(
     """
     content = F.struct(*map(named, columns)).alias("_content")
     versions = stored.select(*map(named, key), content).distinct()
-    keys = versions.drop("_content").distinct()
-    known = skew_join(rows.select("*", content), keys.withColumn("_known", F.lit(True)), key, "left")
+    keys = stored.select(*map(named, key), F.lit(True).alias("_known")).distinct()
+    known = skew_join(rows.select("*", content), keys, key, "left")
     same = skew_join(known, versions.withColumn("_same", F.lit(True)), [*key, "_content"], "left")
     verdict = first_match([("equal", F.col("_same")), ("different", F.col("_known"))], "missing")
     return same.select(*map(named, rows.columns), verdict.alias("verdict"))

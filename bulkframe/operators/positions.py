@@ -1,12 +1,14 @@
 """Positions and batches in input order, for groups of any size.
 
 ``row_number`` over a load would sort the whole load in one task. Here the ids that give the order
-are cut into ranges by their high bits, and a row's position is the size of all earlier ranges
-plus its place in its own. The cuts depend on nothing but the ids, so a task that runs again gives
-the same numbers, and the largest window is bounded whatever the data: 2**16 rows, or 2**24 counts.
-
-Copies of a row share its id and would share a range, so they are first folded into a *run*: one
-row with its number of ``copies``. `expand_runs` unfolds them again, spread over many tasks.
+are cut into ranges by their high bits. A first, narrow pass counts the rows of each range; a row's
+position is then the size of all earlier ranges plus its place in its own. Where there are too many
+ranges to add up in one task, they are cut into coarser ranges in the same way.
+
+The cuts depend on nothing but the ids, so a task that runs again gives the same numbers, and a
+range holds at most 2**16 ids however they are spread. Only copies of a row, which share its id,
+can crowd a range. Then they are folded into a *run*, one row with its number of ``copies``, and
+unfolded in many tasks once they are numbered.
 """
 
 from __future__ import annotations
@@ -17,12 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bulkframe.errors import MappingError
-from bulkframe.functions.columns import ceil_div, named
+from bulkframe.functions.columns import ceil_div, div, named
+from bulkframe.sources.folders import save
 
 DEFAULT_BATCH_SIZE = 1000
 
+WINDOW_ROWS = 2**17
+
 _RANGE_SHIFTS = (40, 16, 0)
-_STRETCH_ROWS = 8192
+_STRETCH_ROWS = 2**14
 
 
 def check_batch_size(batch_size: int) -> int:
@@ -32,6 +37,23 @@ def check_batch_size(batch_size: int) -> int:
     return batch_size
 
 
+def number_rows(rows: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, from 1 in each ``by`` group, by the integer id ``order``."""
+    ranges = _Ranges(rows, F.lit(1), _cuts([named(order)]), by)
+    if ranges.heaviest <= WINDOW_ROWS:
+        return ranges.place(rows, F.lit(1), "position", first=1)
+    runs = fold_copies(rows, [*by, order])
+    return expand_runs(ranges.place(runs, F.col("copies"), "position", first=1), by)
+
+
+def cut_batches(
+    rows: DataFrame, order: str, batch_size: Column | int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``position`` and ``batch_no``, both from 1. Only a group's last batch may be short."""
+    size = batch_size if isinstance(batch_size, Column) else check_batch_size(batch_size)
+    return number_rows(rows, order, by).withColumn("batch_no", ceil_div(F.col("position"), size))
+
+
 def running_total(
     rows: DataFrame,
     weight: Column,
@@ -44,13 +66,7 @@ def running_total(
 
     ``order`` are integer expressions that few rows of a group share; ``ties`` order those that do.
     """
-    weighted = rows.withColumn("_weight", weight)
-    return _add_before(weighted, weighted, order, by, ties)
-
-
-def number_rows(rows: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, from 1 in each ``by`` group, to rows whose ``order`` ids are distinct."""
-    return _as_position(running_total(rows, F.lit(1), [named(order)], by))
+    return _Ranges(rows, weight, _cuts(order), by).place(rows, weight, "before", ties=ties)
 
 
 def fold_copies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -61,83 +77,68 @@ def fold_copies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
 
 def number_runs(rows: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
     """Fold copies into runs, and add the ``position`` of the first copy of each run."""
-    runs = fold_copies(rows, [*by, order]).withColumn("_weight", F.col("copies"))
-    # Range sizes come from the unfolded ids, which need no shuffle of their own to be counted.
-    census = rows.withColumn("_weight", F.lit(1))
-    return _as_position(_add_before(runs, census, [named(order)], by))
+    ranges = _Ranges(rows, F.lit(1), _cuts([named(order)]), by)
+    return ranges.place(fold_copies(rows, [*by, order]), F.col("copies"), "position", first=1)
 
 
-def expand_runs(
-    runs: DataFrame, by: Sequence[str] = (), stretch_rows: Column | int = _STRETCH_ROWS
-) -> DataFrame:
-    """One row for each position of each run.
-
-    Runs are cut at every ``stretch_rows`` positions and shuffled before they unfold, so a long run
-    unfolds in many tasks. The result is partitioned by ``by`` and the added ``stretch`` number.
-    """
-    first, size, stretch = F.col("position"), F.lit(stretch_rows), F.col("stretch")
+def expand_runs(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row for each position of each run. A long run is cut and shuffled before it unfolds."""
+    first, stretch = F.col("position"), F.col("_stretch")
     last = first + F.col("copies") - 1
-    stretches = F.sequence(ceil_div(first, size), ceil_div(last, size))
-    positions = F.sequence(F.greatest(first, (stretch - 1) * size + 1), F.least(last, stretch * size))
+    stretches = F.sequence(div(first, _STRETCH_ROWS), div(last, _STRETCH_ROWS))
+    start = stretch * _STRETCH_ROWS
+    positions = F.sequence(F.greatest(first, start), F.least(last, start + (_STRETCH_ROWS - 1)))
     return (
-        runs.withColumn("stretch", F.explode(stretches))
+        runs.withColumn("_stretch", F.explode(stretches))
         .repartition(*map(named, by), stretch)
         .withColumn("position", F.explode(positions))
-        .drop("copies")
+        .drop("copies", "_stretch")
     )
 
 
-def cut_batches(
-    rows: DataFrame, order: str, batch_size: Column | int, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``position`` and ``batch_no`` to every row, copies included.
-
-    A ``stretch`` holds whole batches and lies in one partition, so grouping by ``by``, ``stretch``
-    and ``batch_no``, or writing a file for each batch, needs no further shuffle.
-    """
-    size = F.lit(batch_size if isinstance(batch_size, Column) else check_batch_size(batch_size))
-    whole_batches = ceil_div(F.lit(_STRETCH_ROWS), size) * size
-    numbered = expand_runs(number_runs(rows, order, by), by, whole_batches)
-    return numbered.withColumn("batch_no", ceil_div(F.col("position"), size))
-
-
-def _add_before(
-    rows: DataFrame,
-    census: DataFrame,
-    order: Sequence[Column],
-    by: Sequence[str],
-    ties: Sequence[Column] = (),
-) -> DataFrame:
-    *cuts, exact = (F.shiftright(key.cast("bigint"), n) for key in order for n in _RANGE_SHIFTS)
-    ranges = {f"_range{level}": cut for level, cut in enumerate(cuts)}
-    finest = [*by, *ranges]
-    starts = _range_starts(census.withColumns(ranges), finest, len(ranges))
-    unplaced = F.raise_error("a row with a null order or group has no position")
-    return (
-        rows.withColumns(ranges)
-        .withColumn("before", _earlier_weight(finest, [exact, *ties]))
-        .join(starts, finest, "left")
-        .withColumn("before", F.col("before") + F.coalesce("_start", unplaced))
-        .drop("_weight", "_start", *ranges)
-    )
+def _cuts(order: Sequence[Column]) -> list[Column]:
+    """Ever finer ranges of the order, ending with the order itself."""
+    return [F.shiftright(key.cast("bigint"), bits) for key in order for bits in _RANGE_SHIFTS]
 
 
-def _range_starts(rows: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
-    """``_start``, the weight before each range; the last ``levels`` keys are nested ranges."""
-    *enclosing, own = keys
-    sizes = rows.groupBy(*map(named, keys)).agg(F.sum("_weight").alias("_weight"))
-    within = sizes.withColumn("_within", _earlier_weight(enclosing, [F.col(own)]))
-    if levels == 1:
-        return within.select(*map(named, keys), F.col("_within").alias("_start"))
-    placed = within.join(_range_starts(sizes, enclosing, levels - 1), enclosing, "left")
-    return placed.select(*map(named, keys), (F.col("_start") + F.col("_within")).alias("_start"))
-
-
-def _earlier_weight(group: Sequence[str], order: Sequence[Column]) -> Column:
+def _weight_before(weight: Column, group: Sequence[str], order: Sequence[Column]) -> Column:
     window = Window.partitionBy(*map(named, group)).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("_weight").over(so_far) - F.col("_weight")
-
-
-def _as_position(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("position", F.col("before") + 1).drop("before")
+    return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - weight
+
+
+class _Ranges:
+    """The ranges that all but the last of ``cuts`` make of some rows, weighed in one pass."""
+
+    def __init__(self, rows: DataFrame, weight: Column, cuts: Sequence[Column], by: Sequence[str]):
+        *coarse, self._order = cuts
+        self._columns = {f"_range{level}of{len(cuts)}": cut for level, cut in enumerate(coarse)}
+        self._keys = [*by, *self._columns]
+        ranges = rows.withColumns(self._columns).groupBy(*map(named, self._keys))
+        size = F.col("_size")
+        sizes = save(ranges.agg(F.sum(weight).alias("_size")), heaviest=F.max(size))
+        self.heaviest = sizes.measures["heaviest"] or 0
+
+        levels = [F.col(name) for name in self._columns]
+        if sizes.count <= WINDOW_ROWS or len(levels) == 1:
+            starts = sizes.rows.withColumn("_first", _weight_before(size, by, levels))
+        else:
+            starts = _Ranges(sizes.rows, size, levels, by).place(sizes.rows, size, "_first")
+        self._starts = starts.select(*map(named, self._keys), F.col("_first").alias("_start"))
+
+    def place(
+        self,
+        rows: DataFrame,
+        weight: Column,
+        name: str,
+        first: int = 0,
+        ties: Sequence[Column] = (),
+    ) -> DataFrame:
+        """Add the column ``name``: ``first`` plus the weight that comes before each row."""
+        start = F.coalesce("_start", F.raise_error("a row with a null order or group has no place"))
+        return (
+            rows.withColumns(self._columns)
+            .withColumn(name, _weight_before(weight, self._keys, [self._order, *ties]))
+            .join(self._starts, self._keys, "left")
+            .withColumn(name, start + F.col(name) + first)
+            .drop("_start", *self._columns)
+        )

@@ -19,20 +19,55 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bulkframe.functions.columns import first_match, named
+from bulkframe.operators import routing
+from bulkframe.operators.feed import Feed
 from bulkframe.operators.joins import skew_join
+from bulkframe.operators.loads import OK
 from bulkframe.operators.positions import running_total
 from bulkframe.sources.folders import Saved, save
+from bulkframe.sources.target_table import SCHEMA
 
 CLAIMS_PER_TASK = 200_000
 
-_KEY = ["scope", "key"]
+_KEY = [SCHEMA, "key"]
+
+
+def judge_in_turn(calls: DataFrame, items: Feed, key: str, stored: DataFrame) -> DataFrame:
+    """The ``outcome``, ``blocked_by`` and ``rows_kept`` of each call, under a unique ``key``.
+
+    ``calls`` carry a ``target_schema``, a ``refusal`` and an integer ``turn``. Besides its refusal,
+    a call fails as ``invalid`` (a null or repeated key), ``stored_conflict`` or ``load_conflict``.
+    """
+    loads = calls.select(F.col(items.call).alias("load"), SCHEMA, "refusal", "turn")
+    uses = items.rows.groupBy(F.col(items.call).alias("load"), named(key).alias("key")).count()
+    taken = stored.select(SCHEMA, named(key).alias("key"), F.lit(True).alias("taken")).distinct()
+    routed = skew_join(uses, routing.accepted(loads), "load")
+    claims = save(skew_join(routed, taken, _KEY, "left")).rows
+
+    invalid = F.bool_or(F.col("key").isNull() | (F.col("count") > 1))
+    fault = first_match([("invalid", invalid), ("stored_conflict", F.bool_or("taken"))])
+    screened = save(claims.groupBy("load").agg(F.sum("count").alias("size"), fault.alias("fault")))
+    sound = screened.rows.where(F.col("fault").isNull())
+    competing = skew_join(claims.select(*_KEY, "load", "turn"), sound, "load", "left_semi")
+
+    conflict = F.when(F.col("blocked_by").isNotNull(), "load_conflict")
+    outcome = F.coalesce("refusal", "fault", conflict, F.lit(OK))
+    judged = loads.join(screened.rows, "load", "left")
+    return judged.join(blocked_loads(competing), "load", "left").select(
+        F.col("load").alias(items.call),
+        SCHEMA,
+        outcome.alias("outcome"),
+        "blocked_by",
+        F.coalesce(F.when(outcome == OK, F.col("size")), F.lit(0)).alias("rows_kept"),
+    )
 
 
 def blocked_loads(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
     """Each ``load`` that fails, and ``blocked_by``: the earliest committed load in its way.
 
-    ``claims`` has one row for each ``load`` and ``key``, with the load's ``scope``, within which
-    keys are unique, and its integer ``turn``. Loads run by turn, then by their integer id.
+    ``claims`` has one row for each ``load`` and ``key``, with the load's ``target_schema`` and its
+    integer ``turn``. Loads run by turn, then by their integer id.
     """
     contested = _contested(claims)
     committed = [contested.rows.select("load").where(F.lit(False))]
@@ -76,18 +111,18 @@ def _unopposed(claims: DataFrame) -> DataFrame:
 
 
 def _earliest(claims: DataFrame, limit: int) -> DataFrame:
-    """The claims of as many of each scope's earliest loads as have ``limit`` claims in all."""
-    sizes = claims.groupBy("scope", "turn", "load").count()
-    queued = running_total(sizes, F.col("count"), [F.col("turn"), F.col("load")], ["scope"])
+    """The claims of as many of each schema's earliest loads as have ``limit`` claims in all."""
+    sizes = claims.groupBy(SCHEMA, "turn", "load").count()
+    queued = running_total(sizes, F.col("count"), [F.col("turn"), F.col("load")], [SCHEMA])
     front = queued.where(F.col("before") + F.col("count") <= limit).select("load")
     return skew_join(claims, front, "load", "left_semi")
 
 
 def _play_in_order(claims: DataFrame) -> DataFrame:
-    """The loads that commit. Each scope goes to one task, so callers bound its claims."""
+    """The loads that commit. Each schema goes to one task, so callers bound its claims."""
 
-    def play(scope: pd.DataFrame) -> pd.DataFrame:
-        ordered = scope.sort_values(["turn", "load"])
+    def play(of_one_schema: pd.DataFrame) -> pd.DataFrame:
+        ordered = of_one_schema.sort_values(["turn", "load"])
         loads = ordered["load"].to_numpy()
         keys, distinct = pd.factorize(ordered["key"])
         starts = np.flatnonzero(np.r_[True, loads[1:] != loads[:-1]])
@@ -98,4 +133,4 @@ def _play_in_order(claims: DataFrame) -> DataFrame:
                 taken[wanted] = commits[place] = True
         return pd.DataFrame({"load": loads[starts[commits]]})
 
-    return claims.groupBy("scope").applyInPandas(play, "load bigint")
+    return claims.groupBy(SCHEMA).applyInPandas(play, "load bigint")

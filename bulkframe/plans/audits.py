@@ -39,7 +39,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every constraint that each item would break in its schema, not just the first."""
     catalog = Catalog(spark, data_dir)
     feed, rules = catalog.items(), catalog.constraints()
-    calls = routing.accepted(catalog.customer_loads())
+    calls = routing.accepted(catalog.load_routes())
     items = feed.where(~feed.null_item).select(*PRODUCT.values(feed.rows, feed.item))
     found = constraints.violations(items, rules, catalog.table("products"), calls)
     return constraints.list_violations(feed.of(calls, "left_semi"), found, rules).select(
@@ -58,7 +58,7 @@ def load_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     items = catalog.items().select().of(calls.where(F.col("batch_size") > 0))
     return (
         cut_batches(items.rows, "item_id", F.col("batch_size"), ["load_id"])
-        .groupBy("load_id", "stretch", "batch_no")
+        .groupBy("load_id", "batch_no")
         .agg(
             F.min("position").alias("first_position"),
             F.max("position").alias("last_position"),
@@ -66,7 +66,6 @@ def load_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("item_id").alias("last_item_id"),
             F.count("*").alias("row_count"),
         )
-        .drop("stretch")
     )
 
 
@@ -93,7 +92,7 @@ def load_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before an import, count each load's new, changed, unchanged and keyless items."""
     catalog = Catalog(spark, data_dir)
-    feed, calls = catalog.items(), routing.accepted(catalog.customer_loads())
+    feed, calls = catalog.items(), routing.accepted(catalog.load_routes())
     compared = ["category", "name", "price", "status"]
     items = feed.select(*PRODUCT.only("sku", *compared).values(feed.rows, feed.item)).of(calls)
     checked = compare_with_stored(items.rows, catalog.table("products"), BUSINESS_KEY, compared)

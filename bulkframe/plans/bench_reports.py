@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.operators import bench_stats, bench_summary
-from bulkframe.sources.bench_json import parse_results, write_summary_csv
+from bulkframe.sources.bench_json import parse_results, read_result_files, write_summary_csv
 from bulkframe.sources.folders import save
 from bulkframe.sources.tables import read_table
 from bulkframe.sources.workspace import Workspace
@@ -23,14 +23,24 @@ OVERHEADS = {
 
 def bench_summary_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the raw JSON result files into a CSV summary, and return its rows."""
-    return write_summary(read_table(spark, data_dir, "bench_files"), Workspace(spark, out_dir))
+    return _write_summary(read_table(spark, data_dir, "bench_files"), Workspace(spark, out_dir))
 
 
 def bench_paired_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair the default-target and runtime-target results into a CSV, and return its rows."""
     files = read_table(spark, data_dir, "bench_files")
     paired = files.where(F.col("profile").startswith("multi-schema"))
-    return write_paired_summary(paired, Workspace(spark, out_dir))
+    return _write_paired_summary(paired, Workspace(spark, out_dir))
+
+
+def bench_summary_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Flatten the JSON result files that lie in a folder into a CSV summary."""
+    return _write_summary(read_result_files(spark, folder), Workspace(spark, out_dir))
+
+
+def bench_paired_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Pair the results of the JSON files that lie in a folder into a CSV."""
+    return _write_paired_summary(read_result_files(spark, folder), Workspace(spark, out_dir))
 
 
 def bench_two_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +73,13 @@ def bench_winner_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return bench_stats.winners(read_table(spark, data_dir, "bench_results"))
 
 
-def write_summary(files: DataFrame, workspace: Workspace) -> DataFrame:
-    """From JSON ``files``, such as those of `read_result_files`, to the CSV export ``summary``."""
+def _write_summary(files: DataFrame, workspace: Workspace) -> DataFrame:
     summary = bench_summary.summarize(_usable_results(files, workspace))
     write_summary_csv(summary, workspace.files("summary"), "file_id", "result_no")
     return summary
 
 
-def write_paired_summary(files: DataFrame, workspace: Workspace) -> DataFrame:
-    """From JSON ``files`` to the CSV export ``paired_summary``; lone results are reported."""
+def _write_paired_summary(files: DataFrame, workspace: Workspace) -> DataFrame:
     sides = bench_summary.pair_sides(_usable_results(files, workspace))
     workspace.report("unpaired_results", bench_summary.unpaired(sides))
     pairs = bench_summary.paired_differences(sides)

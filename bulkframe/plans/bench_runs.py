@@ -1,6 +1,6 @@
 """Jobs that time this library's own loads and lookups, and verify each outside the timing.
 
-Their JSON result files have the layout that `bench_reports.write_summary` reads.
+Their JSON result files have the layout that `bench_reports.bench_summary_folder` reads.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterable
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -20,7 +21,7 @@ from bulkframe.operators.bench_stats import rows_per_second
 from bulkframe.operators.loads import WriteResult
 from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, number_rows
 from bulkframe.plans.catalog import BASIC_PRODUCT, PRODUCT, Catalog, columns_with
-from bulkframe.sources.folders import Folder, save
+from bulkframe.sources.folders import Folder, Saved, save
 from bulkframe.sources.load_test_rows import load_test_rows
 from bulkframe.sources.workspace import Workspace
 
@@ -56,22 +57,12 @@ def bench_insert_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     for name, size, table, encode, decode in contenders:
         table.truncate()
         _, elapsed_ms = _timed(table.append, encode(source.rows))
-        measures = [value.alias(label) for label, value in _fingerprint().items()]
-        stored = decode(table.read()).agg(F.count("*").alias("rows"), *measures).first().asDict()
-        stored_rows = stored.pop("rows")
-        verify_count(f"rows that {name} stored", source.count, stored_rows)
-        if stored != source.measures:
-            raise VerificationError(f"{name} changed the first row, the last row or a price")
-        sent = WriteResult.of(source.count, size)
-        results.append(
-            (name, size, sent.affected_rows, sent.batches, stored_rows, stored["price_total"], elapsed_ms)
-        )
-
-    _write_results(
-        workspace,
-        "Insert",
-        ((name, {"size": rows, "batchSize": size}, ms) for name, size, rows, *_, ms in results),
-    )
+        stored = _verify_load(name, source, decode(table.read()))
+        sent = astuple(WriteResult.of(source.count, size))
+        results.append((name, size, *sent, stored.rows, stored.price_total, elapsed_ms))
+
+    timed = ((name, {"size": rows, "batchSize": size}, ms) for name, size, rows, *_, ms in results)
+    _write_results(workspace, "Insert", timed)
     timings = spark.createDataFrame(
         results,
         "contender string, batch_size int, affected_rows bigint, batches bigint,"
@@ -97,14 +88,13 @@ def bench_lookup_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
             "staged_keys": partial(lookup.find_rows, target, staged, ["sku"]),
         }
         for name, find in contenders.items():
-            found, elapsed_ms = _timed(_produce_all, find)
+            found, ms = _timed(_produce_all, find)
             if set(found.skus) != set(listed):
                 raise VerificationError(f"{name} found other skus than the {key_count} asked for")
-            results.append((name, key_count, len(listed), found.rows, found.price_total, elapsed_ms))
+            results.append((name, key_count, len(listed), found.rows, found.price_total, ms))
 
-    _write_results(
-        workspace, "Lookup", ((name, {"size": keys}, ms) for name, _, keys, *_, ms in results)
-    )
+    timed = ((name, {"size": keys}, ms) for name, _, keys, *_, ms in results)
+    _write_results(workspace, "Lookup", timed)
     return spark.createDataFrame(
         results,
         "contender string, key_count int, keys_used bigint, found_rows bigint,"
@@ -128,6 +118,16 @@ def _fingerprint() -> dict[str, Column]:
     }
 
 
+def _verify_load(contender: str, source: Saved, loaded: DataFrame) -> Row:
+    measures = [value.alias(name) for name, value in _fingerprint().items()]
+    stored = loaded.agg(F.count("*").alias("rows"), *measures).first()
+    verify_count(f"rows that {contender} stored", source.count, stored.rows)
+    for name, expected in source.measures.items():
+        if stored[name] != expected:
+            raise VerificationError(f"{contender} changed the {name}")
+    return stored
+
+
 def _as_is(rows: DataFrame) -> DataFrame:
     return rows
 

@@ -13,6 +13,7 @@ from bulkframe.operators import routing
 from bulkframe.operators.constraints import Constraint, ForeignKey, Unique, check, not_null
 from bulkframe.operators.feed import Feed
 from bulkframe.operators.mapping import ColumnSpec, TableMapping
+from bulkframe.sources.folders import save
 from bulkframe.sources.tables import read_table
 from bulkframe.sources.target_table import SCHEMA
 
@@ -50,6 +51,7 @@ PRODUCT = TableMapping(
 )
 
 BASIC_PRODUCT = PRODUCT.only("id", "sku", "category", "name", "price")
+SHIPPED_PRODUCT = PRODUCT.only(*BASIC_PRODUCT.names, "shipping_city")
 
 BUSINESS_KEY = (SCHEMA, "sku")
 
@@ -132,6 +134,14 @@ class Catalog:
         """Each insert call with its customer's schema or a refusal, and ``more`` of its columns."""
         return self._routed("load_calls").select("load_id", SCHEMA, "refusal", *more)
 
+    def load_routes(self, *more: str) -> DataFrame:
+        """`customer_loads` as a saved table, for joins to the feed.
+
+        Spark cannot tell how large a join will be, and would shuffle the feed to meet it. Of a
+        table it knows the size, and broadcasts it if that is small.
+        """
+        return save(self.customer_loads(*more)).rows
+
     def customer_lookups(self, *more: str) -> DataFrame:
         """Each lookup call with its customer's schema or a refusal, and ``more`` of its columns."""
         return self._routed("lookup_calls").select("lookup_id", SCHEMA, "refusal", *more)

@@ -10,12 +10,12 @@ from bulkframe.operators import copy_csv, loads
 from bulkframe.operators.derive import derive_mapping
 from bulkframe.operators.lookup import null_key_errors
 from bulkframe.operators.mapping import TableMapping
-from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, cut_batches, expand_runs, number_runs
-from bulkframe.plans.catalog import BASIC_PRODUCT, LEDGER_ENTRY, PRODUCT, Catalog, columns_with
+from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, cut_batches, number_rows
+from bulkframe.plans.catalog import LEDGER_ENTRY, PRODUCT, SHIPPED_PRODUCT, Catalog, columns_with
 from bulkframe.sources import copy_files
 from bulkframe.sources.workspace import Workspace
 
-SHIPPED_PRODUCT = PRODUCT.only(*BASIC_PRODUCT.names, "shipping_city")
+EXPORTED_PRODUCT = PRODUCT.only("id", "sku", "name", "price", "created_at")
 
 _SCALAR_COLUMNS = (
     *("record_id", "remark", "grade", "bay", "lane", "units", "meter", "fee", "mass"),
@@ -30,16 +30,26 @@ def copy_export_products(
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Export the feed in input order, one file for each batch; return every line with its place."""
-    workspace = Workspace(spark, out_dir)
-    mapping = PRODUCT.only("id", "sku", "name", "price", "created_at")
-    feed = loads.present_items(Catalog(spark, data_dir).items(), workspace)
-    items = mapping.project(feed.rows, feed.item, keep=["item_id"])
-    lines = items.select("item_id", mapping.record().alias("line"))
-    batches = cut_batches(lines, "item_id", batch_size)
-    copy_files.write_batch_files(batches, workspace.files("products"))
+    batches, _ = _export_feed(Catalog(spark, data_dir), Workspace(spark, out_dir), batch_size)
     return batches.select(F.col("position").alias("item_position"), "batch_no", "item_id", "line")
 
 
+def copy_export_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_size: int = 10_000,
+) -> DataFrame:
+    """Export the feed and verify each batch file; return a manifest to ship with the files.
+
+    The job fails, naming the batch, unless every file holds the records sent to it, in order.
+    """
+    sent, folder = _export_feed(Catalog(spark, data_dir), Workspace(spark, out_dir), batch_size)
+    record_no = (F.col("position") - 1) % batch_size + 1
+    records = sent.select("batch_no", record_no.alias("record_no"), F.col("line").alias("record"))
+    return copy_csv.verify_batches(records, copy_files.read_batch_files(spark, folder))
+
+
 def copy_batch_payloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -59,7 +69,7 @@ def copy_export_keys(spark: SparkSession, data_dir: str, out_dir: str | None = N
     refused = workspace.report("refused_lookups", errors, keys=total("staged_keys"))
 
     lines = keys.without(refused.rows).select(key.record().alias("line")).rows
-    numbered = expand_runs(number_runs(lines, "key_id", ["lookup_id"]), ["lookup_id"])
+    numbered = number_rows(lines, "key_id", ["lookup_id"])
     records = numbered.select("lookup_id", F.col("position").alias("key_position"), "line")
     table = workspace.table("staged_keys", records.schema)
     written = table.append(records, expected_rows=keys.rows.count() - refused.measures["keys"])
@@ -119,6 +129,17 @@ def copy_roundtrip_documents(
     return copy_files.read_copy_csv(spark, folder, mapping, keep=[size])
 
 
+def copy_roundtrip_large_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the documents as a dump of few, large files, and read each back with many tasks."""
+    rows = Catalog(spark, data_dir).table("documents")
+    mapping, folder = derive_mapping(rows.schema), Workspace(spark, out_dir).files("dump")
+    copy_files.write_copy_csv(rows, mapping, folder, records_per_file=None)
+    records = copy_files.read_records(spark, folder, whole_file_bytes=0)
+    return copy_csv.decode_records(records, mapping)
+
+
 def load_payloads(
     catalog: Catalog, calls: DataFrame, mapping: TableMapping, workspace: Workspace
 ) -> DataFrame:
@@ -127,9 +148,19 @@ def load_payloads(
     verdicts = workspace.report("loads", loads.judge_loads(calls, feed, mapping)).rows
     per_call = [name for name in calls.columns if name != "refusal"]
     sent = verdicts.where(F.col("outcome") == loads.OK).select(per_call)
-    lines = feed.select(*mapping.values(feed.rows, feed.item)).select(mapping.record().alias("line"))
-    batches = cut_batches(lines.of(sent).rows, "item_id", F.col("batch_size"), ["load_id"])
-    return copy_csv.batch_payloads(batches, [*per_call, "stretch", "batch_no"]).drop("stretch")
+    items = feed.select(*mapping.values(feed.rows, feed.item))
+    lines = items.select(mapping.record().alias("line")).of(sent).rows
+    batches = cut_batches(lines, "item_id", F.col("batch_size"), ["load_id"])
+    return copy_csv.batch_payloads(batches, [*per_call, "batch_no"])
+
+
+def _export_feed(catalog: Catalog, workspace: Workspace, batch_size: int) -> tuple[DataFrame, str]:
+    feed = loads.present_items(catalog.items(), workspace)
+    items = EXPORTED_PRODUCT.project(feed.rows, feed.item, keep=["item_id"])
+    lines = items.select("item_id", EXPORTED_PRODUCT.record().alias("line"))
+    batches, folder = cut_batches(lines, "item_id", batch_size), workspace.files("products")
+    copy_files.write_batch_files(batches, folder)
+    return batches, folder
 
 
 def _distinct_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,8 @@ def encode_temporals(spark: SparkSession, data_dir: str) -> DataFrame:
         types.DATE.encode(F.col("due_date")).alias("date_text"),
         types.TIME.encode(time).alias("time_text"),
         types.LOCAL_TIMESTAMP.encode(local).alias("local_text"),
-        types.OFFSET_TIME.encode(types.WithOffset.of(time, offset)).alias("offset_time_text"),
-        types.OFFSET_TIMESTAMP.encode(types.WithOffset.of(local, offset)).alias("offset_text"),
+        types.OFFSET_TIME.encode_parts(time, offset).alias("offset_time_text"),
+        types.OFFSET_TIMESTAMP.encode_parts(local, offset).alias("offset_text"),
         types.INSTANT.encode(F.col("checked_at")).alias("instant_text"),
     )
 

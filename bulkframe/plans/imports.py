@@ -6,22 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.functions import types
-from bulkframe.functions.columns import first_match, total
+from bulkframe.functions.columns import total
 from bulkframe.operators import ids, loads, routing
-from bulkframe.operators.joins import skew_join
 from bulkframe.operators.mapping import ColumnSpec, TableMapping
 from bulkframe.operators.resume import resume_load
-from bulkframe.operators.serial import blocked_loads
+from bulkframe.operators.serial import judge_in_turn
 from bulkframe.plans.catalog import (
     BASIC_PRODUCT,
-    BUSINESS_KEY,
     INSPECTION,
     PRODUCT,
     PRODUCT_TABLE,
     Catalog,
     columns_with,
 )
-from bulkframe.sources.folders import save
 from bulkframe.sources.target_table import SCHEMA, TargetTable
 from bulkframe.sources.workspace import Workspace
 
@@ -86,14 +83,14 @@ def import_all_or_nothing(
 ) -> DataFrame:
     """Run each load as one transaction: a null item or a broken constraint leaves none of it."""
     catalog = Catalog(spark, data_dir)
-    verdicts = _insert_checked(catalog, catalog.customer_loads(), out_dir, autocommit=False)
+    verdicts = _insert_checked(catalog, catalog.load_routes(), out_dir, autocommit=False)
     return verdicts.select("load_id", _commit_outcome(), "error_position", "rows_kept")
 
 
 def import_autocommit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Commit each load batch by batch: the batches before its first fault stay."""
     catalog = Catalog(spark, data_dir)
-    calls = catalog.customer_loads("batch_size")
+    calls = catalog.load_routes("batch_size")
     verdicts = _insert_checked(catalog, calls, out_dir, autocommit=True)
     return verdicts.select("load_id", _commit_outcome(), "failed_batch", "rows_kept")
 
@@ -188,7 +185,7 @@ def import_with_quarantine(
     reasons = "item_id bigint, load_id bigint, target_schema string, disposition string"
     quarantine = workspace.table("quarantine", columns_with(reasons, CHECKED_PRODUCT))
     loads.insert_with_quarantine(
-        catalog.customer_loads(),
+        catalog.load_routes(),
         catalog.items(),
         CHECKED_PRODUCT,
         table,
@@ -207,41 +204,13 @@ def import_serial_commits(
     """Commit competing loads as if they ran one after another, under a unique sku per schema."""
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
     table, feed = _product_schemas(workspace, BASIC_PRODUCT), catalog.items()
-    calls = catalog.customer_loads("submitted_at")
-
-    skus = feed.with_rows(feed.rows.groupBy("load_id", "product.sku").count())
-    stored = _stored(catalog, table).select(*BUSINESS_KEY, F.lit(True).alias("stored")).distinct()
-    claims = save(skew_join(skus.of(routing.accepted(calls)).rows, stored, BUSINESS_KEY, "left")).rows
-    own_fault = first_match(
-        [
-            ("invalid", F.bool_or(F.col("sku").isNull() | (F.col("count") > 1))),
-            ("stored_conflict", F.bool_or("stored")),
-        ]
-    )
-    screened = claims.groupBy("load_id").agg(F.sum("count").alias("items"), own_fault.alias("fault"))
-
-    competing = skew_join(claims, screened.where(F.col("fault").isNull()), "load_id", "left_semi")
-    blocked = blocked_loads(
-        competing.select(
-            F.col(SCHEMA).alias("scope"),
-            F.col("sku").alias("key"),
-            F.col("load_id").alias("load"),
-            F.unix_micros("submitted_at").alias("turn"),
-        )
-    ).select(F.col("load").alias("load_id"), "blocked_by", F.lit("load_conflict").alias("conflict"))
-
-    outcome = F.coalesce("refusal", "fault", "conflict", F.lit(COMMITTED))
-    rows_kept = F.coalesce(F.when(outcome == COMMITTED, F.col("items")), F.lit(0))
-    judged = (
-        calls.join(screened, "load_id", "left")
-        .join(blocked, "load_id", "left")
-        .select("load_id", SCHEMA, outcome.alias("outcome"), "blocked_by", rows_kept.alias("rows_kept"))
-    )
+    items = feed.select(*BASIC_PRODUCT.values(feed.rows, feed.item))
+    calls = catalog.load_routes("submitted_at").withColumn("turn", F.unix_micros("submitted_at"))
+    judged = judge_in_turn(calls, items, "sku", _stored(catalog, table))
     verdicts = workspace.report("loads", judged, kept=total("rows_kept"))
-    committed = verdicts.rows.where(F.col("outcome") == COMMITTED).select("load_id", SCHEMA)
-    items = feed.select(*BASIC_PRODUCT.values(feed.rows, feed.item)).of(committed)
-    table.append(items.rows, expected_rows=verdicts.measures["kept"])
-    return verdicts.rows.drop(SCHEMA)
+    committed = loads.successful_items(feed, BASIC_PRODUCT, verdicts.rows)
+    table.append(committed.rows, expected_rows=verdicts.measures["kept"])
+    return verdicts.rows.select("load_id", _commit_outcome(), "blocked_by", "rows_kept")
 
 
 def _product_schemas(workspace: Workspace, mapping: TableMapping) -> TargetTable:

@@ -1,4 +1,4 @@
-"""Jobs that answer bulk lookups. Each writes the lookups it refuses to ``refused_lookups``."""
+"""Jobs that answer bulk lookups. Those that refuse a lookup say why in the report ``lookups``."""
 
 from __future__ import annotations
 
@@ -69,24 +69,16 @@ def find_in_runtime_targets(
     calls = routed.select("lookup_id", SCHEMA, "refusal")
     lookups = Lookups(catalog.keys(), ["sku"], catalog.table("products"), workspace, calls)
     counts = workspace.report("found", lookups.found()).rows.groupBy("lookup_id").count()
-    found_rows = F.when(F.col("refusal").isNull(), F.coalesce("count", F.lit(0)))
-    return (
-        calls.drop("refusal")
-        .join(lookups.refused, "lookup_id", "left")
-        .join(counts, "lookup_id", "left")
-        .select(
-            "lookup_id",
-            F.coalesce("refusal", F.lit(OK)).alias("outcome"),
-            SCHEMA,
-            found_rows.alias("found_rows"),
-        )
-    )
+    answered = lookups.calls.join(counts, "lookup_id", "left").fillna({"count": 0})
+    outcomes = answered.unionByName(lookups.refused, allowMissingColumns=True)
+    outcome = F.coalesce("refusal", F.lit(OK)).alias("outcome")
+    return outcomes.select("lookup_id", outcome, SCHEMA, F.col("count").alias("found_rows"))
 
 
 def find_product_objects(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Look products up by sku and rebuild the nested objects, through the mapping that loads them."""
+    """Look products up by sku and rebuild the nested objects, by the mapping that loads them."""
     found = _in_any_schema(Catalog(spark, data_dir), ["sku"], out_dir).found_by_any()
     return found.select("row_id", *PRODUCT.restored()).drop("category", "created_at")
 
@@ -137,14 +129,14 @@ def lookup_across_schemas(
     catalog = Catalog(spark, data_dir)
     lookups = _in_any_schema(catalog, ["sku"], out_dir)
     held = lookups.found_by_any().groupBy(SCHEMA, "sku").agg(F.count("*").alias("found_rows"))
-    sole = (
-        held.groupBy("sku")
-        .agg(F.min(SCHEMA).alias(SCHEMA), F.sum("found_rows").alias("sole_rows"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
+    by_sku = held.groupBy("sku").agg(
+        F.count("*").alias("holders"),
+        F.min(SCHEMA).alias(SCHEMA),
+        F.sum("found_rows").alias("sole_rows"),
     )
     totals = routing.totals_by_schema(
         held.select(SCHEMA, "found_rows", F.lit(1).alias("found_keys")),
-        sole.select(SCHEMA, "sole_rows"),
+        by_sku.where(F.col("holders") == 1).select(SCHEMA, "sole_rows"),
         lookups.target.select(SCHEMA),
         catalog.listed_schemas(),
     )
@@ -161,7 +153,7 @@ def lookup_repeated_target_rows(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def lookup_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the keys of each lookup: all that it stages, and the distinct simple and paired ones."""
+    """Count the keys that each lookup stages, and its distinct simple and composite keys."""
     catalog = Catalog(spark, data_dir)
     counts = catalog.table("lookup_keys").groupBy("lookup_id").agg(
         F.count("*").alias("staged_keys"),

@@ -12,8 +12,9 @@ from bulkframe.errors import verify_count
 from bulkframe.functions.columns import total
 from bulkframe.operators import loads, merge, metrics, routing
 from bulkframe.operators.joins import skew_join
-from bulkframe.operators.lookup import Lookups, find_rows
+from bulkframe.operators.lookup import Lookups
 from bulkframe.plans.catalog import BASIC_PRODUCT, BUSINESS_KEY, Catalog, columns_with
+from bulkframe.sources.folders import save
 from bulkframe.sources.target_table import SCHEMA, TargetTable
 from bulkframe.sources.workspace import Workspace
 
@@ -61,20 +62,17 @@ def target_isolation_gate(
     table.truncate()
     try:
         table.append(sent)
-        stored = table.read().select(*BUSINESS_KEY)
-        # A sku went to some other schema unless its first and last recipient are both this one.
-        recipients = sent.groupBy("sku").agg(F.min(SCHEMA).alias("first"), F.max(SCHEMA).alias("last"))
-        elsewhere = (F.col("first") != F.col(SCHEMA)) | (F.col("last") != F.col(SCHEMA))
-        counted = {
-            "sent_rows": sent,
-            "stored_rows": stored,
-            "own_found": find_rows(stored, sent, BUSINESS_KEY),
-            "shared_found": skew_join(stored, recipients, "sku").where(elsewhere),
-        }
-        totals = routing.totals_by_schema(
-            *(rows.select(SCHEMA, F.lit(1).alias(name)) for name, rows in counted.items()),
-            catalog.listed_schemas(),
+        keys = save(sent.groupBy(*BUSINESS_KEY).agg(F.count("*").alias("sent_rows"))).rows
+        recipients = keys.groupBy("sku").agg(F.count("*").alias("recipients"))
+        by_own_keys = skew_join(table.read(), keys, BUSINESS_KEY, "left")
+        own = F.col("sent_rows").isNotNull().cast("int")
+        found = skew_join(by_own_keys, recipients, "sku", "left").select(
+            SCHEMA,
+            F.lit(1).alias("stored_rows"),
+            own.alias("own_found"),
+            (F.col("recipients") > own).cast("int").alias("shared_found"),
         )
+        totals = routing.totals_by_schema(keys.drop("sku"), found, catalog.listed_schemas())
         leak = (totals.stored_rows != totals.sent_rows) | (totals.own_found != totals.sent_rows)
         report = workspace.report("isolation", totals, leaks=F.count_if(leak))
         verify_count("schemas that hold other rows than were sent", 0, report.measures["leaks"])
@@ -128,10 +126,12 @@ def _copy_products(catalog: Catalog, table: TargetTable, **values: str) -> None:
     table.append(products.withColumns(constants), label="initial copy")
 
 
-def _usable_items(catalog: Catalog, workspace: Workspace, required: Sequence[str] = ()) -> DataFrame:
+def _usable_items(
+    catalog: Catalog, workspace: Workspace, required: Sequence[str] = ()
+) -> DataFrame:
     """The items that have a schema and all ``required`` values. The others are reported."""
     feed = catalog.items()
-    rows = routing.route_rows(feed, catalog.customer_loads())
+    rows = routing.route_rows(feed, catalog.load_routes())
     rows = routing.refuse(rows, "null_item", feed.null_item)
     for name in required:
         rows = routing.refuse(rows, f"null_{name}", F.col(feed.item)[name].isNull())

@@ -65,7 +65,7 @@ def map_user_converters(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_defaults_and_omissions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Insert only the mapped columns; the target fills in the rest, but leaves given nulls alone."""
+    """Insert only the mapped columns; the target fills in the rest, but keeps given nulls."""
     table = Workspace(spark, out_dir).table(
         "product_note",
         "item_id bigint, sku string, note string, origin string, sku_length int",
@@ -92,16 +92,16 @@ def map_by_naming_strategy(spark: SparkSession, data_dir: str, prefix: str = "x_
         references={"maker": Reference(), "depot": Reference()},
         omit=["tags"],
     )
+    filled = [F.count(column.stored_value(F.col("product"))) for column in mapping.columns]
     profile = [
         F.struct(
-            F.lit(place).alias("column_no"),
+            F.lit(place + 1).alias("column_no"),
             F.lit(".".join(column.path)).alias("source_path"),
             F.lit(column.name).alias("column_name"),
-            F.count(value).alias("filled_rows"),
-            (F.count("*") - F.count(value)).alias("null_rows"),
+            filled[place].alias("filled_rows"),
+            (F.count("*") - filled[place]).alias("null_rows"),
         )
-        for place, column in enumerate(mapping.columns, start=1)
-        for value in [column.stored_value(F.col("product"))]
+        for place, column in enumerate(mapping.columns)
     ]
     return items.agg(F.array(*profile).alias("profile")).select(F.inline("profile"))
 

@@ -39,7 +39,7 @@ MODULES = (
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that takes a session and a ``data_dir``."""
+    """Every public function of the job modules that takes a session and an input folder."""
     return {
         name: function
         for module in MODULES
@@ -47,5 +47,5 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and next(iter(inspect.signature(function).parameters)) == "spark"
     }

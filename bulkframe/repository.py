@@ -164,11 +164,11 @@ class BulkRepository:
         return generated
 
     def _with_new_ids(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        column = self.mapping[self.mapping.id_column]
+        name = self.mapping.id_column
         # Saved before use, so that a task that runs again cannot number the rows differently.
-        told_apart = save(rows.drop(column.name).withColumn(_ORDER, F.monotonically_increasing_id()))
-        numbered = ids.generate_ids(told_apart.rows, column.name, _ORDER, stored.select(named(column.name)))
-        return numbered.withColumn(column.name, named(column.name).cast(column.type.spark_type))
+        told_apart = save(rows.drop(name).withColumn(_ORDER, F.monotonically_increasing_id())).rows
+        numbered = ids.generate_ids(told_apart, name, _ORDER, stored.select(named(name)))
+        return numbered.withColumn(name, named(name).cast(self.mapping[name].type.spark_type))
 
 
 def find_by_keys(

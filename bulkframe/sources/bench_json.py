@@ -1,4 +1,4 @@
-"""Benchmark result files: each a JSON array of results, as the Java Microbenchmark Harness writes."""
+"""Benchmark result files: JSON arrays in the layout of the Java Microbenchmark Harness."""
 
 from __future__ import annotations
 
@@ -15,8 +15,9 @@ RESULT_SCHEMA = """struct<
 
 def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``content`` of each JSON file below a folder, with its path as ``file_id``."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("content"))
+    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    files = reader.text(folder, wholetext=True)
+    return files.select("_metadata.file_path", "value").toDF("file_id", "content")
 
 
 def parse_results(files: DataFrame) -> DataFrame:
@@ -47,18 +48,17 @@ def parse_results(files: DataFrame) -> DataFrame:
             F.col("result.params.batchSize").alias("batch_size"),
             "result.params.cardinality",
             F.col("result.primaryMetric.score").try_cast("double").alias("score"),
-            _unless_nan(F.col("result.primaryMetric.scoreError")).alias("error"),
+            _unless_nan("result.primaryMetric.scoreError").alias("error"),
             F.col("result.primaryMetric.scoreUnit").alias("unit"),
-            _unless_nan(F.col("result.secondaryMetrics.`gc.alloc.rate.norm`.score")).alias("bytes_per_op"),
+            _unless_nan("result.secondaryMetrics.`gc.alloc.rate.norm`.score").alias("bytes_per_op"),
         )
     )
 
 
 def write_summary_csv(summary: DataFrame, folder: str, *order: str) -> None:
     """Write CSV files with a header. Read in the order of their names, they are sorted."""
-    summary.orderBy(*order).write.csv(
-        folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    summary.orderBy(*order).write.csv(folder, header=True, escape='"', **untrimmed)
 
 
 def _is_result(result: Column) -> Column:
@@ -68,5 +68,5 @@ def _is_result(result: Column) -> Column:
     return F.coalesce(dotted & numeric, F.lit(False))
 
 
-def _unless_nan(text: Column) -> Column:
-    return F.nanvl(text.try_cast("double"), F.lit(None))
+def _unless_nan(column: str) -> Column:
+    return F.nanvl(F.col(column).try_cast("double"), F.lit(None))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bulkframe.functions import framing
@@ -18,32 +18,34 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
 def write_copy_csv(
-    rows: DataFrame, mapping: TableMapping, folder: str, records_per_file: int = 100_000
-) -> int:
-    """Export rows to a new folder, in no particular order and without a shuffle; count them."""
+    rows: DataFrame, mapping: TableMapping, folder: str, records_per_file: int | None = 50_000
+) -> None:
+    """Export rows to a new folder, in no particular order and without a shuffle."""
+    limit = 0 if records_per_file is None else check_batch_size(records_per_file)
     lines = mapping.project(rows).select(mapping.record())
-    observation = Observation()
-    writer = lines.observe(observation, F.count("*").alias("rows")).write
-    writer.option("maxRecordsPerFile", check_batch_size(records_per_file)).text(folder, lineSep="\n")
-    return observation.get["rows"]
+    lines.write.option("maxRecordsPerFile", limit).text(folder, lineSep="\n")
 
 
-def write_batch_files(batches: DataFrame, folder: str) -> int:
-    """Write the ``line`` of rows from `cut_batches` as one ordered file for each batch; count them.
+def write_batch_files(batches: DataFrame, folder: str) -> None:
+    """Write the ``line`` of rows from `cut_batches` to a new folder, one ordered file per batch.
 
     The file of batch 7 is ``<folder>/batch=000000000007/part-*.txt``, so paths sort in batch order.
     """
-    observation = Observation()
     (
         batches.withColumn("batch", F.lpad(F.col("batch_no").cast("string"), 12, "0"))
-        .observe(observation, F.count("*").alias("rows"))
+        .repartition("batch")
         .sortWithinPartitions("batch", "position")
         .select("batch", "line")
         .write.partitionBy("batch")
         .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\n")
     )
-    return observation.get["rows"]
+
+
+def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that `write_batch_files` wrote, each with its ``batch_no``."""
+    batch = F.regexp_extract("file_id", "/batch=([0-9]+)/[^/]*$", 1)
+    return read_records(spark, folder).withColumn("batch_no", batch.try_cast("bigint"))
 
 
 def read_copy_csv(

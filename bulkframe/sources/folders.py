@@ -72,6 +72,10 @@ class Folder:
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_file(self) -> bool:
+        """Whether the path is in fact a single file."""
+        return self._files.isFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones aside; none if it does not exist."""
         if not self._files.exists(self._path):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 ID_START = "00000000-005e-ed14-"
 AMOUNT_STEP_CENTS = 104_729
 AMOUNT_CYCLE_CENTS = 100_000_000
-FIRST_DATE = date(2024, 1, 1)
+FIRST_DATE = "2024-01-01"
 DATE_CYCLE_DAYS = 3650
 FIRST_INSTANT = datetime(2024, 1, 1, tzinfo=UTC)
 INSTANT_STEP_SECONDS = 17
@@ -22,22 +22,23 @@ NULL_NOTE_EVERY = 7
 def load_test_rows(spark: SparkSession, count: int) -> DataFrame:
     """``count`` ledger rows with ``row_index`` from 0, made in parallel without a shuffle."""
     index = F.col("row_index")
-    serial = index + 1
-    digits = index.cast("string")
+    serial, digits = index + 1, index.cast("string")
+    high, low = _hex(F.shiftright(serial, 48), 4), _hex(serial % 2**48, 12)
+    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(8)), "0")
     cents = index % AMOUNT_CYCLE_CENTS * AMOUNT_STEP_CENTS % AMOUNT_CYCLE_CENTS
+    days = (index % DATE_CYCLE_DAYS).cast("int")
     seconds = index * INSTANT_STEP_SECONDS + int(FIRST_INSTANT.timestamp())
-    high, low = F.shiftright(serial, 48), serial % 2**48
-    return spark.range(count).toDF("row_index").select(
-        index,
-        F.concat(F.lit(ID_START), _hex(high, 4), F.lit("-"), _hex(low, 12)).alias("id"),
-        F.concat(F.lit("BENCH-"), F.lpad(digits, F.greatest(F.length(digits), F.lit(8)), "0")).alias("code"),
-        F.concat(F.lit("deterministic benchmark row "), digits).alias("description"),
-        (cents.cast("decimal(9,0)") * Decimal("0.01")).cast("decimal(19,2)").alias("amount"),
-        (index % 2 == 0).alias("active"),
-        F.date_add(F.lit(FIRST_DATE.isoformat()).cast("date"), (index % DATE_CYCLE_DAYS).cast("int")).alias("business_date"),
-        F.timestamp_seconds(seconds).alias("created_at"),
-        F.when(index % NULL_NOTE_EVERY != 0, F.concat(F.lit("nullable note "), digits)).alias("note"),
-    )
+    columns = {
+        "id": F.concat(F.lit(ID_START), high, F.lit("-"), low),
+        "code": F.concat(F.lit("BENCH-"), padded),
+        "description": F.concat(F.lit("deterministic benchmark row "), digits),
+        "amount": (cents.cast("decimal(9,0)") * Decimal("0.01")).cast("decimal(19,2)"),
+        "active": index % 2 == 0,
+        "business_date": F.date_add(F.lit(FIRST_DATE).cast("date"), days),
+        "created_at": F.timestamp_seconds(seconds),
+        "note": F.when(index % NULL_NOTE_EVERY != 0, F.concat(F.lit("nullable note "), digits)),
+    }
+    return spark.range(count).toDF("row_index").withColumns(columns)
 
 
 def _hex(number: Column, width: int) -> Column:

@@ -29,6 +29,7 @@ from bulkframe.sources.folders import Folder, NewFolder, unique_name
 
 SCHEMA = "target_schema"
 
+_FOLDER = "schema_folder"
 _UNSAFE_IN_PATH = "[^A-Za-z0-9_]"
 _READABLE_LENGTH = 40
 _DIGEST_LENGTH = 16
@@ -37,13 +38,16 @@ _DIGEST_LENGTH = 16
 def schema_folder(schema: str) -> str:
     """The folder of a schema. A digest keeps names apart that a file system would confuse."""
     readable = re.sub(_UNSAFE_IN_PATH, "_", schema)[:_READABLE_LENGTH]
-    return f"schema_folder={readable}-{hashlib.sha256(schema.encode()).hexdigest()[:_DIGEST_LENGTH]}"
+    digest = hashlib.sha256(schema.encode()).hexdigest()[:_DIGEST_LENGTH]
+    return f"{_FOLDER}={readable}-{digest}"
 
 
 def _schema_partition() -> Column:
+    """The partition value that puts a row into the `schema_folder` of its schema."""
     readable = F.left(F.regexp_replace(SCHEMA, _UNSAFE_IN_PATH, "_"), F.lit(_READABLE_LENGTH))
-    folder = F.concat(readable, F.lit("-"), F.left(F.sha2(SCHEMA, 256), F.lit(_DIGEST_LENGTH)))
-    return F.coalesce(folder, F.raise_error("a row has no target schema")).alias("schema_folder")
+    digest = F.left(F.sha2(SCHEMA, 256), F.lit(_DIGEST_LENGTH))
+    missing = F.raise_error("a row has no target schema")
+    return F.coalesce(F.concat(readable, F.lit("-"), digest), missing).alias(_FOLDER)
 
 
 @dataclass(frozen=True)
@@ -76,7 +80,7 @@ class TargetTable:
 
     Writes match columns by name. A column that a write leaves out gets its entry in ``defaults``,
     or else null; an explicit null stays null. ``computed`` columns are expressions over the
-    others, and no write may supply them.
+    others, and no write may supply them. ``rows_per_file``, unless 0, bounds the size of files.
     """
 
     def __init__(
@@ -88,6 +92,7 @@ class TargetTable:
         per_schema: bool = False,
         defaults: Mapping[str, object] | None = None,
         computed: Mapping[str, Column] | None = None,
+        rows_per_file: int = 0,
     ):
         self.spark = spark
         self.path = path
@@ -95,8 +100,10 @@ class TargetTable:
         self.per_schema = per_schema
         self._defaults = dict(defaults or {})
         self._computed = dict(computed or {})
+        self._rows_per_file = rows_per_file
         self._records = Folder(spark, f"{path}/_commits")
         self._known: dict[str, Commit] = {}
+        self._last_scan: tuple[list[str] | None, DataFrame | None] = (None, None)
         if per_schema and SCHEMA not in self.columns.names:
             self.columns = T.StructType([T.StructField(SCHEMA, T.StringType()), *self.columns])
         check_names(self.columns.names, "a table")
@@ -127,7 +134,7 @@ class TargetTable:
     def append(
         self, rows: DataFrame, *, label: str | None = None, expected_rows: int | None = None
     ) -> Commit:
-        """Add rows. A write whose ``label`` is committed already is skipped, so it can be retried."""
+        """Add rows. If ``label`` is committed already, nothing happens, so retries are safe."""
         return self.committed(label) or self.commit([self.stage(rows, expected_rows)], label=label)
 
     def replace(self, rows: DataFrame, *, label: str | None = None) -> Commit:
@@ -137,7 +144,7 @@ class TargetTable:
         )
 
     def replace_schemas(self, rows: DataFrame) -> Commit:
-        """Swap the rows of the schemas that occur in ``rows``, and leave the other schemas alone."""
+        """Swap the rows of the schemas that occur in ``rows``, and leave the others alone."""
         if not self.per_schema:
             raise MappingError("this table is not divided into schemas")
         write = self.stage(rows)
@@ -187,7 +194,7 @@ class TargetTable:
         label: str | None = None,
         details: Mapping[str, object] | None = None,
     ) -> Commit:
-        """Show staged writes to readers, all at once. An empty change leaves no trace but a label."""
+        """Show staged writes to readers, all at once. An empty change leaves only its label."""
         added = [part for write in writes for part in write.parts]
         row_count = sum(write.row_count for write in writes)
         commit = Commit(added, list(retire), row_count, label, dict(details or {}))
@@ -197,13 +204,14 @@ class TargetTable:
         return commit
 
     def _write(self, rows: DataFrame, path: str) -> int:
-        partitions = ["schema_folder"] if self.per_schema else []
+        partitions = [_FOLDER] if self.per_schema else []
         if self.per_schema:
             # Rebalancing gathers small schemas into few files and splits a large one among tasks.
             rows = rows.select("*", _schema_partition()).hint("rebalance", *partitions)
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partitions).parquet(path)
+        writer = counted.write.option("maxRecordsPerFile", self._rows_per_file)
+        writer.partitionBy(*partitions).parquet(path)
         return observation.get["rows"]
 
     def _complete(self, rows: DataFrame) -> DataFrame:
@@ -245,8 +253,15 @@ class TargetTable:
         return f"{self.path}/data/{part}"
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
-        if not parts:
+        """The rows in some data folders. The last scan is kept, to list its files only once."""
+        scanned, rows = self._last_scan
+        if scanned == list(parts):
+            return rows
+        if parts:
+            reader = self.spark.read.schema(self.columns).option("recursiveFileLookup", True)
+            rows = reader.parquet(*map(self._locate, parts))
+        else:
             nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in self.columns]
-            return self.spark.range(0).where(F.lit(False)).select(nulls)
-        reader = self.spark.read.schema(self.columns).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self._locate, parts))
+            rows = self.spark.range(0).where(F.lit(False)).select(nulls)
+        self._last_scan = (list(parts), rows)
+        return rows

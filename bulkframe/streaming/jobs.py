@@ -7,7 +7,7 @@ depends on how the stream is cut or ordered, and no row is ever too late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.functions import types
@@ -23,15 +23,17 @@ from bulkframe.plans.catalog import (
     BUSINESS_KEY,
     LEDGER_ENTRY,
     PRODUCT,
+    SHIPPED_PRODUCT,
     Catalog,
     as_items,
     as_keys,
     columns_with,
 )
 from bulkframe.sources.folders import save
+from bulkframe.sources.tables import read_table, table_path
 from bulkframe.sources.target_table import SCHEMA
 from bulkframe.sources.workspace import Workspace
-from bulkframe.streaming.units import catch_up, stream_table, unseen
+from bulkframe.streaming.units import catch_up, stream_parquet, unseen
 
 LEDGER_TEXT = TableMapping.of(**dict.fromkeys(LEDGER_ENTRY.names, types.TEXT))
 
@@ -43,8 +45,7 @@ def stream_import_products(
 ) -> DataFrame:
     """Append arriving items to one table. The commit of each unit records its rows and batches."""
     workspace = Workspace(spark, out_dir)
-    mapping = PRODUCT.only(*BASIC_PRODUCT.names, "shipping_city")
-    table = workspace.table("product", columns_with(_ITEM_IDS, mapping))
+    table = workspace.table("product", columns_with(_ITEM_IDS, SHIPPED_PRODUCT))
     null_items = workspace.table("null_items", _ITEM_IDS)
 
     def load(unit: DataFrame, label: str) -> None:
@@ -54,7 +55,8 @@ def stream_import_products(
             result = WriteResult.of(write.row_count, DEFAULT_BATCH_SIZE)
             table.commit([write], label=label, details=vars(result))
 
-    catch_up(_arriving_items(workspace, data_dir, mapping), workspace.checkpoint("import"), load)
+    items = _arriving_items(workspace, data_dir, SHIPPED_PRODUCT)
+    catch_up(items, workspace.checkpoint("import"), load)
     return table.read()
 
 
@@ -63,7 +65,7 @@ def stream_import_for_customers(
 ) -> DataFrame:
     """Route arriving items to their customers' schemas, and quarantine those that have none."""
     workspace = Workspace(spark, out_dir)
-    calls = save(Catalog(spark, data_dir).customer_loads()).rows
+    calls = Catalog(spark, data_dir).load_routes()
     table = workspace.table("product", columns_with(_ITEM_IDS, BASIC_PRODUCT), per_schema=True)
     quarantine = workspace.table(
         "quarantine", columns_with(f"{_ITEM_IDS}, refusal string", BASIC_PRODUCT)
@@ -85,7 +87,7 @@ def stream_import_for_customers(
 def stream_safe_retry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert each sku into its schema at most once, however often it is resent or replayed."""
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
-    calls = save(routing.accepted(catalog.customer_loads())).rows
+    calls = routing.accepted(catalog.load_routes())
     stored = catalog.table("products").select(*BUSINESS_KEY)
     mapping = PRODUCT.only("sku", "id", "price")
     table = workspace.table("product", columns_with("item_id bigint", mapping), per_schema=True)
@@ -139,26 +141,29 @@ def stream_key_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
         set_aside.append(routing.refused(keys).select(set_aside.columns.names), label=label)
         asked = routing.accepted(keys).drop("key_id").distinct()
         new = unseen(asked, found.read(), ["lookup_id", "sku"])
-        found.append(skew_join(new, products, BUSINESS_KEY).select(found.columns.names), label=label)
+        matches = skew_join(new, products, BUSINESS_KEY)
+        found.append(matches.select(found.columns.names), label=label)
 
-    keys = stream_table(workspace, data_dir, "lookup_keys", "sent_at")
-    catch_up(keys.select("key_id", "lookup_id", "sku"), workspace.checkpoint("answer"), answer)
+    keys = _arriving(workspace, data_dir, "lookup_keys", "key_id", "lookup_id", "sku")
+    catch_up(keys, workspace.checkpoint("answer"), answer)
     return found.read()
 
 
 def stream_copy_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage arriving COPY CSV files as text, each file once and whole."""
     workspace = Workspace(spark, out_dir)
-    table = workspace.table("staging", columns_with("file_id bigint, record_no bigint", LEDGER_TEXT))
+    columns = columns_with("file_id bigint, record_no bigint", LEDGER_TEXT)
+    table = workspace.table("staging", columns)
     quarantine = workspace.table("quarantine", f"file_id bigint, {copy_csv.QUARANTINE_COLUMNS}")
 
     def stage(unit: DataFrame, label: str) -> None:
         staged = table.read().where(F.col("record_no") == 1)
         history = staged.select("file_id").union(quarantine.read().select("file_id"))
         new = unseen(unit.dropDuplicates(["file_id"]), history, ["file_id"])
-        copy_csv.import_files(copy_csv.split_files(new), LEDGER_TEXT, table, quarantine, label=label)
+        records = copy_csv.split_files(save(new).rows)
+        copy_csv.import_files(records, LEDGER_TEXT, table, quarantine, label=label)
 
-    files = stream_table(workspace, data_dir, "copy_files", "written_at")
+    files = _arriving(workspace, data_dir, "copy_files", "file_id", "declared_rows", "content")
     catch_up(files, workspace.checkpoint("stage"), stage)
     return table.read()
 
@@ -169,7 +174,8 @@ def stream_operation_metrics(
     """Keep hourly timers and counters up to date, counting each event once and in its own hour."""
     workspace = Workspace(spark, out_dir)
     measured = ["finished_at", "duration_us", "row_count", "batches"]
-    stream = stream_table(workspace, data_dir, "operation_events", "received_at")
+    tags = ["event_id", "operation", "error_class"]
+    stream = _arriving(workspace, data_dir, "operation_events", *tags, *measured)
     counted = workspace.table("counted_events", metrics.distinct_events(stream, *measured).schema)
     meters = workspace.table("hourly_meters", metrics.hourly_meters(counted.read()).schema)
 
@@ -182,8 +188,16 @@ def stream_operation_metrics(
     return meters.read()
 
 
+def _arriving(workspace: Workspace, data_dir: str, name: str, *needed: Column | str) -> DataFrame:
+    """An input table as a stream that reads only the ``needed`` columns."""
+    columns = read_table(workspace.spark, data_dir, name).select(*needed).schema
+    return stream_parquet(workspace, table_path(data_dir, name), columns)
+
+
 def _arriving_items(workspace: Workspace, data_dir: str, mapping: TableMapping) -> DataFrame:
-    """The feed as a stream of flat rows. Mapped here, before the sink, the scan is pruned."""
-    feed = as_items(stream_table(workspace, data_dir, "product_feed", "sent_at"))
+    """The feed as a stream of mapped rows, which say in ``null_item`` if they had no product."""
+    properties = dict.fromkeys(f"product.{column.path[0]}" for column in mapping.columns)
+    product = F.struct(*properties).alias("product")
+    feed = as_items(_arriving(workspace, data_dir, "product_feed", "item_id", "load_id", product))
     values = mapping.values(feed.rows, feed.item)
     return feed.select(*values, feed.null_item.alias("null_item")).rows

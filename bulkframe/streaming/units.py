@@ -6,17 +6,18 @@ Spark replays a unit that did not finish. Each unit has a label that is the same
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bulkframe.functions.columns import named
 from bulkframe.operators.joins import skew_join
 from bulkframe.operators.lookup import find_rows
-from bulkframe.sources.tables import read_table, table_path
+from bulkframe.sources.folders import Folder
 from bulkframe.sources.workspace import Workspace
 
 UnitHandler = Callable[[DataFrame, str], None]
@@ -51,24 +52,22 @@ def catch_up(stream: DataFrame, checkpoint: str, handle: UnitHandler) -> None:
         query.stop()
 
 
-def stream_table(
-    workspace: Workspace, data_dir: str, name: str, arrival: str, units: int = 3
+def stream_parquet(
+    workspace: Workspace, path: str, columns: T.StructType, units: int = 3
 ) -> DataFrame:
-    """An input table as a stream, taken in about ``units`` units, or more if it is very large.
+    """Some ``columns`` of a Parquet table as a stream of about ``units`` units, or more if large.
 
     A table that is a folder is watched in place, so files added later are picked up by the next
-    run. A table that is a single file cannot be taken in parts; it is first cut into files, once,
-    by its ``arrival`` time.
+    run. A stream cannot take a single file in parts, so that is first cut into several, once.
     """
-    spark, path = workspace.spark, table_path(data_dir, name)
-    rows = read_table(spark, data_dir, name)
-    files = rows.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
-        inbox = workspace.table(f"inbox_{name}", rows.schema)
-        cut = inbox.append(rows.repartitionByRange(units, F.col(arrival)), label="cut into units")
-        [path] = inbox.paths_of(cut) or [inbox.path]
-    per_unit = min(max(1, len(files) // units), MAX_FILES_PER_UNIT)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_unit).parquet(path)
+    rows = workspace.spark.read.schema(columns).parquet(path)
+    if Folder(workspace.spark, path).is_file():
+        inbox = workspace.table("inbox", columns, rows_per_file=rows.count() // units + 1)
+        [path] = inbox.paths_of(inbox.append(rows, label="cut into units")) or [inbox.path]
+        rows = inbox.read()
+    files_per_unit = min(math.ceil(len(rows.inputFiles()) / units) or 1, MAX_FILES_PER_UNIT)
+    reader = workspace.spark.readStream.schema(columns)
+    return reader.option("maxFilesPerTrigger", files_per_unit).parquet(path)
 
 
 def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -76,7 +75,7 @@ def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame
 
     A repeat may come at any time, so no watermark could expire these keys from Spark's state; the
     tables remember them instead. The history is searched for the unit's keys, not the other way
-    around, so while a unit is small enough to broadcast only key columns are read, and not shuffled.
+    around: only its key columns are read, and for a unit that Spark can broadcast not shuffled.
     """
     seen = find_rows(history.select(*map(named, key)), rows, key).distinct()
     return skew_join(rows, seen, key, "left_anti")

@@ -1,4 +1,4 @@
-"""One local Spark session for all tests, and the folder of the sample tables."""
+"""One local Spark session for all tests, and the tables that the jobs are tested on."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from bulkframe.session import build_session
+from tests.odd_catalog import OddCatalog, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +22,24 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """Realistic sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """Small tables full of nulls, repeats, collisions and extremes."""
+    return OddCatalog(1).write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Every table, without a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request) -> str:
+    """Each of the three sets of tables in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
