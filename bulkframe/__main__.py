@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from bulkframe.registry import jobs
 from bulkframe.session import build_session
+from bulkframe.sources.folders import temporary_steps
 from bulkframe.sources.workspace import Workspace
 
 
@@ -28,8 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     workspace = Workspace(spark, options.pop("out"))
     if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = workspace.root
-    result = job(spark, options.pop("input"), **options)
-    workspace.report("result", result).rows.show()
+    with temporary_steps():
+        result = workspace.report("result", job(spark, options.pop("input"), **options))
+    result.rows.show()
 
 
 def _summary(job: Callable) -> str:

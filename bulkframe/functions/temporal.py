@@ -12,10 +12,12 @@ NANOS_PER_DAY = 86_400 * NANOS_PER_SECOND
 MICROS_PER_HOUR = 3_600_000_000
 MAX_OFFSET_SECONDS = 18 * 3600
 
-DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+ANY_YEAR = r"(?:[0-9]{4}|[+-][0-9]{4,7})"
+FOUR_DIGIT_YEAR = r"(?!0000)[0-9]{4}"
+MONTH_AND_DAY = r"-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 TIME_PATTERN = CLOCK_PATTERN + r"(?:\.[0-9]{1,9})?"
-LOCAL_PATTERN = DATE_PATTERN + "T" + CLOCK_PATTERN + r"(?:\.[0-9]{1,6})?"
+MONTH_TO_MICROSECOND = MONTH_AND_DAY + "T" + CLOCK_PATTERN + r"(?:\.[0-9]{1,6})?"
 OFFSET_PATTERN = r"Z|[+-][0-9]{2}:[0-5][0-9](?::[0-5][0-9])?"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"

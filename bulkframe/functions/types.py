@@ -216,11 +216,22 @@ class Bytes(ValueType):
 
 
 @dataclass(frozen=True)
-class Date(ValueType):
+class _Dated(ValueType):
+    """A type whose text starts with a year. ``years`` is the pattern of those that it reads."""
+
+    years: str = temporal.ANY_YEAR
+    after_year = ""
+
+    @property
+    def pattern(self) -> str:
+        return self.years + self.after_year
+
+
+class Date(_Dated):
     """A calendar date."""
 
     spark_type = T.DateType()
-    pattern = temporal.DATE_PATTERN
+    after_year = temporal.MONTH_AND_DAY
 
 
 @dataclass(frozen=True)
@@ -239,23 +250,21 @@ class TimeOfDay(ValueType):
         return temporal.time_text(value)
 
 
-@dataclass(frozen=True)
-class LocalTimestamp(ValueType):
+class LocalTimestamp(_Dated):
     """A date and a wall-clock time, without a zone."""
 
     spark_type = T.TimestampNTZType()
-    pattern = temporal.LOCAL_PATTERN
+    after_year = temporal.MONTH_TO_MICROSECOND
 
     def _text(self, value: Column) -> Column:
         return temporal.local_text(value)
 
 
-@dataclass(frozen=True)
-class Instant(ValueType):
+class Instant(_Dated):
     """A point in time, written in UTC."""
 
     spark_type = T.TimestampType()
-    pattern = temporal.LOCAL_PATTERN + "Z"
+    after_year = temporal.MONTH_TO_MICROSECOND + "Z"
 
     def _text(self, value: Column) -> Column:
         return temporal.instant_text(value)

@@ -16,7 +16,7 @@ from bulkframe.functions.columns import first_match, named, total
 from bulkframe.operators.joins import skew_join
 from bulkframe.operators.loads import OK
 from bulkframe.operators.mapping import TableMapping
-from bulkframe.sources.folders import save
+from bulkframe.sources.folders import save, temporary_steps
 from bulkframe.sources.target_table import TargetTable
 
 QUARANTINE_COLUMNS = "verdict string, first_bad_record bigint, column_name string"
@@ -145,6 +145,7 @@ def audit_files(records: DataFrame, mapping: TableMapping, *, check_values: bool
     )
 
 
+@temporary_steps()
 def import_files(
     records: DataFrame,
     mapping: TableMapping,

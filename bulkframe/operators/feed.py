@@ -31,14 +31,15 @@ class Feed:
     def null_item(self) -> Column:
         """Whether a row has no item.
 
-        Asked only that, Spark reads every field of the struct from Parquet. Naming one field too,
-        which is null whenever the struct is, lets it read that field alone.
+        Asked only that, Spark reads every field of the struct from Parquet. Also using the value
+        of one field, in a test that every null item passes, lets it read that field alone.
         """
         if self.item is None:
             return F.lit(False)
         fields = self.rows.schema[self.item].dataType.fields
         numeric = (field for field in fields if isinstance(field.dataType, T.NumericType))
-        return named(self.item).isNull() & named(self.item)[next(numeric, fields[0]).name].isNull()
+        narrow = named(self.item)[next(numeric, fields[0]).name]
+        return named(self.item).isNull() & (F.hash(narrow) == F.hash(F.lit(None)))
 
     def with_rows(self, rows: DataFrame) -> Feed:
         """The same calls with other rows."""

@@ -16,7 +16,9 @@ _HASH = "_key_hash"
 def skew_join(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a side that has one row per key, splitting hot keys among tasks.
+    """Join on equal keys, splitting hot keys among tasks.
+
+    Unless the join is inner, only ``rows`` can be split, so ``per_key`` should hold each key once.
 
     Nothing is broadcast on trust: Spark broadcasts a side only if its size is below the session's
     threshold, and shuffles otherwise. Adaptive execution then splits an oversized partition, but

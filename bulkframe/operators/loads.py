@@ -26,7 +26,7 @@ from bulkframe.operators.constraints import (
 from bulkframe.operators.feed import Feed
 from bulkframe.operators.mapping import TableMapping
 from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, fold_copies, number_rows
-from bulkframe.sources.folders import save
+from bulkframe.sources.folders import save, temporary_steps
 from bulkframe.sources.target_table import SCHEMA, TargetTable
 from bulkframe.sources.workspace import Workspace
 
@@ -116,6 +116,7 @@ def successful_items(feed: Feed, mapping: TableMapping, verdicts: DataFrame) ->
     return feed.select(*mapping.values(feed.rows, feed.item)).of(passed)
 
 
+@temporary_steps()
 def insert_loads(
     calls: DataFrame,
     feed: Feed,
@@ -141,6 +142,7 @@ def insert_loads(
     return verdicts.rows
 
 
+@temporary_steps()
 def insert_with_quarantine(
     calls: DataFrame,
     feed: Feed,

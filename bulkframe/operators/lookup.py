@@ -18,6 +18,7 @@ from bulkframe.functions.columns import backticked, check_names, named, total
 from bulkframe.operators import routing
 from bulkframe.operators.feed import Feed
 from bulkframe.operators.joins import skew_join
+from bulkframe.sources.folders import save
 from bulkframe.sources.target_table import SCHEMA
 from bulkframe.sources.workspace import Workspace
 
@@ -83,17 +84,18 @@ def find_listed(target: DataFrame, column: str, values: Iterable[object]) -> Dat
 
 
 def missing_keys(asked: DataFrame, found: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys asked for but not found, with ``times_asked``. A key found unasked fails the job."""
+    """The keys of ``asked`` that were not found, with their ``times_asked``.
+
+    A key that was found but not asked for fails the job.
+    """
     columns = [named(name) for name in key]
-    both = asked.select(*columns, F.lit(True).alias("_asked")).union(
-        found.select(*columns, F.lit(False))
-    )
+    both = asked.select(*columns, "times_asked").union(found.select(*columns, F.lit(0)))
     unasked = F.raise_error("a lookup returned a key that it was not asked for")
     return (
         both.groupBy(*columns)
-        .agg(F.count_if("_asked").alias("times_asked"), F.bool_and("_asked").alias("_missing"))
-        .where(F.when(F.col("times_asked") == 0, unasked).otherwise(F.col("_missing")))
-        .drop("_missing")
+        .agg(F.max("times_asked").alias("times_asked"), F.min("times_asked").alias("_least"))
+        .where(F.when(F.col("times_asked") == 0, unasked).otherwise(F.col("_least") > 0))
+        .drop("_least")
     )
 
 
@@ -117,34 +119,48 @@ class Lookups:
         self.target = target
         self.key = key_names(key)
         self._match_on = self.key if calls is None else [SCHEMA, *self.key]
-        staged = keys.select(*typed_key(key, target.schema))
-        refusals = null_key_errors(staged, self.key).select(
-            keys.call, F.lit(NULL_KEY).alias("refusal"), "key_position", "column_name"
-        )
-        if calls is None:
-            self.refused = workspace.report("lookups", refusals).rows
-            self.keys = staged.without(self.refused)
-            self.calls = self.keys.rows.select(keys.call).distinct()
-        else:
-            judged = calls.join(refusals.drop("refusal"), keys.call, "left")
-            judged = routing.refuse(judged, NULL_KEY, F.col("key_position").isNotNull())
-            verdicts = workspace.report("lookups", judged).rows
-            self.refused = routing.refused(verdicts)
-            self.calls = routing.accepted(verdicts).drop("key_position", "column_name")
-            self.keys = staged.of(self.calls)
+        self._staged = keys.select(*typed_key(key, target.schema))
+        errors = null_key_errors(self._staged, self.key).drop("bad_keys", "staged_keys")
+        judged = errors if calls is None else calls.join(errors, keys.call, "left")
+        has_null = F.col("key_position").isNotNull()
+        verdicts = workspace.report("lookups", routing.refuse(judged, NULL_KEY, has_null)).rows
+        self.refused = routing.refused(verdicts)
+        self._listed = None
+        if calls is not None:
+            self._listed = routing.accepted(verdicts).drop("key_position", "column_name")
+
+    @property
+    def keys(self) -> DataFrame:
+        """The distinct keys of each accepted lookup, with ``times_asked`` and the call."""
+        distinct = self._staged.rows.groupBy(self._staged.call, *map(named, self.key))
+        return self._of_accepted(distinct.agg(F.count("*").alias("times_asked")))
+
+    @property
+    def key_set(self) -> DataFrame:
+        """The distinct keys of all accepted lookups together."""
+        return self._of_accepted(self._staged.rows).select(*map(named, self._match_on)).distinct()
+
+    @property
+    def calls(self) -> DataFrame:
+        """The accepted lookups."""
+        if self._listed is None:
+            return self.keys.select(self._staged.call).distinct()
+        return self._listed
 
     def found(self) -> DataFrame:
         """One row for each lookup and target row that it finds, with the columns of its call."""
-        wanted = self.keys.rows.drop(self.keys.order).distinct()
-        return skew_join(wanted, self.target, self._match_on)
+        return skew_join(self.target, self.keys.drop("times_asked"), self._match_on)
 
     def found_by_any(self) -> DataFrame:
         """The target rows that at least one lookup finds, each as often as the target holds it."""
-        return find_rows(self.target, self.keys.rows, self._match_on)
+        return find_rows(self.target, self.key_set, self._match_on)
 
     def missing(self) -> DataFrame:
         """For each lookup, the keys that it does not find."""
-        return missing_keys(self.keys.rows, self.found(), [self.keys.call, *self.key])
+        asked = save(self.keys).rows
+        held = self.target.select(*map(named, self._match_on)).distinct()
+        found = skew_join(held, asked, self._match_on)
+        return missing_keys(asked, found, [self._staged.call, *self.key])
 
     def map_results(self, mapper: ResultMapper, result_type: T.DataType | str) -> DataFrame:
         """One ``result`` for each lookup, also for one that finds nothing.
@@ -153,14 +169,15 @@ class Lookups:
         struct, and must ignore nulls as aggregates do. Being an aggregate, it is computed in parts
         and merged, so the rows of a large lookup never have to meet in one task.
         """
-        call = self.keys.call
+        call = self._staged.call
         rows = self.found().select(call, F.struct(*map(named, self.target.columns)).alias("found"))
-        staged = self.keys.rows.select(call, F.lit(1).alias("staged"))
-        stacked = rows.unionByName(staged, allowMissingColumns=True).unionByName(
-            self.calls.select(call), allowMissingColumns=True
-        )
-        result = mapper(F.col("found"), total("staged")).cast(result_type)
-        return stacked.groupBy(call).agg(result.alias("result"))
+        sizes = self.calls.select(call).join(self._staged.rows.groupBy(call).count(), call, "left")
+        result = mapper(F.col("found"), total("count")).cast(result_type).alias("result")
+        return rows.unionByName(sizes, allowMissingColumns=True).groupBy(call).agg(result)
+
+    def _of_accepted(self, keys: DataFrame) -> DataFrame:
+        feed = self._staged.with_rows(keys)
+        return (feed.without(self.refused) if self._listed is None else feed.of(self._listed)).rows
 
 
 def _text_literal(text: str) -> str:

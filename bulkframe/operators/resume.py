@@ -16,7 +16,7 @@ from bulkframe.operators.positions import (
     fold_copies,
     number_rows,
 )
-from bulkframe.sources.folders import save
+from bulkframe.sources.folders import save, temporary_steps
 from bulkframe.sources.target_table import TargetTable
 
 
@@ -36,6 +36,7 @@ class Progress:
         return cls(**recorded[-1]) if recorded else cls()
 
 
+@temporary_steps()
 def resume_load(
     rows: DataFrame,
     table: TargetTable,

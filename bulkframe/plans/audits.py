@@ -94,15 +94,15 @@ def feed_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     feed, calls = catalog.items(), routing.accepted(catalog.load_routes())
     compared = ["category", "name", "price", "status"]
-    items = feed.select(*PRODUCT.only("sku", *compared).values(feed.rows, feed.item)).of(calls)
-    checked = compare_with_stored(items.rows, catalog.table("products"), BUSINESS_KEY, compared)
-    kind = F.when(F.col("sku").isNull(), "keyless").otherwise(F.col("verdict")).alias("kind")
-    kinds = {"new": "missing", "changed": "different", "unchanged": "equal", "keyless": "keyless"}
-    counts = (
-        checked.select("load_id", "item_id", kind)
-        .distinct()
-        .groupBy("load_id")
-        .agg(*(F.count_if(F.col("kind") == k).alias(f"{name}_items") for name, k in kinds.items()))
+    items = feed.select(*PRODUCT.only("sku", *compared).values(feed.rows, feed.item))
+    distinct = items.with_rows(items.rows.distinct()).of(calls).rows
+    checked = compare_with_stored(distinct, catalog.table("products"), BUSINESS_KEY, compared)
+    verdict, keyless = F.col("verdict"), F.col("sku").isNull()
+    counts = checked.groupBy("load_id").agg(
+        F.count_if((verdict == "missing") & ~keyless).alias("new_items"),
+        F.count_if(verdict == "different").alias("changed_items"),
+        F.count_if(verdict == "equal").alias("unchanged_items"),
+        F.count_if(keyless).alias("keyless_items"),
     )
     return calls.join(counts, "load_id", "left").fillna(0)
 

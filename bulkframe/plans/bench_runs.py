@@ -8,10 +8,10 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterable
-from dataclasses import astuple
+from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.errors import VerificationError, verify_count
@@ -47,19 +47,18 @@ def bench_insert_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     source = save(number_rows(products, "row_id").drop("row_id"), **_fingerprint())
     batch_table = workspace.table("copy_csv", "batch_no bigint, row_count bigint, payload string")
     typed_table = workspace.table("table_append", columns_with("position bigint", TIMED_PRODUCT))
-    contenders = [
-        ("copy_csv", size, batch_table, partial(_to_batches, size), partial(_from_batches, size))
-        for size in BATCH_SIZES
-    ]
-    contenders.append(("table_append", DEFAULT_BATCH_SIZE, typed_table, _as_is, _as_is))
+    contenders = [(_CopyCsv(size), batch_table) for size in BATCH_SIZES]
+    contenders.append((_TableAppend(DEFAULT_BATCH_SIZE), typed_table))
 
     results = []
-    for name, size, table, encode, decode in contenders:
+    for contender, table in contenders:
+        name, size, sending = contender.name, contender.batch_size, Observation()
         table.truncate()
-        _, elapsed_ms = _timed(table.append, encode(source.rows))
-        stored = _verify_load(name, source, decode(table.read()))
-        sent = astuple(WriteResult.of(source.count, size))
-        results.append((name, size, *sent, stored.rows, stored.price_total, elapsed_ms))
+        rows = contender.encode(source.rows).observe(sending, contender.rows_sent().alias("rows"))
+        _, elapsed_ms = _timed(table.append, rows)
+        stored = _verify_load(name, source, contender.decode(table.read()))
+        reported = astuple(WriteResult.of(sending.get["rows"], size))
+        results.append((name, size, *reported, stored.rows, stored.price_total, elapsed_ms))
 
     timed = ((name, {"size": rows, "batchSize": size}, ms) for name, size, rows, *_, ms in results)
     _write_results(workspace, "Insert", timed)
@@ -128,20 +127,42 @@ def _verify_load(contender: str, source: Saved, loaded: DataFrame) -> Row:
     return stored
 
 
-def _as_is(rows: DataFrame) -> DataFrame:
-    return rows
+@dataclass(frozen=True)
+class _TableAppend:
+    """Rows are stored as they are."""
+
+    batch_size: int
+    name = "table_append"
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def rows_sent(self) -> Column:
+        return F.count("*")
+
+    def decode(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+
+@dataclass(frozen=True)
+class _CopyCsv:
+    """Rows are stored as the payloads of their batches."""
 
+    batch_size: int
+    name = "copy_csv"
 
-def _to_batches(batch_size: int, rows: DataFrame) -> DataFrame:
-    batch_no = ceil_div(F.col("position"), batch_size).alias("batch_no")
-    lines = rows.select("position", batch_no, TIMED_PRODUCT.record().alias("line"))
-    return copy_csv.batch_payloads(lines, ["batch_no"])
+    def encode(self, rows: DataFrame) -> DataFrame:
+        batch_no = ceil_div(F.col("position"), self.batch_size).alias("batch_no")
+        lines = rows.select("position", batch_no, TIMED_PRODUCT.record().alias("line"))
+        return copy_csv.batch_payloads(lines, ["batch_no"])
 
+    def rows_sent(self) -> Column:
+        return total("row_count")
 
-def _from_batches(batch_size: int, batches: DataFrame) -> DataFrame:
-    records = copy_csv.split_files(batches.withColumnRenamed("batch_no", "file_id"), "payload")
-    position = (F.col("file_id") - 1) * batch_size + F.col("record_no")
-    return copy_csv.decode_records(records, TIMED_PRODUCT, keep=[position.alias("position")])
+    def decode(self, stored: DataFrame) -> DataFrame:
+        records = copy_csv.split_files(stored.withColumnRenamed("batch_no", "file_id"), "payload")
+        position = (F.col("file_id") - 1) * self.batch_size + F.col("record_no")
+        return copy_csv.decode_records(records, TIMED_PRODUCT, keep=[position.alias("position")])
 
 
 def _produce_all(find: Callable[[], DataFrame]) -> Row:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bulkframe.functions import types
+from bulkframe.functions.temporal import FOUR_DIGIT_YEAR
 from bulkframe.operators import routing
 from bulkframe.operators.constraints import Constraint, ForeignKey, Unique, check, not_null
 from bulkframe.operators.feed import Feed
@@ -55,6 +56,9 @@ SHIPPED_PRODUCT = PRODUCT.only(*BASIC_PRODUCT.names, "shipping_city")
 
 BUSINESS_KEY = (SCHEMA, "sku")
 
+# The label of the commit that starts a table off with the stored products.
+INITIAL_COPY = "initial copy"
+
 LEDGER_ENTRY = TableMapping(
     [
         ColumnSpec("id", types.UUID, nullable=False),
@@ -62,8 +66,8 @@ LEDGER_ENTRY = TableMapping(
         ColumnSpec("description", types.Text(160), nullable=False),
         ColumnSpec("amount", PRICE, nullable=False),
         ColumnSpec("active", types.BOOLEAN, nullable=False),
-        ColumnSpec("business_date", types.DATE, nullable=False),
-        ColumnSpec("created_at", types.INSTANT, nullable=False),
+        ColumnSpec("business_date", types.Date(FOUR_DIGIT_YEAR), nullable=False),
+        ColumnSpec("created_at", types.Instant(FOUR_DIGIT_YEAR), nullable=False),
         ColumnSpec("note", types.Text(80)),
     ]
 )
@@ -118,6 +122,10 @@ class Catalog:
         """One table, as it is."""
         return read_table(self.spark, self.data_dir, name)
 
+    def basic_products(self) -> DataFrame:
+        """The stored products, with their schema and the columns of `BASIC_PRODUCT`."""
+        return self.table("products").select(SCHEMA, *BASIC_PRODUCT.names)
+
     def items(self) -> Feed:
         """The items of all insert calls."""
         return as_items(self.table("product_feed"))

@@ -13,17 +13,21 @@ from bulkframe.operators.resume import resume_load
 from bulkframe.operators.serial import judge_in_turn
 from bulkframe.plans.catalog import (
     BASIC_PRODUCT,
+    INITIAL_COPY,
     INSPECTION,
     PRODUCT,
     PRODUCT_TABLE,
     Catalog,
     columns_with,
 )
+from bulkframe.sources.folders import temporary_steps
 from bulkframe.sources.target_table import SCHEMA, TargetTable
 from bulkframe.sources.workspace import Workspace
 
 COMMITTED = "committed"
 
+_IDS = "load_id bigint, item_id bigint"
+
 CHECKED_PRODUCT = PRODUCT.only(*BASIC_PRODUCT.names, "maker_id")
 
 UPLOADED_RECORD = TableMapping(
@@ -72,7 +76,7 @@ def import_to_runtime_targets(
     """Store each load in the schema that its caller names, if the mapping allows that target."""
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
     routed = routing.route_by_runtime_target(catalog.table("load_calls"), PRODUCT_TABLE.table)
-    calls = routed.select("load_id", SCHEMA, "refusal")
+    calls = workspace.report("targets", routed.select("load_id", SCHEMA, "refusal")).rows
     table = workspace.table("product", BASIC_PRODUCT.schema, per_schema=True)
     verdicts = loads.insert_loads(calls, catalog.items(), BASIC_PRODUCT, table, workspace)
     return verdicts.select("load_id", "outcome", SCHEMA, "affected_rows", "batches")
@@ -100,9 +104,9 @@ def import_then_rollback(
 ) -> DataFrame:
     """Write every load out of sight, let its caller commit or roll back, and count each schema."""
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
-    products, feed = catalog.table("products"), catalog.items()
+    products, feed = catalog.basic_products(), catalog.items()
     table = _product_schemas(workspace, BASIC_PRODUCT)
-    table.append(products.select(SCHEMA, *BASIC_PRODUCT.names), label="initial copy")
+    table.append(products, label=INITIAL_COPY)
 
     judged = loads.judge_loads(catalog.customer_loads("rolled_back"), feed, BASIC_PRODUCT)
     verdicts = workspace.report("loads", judged, reported=total("affected_rows"))
@@ -182,7 +186,7 @@ def import_with_quarantine(
     """Store every sound item and quarantine the rest, so that no bad item fails a whole load."""
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
     table = _product_schemas(workspace, CHECKED_PRODUCT)
-    reasons = "item_id bigint, load_id bigint, target_schema string, disposition string"
+    reasons = f"{_IDS}, {SCHEMA} string, disposition string"
     quarantine = workspace.table("quarantine", columns_with(reasons, CHECKED_PRODUCT))
     loads.insert_with_quarantine(
         catalog.load_routes(),
@@ -206,16 +210,16 @@ def import_serial_commits(
     table, feed = _product_schemas(workspace, BASIC_PRODUCT), catalog.items()
     items = feed.select(*BASIC_PRODUCT.values(feed.rows, feed.item))
     calls = catalog.load_routes("submitted_at").withColumn("turn", F.unix_micros("submitted_at"))
-    judged = judge_in_turn(calls, items, "sku", _stored(catalog, table))
-    verdicts = workspace.report("loads", judged, kept=total("rows_kept"))
+    with temporary_steps():
+        judged = judge_in_turn(calls, items, "sku", _stored(catalog, table))
+        verdicts = workspace.report("loads", judged, kept=total("rows_kept"))
     committed = loads.successful_items(feed, BASIC_PRODUCT, verdicts.rows)
     table.append(committed.rows, expected_rows=verdicts.measures["kept"])
     return verdicts.rows.select("load_id", _commit_outcome(), "blocked_by", "rows_kept")
 
 
 def _product_schemas(workspace: Workspace, mapping: TableMapping) -> TargetTable:
-    columns = columns_with("load_id bigint, item_id bigint", mapping)
-    return workspace.table("product", columns, per_schema=True)
+    return workspace.table("product", columns_with(_IDS, mapping), per_schema=True)
 
 
 def _stored(catalog: Catalog, table: TargetTable) -> DataFrame:
@@ -228,7 +232,7 @@ def _insert_checked(
     catalog: Catalog, calls: DataFrame, out_dir: str | None, *, autocommit: bool
 ) -> DataFrame:
     workspace = Workspace(catalog.spark, out_dir)
-    table = _product_schemas(workspace, CHECKED_PRODUCT)
+    table = workspace.table("product", columns_with(f"{SCHEMA} string, {_IDS}", CHECKED_PRODUCT))
     return loads.insert_loads(
         calls,
         catalog.items(),

@@ -14,6 +14,7 @@ from bulkframe.operators.loads import OK
 from bulkframe.operators.lookup import Lookups
 from bulkframe.plans.catalog import BASIC_PRODUCT, PRODUCT, PRODUCT_TABLE, Catalog
 from bulkframe.repository import find_by_keys
+from bulkframe.sources.folders import save
 from bulkframe.sources.target_table import SCHEMA
 from bulkframe.sources.workspace import Workspace
 
@@ -66,7 +67,7 @@ def find_in_runtime_targets(
     """
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
     routed = routing.route_by_runtime_target(catalog.table("lookup_calls"), PRODUCT_TABLE.table)
-    calls = routed.select("lookup_id", SCHEMA, "refusal")
+    calls = workspace.report("targets", routed.select("lookup_id", SCHEMA, "refusal")).rows
     lookups = Lookups(catalog.keys(), ["sku"], catalog.table("products"), workspace, calls)
     counts = workspace.report("found", lookups.found()).rows.groupBy("lookup_id").count()
     answered = lookups.calls.join(counts, "lookup_id", "left").fillna({"count": 0})
@@ -128,7 +129,9 @@ def lookup_across_schemas(
     """
     catalog = Catalog(spark, data_dir)
     lookups = _in_any_schema(catalog, ["sku"], out_dir)
-    held = lookups.found_by_any().groupBy(SCHEMA, "sku").agg(F.count("*").alias("found_rows"))
+    keys = save(lookups.key_set)
+    found = skew_join(lookups.target, keys.rows, "sku", "left_semi")
+    held = found.groupBy(SCHEMA, "sku").agg(F.count("*").alias("found_rows"))
     by_sku = held.groupBy("sku").agg(
         F.count("*").alias("holders"),
         F.min(SCHEMA).alias(SCHEMA),
@@ -140,8 +143,7 @@ def lookup_across_schemas(
         lookups.target.select(SCHEMA),
         catalog.listed_schemas(),
     )
-    key_count = lookups.keys.rows.agg(F.count_distinct("sku")).scalar()
-    missing = (key_count - F.col("found_keys")).alias("missing_keys")
+    missing = (keys.count - F.col("found_keys")).alias("missing_keys")
     return totals.select(SCHEMA, "found_rows", missing, "sole_rows")
 
 
@@ -214,8 +216,8 @@ def lookup_reference_closure(
     """Fetch each wanted maker and every owner above it, with the steps that lead there."""
     catalog = Catalog(spark, data_dir)
     makers = catalog.table("makers")
-    wanted = Lookups(catalog.keys(), ["maker_id"], makers, Workspace(spark, out_dir)).keys.rows
-    owners = hierarchy.ancestors(wanted.select("maker_id"), makers, "maker_id", "parent_id")
+    wanted = Lookups(catalog.keys(), ["maker_id"], makers, Workspace(spark, out_dir)).key_set
+    owners = hierarchy.ancestors(wanted, makers, "maker_id", "parent_id")
     return owners.select("wanted_id", "maker_id", "name", "hops")
 
 

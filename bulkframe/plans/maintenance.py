@@ -13,7 +13,7 @@ from bulkframe.functions.columns import total
 from bulkframe.operators import loads, merge, metrics, routing
 from bulkframe.operators.joins import skew_join
 from bulkframe.operators.lookup import Lookups
-from bulkframe.plans.catalog import BASIC_PRODUCT, BUSINESS_KEY, Catalog, columns_with
+from bulkframe.plans.catalog import BASIC_PRODUCT, BUSINESS_KEY, INITIAL_COPY, Catalog, columns_with
 from bulkframe.sources.folders import save
 from bulkframe.sources.target_table import SCHEMA, TargetTable
 from bulkframe.sources.workspace import Workspace
@@ -42,9 +42,8 @@ def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def reset_and_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the rows of every schema that the feed covers, and keep the other schemas."""
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
-    table = _copy_of_products(catalog, workspace, "origin string", origin="kept")
-    items = _usable_items(catalog, workspace).drop("item_id")
-    table.replace_schemas(items.withColumn("origin", F.lit("reloaded")))
+    table = _schemas_with_origin(catalog, workspace, copied="kept", loaded="reloaded")
+    table.replace_schemas(_usable_items(catalog, workspace).drop("item_id"))
     return table.read()
 
 
@@ -87,9 +86,7 @@ def import_then_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns what each lookup found. The report ``operation_events`` has one event for each call.
     """
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
-    columns = columns_with("origin string", BASIC_PRODUCT)
-    table = workspace.table("product", columns, per_schema=True, defaults={"origin": "imported"})
-    _copy_products(catalog, table, origin="stored")
+    table = _schemas_with_origin(catalog, workspace, copied="stored", loaded="imported")
 
     started = time.perf_counter()
     inserts = loads.insert_loads(
@@ -111,19 +108,22 @@ def import_then_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     return found.rows
 
 
-def _copy_of_products(
-    catalog: Catalog, workspace: Workspace, more_columns: str, **values: str
-) -> TargetTable:
-    table = workspace.table("product", columns_with(more_columns, BASIC_PRODUCT), per_schema=True)
-    _copy_products(catalog, table, **values)
+def _copy_of_products(catalog: Catalog, workspace: Workspace, more_columns: str) -> TargetTable:
+    """A table of all schemas together, which the first run starts off with the stored products."""
+    columns = columns_with(f"{SCHEMA} string, {more_columns}", BASIC_PRODUCT)
+    table = workspace.table("product", columns)
+    table.append(catalog.basic_products(), label=INITIAL_COPY)
     return table
 
 
-def _copy_products(catalog: Catalog, table: TargetTable, **values: str) -> None:
-    """Start a table off with the stored products, unless an earlier run did."""
-    products = catalog.table("products").select(SCHEMA, *BASIC_PRODUCT.names)
-    constants = {name: F.lit(value) for name, value in values.items()}
-    table.append(products.withColumns(constants), label="initial copy")
+def _schemas_with_origin(
+    catalog: Catalog, workspace: Workspace, *, copied: str, loaded: str
+) -> TargetTable:
+    """A table for each schema, whose ``origin`` tells stored products from rows loaded later."""
+    columns = columns_with("origin string", BASIC_PRODUCT)
+    table = workspace.table("product", columns, per_schema=True, defaults={"origin": loaded})
+    table.append(catalog.basic_products().withColumn("origin", F.lit(copied)), label=INITIAL_COPY)
+    return table
 
 
 def _usable_items(

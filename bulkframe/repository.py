@@ -19,7 +19,7 @@ from bulkframe.operators.loads import WriteResult, mapped_items, storable
 from bulkframe.operators.mapping import TableMapping
 from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, check_batch_size
 from bulkframe.operators.routing import TableName
-from bulkframe.sources.folders import save
+from bulkframe.sources.folders import save, temporary_steps
 from bulkframe.sources.target_table import SCHEMA, StagedWrite, TargetTable
 
 _CALL = "_call"
@@ -67,7 +67,7 @@ class BulkRepository:
         Raises `InputError` for the first null item, misfit value or broken constraint, and for a
         mix of assigned and generated ids. Without items, the table is not touched.
         """
-        with self._observe(metrics.INSERT) as call:
+        with self._observe(metrics.INSERT) as call, temporary_steps():
             check_batch_size(batch_size)
             schema = self._schema_for(target)
             rows, rules = mapped_items(_one_call(items, order, item), self.mapping)

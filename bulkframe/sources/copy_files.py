@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bulkframe.functions import framing
+from bulkframe.functions.columns import div
 from bulkframe.operators.copy_csv import decode_records, split_files
 from bulkframe.operators.joins import skew_join
 from bulkframe.operators.mapping import TableMapping
@@ -15,6 +16,7 @@ from bulkframe.operators.positions import check_batch_size
 from bulkframe.sources.folders import save
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+BLOCK_LINES = 2**14
 
 
 def write_copy_csv(
@@ -70,8 +72,12 @@ def read_records(
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~small)
     if lines.isEmpty():
         return records
-    block = F.col("_metadata.file_block_start").alias("block")
-    return records.unionByName(_assemble_records(lines.select(file_id, block, "value")))
+    # A task reads its split of a file in order, so its offset and a counter order all lines.
+    split = F.col("_metadata.file_block_start").alias("split")
+    line_no = F.monotonically_increasing_id().alias("line_no")
+    ordered = lines.select(file_id, split, line_no, "value")
+    block = F.struct("split", div(F.col("line_no"), BLOCK_LINES).alias("part"))
+    return records.unionByName(_assemble_records(ordered.withColumn("block", block)))
 
 
 def _assemble_records(lines: DataFrame) -> DataFrame:
@@ -119,8 +125,7 @@ def _count_within_blocks(lines: DataFrame) -> DataFrame:
     block = Window.partitionBy("file_id", "block").orderBy("line_no")
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .withColumn("odd", framing.quote_count(F.col("value")) % 2 == 1)
+        lines.withColumn("odd", framing.quote_count(F.col("value")) % 2 == 1)
         .withColumn("odd_so_far", F.count_if("odd").over(so_far) % 2 == 1)
         .select(
             "*",

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 
 from bulkframe.errors import BulkError
 
+_open_steps: ContextVar[list[NewFolder]] = ContextVar("open_steps")
+
 
 def unique_name() -> str:
     """A name that no other run has, and that sorts by the second in which it was made."""
@@ -33,10 +38,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder, below one folder for the whole application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/bulkframe/{application}/{purpose}-{unique_name()}"
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Where in the shared folder this application keeps what serves ``purpose``."""
+    return f"{shared_folder(spark)}/bulkframe/{spark.sparkContext.applicationId}/{purpose}"
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove at the end of a block what `save` put into the shared folder within it.
+
+    No DataFrame that was built on such a step may be used afterwards.
+    """
+    steps: list[NewFolder] = []
+    token = _open_steps.set(steps)
+    try:
+        yield
+    finally:
+        _open_steps.reset(token)
+        for step in steps:
+            step.discard()
 
 
 @dataclass(frozen=True)
@@ -48,7 +68,7 @@ class Saved:
     measures: dict[str, object]
 
 
-def save(rows: DataFrame, path: str | None = None, **measures: Column) -> Saved:
+def save(rows: DataFrame, path: str | None = None, /, **measures: Column) -> Saved:
     """Write ``rows`` to a new folder, by default in the shared folder, and read them from there.
 
     This is how the library cuts lineage. The result outlives any executor, later scans read only
@@ -56,7 +76,10 @@ def save(rows: DataFrame, path: str | None = None, **measures: Column) -> Saved:
     are aggregates that are computed during the write, at no extra pass.
     """
     spark = rows.sparkSession
-    path = path or scratch_path(spark, "step")
+    if path is None:
+        step = NewFolder(spark, scratch_folder(spark, "steps"))
+        _open_steps.get([]).append(step)
+        path = step.path
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     rows.observe(observation, F.count("*").alias("_rows"), *aggregates).write.parquet(path)

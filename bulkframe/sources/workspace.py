@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from bulkframe.sources.folders import Folder, Saved, save, scratch_path, unique_name
+from bulkframe.sources.folders import Folder, Saved, save, scratch_folder, unique_name
 from bulkframe.sources.target_table import TargetTable
 
 log = logging.getLogger("bulkframe")
@@ -27,7 +27,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_path(spark, "job")
+        self.root = str(root or f"{scratch_folder(spark, 'jobs')}/{unique_name()}").rstrip("/")
 
     def table(self, name: str, columns: T.StructType | str, **options) -> TargetTable:
         """A target table; ``options`` are those of `TargetTable`."""
@@ -41,7 +41,7 @@ class Workspace:
         """A new folder for files that this run exports."""
         return self._next_run(f"{self.root}/files/{name}")
 
-    def report(self, name: str, rows: DataFrame, **measures: Column) -> Saved:
+    def report(self, name: str, rows: DataFrame, /, **measures: Column) -> Saved:
         """Write a report as a Parquet table, since it may be as large as the input."""
         path = self._next_run(f"{self.root}/reports/{name}")
         saved = save(rows, path, **measures)

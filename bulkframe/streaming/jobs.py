@@ -90,7 +90,7 @@ def stream_safe_retry(spark: SparkSession, data_dir: str, out_dir: str | None =
     calls = routing.accepted(catalog.load_routes())
     stored = catalog.table("products").select(*BUSINESS_KEY)
     mapping = PRODUCT.only("sku", "id", "price")
-    table = workspace.table("product", columns_with("item_id bigint", mapping), per_schema=True)
+    table = workspace.table("product", columns_with(f"{SCHEMA} string, item_id bigint", mapping))
 
     def insert_new(unit: DataFrame, label: str) -> None:
         items = as_items(unit).of(calls).rows.select(table.columns.names)
@@ -111,8 +111,7 @@ def stream_filter_by_keys(
     mapping = PRODUCT.only("sku", "name", "price")
     table = workspace.table("matches", columns_with(_ITEM_IDS, mapping))
     items = _arriving_items(workspace, data_dir, mapping).drop("null_item")
-    checked = Lookups(catalog.keys(), ["sku"], items, workspace).keys
-    wanted = save(checked.rows.select("sku").distinct()).rows
+    wanted = save(Lookups(catalog.keys(), ["sku"], items, workspace).key_set).rows
 
     def keep_matches(unit: DataFrame, label: str) -> None:
         table.append(skew_join(unit, wanted, "sku", "left_semi"), label=label)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bulkframe.functions.columns import named
 from bulkframe.operators.joins import skew_join
 from bulkframe.operators.lookup import find_rows
-from bulkframe.sources.folders import Folder
+from bulkframe.sources.folders import Folder, temporary_steps
 from bulkframe.sources.workspace import Workspace
 
 UnitHandler = Callable[[DataFrame, str], None]
@@ -34,9 +34,12 @@ def start_units(
     """
     # The query's id lives in its checkpoint, so labels never collide with those of another stream.
     query_id: Future[str] = Future()
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda rows, unit: handle(rows, f"{query_id.result()}/{unit}")
-    )
+
+    def handle_unit(rows: DataFrame, unit: int) -> None:
+        with temporary_steps():
+            handle(rows, f"{query_id.result()}/{unit}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_unit)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = writer.trigger(**trigger).start()
     query_id.set_result(str(query.id))

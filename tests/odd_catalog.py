@@ -50,7 +50,8 @@ class OddCatalog(random.Random):
         return self.choice(odd) if self.random() < chance else usual
 
     def moment(self) -> datetime:
-        return START + timedelta(hours=self.randrange(96), microseconds=self.choice([0, 1, 250_000]))
+        hours, micros = self.randrange(96), self.choice([0, 1, 250_000])
+        return START + timedelta(hours=hours, microseconds=micros)
 
     def ids(self, count: int) -> list[int]:
         drawn = {self.randrange(-(2**bits), 2**bits) for bits in [9, 20, 62] * count}
@@ -62,7 +63,8 @@ class OddCatalog(random.Random):
 
     def call(self) -> dict:
         schema = self.choice(["shop", "SHOP", " shop", "new", "", " \t", None])
-        target = {"schema_name": schema, "table_name": self.rarely(["Product", None], "product", 0.3)}
+        table = self.rarely(["Product", None], "product", 0.3)
+        target = {"schema_name": schema, "table_name": table}
         return {
             "customer": self.choice([*list(ROUTES)[:-1], None, None, "ann "]),
             "mapped_schema": self.choice([None, None, "shop", ""]),
@@ -88,7 +90,8 @@ class OddCatalog(random.Random):
         }
 
     def products(self) -> list[dict]:
-        held = [(s, n) for s in ("public", "shop", "SHOP", "old") for n in self.sample(range(12), 7)]
+        schemas = ("public", "shop", "SHOP", "old")
+        held = [(schema, number) for schema in schemas for number in self.sample(range(12), 7)]
         return [
             self.product(number)
             | {"row_id": row_id, "target_schema": schema, "id": f"id-{number // 2 * 2}"}
@@ -101,7 +104,8 @@ class OddCatalog(random.Random):
     def load_calls(self) -> list[dict]:
         sizes = [None, 1, 1, 2, 2, 3, 0, -(2**31), 2**31 - 1]
         return [
-            self.call() | {"load_id": n, "batch_size": self.choice(sizes), "rolled_back": n % 4 == 0}
+            self.call()
+            | {"load_id": n, "batch_size": self.choice(sizes), "rolled_back": n % 4 == 0}
             for n in range(-5, 120)
         ]
 
@@ -205,7 +209,8 @@ class OddCatalog(random.Random):
         rows = [
             {"event_id": n, "finished_at": self.moment(), "received_at": START}
             | {"operation": self.rarely(["Insert"], self.choice(["insert", "lookup"]))}
-            | {"error_class": self.rarely(["", "Boom"], None, 0.3), "sql_state": self.choice(states)}
+            | {"error_class": self.rarely(["", "Boom"], None, 0.3)}
+            | {"sql_state": self.choice(states)}
             | {"duration_us": self.randrange(10**6), "row_count": self.choice([None, 0, 5, 900])}
             | {"batches": self.choice([None, 1, 2**31 - 1])}
             for n in self.ids(300)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bulkframe.operators.joins import skew_join
 from tests.helpers import final_plan, rows_of, settings
 
-# Makes a few thousand rows look like a partition of gigabytes, and nothing small enough to broadcast.
+# Makes a few thousand rows look like gigabytes, and nothing small enough to broadcast.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -21,8 +21,10 @@ AS_IF_HUGE = {
 def test_it_matches_what_a_plain_join_does(spark, how):
     left = [("a", 1, "x"), ("a", 1, "y"), ("a", 2, "z"), (None, 1, "n"), ("A", 1, "u")]
     rows = spark.createDataFrame(left, "k string, n int, value string")
-    per_key = spark.createDataFrame([("a", 1, 5), (None, 1, 6), ("b", 1, 7)], "k string, n long, w int")
-    assert rows_of(skew_join(rows, per_key, ["k", "n"], how)) == rows_of(rows.join(per_key, ["k", "n"], how))
+    right = [("a", 1, 5), (None, 1, 6), ("b", 1, 7)]
+    per_key = spark.createDataFrame(right, "k string, n long, weight int")
+    key = ["k", "n"]
+    assert rows_of(skew_join(rows, per_key, key, how)) == rows_of(rows.join(per_key, key, how))
 
 
 def test_nan_matches_nan_and_zero_matches_negative_zero(spark):

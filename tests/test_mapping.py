@@ -140,7 +140,8 @@ def test_a_mapping_that_does_not_fit_the_items_is_refused_before_rows_are_read(i
 
 def test_a_number_takes_its_declared_type_only_if_nothing_is_lost(spark):
     mapping = TableMapping.of(price=types.Numeric(5, 1))
-    prices = spark.createDataFrame([(Decimal("1.50"),), (Decimal("4321.55"),)], "price decimal(9,2)")
+    prices = spark.createDataFrame([Decimal("1.50"), Decimal("4321.55")], "decimal(9,2)")
+    prices = prices.toDF("price")
     assert rows_of(mapping.project(prices.where("price < 2"))) == [(Decimal("1.5"),)]
     with pytest.raises(PySparkException, match="'price' does not fit") as failure:
         mapping.project(prices).collect()
@@ -156,9 +157,10 @@ def test_a_value_that_is_no_instance_of_its_type_is_never_exported(spark):
 
 
 def test_null_bypasses_converters_of_both_kinds(spark):
+    upper = python_converter(str.upper, types.TEXT)
     mapping = TableMapping(
         [
-            ColumnSpec("upper", types.TEXT, "name", convert=python_converter(str.upper, types.TEXT)),
+            ColumnSpec("upper", types.TEXT, "name", convert=upper),
             ColumnSpec("constant", types.INT, "name", convert=lambda _: F.lit(1)),
             ColumnSpec("fields", types.INT, python_converter(len, types.INT)),
         ]
@@ -170,7 +172,7 @@ def test_null_bypasses_converters_of_both_kinds(spark):
 def test_a_failing_converter_keeps_its_cause_and_hides_the_value(spark):
     number = ColumnSpec("number", types.INT, "text", convert=python_converter(int, types.INT))
     texts = spark.createDataFrame([("12",), ("not-for-the-log",)], "text string")
-    with pytest.raises(PySparkException, match="converter int failed, caused by ValueError") as error:
+    with pytest.raises(PySparkException, match="int failed, caused by ValueError") as error:
         TableMapping([number]).project(texts).collect()
     assert "not-for-the-log" not in str(error.value)
 

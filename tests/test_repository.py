@@ -180,7 +180,8 @@ def test_every_call_is_one_event_and_failures_add_no_rows(spark, table, entries,
     log.flush()
     log.flush()
     events = log.table.read()
-    assert rows_of(metrics.counters(events)) == [("insert", 2, 3, 2, 1.5), ("lookup", 1, 2, None, 2)]
+    counters = rows_of(metrics.counters(events))
+    assert counters == [("insert", 2, 3, 2, 1.5), ("lookup", 1, 2, None, 2)]
     failures = metrics.failures_by_class(events)
     assert rows_of(failures, "failure_class", "failures") == [("constraint", 1)]
     assert events.count() == 4
@@ -195,14 +196,14 @@ def test_repeated_keys_multiply_nothing_and_repeated_rows_all_return(entries):
 
 def test_a_composite_key_matches_as_a_whole_under_any_names(spark):
     columns = ["tenant Code", 'order"id.no']
-    target = spark.createDataFrame([("north", 1), ("north", 2), ("south", 1), ("south", 2)], columns)
+    target = spark.createDataFrame([(t, n) for t in ("north", "south") for n in (1, 2)], columns)
     keys = spark.createDataFrame([("south", 1), ("north", 2)], columns)
     assert rows_of(find_by_keys(target, keys, columns)) == [("north", 2), ("south", 1)]
 
 
 def test_keys_take_the_types_of_the_target(spark):
     target = spark.createDataFrame([(Decimal("12.50"),), (Decimal("12.49"),)], "price decimal(9,2)")
-    keys = spark.createDataFrame([(1, "12.5"), (2, "12.495"), (3, "twelve")], "sent int, text string")
+    keys = spark.createDataFrame([(1, "12.5"), (2, "12.495"), (3, "ten")], "sent int, text string")
     key = {"price": F.col("text")}
     assert rows_of(find_by_keys(target, keys.where("sent < 3"), key)) == [(Decimal("12.50"),)]
     assert refusal(find_by_keys, target, keys, key, order="sent") == ("null_key", "price", 3)

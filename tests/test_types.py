@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bulkframe import MappingError, types
+from bulkframe.functions.temporal import FOUR_DIGIT_YEAR
 from tests.helpers import settings
 
 STAGE = types.Enum(("READY", "DONE"))
@@ -42,6 +43,8 @@ TEXTS = [
     (STAGE, "'DONE'", "DONE"),
     (types.DATE, "DATE '0001-01-01'", "0001-01-01"),
     (types.DATE, "DATE '1582-10-10'", "1582-10-10"),
+    (types.DATE, "DATE '-0044-03-15'", "-0044-03-15"),
+    (types.INSTANT, "TIMESTAMP '+12345-01-01 00:00:00Z'", "+12345-01-01T00:00:00Z"),
     (types.TIME, "0L", "00:00:00"),
     (types.TIME, "36600500000000L", "10:10:00.5"),
     (types.TIME, "86399999999999L", "23:59:59.999999999"),
@@ -68,7 +71,8 @@ UNREADABLE = [
     (types.BOOLEAN, ["TRUE", "t", "1"]),
     (types.UUID, [AN_ID.upper(), AN_ID + "\n", AN_ID.replace("-", "")]),
     (types.BYTES, ["00", "\\x0", "\\xzz"]),
-    (types.DATE, ["2025-02-30", "2025-2-3", "0000-01-01", "2025-01-01 "]),
+    (types.DATE, ["2025-02-30", "2025-2-3", "2025-01-01 "]),
+    (types.Date(FOUR_DIGIT_YEAR), ["0000-01-01", "+12345-01-01"]),
     (types.TIME, ["24:00:00", "10:00", "10:00:00."]),
     (types.INSTANT, ["2025-01-01T00:00:00", "2025-01-01T23:59:60Z", "2025-02-30T00:00:00Z"]),
     (types.INSTANT, ["2025-01-01T00:00:00.1234567Z", "2025-01-01 00:00:00Z"]),
