@@ -31,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["out_dir"] = workspace.root
     with temporary_steps():
         result = workspace.report("result", job(spark, options.pop("input"), **options))
-    result.rows.show()
+    result.show()
 
 
 def _summary(job: Callable) -> str:

@@ -250,6 +250,14 @@ class TimeOfDay(ValueType):
         return temporal.time_text(value)
 
 
+@dataclass(frozen=True)
+class SparkTime(ValueType):
+    """A time of day in Spark's own type, which ``spark.sql.timeType.enabled`` turns on."""
+
+    spark_type: T.DataType
+    pattern = temporal.TIME_PATTERN
+
+
 class LocalTimestamp(_Dated):
     """A date and a wall-clock time, without a zone."""
 
@@ -354,6 +362,8 @@ def value_type(declared: ValueType | T.DataType) -> ValueType:
         return declared
     if isinstance(declared, T.DecimalType):
         return Numeric(declared.precision, declared.scale)
+    if isinstance(declared, T.TimeType):
+        return SparkTime(declared)
     if isinstance(declared, T.VarcharType):
         return Text(declared.length)
     if type(declared) not in _BY_SPARK_TYPE:

@@ -60,7 +60,7 @@ def run_stability(results: DataFrame, large_size: int) -> DataFrame:
     changes = compare_runs(results).select(
         "campaign_id", change.alias("change"), F.explode(F.array_compact(scopes)).alias("scope")
     )
-    counted = save(changes.groupBy(*group, "change").count()).rows
+    counted = save(changes.groupBy(*group, "change").count())
     summary = counted.groupBy(group).agg(
         F.sum("count").alias("cases"),
         (F.sum(F.col("change") * F.col("count")) / F.sum("count")).alias("mean_percent"),

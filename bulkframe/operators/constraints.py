@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from bulkframe.functions.columns import all_of, any_of, check_names, named, pick
 from bulkframe.operators.feed import Feed
 from bulkframe.operators.joins import skew_join
-from bulkframe.operators.lookup import find_rows
-from bulkframe.operators.positions import expand_runs, number_runs
+from bulkframe.operators.positions import COPIES, expand_runs, number_runs
 from bulkframe.sources.target_table import SCHEMA
 
 # The SQL states with which a database reports each kind of violation.
@@ -55,29 +54,33 @@ class Unique:
         check_names(columns, "a unique key")
         self.columns = columns
 
-    def sent_before(self, feed: Feed) -> DataFrame:
-        """The rows whose key an earlier row of their call has, be it a copy of themselves."""
+    def clashes(self, feed: Feed, stored: DataFrame | None, calls: DataFrame | None) -> DataFrame:
+        """The rows whose key is stored, or on an earlier row of their call, be that a copy.
+
+        Keys are judged once for each call, and only the bad ones are joined back to the rows.
+        """
         key = [feed.call, *self.columns]
         keyed = _with_whole_key(feed, self.columns).rows
-        repeated = (
-            keyed.groupBy(*map(named, key))
-            .agg(F.min(feed.order).alias("_holder"), F.count("*").alias("_uses"))
-            .where(F.col("_uses") > 1)
+        uses = keyed.groupBy(*map(named, key)).agg(
+            F.min(feed.order).alias("_holder"), F.count("*").alias("_uses")
         )
-        spared = (F.col(feed.order) == F.col("_holder")).cast("int").alias("spared")
+        taken = F.lit(False)
+        if stored is not None:
+            in_schema = [*({SCHEMA} & set(stored.columns)), *self.columns]
+            held = stored.select(*map(named, in_schema), F.lit(True).alias("_held")).distinct()
+            routed = uses if calls is None else feed.with_rows(uses).of(calls).rows
+            uses, taken = skew_join(routed, held, in_schema, "left"), F.col("_held").isNotNull()
+        holder = F.when(~taken, F.col("_holder")).alias("_holder")
+        bad = uses.where(taken | (F.col("_uses") > 1)).select(*map(named, key), holder)
+        spared = F.col(feed.order).eqNullSafe(F.col("_holder")).cast("int").alias("spared")
         return (
-            skew_join(keyed, repeated, key)
+            skew_join(keyed, bad, key)
             .groupBy(feed.call, feed.order, spared)
             .count()
             .where(F.col("count") > F.col("spared"))
             .drop("count")
         )
 
-    def stored_before(self, feed: Feed, stored: DataFrame) -> DataFrame:
-        """The rows whose key is in ``stored``, within their schema if that has schemas."""
-        key = [*({SCHEMA} & set(stored.columns)), *self.columns]
-        return _every_copy(feed.with_rows(find_rows(feed.rows, stored, key)))
-
 
 class ForeignKey:
     """A key without nulls must be in ``parents``, whose columns have the same names."""
@@ -87,7 +90,7 @@ class ForeignKey:
     def __init__(self, parents: DataFrame, *columns: str):
         check_names(columns, "a foreign key")
         self.columns = columns
-        self.parent_keys = parents.select(*map(named, columns))
+        self.parent_keys = parents.select(*map(named, columns)).distinct()
 
     def orphans(self, feed: Feed) -> DataFrame:
         """The rows that name no parent."""
@@ -109,8 +112,8 @@ def violations(
     """The call and order id of each row that breaks a ``rule``, an index into ``constraints``.
 
     ``spared`` is 1 where the first copy of the row is sound and only its other copies break the
-    rule. A violation may be listed more than once. Unique keys are also checked against
-    ``stored``; the rows get their schema from ``calls`` if they do not carry it.
+    rule. A row that was sent twice may be listed twice. Unique keys are also checked against
+    ``stored``: within the schema that ``calls`` gives each call, if ``stored`` has schemas.
     """
     row_rules = {n: each.broken for n, each in enumerate(constraints) if isinstance(each, RowRule)}
     parts = []
@@ -119,15 +122,10 @@ def violations(
         faulty = feed.where(any_of(row_rules.values()))
         parts.append(_every_copy(faulty, F.explode(broken).alias("rule")))
     for rule, constraint in enumerate(constraints):
-        found = []
         if isinstance(constraint, ForeignKey):
-            found.append(constraint.orphans(feed))
+            parts.append(constraint.orphans(feed).withColumn("rule", F.lit(rule)))
         elif isinstance(constraint, Unique):
-            found.append(constraint.sent_before(feed))
-            if stored is not None:
-                routed = feed if calls is None else feed.of(calls)
-                found.append(constraint.stored_before(routed, stored))
-        parts += [part.withColumn("rule", F.lit(rule)) for part in found]
+            parts.append(constraint.clashes(feed, stored, calls).withColumn("rule", F.lit(rule)))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -156,7 +154,7 @@ def list_violations(feed: Feed, found: DataFrame, constraints: Sequence[Constrai
         found.groupBy(*ids, "rule")
         .agg(F.min(spared).alias("spared"))
         .join(number_runs(feed.select().rows, feed.order, [feed.call]), ids)
-        .withColumns({"position": F.col("position") + spared, "copies": F.col("copies") - spared})
+        .withColumns({"position": F.col("position") + spared, COPIES: F.col(COPIES) - spared})
     )
     rule = describe_rule(constraints, F.col("rule"))
     return expand_runs(runs, [feed.call]).select(*ids, "position", *rule)

@@ -113,19 +113,21 @@ def audit_files(records: DataFrame, mapping: TableMapping, *, check_values: bool
     """
     declared = F.col("declared_rows") if "declared_rows" in records.columns else F.lit(None)
     record_no = F.col("record_no")
-    parsed_so_far = F.when(F.col("well_formed"), F.coalesce(record_no, F.lit(0)))
     error = F.when(F.lit(check_values) & record_no.isNotNull(), F.coalesce(*_field_errors(mapping)))
-    files = (
-        with_fields(records)
-        .withColumn("error", error)
-        .groupBy("file_id")
-        .agg(
-            F.count_if(F.coalesce(record_no == 1, F.lit(True))).alias("deliveries"),
-            F.max(declared.cast("bigint")).alias("declared_rows"),
-            F.max(parsed_so_far).alias("parsed_rows"),
-            F.min(F.when(F.size("fields") != len(mapping.columns), record_no)).alias("misshapen"),
-            F.min(F.when(F.col("error").isNotNull(), F.struct(record_no, "error"))).alias("bad"),
-        )
+    findings = with_fields(records).select(
+        "file_id",
+        "record_no",
+        declared.cast("bigint").alias("declared_rows"),
+        F.when(F.col("well_formed"), F.coalesce(record_no, F.lit(0))).alias("parsed_rows"),
+        F.when(F.size("fields") != len(mapping.columns), record_no).alias("misshapen"),
+        error.alias("error"),
+    )
+    files = findings.groupBy("file_id").agg(
+        F.count_if(F.coalesce(record_no == 1, F.lit(True))).alias("deliveries"),
+        F.max("declared_rows").alias("declared_rows"),
+        F.max("parsed_rows").alias("parsed_rows"),
+        F.min("misshapen").alias("misshapen"),
+        F.min(F.when(F.col("error").isNotNull(), F.struct(record_no, "error"))).alias("bad"),
     )
     framing_faults = [
         ("malformed", F.col("parsed_rows").isNull()),
@@ -160,12 +162,12 @@ def import_files(
     and `QUARANTINE_COLUMNS`. Each file must come once in ``records``.
     """
     sound = F.col("verdict") == OK
-    audit = audit_files(records, mapping, check_values=True)
-    verdicts = save(audit, accepted_rows=total(F.when(sound, F.col("parsed_rows"))))
-    refused = verdicts.rows.where(~sound).select(quarantine.columns.names)
+    verdicts = save(audit_files(records, mapping, check_values=True))
+    [accepted_rows] = verdicts.where(sound).agg(total("parsed_rows")).first()
+    refused = verdicts.where(~sound).select(quarantine.columns.names)
     kept = skew_join(records.where(F.col("record_no").isNotNull()), refused, "file_id", "left_anti")
     rows = with_fields(kept).select("file_id", "record_no", *decoded_fields(mapping))
-    table.append(rows, label=label, expected_rows=verdicts.measures["accepted_rows"])
+    table.append(rows, label=label, expected_rows=accepted_rows)
     quarantine.append(refused, label=label)
 
 

@@ -37,12 +37,12 @@ def load_waves(rows: DataFrame, id_column: str, parent_column: str) -> DataFrame
         for _ in range(_JUMPS_PER_PASS):
             climbing = _climb(climbing, known)
         reach *= _JUMPS_PER_PASS + 1
-        step = save(climbing, farthest=F.max(F.when(~is_open, F.col("hops"))))
-        known = settled.unionByName(step.rows)
+        step = save(climbing)
+        known = settled.unionByName(step)
         # A longer chain with an end would have had a member settle at the limit of this pass.
-        if step.measures["farthest"] != reach - 1:
+        if _farthest(step.where(~is_open)) != reach - 1:
             break
-        settled, climbing = settled.unionByName(step.rows.where(~is_open)), step.rows.where(is_open)
+        settled, climbing = settled.unionByName(step.where(~is_open)), step.where(is_open)
     return known.select(
         F.col("node").alias(id_column),
         F.col("parent").alias(parent_column),
@@ -57,7 +57,7 @@ def ancestors(wanted: DataFrame, rows: DataFrame, id_column: str, parent_column:
     The result has ``wanted_id``, the columns of ``rows`` and ``hops``, the fewest steps to the row.
     """
     start = wanted.toDF("wanted_id").distinct()
-    reached = save(start.select("*", F.col("wanted_id").alias("node"), F.lit(0).alias("hops"))).rows
+    reached = save(start.select("*", F.col("wanted_id").alias("node"), F.lit(0).alias("hops")))
     links = rows.select(F.col(id_column).alias("node"), F.col(parent_column).alias("up")).dropna()
     reach = 1
     while True:
@@ -65,15 +65,17 @@ def ancestors(wanted: DataFrame, rows: DataFrame, id_column: str, parent_column:
         for _ in range(_JUMPS_PER_PASS):
             farther = _follow(farther, links).withColumn("hops", F.col("hops") + reach)
             reached = reached.unionByName(farther)
-        nearest = reached.groupBy("wanted_id", "node").agg(F.min("hops").alias("hops"))
-        step = save(nearest, farthest=F.max("hops"))
-        reached = step.rows
+        reached = save(reached.groupBy("wanted_id", "node").agg(F.min("hops").alias("hops")))
         reach *= _JUMPS_PER_PASS + 1
-        if step.measures["farthest"] != reach - 1:
+        if _farthest(reached) != reach - 1:
             return skew_join(reached.withColumnRenamed("node", id_column), rows, id_column)
         links = _lengthen(links)
 
 
+def _farthest(rows: DataFrame) -> int | None:
+    return rows.agg(F.max("hops")).first()[0]
+
+
 def _climb(climbing: DataFrame, known: DataFrame) -> DataFrame:
     """Move each open pointer to where the row that it points at points."""
     onward = F.struct("up", "hops", "verdict").alias("next")
@@ -96,4 +98,4 @@ def _lengthen(links: DataFrame) -> DataFrame:
     paths = links.select(F.col("node").alias("origin"), F.col("up").alias("node"))
     for _ in range(_JUMPS_PER_PASS):
         paths = _follow(paths, links)
-    return save(paths.select(F.col("origin").alias("node"), F.col("node").alias("up"))).rows
+    return save(paths.select(F.col("origin").alias("node"), F.col("node").alias("up")))

@@ -13,6 +13,7 @@ GENERATED = "generated"
 ASSIGNED = "assigned"
 
 _LARGEST_ID = 2**63 - 1
+_RANK = "_rank"
 
 
 def is_generated(id_column: str) -> Column:
@@ -43,11 +44,11 @@ def generate_ids(rows: DataFrame, id_column: str, order: str, taken: DataFrame)
     They continue after the largest id taken. If that would overflow, they fill the gaps instead.
     """
     taken = taken.toDF("id")
-    numbered = number_rows(rows, order)
+    numbered = number_rows(rows, order, name=_RANK)
     largest, in_use = taken.agg(F.greatest(F.max("id"), F.lit(0)), F.count("id")).first()
     # Half of the id space is more than any table has rows, which saves counting them.
     if largest <= _LARGEST_ID // 2:
-        return numbered.withColumn(id_column, F.col("position") + largest).drop("position")
+        return numbered.withColumn(id_column, F.col(_RANK) + largest).drop(_RANK)
     candidates = rows.sparkSession.range(1, rows.count() + in_use + 1)
-    free = number_rows(candidates.join(taken.distinct(), "id", "left_anti"), "id")
-    return numbered.join(free.withColumnRenamed("id", id_column), "position").drop("position")
+    free = number_rows(candidates.join(taken.distinct(), "id", "left_anti"), "id", name=_RANK)
+    return numbered.join(free.withColumnRenamed("id", id_column), _RANK).drop(_RANK)

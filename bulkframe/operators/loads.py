@@ -26,7 +26,7 @@ from bulkframe.operators.constraints import (
 from bulkframe.operators.feed import Feed
 from bulkframe.operators.mapping import TableMapping
 from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, fold_copies, number_rows
-from bulkframe.sources.folders import save, temporary_steps
+from bulkframe.sources.folders import gathered, save, temporary_steps
 from bulkframe.sources.target_table import SCHEMA, TargetTable
 from bulkframe.sources.workspace import Workspace
 
@@ -62,7 +62,7 @@ def mapped_items(feed: Feed, mapping: TableMapping) -> tuple[Feed, list[RowRule]
 
 def present_items(feed: Feed, workspace: Workspace) -> Feed:
     """The rows that hold an item. The ids of the others go to the report ``null_items``."""
-    workspace.report("null_items", feed.where(feed.null_item).select().rows)
+    workspace.report("null_items", gathered(feed.where(feed.null_item).select().rows))
     return feed.where(~feed.null_item)
 
 
@@ -116,6 +116,11 @@ def successful_items(feed: Feed, mapping: TableMapping, verdicts: DataFrame) ->
     return feed.select(*mapping.values(feed.rows, feed.item)).of(passed)
 
 
+def rows_kept(verdicts: DataFrame) -> int:
+    """How many rows all the judged calls together leave in their targets."""
+    return verdicts.agg(total("rows_kept")).first()[0]
+
+
 @temporary_steps()
 def insert_loads(
     calls: DataFrame,
@@ -134,12 +139,12 @@ def insert_loads(
     unless the rows stored number exactly those reported.
     """
     judged = judge_loads(calls, feed, mapping, constraints, stored, autocommit=autocommit)
-    verdicts = workspace.report("loads", judged, kept=total("rows_kept"))
-    rows = successful_items(feed, mapping, verdicts.rows).rows
+    verdicts = workspace.report("loads", judged)
+    rows = successful_items(feed, mapping, verdicts).rows
     if autocommit:
-        rows = rows.unionByName(_finished_batches(feed, mapping, verdicts.rows))
-    table.append(storable(rows, table, mapping), expected_rows=verdicts.measures["kept"])
-    return verdicts.rows
+        rows = rows.unionByName(_finished_batches(feed, mapping, verdicts))
+    table.append(storable(rows, table, mapping), expected_rows=rows_kept(verdicts))
+    return verdicts
 
 
 @temporary_steps()
@@ -164,17 +169,17 @@ def insert_with_quarantine(
     routed = routing.route_rows(items.with_rows(distinct), calls)
     screened = save(routed.withColumn("disposition", F.coalesce("refusal", "fault")).drop("fault"))
 
-    judged, sound = screened.rows, F.col("disposition").isNull()
+    judged, sound = screened, F.col("disposition").isNull()
     unique_keys = [each for each in constraints if isinstance(each, Unique)]
     if unique_keys:
         rivals = Feed(judged.where(sound), SCHEMA, feed.order)
-        clashes = save(_first_fault_of_each(rivals, unique_keys, stored)).rows
+        clashes = save(_first_fault_of_each(rivals, unique_keys, stored))
         judged = judged.join(clashes, feed.order, "left")
         judged = judged.withColumn("disposition", F.coalesce("disposition", "fault"))
 
     loaded = table.stage(storable(judged.where(sound), table, mapping))
-    set_aside = quarantine.stage(storable(judged.where(~sound), quarantine, mapping))
-    verify_count("items placed", screened.count, loaded.row_count + set_aside.row_count)
+    set_aside = quarantine.stage(storable(gathered(judged.where(~sound)), quarantine, mapping))
+    verify_count("items placed", screened.count(), loaded.row_count + set_aside.row_count)
     quarantine.commit([set_aside])
     table.commit([loaded])
 
@@ -194,8 +199,8 @@ def _finished_batches(feed: Feed, mapping: TableMapping, verdicts: DataFrame) ->
     stopped = verdicts.where((F.col("outcome") != OK) & (F.col("rows_kept") > 0))
     items = feed.select(*mapping.values(feed.rows, feed.item))
     rows = items.of(_destinations(stopped, feed, "rows_kept")).rows
-    numbered = number_rows(rows, feed.order, [feed.call])
-    return numbered.where(F.col("position") <= F.col("rows_kept")).drop("position", "rows_kept")
+    numbered = number_rows(rows, feed.order, [feed.call], "_position")
+    return numbered.where(F.col("_position") <= F.col("rows_kept")).drop("_position", "rows_kept")
 
 
 def _first_fault_of_each(

@@ -123,7 +123,7 @@ class Lookups:
         errors = null_key_errors(self._staged, self.key).drop("bad_keys", "staged_keys")
         judged = errors if calls is None else calls.join(errors, keys.call, "left")
         has_null = F.col("key_position").isNotNull()
-        verdicts = workspace.report("lookups", routing.refuse(judged, NULL_KEY, has_null)).rows
+        verdicts = workspace.report("lookups", routing.refuse(judged, NULL_KEY, has_null))
         self.refused = routing.refused(verdicts)
         self._listed = None
         if calls is not None:
@@ -157,7 +157,7 @@ class Lookups:
 
     def missing(self) -> DataFrame:
         """For each lookup, the keys that it does not find."""
-        asked = save(self.keys).rows
+        asked = save(self.keys)
         held = self.target.select(*map(named, self._match_on)).distinct()
         found = skew_join(held, asked, self._match_on)
         return missing_keys(asked, found, [self._staged.call, *self.key])

@@ -7,7 +7,7 @@ ranges to add up in one task, they are cut into coarser ranges in the same way.
 
 The cuts depend on nothing but the ids, so a task that runs again gives the same numbers, and a
 range holds at most 2**16 ids however they are spread. Only copies of a row, which share its id,
-can crowd a range. Then they are folded into a *run*, one row with its number of ``copies``, and
+can crowd a range. Then they are folded into a *run*, one row with its number of `COPIES`, and
 unfolded in many tasks once they are numbered.
 """
 
@@ -24,6 +24,10 @@ from bulkframe.sources.folders import save
 
 DEFAULT_BATCH_SIZE = 1000
 
+# The column in which a run says how many rows it stands for.
+COPIES = "_copies"
+
+# Up to this many rows are sorted in one window as they are.
 WINDOW_ROWS = 2**17
 
 _RANGE_SHIFTS = (40, 16, 0)
@@ -37,13 +41,15 @@ def check_batch_size(batch_size: int) -> int:
     return batch_size
 
 
-def number_rows(rows: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, from 1 in each ``by`` group, by the integer id ``order``."""
+def number_rows(
+    rows: DataFrame, order: str, by: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
+    """Add each row's position, from 1 in its ``by`` group, by the integer id ``order``."""
     ranges = _Ranges(rows, F.lit(1), _cuts([named(order)]), by)
     if ranges.heaviest <= WINDOW_ROWS:
-        return ranges.place(rows, F.lit(1), "position", first=1)
+        return ranges.place(rows, F.lit(1), name, first=1)
     runs = fold_copies(rows, [*by, order])
-    return expand_runs(ranges.place(runs, F.col("copies"), "position", first=1), by)
+    return expand_runs(ranges.place(runs, F.col(COPIES), name, first=1), by, name)
 
 
 def cut_batches(
@@ -70,29 +76,29 @@ def running_total(
 
 
 def fold_copies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """One row for each id, with its number of ``copies``. Copies fold before the shuffle."""
+    """One row for each id, with its number of `COPIES`. Copies fold before the shuffle."""
     others = [F.first(named(name)).alias(name) for name in rows.columns if name not in ids]
-    return rows.groupBy(*map(named, ids)).agg(*others, F.count("*").alias("copies"))
+    return rows.groupBy(*map(named, ids)).agg(*others, F.count("*").alias(COPIES))
 
 
 def number_runs(rows: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
     """Fold copies into runs, and add the ``position`` of the first copy of each run."""
     ranges = _Ranges(rows, F.lit(1), _cuts([named(order)]), by)
-    return ranges.place(fold_copies(rows, [*by, order]), F.col("copies"), "position", first=1)
+    return ranges.place(fold_copies(rows, [*by, order]), F.col(COPIES), "position", first=1)
 
 
-def expand_runs(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def expand_runs(runs: DataFrame, by: Sequence[str] = (), name: str = "position") -> DataFrame:
     """One row for each position of each run. A long run is cut and shuffled before it unfolds."""
-    first, stretch = F.col("position"), F.col("_stretch")
-    last = first + F.col("copies") - 1
+    first, stretch = F.col(name), F.col("_stretch")
+    last = first + F.col(COPIES) - 1
     stretches = F.sequence(div(first, _STRETCH_ROWS), div(last, _STRETCH_ROWS))
     start = stretch * _STRETCH_ROWS
     positions = F.sequence(F.greatest(first, start), F.least(last, start + (_STRETCH_ROWS - 1)))
     return (
         runs.withColumn("_stretch", F.explode(stretches))
         .repartition(*map(named, by), stretch)
-        .withColumn("position", F.explode(positions))
-        .drop("copies", "_stretch")
+        .withColumn(name, F.explode(positions))
+        .drop(COPIES, "_stretch")
     )
 
 
@@ -115,14 +121,14 @@ class _Ranges:
         self._keys = [*by, *self._columns]
         ranges = rows.withColumns(self._columns).groupBy(*map(named, self._keys))
         size = F.col("_size")
-        sizes = save(ranges.agg(F.sum(weight).alias("_size")), heaviest=F.max(size))
-        self.heaviest = sizes.measures["heaviest"] or 0
+        sizes = save(ranges.agg(F.sum(weight).alias("_size")))
+        count, self.heaviest = sizes.agg(F.count("*"), F.coalesce(F.max(size), F.lit(0))).first()
 
         levels = [F.col(name) for name in self._columns]
-        if sizes.count <= WINDOW_ROWS or len(levels) == 1:
-            starts = sizes.rows.withColumn("_first", _weight_before(size, by, levels))
+        if count <= WINDOW_ROWS or len(levels) == 1:
+            starts = sizes.withColumn("_first", _weight_before(size, by, levels))
         else:
-            starts = _Ranges(sizes.rows, size, levels, by).place(sizes.rows, size, "_first")
+            starts = _Ranges(sizes, size, levels, by).place(sizes, size, "_first")
         self._starts = starts.select(*map(named, self._keys), F.col("_first").alias("_start"))
 
     def place(
@@ -134,6 +140,8 @@ class _Ranges:
         ties: Sequence[Column] = (),
     ) -> DataFrame:
         """Add the column ``name``: ``first`` plus the weight that comes before each row."""
+        if name in rows.columns:
+            raise MappingError(f"the rows already have a column {name!r}")
         start = F.coalesce("_start", F.raise_error("a row with a null order or group has no place"))
         return (
             rows.withColumns(self._columns)

@@ -11,6 +11,7 @@ from bulkframe.errors import MappingError
 from bulkframe.functions.columns import ceil_div, named
 from bulkframe.operators.loads import WriteResult
 from bulkframe.operators.positions import (
+    COPIES,
     DEFAULT_BATCH_SIZE,
     check_batch_size,
     fold_copies,
@@ -58,7 +59,7 @@ def resume_load(
     done = Progress.of(table)
     if done.last_id is not None:
         rows = rows.where(named(order) > done.last_id)
-    numbered = number_rows(fold_copies(rows, [order]).drop("copies"), order).withColumns(
+    numbered = number_rows(fold_copies(rows, [order]).drop(COPIES), order).withColumns(
         {
             "position": F.col("position") + done.rows,
             "batch_no": ceil_div(F.col("position"), batch_size) + done.batches,
@@ -66,12 +67,13 @@ def resume_load(
         }
     )
     pending = save(numbered)
-    open_batches = WriteResult.of(pending.count, batch_size).batches
+    open_rows = pending.count()
+    open_batches = WriteResult.of(open_rows, batch_size).batches
     step = max(1, -(-open_batches // commits))
     stored = 0
     for first in range(done.batches + 1, done.batches + open_batches + 1, step)[:stop_after]:
-        batches = pending.rows.where(F.col("batch_no").between(first, first + step - 1))
-        write = table.stage(batches, min(step * batch_size, pending.count - stored))
+        batches = pending.where(F.col("batch_no").between(first, first + step - 1))
+        write = table.stage(batches, min(step * batch_size, open_rows - stored))
         reached = write.rows.agg(F.max("batch_no"), F.max("position"), F.max(named(order))).first()
         table.commit([write], details={"progress": asdict(Progress(done.attempt + 1, *reached))})
         stored += write.row_count

@@ -25,7 +25,7 @@ from bulkframe.operators.feed import Feed
 from bulkframe.operators.joins import skew_join
 from bulkframe.operators.loads import OK
 from bulkframe.operators.positions import running_total
-from bulkframe.sources.folders import Saved, save
+from bulkframe.sources.folders import save
 from bulkframe.sources.target_table import SCHEMA
 
 CLAIMS_PER_TASK = 200_000
@@ -43,17 +43,17 @@ def judge_in_turn(calls: DataFrame, items: Feed, key: str, stored: DataFrame) ->
     uses = items.rows.groupBy(F.col(items.call).alias("load"), named(key).alias("key")).count()
     taken = stored.select(SCHEMA, named(key).alias("key"), F.lit(True).alias("taken")).distinct()
     routed = skew_join(uses, routing.accepted(loads), "load")
-    claims = save(skew_join(routed, taken, _KEY, "left")).rows
+    claims = save(skew_join(routed, taken, _KEY, "left"))
 
     invalid = F.bool_or(F.col("key").isNull() | (F.col("count") > 1))
     fault = first_match([("invalid", invalid), ("stored_conflict", F.bool_or("taken"))])
     screened = save(claims.groupBy("load").agg(F.sum("count").alias("size"), fault.alias("fault")))
-    sound = screened.rows.where(F.col("fault").isNull())
+    sound = screened.where(F.col("fault").isNull())
     competing = skew_join(claims.select(*_KEY, "load", "turn"), sound, "load", "left_semi")
 
     conflict = F.when(F.col("blocked_by").isNotNull(), "load_conflict")
     outcome = F.coalesce("refusal", "fault", conflict, F.lit(OK))
-    judged = loads.join(screened.rows, "load", "left")
+    judged = loads.join(screened, "load", "left")
     return judged.join(blocked_loads(competing), "load", "left").select(
         F.col("load").alias(items.call),
         SCHEMA,
@@ -70,25 +70,24 @@ def blocked_loads(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
     integer ``turn``. Loads run by turn, then by their integer id.
     """
     contested = _contested(claims)
-    committed = [contested.rows.select("load").where(F.lit(False))]
+    committed = [contested.select("load").where(F.lit(False))]
     undecided = contested
-    while undecided.count > claims_per_task:
-        front = _play_in_order(_earliest(undecided.rows, claims_per_task))
-        winners = save(_unopposed(undecided.rows).union(front).distinct()).rows
+    while undecided.count() > claims_per_task:
+        front = _play_in_order(_earliest(undecided, claims_per_task))
+        winners = save(_unopposed(undecided).union(front).distinct())
         committed.append(winners)
-        settled = _holders(undecided.rows, winners).select("load").distinct()
-        undecided = save(skew_join(undecided.rows, settled, "load", "left_anti"))
-    if undecided.count:
-        committed.append(_play_in_order(undecided.rows))
+        settled = _holders(undecided, winners).select("load").distinct()
+        undecided = save(skew_join(undecided, settled, "load", "left_anti"))
+    committed.append(_play_in_order(undecided))
     return (
-        _holders(contested.rows, reduce(DataFrame.union, committed))
+        _holders(contested, reduce(DataFrame.union, committed))
         .where(F.col("holder.load") != F.col("load"))
         .groupBy("load")
         .agg(F.min("holder")["load"].alias("blocked_by"))
     )
 
 
-def _contested(claims: DataFrame) -> Saved:
+def _contested(claims: DataFrame) -> DataFrame:
     shared = claims.groupBy(_KEY).count().where(F.col("count") > 1)
     return save(skew_join(claims, shared, _KEY, "left_semi"))
 

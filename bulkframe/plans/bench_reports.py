@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bulkframe.operators import bench_stats, bench_summary
 from bulkframe.sources.bench_json import parse_results, read_result_files, write_summary_csv
-from bulkframe.sources.folders import save
+from bulkframe.sources.folders import gathered, save
 from bulkframe.sources.tables import read_table
 from bulkframe.sources.workspace import Workspace
 
@@ -89,6 +89,6 @@ def _write_paired_summary(files: DataFrame, workspace: Workspace) -> DataFrame:
 
 def _usable_results(files: DataFrame, workspace: Workspace) -> DataFrame:
     """Parse the JSON once for all that follows, and report the files that are skipped."""
-    parsed = save(parse_results(files)).rows
-    workspace.report("skipped_files", parsed.where(~F.col("usable")).select("file_id"))
+    parsed = save(parse_results(files))
+    workspace.report("skipped_files", gathered(parsed.where(~F.col("usable")).select("file_id")))
     return parsed.where(F.col("result_no").isNotNull())

@@ -14,14 +14,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from bulkframe.errors import VerificationError, verify_count
+from bulkframe.errors import VerificationError
 from bulkframe.functions.columns import ceil_div, total
 from bulkframe.operators import copy_csv, lookup
 from bulkframe.operators.bench_stats import rows_per_second
 from bulkframe.operators.loads import WriteResult
 from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, number_rows
 from bulkframe.plans.catalog import BASIC_PRODUCT, PRODUCT, Catalog, columns_with
-from bulkframe.sources.folders import Folder, Saved, save
+from bulkframe.sources.folders import Folder, save
 from bulkframe.sources.load_test_rows import load_test_rows
 from bulkframe.sources.workspace import Workspace
 
@@ -44,7 +44,8 @@ def bench_insert_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     workspace = Workspace(spark, out_dir)
     products = Catalog(spark, data_dir).table("products").select("row_id", *TIMED_PRODUCT.names)
-    source = save(number_rows(products, "row_id").drop("row_id"), **_fingerprint())
+    source = save(number_rows(products, "row_id").drop("row_id"))
+    expected = _fingerprint(source)
     batch_table = workspace.table("copy_csv", "batch_no bigint, row_count bigint, payload string")
     typed_table = workspace.table("table_append", columns_with("position bigint", TIMED_PRODUCT))
     contenders = [(_CopyCsv(size), batch_table) for size in BATCH_SIZES]
@@ -54,9 +55,11 @@ def bench_insert_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     for contender, table in contenders:
         name, size, sending = contender.name, contender.batch_size, Observation()
         table.truncate()
-        rows = contender.encode(source.rows).observe(sending, contender.rows_sent().alias("rows"))
+        rows = contender.encode(source).observe(sending, contender.rows_sent().alias("rows"))
         _, elapsed_ms = _timed(table.append, rows)
-        stored = _verify_load(name, source, contender.decode(table.read()))
+        stored = _fingerprint(contender.decode(table.read()))
+        if stored != expected:
+            raise VerificationError(f"{name} with batches of {size} stored other rows than it got")
         reported = astuple(WriteResult.of(sending.get["rows"], size))
         results.append((name, size, *reported, stored.rows, stored.price_total, elapsed_ms))
 
@@ -75,7 +78,7 @@ def bench_lookup_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Time a literal key list against a table of keys, at growing key counts."""
     workspace = Workspace(spark, out_dir)
     target = Catalog(spark, data_dir).table("products")
-    first_skus = save(target.select("sku").distinct().orderBy("sku").limit(max(KEY_COUNTS))).rows
+    first_skus = save(target.select("sku").distinct().orderBy("sku").limit(max(KEY_COUNTS)))
     skus = sorted(row.sku for row in first_skus.collect())
 
     results = []
@@ -107,24 +110,15 @@ def _timed(action: Callable, *arguments: object) -> tuple[object, float]:
     return outcome, (time.perf_counter() - started) * 1000
 
 
-def _fingerprint() -> dict[str, Column]:
-    """What a load must leave as it was: the sum of the prices, the first row and the last."""
+def _fingerprint(rows: DataFrame) -> Row:
+    """What a load must leave as it was: the count, the sum of prices, the first and last row."""
     row_hash = F.xxhash64(*TIMED_PRODUCT.names)
-    return {
-        "price_total": total("price"),
-        "first_row": F.min_by(row_hash, "position"),
-        "last_row": F.max_by(row_hash, "position"),
-    }
-
-
-def _verify_load(contender: str, source: Saved, loaded: DataFrame) -> Row:
-    measures = [value.alias(name) for name, value in _fingerprint().items()]
-    stored = loaded.agg(F.count("*").alias("rows"), *measures).first()
-    verify_count(f"rows that {contender} stored", source.count, stored.rows)
-    for name, expected in source.measures.items():
-        if stored[name] != expected:
-            raise VerificationError(f"{contender} changed the {name}")
-    return stored
+    return rows.agg(
+        F.count("*").alias("rows"),
+        total("price").alias("price_total"),
+        F.min_by(row_hash, "position"),
+        F.max_by(row_hash, "position"),
+    ).first()
 
 
 @dataclass(frozen=True)

@@ -148,7 +148,7 @@ class Catalog:
         Spark cannot tell how large a join will be, and would shuffle the feed to meet it. Of a
         table it knows the size, and broadcasts it if that is small.
         """
-        return save(self.customer_loads(*more)).rows
+        return save(self.customer_loads(*more))
 
     def customer_lookups(self, *more: str) -> DataFrame:
         """Each lookup call with its customer's schema or a refusal, and ``more`` of its columns."""

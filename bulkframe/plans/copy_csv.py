@@ -65,15 +65,14 @@ def copy_export_keys(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Encode the keys of each lookup by sku and name as the records that stage them, in order."""
     workspace = Workspace(spark, out_dir)
     keys, key = Catalog(spark, data_dir).keys(), PRODUCT.only("sku", "name")
-    errors = null_key_errors(keys, key.names)
-    refused = workspace.report("refused_lookups", errors, keys=total("staged_keys"))
+    refused = workspace.report("lookups", null_key_errors(keys, key.names))
+    given = keys.rows.count() - refused.agg(total("staged_keys")).first()[0]
 
-    lines = keys.without(refused.rows).select(key.record().alias("line")).rows
+    lines = keys.without(refused).select(key.record().alias("line")).rows
     numbered = number_rows(lines, "key_id", ["lookup_id"])
     records = numbered.select("lookup_id", F.col("position").alias("key_position"), "line")
     table = workspace.table("staged_keys", records.schema)
-    written = table.append(records, expected_rows=keys.rows.count() - refused.measures["keys"])
-    return table.read_commit(written)
+    return table.read_commit(table.append(records, expected_rows=given))
 
 
 def copy_import_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -145,7 +144,7 @@ def load_payloads(
 ) -> DataFrame:
     """The ``payload`` and ``row_count`` of each ``batch_no`` of each call that is not refused."""
     feed = catalog.items()
-    verdicts = workspace.report("loads", loads.judge_loads(calls, feed, mapping)).rows
+    verdicts = workspace.report("loads", loads.judge_loads(calls, feed, mapping))
     per_call = [name for name in calls.columns if name != "refusal"]
     sent = verdicts.where(F.col("outcome") == loads.OK).select(per_call)
     items = feed.select(*mapping.values(feed.rows, feed.item))

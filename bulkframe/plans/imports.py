@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.functions import types
-from bulkframe.functions.columns import total
 from bulkframe.operators import ids, loads, routing
 from bulkframe.operators.mapping import ColumnSpec, TableMapping
 from bulkframe.operators.resume import resume_load
@@ -76,7 +75,7 @@ def import_to_runtime_targets(
     """Store each load in the schema that its caller names, if the mapping allows that target."""
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
     routed = routing.route_by_runtime_target(catalog.table("load_calls"), PRODUCT_TABLE.table)
-    calls = workspace.report("targets", routed.select("load_id", SCHEMA, "refusal")).rows
+    calls = workspace.report("targets", routed.select("load_id", SCHEMA, "refusal"))
     table = workspace.table("product", BASIC_PRODUCT.schema, per_schema=True)
     verdicts = loads.insert_loads(calls, catalog.items(), BASIC_PRODUCT, table, workspace)
     return verdicts.select("load_id", "outcome", SCHEMA, "affected_rows", "batches")
@@ -109,17 +108,17 @@ def import_then_rollback(
     table.append(products, label=INITIAL_COPY)
 
     judged = loads.judge_loads(catalog.customer_loads("rolled_back"), feed, BASIC_PRODUCT)
-    verdicts = workspace.report("loads", judged, reported=total("affected_rows"))
-    inserted = loads.successful_items(feed, BASIC_PRODUCT, verdicts.rows)
+    verdicts = workspace.report("loads", judged)
+    inserted = loads.successful_items(feed, BASIC_PRODUCT, verdicts)
     undecided = workspace.table("undecided", table.columns)
-    written = undecided.stage(inserted.rows, verdicts.measures["reported"])
+    written = undecided.stage(inserted.rows, loads.rows_kept(verdicts))
     try:
-        undone = verdicts.rows.where("rolled_back")
+        undone = verdicts.where("rolled_back")
         table.append(inserted.with_rows(written.rows).without(undone).rows)
     finally:
         written.rollback()
 
-    reported = verdicts.rows.where(F.col("outcome") == loads.OK).select(
+    reported = verdicts.where(F.col("outcome") == loads.OK).select(
         SCHEMA,
         F.col("affected_rows").alias("rows_reported"),
         F.when(F.col("rolled_back"), F.col("affected_rows")).alias("rows_rolled_back"),
@@ -165,7 +164,7 @@ def import_generated_ids(
     without_id = UPLOADED_RECORD.without_id()
 
     mixed = ids.id_policies(feed, "id").where(F.col("fault_id").isNotNull())
-    refused = workspace.report("mixed_uploads", feed.locate(mixed)).rows
+    refused = workspace.report("mixed_uploads", feed.locate(mixed))
     open_id = ids.is_generated("id")
     policy = F.when(open_id, ids.GENERATED).otherwise(ids.ASSIGNED)
     records = feed.without(refused).rows.withColumn("id_policy", policy)
@@ -212,10 +211,10 @@ def import_serial_commits(
     calls = catalog.load_routes("submitted_at").withColumn("turn", F.unix_micros("submitted_at"))
     with temporary_steps():
         judged = judge_in_turn(calls, items, "sku", _stored(catalog, table))
-        verdicts = workspace.report("loads", judged, kept=total("rows_kept"))
-    committed = loads.successful_items(feed, BASIC_PRODUCT, verdicts.rows)
-    table.append(committed.rows, expected_rows=verdicts.measures["kept"])
-    return verdicts.rows.select("load_id", _commit_outcome(), "blocked_by", "rows_kept")
+        verdicts = workspace.report("loads", judged)
+    committed = loads.successful_items(feed, BASIC_PRODUCT, verdicts)
+    table.append(committed.rows, expected_rows=loads.rows_kept(verdicts))
+    return verdicts.select("load_id", _commit_outcome(), "blocked_by", "rows_kept")
 
 
 def _product_schemas(workspace: Workspace, mapping: TableMapping) -> TargetTable:

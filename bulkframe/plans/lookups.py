@@ -67,9 +67,9 @@ def find_in_runtime_targets(
     """
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
     routed = routing.route_by_runtime_target(catalog.table("lookup_calls"), PRODUCT_TABLE.table)
-    calls = workspace.report("targets", routed.select("lookup_id", SCHEMA, "refusal")).rows
+    calls = workspace.report("targets", routed.select("lookup_id", SCHEMA, "refusal"))
     lookups = Lookups(catalog.keys(), ["sku"], catalog.table("products"), workspace, calls)
-    counts = workspace.report("found", lookups.found()).rows.groupBy("lookup_id").count()
+    counts = workspace.report("found", lookups.found()).groupBy("lookup_id").count()
     answered = lookups.calls.join(counts, "lookup_id", "left").fillna({"count": 0})
     outcomes = answered.unionByName(lookups.refused, allowMissingColumns=True)
     outcome = F.coalesce("refusal", F.lit(OK)).alias("outcome")
@@ -130,7 +130,7 @@ def lookup_across_schemas(
     catalog = Catalog(spark, data_dir)
     lookups = _in_any_schema(catalog, ["sku"], out_dir)
     keys = save(lookups.key_set)
-    found = skew_join(lookups.target, keys.rows, "sku", "left_semi")
+    found = skew_join(lookups.target, keys, "sku", "left_semi")
     held = found.groupBy(SCHEMA, "sku").agg(F.count("*").alias("found_rows"))
     by_sku = held.groupBy("sku").agg(
         F.count("*").alias("holders"),
@@ -143,7 +143,7 @@ def lookup_across_schemas(
         lookups.target.select(SCHEMA),
         catalog.listed_schemas(),
     )
-    missing = (keys.count - F.col("found_keys")).alias("missing_keys")
+    missing = (keys.count() - F.col("found_keys")).alias("missing_keys")
     return totals.select(SCHEMA, "found_rows", missing, "sole_rows")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from bulkframe.operators import loads, merge, metrics, routing
 from bulkframe.operators.joins import skew_join
 from bulkframe.operators.lookup import Lookups
 from bulkframe.plans.catalog import BASIC_PRODUCT, BUSINESS_KEY, INITIAL_COPY, Catalog, columns_with
-from bulkframe.sources.folders import save
+from bulkframe.sources.folders import gathered, save
 from bulkframe.sources.target_table import SCHEMA, TargetTable
 from bulkframe.sources.workspace import Workspace
 
@@ -61,21 +60,22 @@ def target_isolation_gate(
     table.truncate()
     try:
         table.append(sent)
-        keys = save(sent.groupBy(*BUSINESS_KEY).agg(F.count("*").alias("sent_rows"))).rows
+        keys = save(sent.groupBy(*BUSINESS_KEY).agg(F.count("*").alias("sent_rows")))
         recipients = keys.groupBy("sku").agg(F.count("*").alias("recipients"))
-        by_own_keys = skew_join(table.read(), keys, BUSINESS_KEY, "left")
-        own = F.col("sent_rows").isNotNull().cast("int")
+        stored = table.read().groupBy(*BUSINESS_KEY).agg(F.count("*").alias("stored_rows"))
+        by_own_keys = stored.join(keys, list(BUSINESS_KEY), "left")
+        rows, own = F.col("stored_rows"), F.col("sent_rows").isNotNull()
         found = skew_join(by_own_keys, recipients, "sku", "left").select(
             SCHEMA,
-            F.lit(1).alias("stored_rows"),
-            own.alias("own_found"),
-            (F.col("recipients") > own).cast("int").alias("shared_found"),
+            rows,
+            F.when(own, rows).alias("own_found"),
+            F.when(F.col("recipients") > own.cast("int"), rows).alias("shared_found"),
         )
         totals = routing.totals_by_schema(keys.drop("sku"), found, catalog.listed_schemas())
-        leak = (totals.stored_rows != totals.sent_rows) | (totals.own_found != totals.sent_rows)
-        report = workspace.report("isolation", totals, leaks=F.count_if(leak))
-        verify_count("schemas that hold other rows than were sent", 0, report.measures["leaks"])
-        return report.rows
+        report = workspace.report("isolation", totals)
+        leaks = report.where("stored_rows != sent_rows OR own_found != sent_rows")
+        verify_count("schemas that hold other rows than were sent", 0, leaks.count())
+        return report
     finally:
         table.truncate()
 
@@ -88,7 +88,6 @@ def import_then_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
     table = _schemas_with_origin(catalog, workspace, copied="stored", loaded="imported")
 
-    started = time.perf_counter()
     inserts = loads.insert_loads(
         catalog.customer_loads(), catalog.items(), BASIC_PRODUCT, table, workspace
     )
@@ -97,15 +96,13 @@ def import_then_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     found = workspace.report("found", lookups.found().select(shown))
 
     events = _insert_events(inserts).unionByName(
-        _lookup_events(lookups, found.rows), allowMissingColumns=True
+        _lookup_events(lookups, found), allowMissingColumns=True
     )
     inserted = total(F.when(F.col("operation") == metrics.INSERT, F.col("row_count")))
-    totals = workspace.report("operation_events", events, stored=inserted, batches=total("batches"))
-    print(
-        f"inserted {totals.measures['stored']} rows in {totals.measures['batches']} batches"
-        f" and found {found.count} products in {time.perf_counter() - started:.1f} s"
-    )
-    return found.rows
+    recorded = workspace.report("operation_events", events)
+    rows, batches = recorded.agg(inserted, total("batches")).first()
+    print(f"inserted {rows} rows in {batches} batches and found {found.count()} products")
+    return found
 
 
 def _copy_of_products(catalog: Catalog, workspace: Workspace, more_columns: str) -> TargetTable:
@@ -135,7 +132,8 @@ def _usable_items(
     rows = routing.refuse(rows, "null_item", feed.null_item)
     for name in required:
         rows = routing.refuse(rows, f"null_{name}", F.col(feed.item)[name].isNull())
-    workspace.report("left_out", routing.refused(rows).select("item_id", "load_id", "refusal"))
+    left_out = routing.refused(rows).select("item_id", "load_id", "refusal")
+    workspace.report("left_out", gathered(left_out))
     return BASIC_PRODUCT.project(routing.accepted(rows), feed.item, keep=[SCHEMA, "item_id"])
 
 

@@ -47,7 +47,7 @@ def operation_cost_model(
         metrics.distinct_events(events.where(part), "duration_us", "row_count", "batches").fillna(0)
         for part in (is_early, ~is_early)
     )
-    costs = workspace.report("costs", cost_model.fit_costs(earlier)).rows
+    costs = workspace.report("costs", cost_model.fit_costs(earlier))
     predictions = cost_model.predict_durations(later, costs).select(
         "event_id", "operation", F.col("duration_us").alias("actual_us"), "predicted_us"
     )

@@ -70,15 +70,7 @@ class BulkRepository:
         with self._observe(metrics.INSERT) as call, temporary_steps():
             check_batch_size(batch_size)
             schema = self._schema_for(target)
-            rows, rules = mapped_items(_one_call(items, order, item), self.mapping)
-            constraints = self.constraints
-            generated = self.mapping.id_column and self._leaves_ids_open(rows, rules, order)
-            if generated:
-                self.mapping.without_id()
-                constraints = [c for c in constraints if self.mapping.id_column not in c.columns]
-            stored = self._rows(schema).drop(SCHEMA)
-            _raise_first_fault(rows, [*rules, *constraints], order, stored)
-            flat = self._with_new_ids(rows.rows, stored) if generated else rows.rows
+            flat = self._checked(_one_call(items, order, item), self._rows(schema), order)
             if schema is not None:
                 flat = flat.withColumn(SCHEMA, F.lit(schema))
             write = self.table.stage(storable(flat, self.table, self.mapping))
@@ -104,9 +96,9 @@ class BulkRepository:
             found = find_by_keys(self._rows(self._schema_for(target)), keys, key, order=order)
             if self.log is None:
                 return found
-            result = save(found)
-            call.row_count = result.count
-            return result.rows
+            found = save(found)
+            call.row_count = found.count()
+            return found
 
     @contextmanager
     def transaction(self) -> Iterator[BulkRepository]:
@@ -152,6 +144,16 @@ class BulkRepository:
         else:
             self._uncommitted.extend(writes)
 
+    def _checked(self, items: Feed, stored: DataFrame, order: str | None) -> DataFrame:
+        """The mapped rows of items that break no rule, with new ids if they left theirs open."""
+        rows, rules = mapped_items(items, self.mapping)
+        generated = self.mapping.id_column and self._leaves_ids_open(rows, rules, order)
+        sent = self.mapping.without_id() if generated else self.mapping
+        left_out = set(self.mapping.names) - set(sent.names)
+        rules += [each for each in self.constraints if left_out.isdisjoint(each.columns)]
+        _raise_first_fault(rows, rules, order, stored.drop(SCHEMA))
+        return self._with_new_ids(rows.rows, stored) if generated else rows.rows
+
     def _leaves_ids_open(self, rows: Feed, rules: Sequence[RowRule], order: str | None) -> bool:
         policy = ids.id_policies(rows, self.mapping.id_column).first()
         if policy is None:
@@ -166,7 +168,7 @@ class BulkRepository:
     def _with_new_ids(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         name = self.mapping.id_column
         # Saved before use, so that a task that runs again cannot number the rows differently.
-        told_apart = save(rows.drop(name).withColumn(_ORDER, F.monotonically_increasing_id())).rows
+        told_apart = save(rows.drop(name).withColumn(_ORDER, F.monotonically_increasing_id()))
         numbered = ids.generate_ids(told_apart, name, _ORDER, stored.select(named(name)))
         return numbered.withColumn(name, named(name).cast(self.mapping[name].type.spark_type))
 

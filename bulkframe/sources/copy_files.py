@@ -88,7 +88,7 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
     blocks of a file then tells which case holds, and how many records came before.
     """
     # Saved, so that every later scan sees the same blocks even if the cluster changes its size.
-    counted = save(_count_within_blocks(lines)).rows
+    counted = save(_count_within_blocks(lines))
     starts_inside, odd_so_far = F.col("starts_inside"), F.col("odd_so_far")
     open_after = starts_inside != odd_so_far
     open_before = open_after != F.col("odd")
@@ -105,7 +105,7 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
     quote_before, quote_after = (F.when(F.col(c), '"') for c in ("open_before", "open_after"))
     closed_line = F.concat_ws("", quote_before, "line.value", quote_after)
     sound = F.is_valid_utf8("line.value") & framing.is_well_formed(closed_line) & ~F.col("unclosed")
-    malformed = save(placed.where(~sound).select("file_id").distinct()).rows
+    malformed = save(placed.where(~sound).select("file_id").distinct())
 
     # Lines are gathered only in well-formed files, where a group is no more than one record.
     usable = skew_join(placed, malformed, "file_id", "left_anti")

@@ -8,10 +8,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bulkframe.errors import BulkError
 
@@ -59,32 +57,24 @@ def temporary_steps() -> Iterator[None]:
             step.discard()
 
 
-@dataclass(frozen=True)
-class Saved:
-    """A table that was just written: its rows, their count and what was measured on the way."""
-
-    rows: DataFrame
-    count: int
-    measures: dict[str, object]
-
-
-def save(rows: DataFrame, path: str | None = None, /, **measures: Column) -> Saved:
+def save(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder, by default in the shared folder, and read them from there.
 
     This is how the library cuts lineage. The result outlives any executor, later scans read only
-    the columns they need, and Spark knows its true size when it weighs a broadcast. ``measures``
-    are aggregates that are computed during the write, at no extra pass.
+    the columns they need, and Spark knows its true size when it weighs a broadcast.
     """
     spark = rows.sparkSession
     if path is None:
         step = NewFolder(spark, scratch_folder(spark, "steps"))
         _open_steps.get([]).append(step)
         path = step.path
-    observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.count("*").alias("_rows"), *aggregates).write.parquet(path)
-    seen = dict(observation.get)
-    return Saved(spark.read.schema(rows.schema).parquet(path), seen.pop("_rows"), seen)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Rows that a filter left thinly spread, moved together so that they make no tiny files."""
+    return rows.hint("rebalance")
 
 
 class Folder:

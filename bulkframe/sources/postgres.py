@@ -92,4 +92,4 @@ def copy_batches(
         copy_statement(F.col(SCHEMA), table, columns).alias("_statement"),
     )
     result = payloads.select(*kept, F.lit(False).alias("skipped")).schema
-    return save(addressed.repartition(connections, "_name").mapInArrow(send, result)).rows
+    return save(addressed.repartition(connections, "_name").mapInArrow(send, result))

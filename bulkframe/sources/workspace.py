@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from bulkframe.sources.folders import Folder, Saved, save, scratch_folder, unique_name
+from bulkframe.sources.folders import Folder, save, scratch_folder, unique_name
 from bulkframe.sources.target_table import TargetTable
 
 log = logging.getLogger("bulkframe")
@@ -41,11 +41,12 @@ class Workspace:
         """A new folder for files that this run exports."""
         return self._next_run(f"{self.root}/files/{name}")
 
-    def report(self, name: str, rows: DataFrame, /, **measures: Column) -> Saved:
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report as a Parquet table, since it may be as large as the input."""
         path = self._next_run(f"{self.root}/reports/{name}")
-        saved = save(rows, path, **measures)
-        log.info("%s: %d rows in %s", name, saved.count, path)
+        saved = save(rows, path)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %d rows in %s", name, saved.count(), path)
         return saved
 
     def latest_report(self, name: str) -> DataFrame:

@@ -111,7 +111,7 @@ def stream_filter_by_keys(
     mapping = PRODUCT.only("sku", "name", "price")
     table = workspace.table("matches", columns_with(_ITEM_IDS, mapping))
     items = _arriving_items(workspace, data_dir, mapping).drop("null_item")
-    wanted = save(Lookups(catalog.keys(), ["sku"], items, workspace).key_set).rows
+    wanted = save(Lookups(catalog.keys(), ["sku"], items, workspace).key_set)
 
     def keep_matches(unit: DataFrame, label: str) -> None:
         table.append(skew_join(unit, wanted, "sku", "left_semi"), label=label)
@@ -123,7 +123,7 @@ def stream_filter_by_keys(
 def stream_key_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer lookups while their keys arrive, giving each product to each lookup once."""
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
-    calls = save(catalog.customer_lookups()).rows
+    calls = save(catalog.customer_lookups())
     products = catalog.table("products")
     found = workspace.table(
         "found",
@@ -159,7 +159,7 @@ def stream_copy_import(spark: SparkSession, data_dir: str, out_dir: str | None =
         staged = table.read().where(F.col("record_no") == 1)
         history = staged.select("file_id").union(quarantine.read().select("file_id"))
         new = unseen(unit.dropDuplicates(["file_id"]), history, ["file_id"])
-        records = copy_csv.split_files(save(new).rows)
+        records = copy_csv.split_files(save(new))
         copy_csv.import_files(records, LEDGER_TEXT, table, quarantine, label=label)
 
     files = _arriving(workspace, data_dir, "copy_files", "file_id", "declared_rows", "content")

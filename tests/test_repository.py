@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bulkframe import (
     BulkRepository,
+    ColumnSpec,
     ForeignKey,
     InputError,
     MappingError,
@@ -170,6 +171,17 @@ def test_ids_are_all_given_or_all_generated(table, entries):
         assert refusal(repository.insert, mixed, order="sent") == ("mixed_id_policy", "id", 3)
 
 
+def test_columns_may_have_the_names_that_reports_use(spark, tmp_path):
+    names = ["position", "copies", "count", "rule", "spared", "fault"]
+    mapping = TableMapping([ColumnSpec(name, types.INT) for name in ("id", *names)], id_column="id")
+    table = TargetTable(spark, str(tmp_path), mapping.schema)
+    repository = BulkRepository(table, mapping, NAME, constraints=[Unique(*names)])
+    items = spark.createDataFrame([(None, *range(6))], mapping.schema)
+    repository.insert(items)
+    assert rows_of(repository.find(items, names)) == [(1, *range(6))]
+    assert refusal(repository.insert, items)[0] == "23505"
+
+
 def test_every_call_is_one_event_and_failures_add_no_rows(spark, table, entries, tmp_path):
     log = OperationLog(TargetTable(spark, f"{tmp_path}/events", SCHEMAS["operation_events"]))
     repository = BulkRepository(table, MAPPING, NAME, constraints=[not_null("id")], log=log)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bulkframe import MappingError, TargetTable, VerificationError, Workspace
-from bulkframe.sources.folders import save, shared_folder
+from bulkframe.sources.folders import save, shared_folder, temporary_steps
 from tests.helpers import rows_of
 
 ODD_SCHEMAS = [
@@ -130,15 +132,17 @@ def test_columns_match_by_name_and_defaults_fill_only_what_is_left_out(spark, tm
             table.append(spark.sql(f"SELECT {columns}"))
 
 
-def test_lineage_is_cut_in_the_shared_folder(spark):
-    saved = save(spark.range(5), largest=F.max("id"))
-    assert (saved.count, saved.measures) == (5, {"largest": 4})
-    folder = shared_folder(spark).removeprefix("file:")
-    assert all(folder in path for path in saved.rows.inputFiles())
+def test_lineage_is_cut_in_the_shared_folder_and_only_temporary_steps_are_removed(spark):
+    lasting = save(spark.range(5))
+    with temporary_steps():
+        passing = save(lasting).inputFiles()
+    assert all(urlparse(shared_folder(spark)).path in file for file in passing)
+    assert not any(Path(urlparse(file).path).exists() for file in passing)
+    assert lasting.count() == 5
 
 
 def test_a_new_run_keeps_the_reports_of_earlier_runs(spark, tmp_path):
     first = Workspace(spark, tmp_path).report("sizes", spark.range(1))
     Workspace(spark, tmp_path).report("sizes", spark.range(2))
-    assert first.rows.count() == 1
+    assert first.count() == 1
     assert Workspace(spark, tmp_path).latest_report("sizes").count() == 2

@@ -93,6 +93,13 @@ def test_texts_and_their_way_back_depend_on_no_session_setting(spark, zone, ansi
     assert [text for (*_, text), same in zip(TEXTS, decoded) if not same] == []
 
 
+def test_sparks_own_time_type_has_the_same_text(spark):
+    kind = types.value_type(T.TimeType())
+    with settings(spark, {"spark.sql.timeType.enabled": "true"}):
+        texts = [kind.encode(kind.decode(F.lit(text))) for text in ("10:00:00", "23:59:59.25")]
+        assert spark.range(1).select(texts).first() == ("10:00:00", "23:59:59.25")
+
+
 def test_null_stays_null_both_ways(spark):
     kinds = {kind for kind, *_ in TEXTS}
     encoded = [kind.encode(F.lit(None).cast(kind.spark_type)) for kind in kinds]
