@@ -14,8 +14,10 @@ from bulkframe.operators.routing import TableName
 from bulkframe.repository import BulkRepository, find_by_keys
 from bulkframe.sources.copy_files import read_copy_csv, write_copy_csv
 from bulkframe.sources.jdbc import Database
+from bulkframe.sources.postgres import connect_to, copy_into
 from bulkframe.sources.target_table import TargetTable
 from bulkframe.sources.workspace import Workspace
+from bulkframe.streaming.units import catch_up, start_units
 
 __all__ = [
     "BulkError",
@@ -37,13 +39,17 @@ __all__ = [
     "VerificationError",
     "Workspace",
     "WriteResult",
+    "catch_up",
     "check",
+    "connect_to",
+    "copy_into",
     "derive_mapping",
     "find_by_keys",
     "insert_loads",
     "not_null",
     "python_converter",
     "read_copy_csv",
+    "start_units",
     "types",
     "write_copy_csv",
 ]

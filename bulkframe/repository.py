@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bulkframe.errors import InputError, TargetError
+from bulkframe.errors import InputError, MappingError, TargetError
 from bulkframe.functions.columns import named
 from bulkframe.operators import ids, lookup, metrics
 from bulkframe.operators.constraints import Constraint, RowRule, first_violations, violations
@@ -61,20 +61,28 @@ class BulkRepository:
         order: str | None = None,
         batch_size: int = DEFAULT_BATCH_SIZE,
         target: TableName | None = None,
+        label: str | None = None,
     ) -> WriteResult:
         """Store all the items, which are the rows or their struct column ``item``, or none.
 
         Raises `InputError` for the first null item, misfit value or broken constraint, and for a
         mix of assigned and generated ids. Without items, the table is not touched.
+
+        An insert with a ``label`` is safe to repeat: once that label is committed, it stores
+        nothing and reports the earlier result. This is how the unit of a stream is inserted.
         """
         with self._observe(metrics.INSERT) as call, temporary_steps():
             check_batch_size(batch_size)
             schema = self._schema_for(target)
+            if label is not None and self._uncommitted is not None:
+                raise MappingError("an insert within a transaction cannot have a label")
+            if earlier := self.table.committed(label):
+                return WriteResult.of(earlier.row_count, batch_size)
             flat = self._checked(_one_call(items, order, item), self._rows(schema), order)
             if schema is not None:
                 flat = flat.withColumn(SCHEMA, F.lit(schema))
             write = self.table.stage(storable(flat, self.table, self.mapping))
-            self._finish([write])
+            self._finish([write], label)
             result = WriteResult.of(write.row_count, batch_size)
             call.row_count, call.batches = result.affected_rows, result.batches
             return result
@@ -138,9 +146,9 @@ class BulkRepository:
             own = [rows.where(F.col(SCHEMA) == schema) for rows in own]
         return reduce(DataFrame.unionByName, own, self.table.read(schema))
 
-    def _finish(self, writes: Sequence[StagedWrite]) -> None:
+    def _finish(self, writes: Sequence[StagedWrite], label: str | None = None) -> None:
         if self._uncommitted is None:
-            self.table.commit(writes)
+            self.table.commit(writes, label=label)
         else:
             self._uncommitted.extend(writes)
 

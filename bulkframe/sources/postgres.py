@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from functools import partial
@@ -11,10 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bulkframe.errors import BulkError
+from bulkframe.errors import BulkError, verify_count
 from bulkframe.functions.columns import check_names
-from bulkframe.sources.folders import save
-from bulkframe.sources.jdbc import quoted
+from bulkframe.operators.copy_csv import batch_payloads
+from bulkframe.operators.loads import WriteResult
+from bulkframe.operators.mapping import TableMapping
+from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, check_batch_size, cut_batches
+from bulkframe.operators.routing import TableName
+from bulkframe.sources.folders import save, temporary_steps
+from bulkframe.sources.jdbc import quoted, quoted_list
 from bulkframe.sources.target_table import SCHEMA
 
 # Opens a connection with the interface of psycopg 3, outside autocommit mode.
@@ -39,10 +45,49 @@ def connect_to(dsn: str) -> Connect:
 def copy_statement(schema: Column, table: str, columns: Sequence[str]) -> Column:
     """The statement that copies ``columns`` into ``table`` of a schema, every name kept exact."""
     check_names(columns, "a COPY")
-    rest = f".{quoted(table)} ({', '.join(map(quoted, columns))}) FROM STDIN WITH ({COPY_OPTIONS})"
+    rest = f".{quoted(table)} ({quoted_list(columns)}) FROM STDIN WITH ({COPY_OPTIONS})"
     return F.concat(F.lit('COPY "'), F.replace(schema, F.lit('"'), F.lit('""')), F.lit(f'"{rest}'))
 
 
+@temporary_steps()
+def copy_into(
+    rows: DataFrame,
+    mapping: TableMapping,
+    target: TableName,
+    connect: Connect,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    connections: int = 8,
+) -> WriteResult:
+    """Store all the mapped rows in ``target``, or none. Other columns get the table's defaults.
+
+    Executors cannot share a transaction, so they copy into a staging table, and one statement then
+    moves its rows into the target.
+    """
+    check_batch_size(batch_size)
+    schema, run = target.schema_for(None), uuid.uuid4().hex
+    lines = mapping.project(rows).select(mapping.record().alias("line"))
+    # Saved before use, so that a task that runs again puts the same rows into the same batches.
+    told_apart = save(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    result = WriteResult.of(told_apart.count(), batch_size)
+    if not result.affected_rows:
+        return result
+    batches = cut_batches(told_apart, "line_id", batch_size)
+    payloads = batch_payloads(batches, ["batch_no"]).withColumn(SCHEMA, F.lit(schema))
+
+    names, staging = quoted_list(mapping.names), TableName(f"staging_{run}", schema)
+    table, staged = quoted(TableName(target.table, schema)), quoted(staging)
+    _execute(connect, f"CREATE TABLE {staged} AS SELECT {names} FROM {table} WHERE false")
+    try:
+        copy_batches(
+            payloads, ["batch_no"], staging.table, mapping.names, connect, run, connections
+        )
+        move = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged}"
+        _execute(connect, move, expected_rows=result.affected_rows)
+    finally:
+        _execute(connect, f"DROP TABLE {staged}")
+    return result
+
+
 def copy_batches(
     payloads: DataFrame,
     batch: Sequence[str],
@@ -62,9 +107,7 @@ def copy_batches(
     Batches are sent side by side, in no order. The result has ``batch``, ``target_schema``,
     ``row_count`` and ``skipped``.
     """
-    with closing(connect()) as connection:
-        connection.execute(f"CREATE TABLE IF NOT EXISTS {RECEIPTS} ({_RECEIPT_COLUMNS})")
-        connection.commit()
+    _execute(connect, f"CREATE TABLE IF NOT EXISTS {RECEIPTS} ({_RECEIPT_COLUMNS})")
     claim = f"INSERT INTO {RECEIPTS} VALUES (%s, %s) ON CONFLICT DO NOTHING"
     kept = [*batch, SCHEMA, "row_count"]
 
@@ -93,3 +136,11 @@ def copy_batches(
     )
     result = payloads.select(*kept, F.lit(False).alias("skipped")).schema
     return save(addressed.repartition(connections, "_name").mapInArrow(send, result))
+
+
+def _execute(connect: Connect, statement: str, expected_rows: int | None = None) -> None:
+    """Run one statement as a transaction, and undo it unless it changes ``expected_rows``."""
+    with closing(connect()) as connection, connection.transaction():
+        changed = connection.execute(statement).rowcount
+        if expected_rows is not None:
+            verify_count("rows the server stored", expected_rows, changed)

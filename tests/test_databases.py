@@ -12,7 +12,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from bulkframe import Database, TableName, WriteResult
+from bulkframe import Database, TableMapping, TableName, WriteResult, copy_into, types
 from bulkframe.plans import expected_sql
 from bulkframe.plans.copy_csv import copy_batch_payloads
 from bulkframe.plans.database import database_copy_load
@@ -80,14 +80,15 @@ def test_a_staged_lookup_matches_text_exactly_and_keeps_repeated_rows(spark, dat
 def stand_in_server(file: Path, miscounts: str | None = None):
     """Connections with psycopg's interface that keep each COPY, as sent, in an SQLite file.
 
-    A COPY whose statement holds ``miscounts`` is reported with one row too many.
+    A COPY into SQLite's own schema, ``main``, also stores its lines as the rows of one column. One
+    whose statement holds ``miscounts`` is reported with a row too many.
     """
 
     class Connection:
         def __init__(self):
             self.store = sqlite3.connect(file, timeout=60, isolation_level="IMMEDIATE")
             self.store.execute("CREATE TABLE IF NOT EXISTS copies (statement, payload)")
-            self.commit, self.close = self.store.commit, self.store.close
+            self.close = self.store.close
 
         def transaction(self):
             return self.store
@@ -103,30 +104,46 @@ def stand_in_server(file: Path, miscounts: str | None = None):
         def copy(self, statement):
             chunks = []
             yield SimpleNamespace(write=chunks.append)
-            payload = b"".join(chunks).decode()
+            payload, table = b"".join(chunks).decode(), statement.split()[1]
             self.store.execute("INSERT INTO copies VALUES (?, ?)", (statement, payload))
+            if table.startswith('"main"'):
+                self.store.executemany(f"INSERT INTO {table} VALUES (?)", zip(payload.split()))
             outside_quotes = "".join(payload.split('"')[::2])
             self.rowcount = outside_quotes.count("\n") + bool(miscounts and miscounts in statement)
 
     return Connection
 
 
-def copies_in(file: Path) -> list[tuple[str, str]]:
+def ask(file: Path, statement: str) -> list[tuple]:
     with closing(sqlite3.connect(file)) as store:
-        return store.execute("SELECT * FROM copies").fetchall()
+        return store.execute(statement).fetchall()
+
+
+def test_a_copy_into_a_table_stores_all_batches_or_none(spark, tmp_path):
+    file = tmp_path / "server.db"
+    ask(file, "CREATE TABLE entry (origin DEFAULT 'server', id INTEGER CHECK (id <> 40))")
+    mapping = TableMapping.of(id=types.BIGINT)
+    destination = mapping, TableName("entry", "main"), stand_in_server(file)
+    assert copy_into(spark.range(0), *destination) == WriteResult(0, 0)
+    assert copy_into(spark.range(25), *destination, batch_size=10) == WriteResult(25, 3)
+    assert ask(file, "SELECT count(*) FROM copies") == [(3,)]
+    with pytest.raises(sqlite3.IntegrityError):
+        copy_into(spark.range(25, 50), *destination, batch_size=10)
+    assert ask(file, "SELECT * FROM entry ORDER BY id") == [("server", n) for n in range(25)]
+    assert ask(file, "SELECT * FROM sqlite_master WHERE name LIKE 'staging%'") == []
 
 
 def test_every_batch_reaches_its_schema_once_though_the_first_run_fails(spark, odd_dir, tmp_path):
     file, odd_schema = tmp_path / "server.db", '"a/b=""é"""."product"'
     with pytest.raises(PySparkException, match=r"batch \d+/\d+: sent \d+ rows, stored \d+"):
         database_copy_load(spark, odd_dir, stand_in_server(file, miscounts=odd_schema), tmp_path)
-    assert not any(odd_schema in statement for statement, _ in copies_in(file))
+    assert not any(odd_schema in statement for statement, _ in ask(file, "SELECT * FROM copies"))
 
     result = database_copy_load(spark, odd_dir, stand_in_server(file), tmp_path)
     assert_matches_sql(result, expected_sql(database_copy_load), odd_dir)
     loads = {row.load_id for row in result.collect()}
     batches = sql_rows(expected_sql(copy_batch_payloads), odd_dir)
-    statements, payloads = zip(*copies_in(file))
+    statements, payloads = zip(*ask(file, "SELECT * FROM copies"))
     assert sorted(payloads) == sorted(batch[-1] for batch in batches if batch[0] in loads)
     assert (
         f'COPY {odd_schema} ("id", "sku", "category", "name", "price", "shipping_city")'

@@ -20,6 +20,7 @@ from bulkframe import (
     TargetTable,
     Unique,
     WriteResult,
+    catch_up,
     check,
     find_by_keys,
     not_null,
@@ -141,6 +142,22 @@ def test_a_bad_key_is_refused_before_keys_are_read(repository, unreadable, key):
         repository.find(unreadable, key)
 
 
+def test_a_stream_is_inserted_unit_by_unit_and_a_repeated_unit_once(
+    spark, repository, table, entries, tmp_path
+):
+    items = entries((1, "a"), (2, "b"), (3, "c"))
+    items.coalesce(1).write.option("maxRecordsPerFile", 2).parquet(f"{tmp_path}/inbox")
+    stream = spark.readStream.schema(items.schema).option("maxFilesPerTrigger", 1)
+    results = []
+
+    def insert_twice(unit, label):
+        results.extend(repository.insert(unit, label=label).affected_rows for _ in range(2))
+
+    catch_up(stream.parquet(f"{tmp_path}/inbox"), f"{tmp_path}/progress", insert_twice)
+    assert sorted(results) == [1, 1, 2, 2]
+    assert rows_of(table.read(), "id") == [(1,), (2,), (3,)]
+
+
 def test_a_transaction_commits_all_its_schemas_at_once(repository, table, entries):
     with repository.transaction() as transaction:
         transaction.insert(entries((1, "n")), target=NORTH)
