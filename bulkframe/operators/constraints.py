@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bulkframe.functions.columns import all_of, any_of, check_names, named, pick
 from bulkframe.operators.feed import Feed
-from bulkframe.operators.joins import skew_join
+from bulkframe.operators.joins import sift, skew_join
 from bulkframe.operators.positions import COPIES, expand_runs, number_runs
 from bulkframe.sources.target_table import SCHEMA
 
@@ -67,7 +67,8 @@ class Unique:
         taken = F.lit(False)
         if stored is not None:
             in_schema = [*({SCHEMA} & set(stored.columns)), *self.columns]
-            held = stored.select(*map(named, in_schema), F.lit(True).alias("_held")).distinct()
+            rivals = sift(stored.select(*map(named, in_schema)), feed.rows, self.columns)
+            held = rivals.distinct().withColumn("_held", F.lit(True))
             routed = uses if calls is None else feed.with_rows(uses).of(calls).rows
             uses, taken = skew_join(routed, held, in_schema, "left"), F.col("_held").isNotNull()
         holder = F.when(~taken, F.col("_holder")).alias("_holder")
@@ -90,14 +91,13 @@ class ForeignKey:
     def __init__(self, parents: DataFrame, *columns: str):
         check_names(columns, "a foreign key")
         self.columns = columns
-        self.parent_keys = parents.select(*map(named, columns)).distinct()
+        self.parent_keys = parents.select(*map(named, columns))
 
     def orphans(self, feed: Feed) -> DataFrame:
         """The rows that name no parent."""
         keyed = _with_whole_key(feed, self.columns).rows
-        return _every_copy(
-            feed.with_rows(skew_join(keyed, self.parent_keys, self.columns, "left_anti"))
-        )
+        parents = sift(self.parent_keys, feed.rows, self.columns).distinct()
+        return _every_copy(feed.with_rows(skew_join(keyed, parents, self.columns, "left_anti")))
 
 
 Constraint = RowRule | Unique | ForeignKey

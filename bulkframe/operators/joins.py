@@ -1,15 +1,23 @@
-"""The join that the library uses wherever one key may hold a large share of the rows."""
+"""Joins for keys that may be hot, and for tables that are far larger than the keys sought."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bulkframe.functions.columns import named
 
+# A table is worth sifting if it has at least this many bytes, in all and for each key.
+SIFT_FROM_BYTES = 64 * 1024 * 1024
+SIFT_FROM_BYTES_PER_KEY = 128
+
+# The sieve has a 64-bit word for every four keys, so it never has more than about 2**21 words.
+SIFT_UP_TO_KEYS = 2**23
+_KEYS_PER_WORD = 4
+
 _HASH = "_key_hash"
 
 
@@ -30,15 +38,47 @@ def skew_join(
     pieces before it shuffles. With the hash first, sorting also compares numbers, not long texts.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hashed = [key for key in keys if _hash_alike(rows.schema[key], per_key.schema[key])]
-    if not hashed:
+    key_hash = _shared_hash(rows, per_key, keys)
+    if key_hash is None:
         return rows.join(per_key, keys, how)
-    key_hash = F.xxhash64(*map(named, hashed)).alias(_HASH)
-    joined = rows.select("*", key_hash).join(per_key.select("*", key_hash), [_HASH, *keys], how)
-    return joined.drop(_HASH)
+    left, right = (side.select("*", key_hash.alias(_HASH)) for side in (rows, per_key))
+    return left.join(right, [_HASH, *keys], how).drop(_HASH)
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``rows`` without most of those whose key is not among ``keys``, and with all the others.
+
+    Put before a join, this keeps a huge table from being shuffled for the sake of a few million
+    keys, which are too many to broadcast. What is broadcast is a Bloom filter of bounded size that
+    lets about one other row in a hundred through. With more keys, ``rows`` come back as they are.
+    """
+    key_hash, size = _shared_hash(rows, keys, on), _estimated_bytes(rows)
+    if key_hash is None or size < SIFT_FROM_BYTES:
+        return rows
+    count = keys.count()
+    if count > SIFT_UP_TO_KEYS or size < count * SIFT_FROM_BYTES_PER_KEY:
+        return rows
+    word = F.pmod(key_hash, F.lit(count // _KEYS_PER_WORD + 1))
+    one = F.lit(1).cast("bigint")
+    bits = F.lit(0)
+    for shift in (40, 46, 52, 58):
+        place = F.shiftright(key_hash, shift).bitwiseAND(63)
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), may_match, "left_semi")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _hash_alike(left: T.StructField, right: T.StructField) -> bool:
-    """Whether equal values of the two columns are sure to have equal hashes."""
-    collated = isinstance(left.dataType, T.StringType) and left.dataType != T.StringType()
-    return left.dataType == right.dataType and not collated
+def _shared_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A hash of those key columns whose equal values are sure to hash alike on both sides."""
+    alike = []
+    for key in keys:
+        kind = left.schema[key].dataType
+        collated = isinstance(kind, T.StringType) and kind != T.StringType()
+        if kind == right.schema[key].dataType and not collated:
+            alike.append(named(key))
+    return F.xxhash64(*alike) if alike else None

@@ -17,7 +17,7 @@ from bulkframe.errors import InputError, MappingError
 from bulkframe.functions.columns import backticked, check_names, named, total
 from bulkframe.operators import routing
 from bulkframe.operators.feed import Feed
-from bulkframe.operators.joins import skew_join
+from bulkframe.operators.joins import sift, skew_join
 from bulkframe.sources.folders import save
 from bulkframe.sources.target_table import SCHEMA
 from bulkframe.sources.workspace import Workspace
@@ -68,7 +68,8 @@ def find_rows(target: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFra
     first, which folds repeats before they are shuffled.
     """
     wanted = keys.select(*map(named, key)).distinct()
-    return skew_join(target, wanted, key, "left_semi").select(*map(named, target.columns))
+    found = skew_join(sift(target, keys, key), wanted, key, "left_semi")
+    return found.select(*map(named, target.columns))
 
 
 def find_listed(target: DataFrame, column: str, values: Iterable[object]) -> DataFrame:
@@ -149,16 +150,16 @@ class Lookups:
 
     def found(self) -> DataFrame:
         """One row for each lookup and target row that it finds, with the columns of its call."""
-        return skew_join(self.target, self.keys.drop("times_asked"), self._match_on)
+        return skew_join(self._candidates(), self.keys.drop("times_asked"), self._match_on)
 
     def found_by_any(self) -> DataFrame:
         """The target rows that at least one lookup finds, each as often as the target holds it."""
-        return find_rows(self.target, self.key_set, self._match_on)
+        return skew_join(self._candidates(), self.key_set, self._match_on, "left_semi")
 
     def missing(self) -> DataFrame:
         """For each lookup, the keys that it does not find."""
         asked = save(self.keys)
-        held = self.target.select(*map(named, self._match_on)).distinct()
+        held = self._candidates().select(*map(named, self._match_on)).distinct()
         found = skew_join(held, asked, self._match_on)
         return missing_keys(asked, found, [self._staged.call, *self.key])
 
@@ -175,6 +176,9 @@ class Lookups:
         result = mapper(F.col("found"), total("count")).cast(result_type).alias("result")
         return rows.unionByName(sizes, allowMissingColumns=True).groupBy(call).agg(result)
 
+    def _candidates(self) -> DataFrame:
+        return sift(self.target, self._staged.rows, self.key)
+
     def _of_accepted(self, keys: DataFrame) -> DataFrame:
         feed = self._staged.with_rows(keys)
         return (feed.without(self.refused) if self._listed is None else feed.of(self._listed)).rows

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bulkframe.functions import types
 from bulkframe.operators import copy_csv, metrics, routing
-from bulkframe.operators.joins import skew_join
+from bulkframe.operators.joins import sift, skew_join
 from bulkframe.operators.loads import LOADED, WriteResult
 from bulkframe.operators.lookup import Lookups
 from bulkframe.operators.mapping import TableMapping
@@ -140,7 +140,7 @@ def stream_key_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
         set_aside.append(routing.refused(keys).select(set_aside.columns.names), label=label)
         asked = routing.accepted(keys).drop("key_id").distinct()
         new = unseen(asked, found.read(), ["lookup_id", "sku"])
-        matches = skew_join(new, products, BUSINESS_KEY)
+        matches = skew_join(new, sift(products, unit, ["sku"]), BUSINESS_KEY)
         found.append(matches.select(found.columns.names), label=label)
 
     keys = _arriving(workspace, data_dir, "lookup_keys", "key_id", "lookup_id", "sku")

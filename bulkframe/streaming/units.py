@@ -78,7 +78,7 @@ def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame
 
     A repeat may come at any time, so no watermark could expire these keys from Spark's state; the
     tables remember them instead. The history is searched for the unit's keys, not the other way
-    around: only its key columns are read, and for a unit that Spark can broadcast not shuffled.
+    around: only its key columns are read, and a history far larger than the unit is not shuffled.
     """
     seen = find_rows(history.select(*map(named, key)), rows, key).distinct()
     return skew_join(rows, seen, key, "left_anti")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from bulkframe.operators.joins import skew_join
+from bulkframe.operators import joins
+from bulkframe.operators.joins import sift, skew_join
 from tests.helpers import final_plan, rows_of, settings
 
 # Makes a few thousand rows look like gigabytes, and nothing small enough to broadcast.
@@ -46,3 +47,19 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
     with settings(spark, AS_IF_HUGE):
         assert "skew=true" in final_plan(skew_join(rows, firsts, "k").groupBy("k").agg(spread))
         assert "skew=true" not in final_plan(rows.join(firsts, "k").groupBy("k").agg(spread))
+
+
+def test_sifting_a_large_table_keeps_every_match_and_little_else(spark):
+    rows = spark.range(10_000_000)
+    keys = spark.range(0, 10_000_000, 500)
+    sifted = sift(rows, keys, ["id"])
+    kept, matches = sifted.agg(F.count("*"), F.count_if(F.col("id") % 500 == 0)).first()
+    assert matches == 20_000
+    assert kept - matches < 10_000_000 * 0.015
+
+
+def test_nothing_is_sifted_if_the_table_is_small_or_the_keys_are_too_many(spark, monkeypatch):
+    small, large = spark.range(1000), spark.range(10**9)
+    assert sift(small, small, ["id"]) is small
+    monkeypatch.setattr(joins, "SIFT_UP_TO_KEYS", 999)
+    assert sift(large, small, ["id"]) is large
