@@ -4,8 +4,9 @@ WITH items AS (
     FROM product_feed
 ),
 lines AS (
-    SELECT load_id, place, (place - 1) // coalesce(batch_size, 1000) + 1 AS batch_no, array_to_string(
-        list_transform([id, sku, category, name, price::VARCHAR, shipping.city], lambda v: CASE
+    SELECT load_id, place, (place - 1) // coalesce(batch_size, 1000) + 1 AS batch_no,
+        [id, sku, category, name, price::VARCHAR, shipping.city] AS texts,
+        array_to_string(list_transform(texts, lambda v: CASE
             WHEN v IS NULL THEN '\N'
             WHEN v IN ('', '\.') OR regexp_matches(v, '\\N|[,"\r\n]')
                 THEN '"' || replace(v, '"', '""') || '"'

@@ -1,10 +1,12 @@
 WITH parts AS (
-    SELECT *, shift_nanos // 1000000000 AS s, abs(offset_seconds::BIGINT) AS o FROM inspection_feed
+    SELECT *, shift_nanos // 1000000000 AS s, shift_nanos % 1000000000 AS n,
+           abs(offset_seconds::BIGINT) AS o
+    FROM inspection_feed
 ),
 texts AS (
     SELECT *,
         CASE WHEN shift_nanos BETWEEN 0 AND 86399999999999 THEN regexp_replace(
-            printf('%02d:%02d:%02d.%09d', s // 3600, s // 60 % 60, s % 60, shift_nanos % 1000000000),
+            printf('%02d:%02d:%02d.%09d', s // 3600, s // 60 % 60, s % 60, n),
             '\.?0+$', '') END AS time_text,
         regexp_replace(strftime(local_at, '%Y-%m-%dT%H:%M:%S.%f'), '\.?0+$', '') AS local_text,
         CASE WHEN o = 0 THEN 'Z' WHEN o <= 64800 THEN if(offset_seconds < 0, '-', '+')

@@ -29,7 +29,7 @@ from bulkframe.plans.catalog import (
     as_keys,
     columns_with,
 )
-from bulkframe.sources.folders import save
+from bulkframe.sources.folders import gathered, save
 from bulkframe.sources.tables import read_table, table_path
 from bulkframe.sources.target_table import SCHEMA
 from bulkframe.sources.workspace import Workspace
@@ -49,7 +49,7 @@ def stream_import_products(
     null_items = workspace.table("null_items", _ITEM_IDS)
 
     def load(unit: DataFrame, label: str) -> None:
-        null_items.append(unit.where("null_item").select("item_id", "load_id"), label=label)
+        _set_aside(null_items, unit.where("null_item"), label)
         if not table.committed(label):
             write = table.stage(unit.where(~F.col("null_item")).drop("null_item"))
             result = WriteResult.of(write.row_count, DEFAULT_BATCH_SIZE)
@@ -75,7 +75,7 @@ def stream_import_for_customers(
         rows = routing.route_rows(as_items(unit), calls)
         rows = routing.refuse(rows, "null_item", F.col("null_item")).drop("null_item")
         table.append(routing.accepted(rows), label=label)
-        quarantine.append(routing.refused(rows).drop(SCHEMA), label=label)
+        _set_aside(quarantine, routing.refused(rows), label)
 
     items = _arriving_items(workspace, data_dir, BASIC_PRODUCT)
     catch_up(items, workspace.checkpoint("route"), route)
@@ -114,7 +114,8 @@ def stream_filter_by_keys(
     wanted = save(Lookups(catalog.keys(), ["sku"], items, workspace).key_set)
 
     def keep_matches(unit: DataFrame, label: str) -> None:
-        table.append(skew_join(unit, wanted, "sku", "left_semi"), label=label)
+        matches = skew_join(unit, sift(wanted, unit, ["sku"]), "sku", "left_semi")
+        table.append(matches, label=label)
 
     catch_up(items, workspace.checkpoint("filter"), keep_matches)
     return table.read()
@@ -125,19 +126,14 @@ def stream_key_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
     calls = save(catalog.customer_lookups())
     products = catalog.table("products")
-    found = workspace.table(
-        "found",
-        columns_with(
-            "lookup_id bigint, row_id bigint, target_schema string",
-            PRODUCT.only("sku", "name", "price"),
-        ),
-    )
-    set_aside = workspace.table("keys_set_aside", "key_id bigint, lookup_id bigint, refusal string")
+    ids = f"lookup_id bigint, row_id bigint, {SCHEMA} string"
+    found = workspace.table("found", columns_with(ids, PRODUCT.only("sku", "name", "price")))
+    unusable = workspace.table("keys_set_aside", "key_id bigint, lookup_id bigint, refusal string")
 
     def answer(unit: DataFrame, label: str) -> None:
         keys = routing.route_rows(as_keys(unit), calls)
         keys = routing.refuse(keys, "null_key", F.col("sku").isNull())
-        set_aside.append(routing.refused(keys).select(set_aside.columns.names), label=label)
+        _set_aside(unusable, routing.refused(keys), label)
         asked = routing.accepted(keys).drop("key_id").distinct()
         new = unseen(asked, found.read(), ["lookup_id", "sku"])
         matches = skew_join(new, sift(products, unit, ["sku"]), BUSINESS_KEY)
@@ -187,6 +183,10 @@ def stream_operation_metrics(
     return meters.read()
 
 
+def _set_aside(table: TargetTable, rows: DataFrame, label: str) -> None:
+    table.append(gathered(rows.select(table.columns.names)), label=label)
+
+
 def _arriving(workspace: Workspace, data_dir: str, name: str, *needed: Column | str) -> DataFrame:
     """An input table as a stream that reads only the ``needed`` columns."""
     columns = read_table(workspace.spark, data_dir, name).select(*needed).schema
