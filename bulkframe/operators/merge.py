@@ -31,11 +31,12 @@ def insert_absent(table: TargetTable, rows: DataFrame, key: Sequence[str], order
 
 def upsert(
     table: TargetTable, rows: DataFrame, key: Sequence[str], order: str, updatable: Sequence[str]
-) -> Commit:
+) -> None:
     """Insert the last row of each new key, and take ``updatable`` from it for each known key.
 
-    The merged rows replace the table in one commit, so a failure leaves the old table readable. A
-    column ``change_kind``, if the table has one, is set to inserted, updated or unchanged.
+    The merged rows replace the table in one commit, so a failure leaves the old table readable.
+    Its column ``change_kind`` then says if a row was inserted, updated or unchanged. An upsert
+    that would change no row, such as a repeated one, leaves the table as it is.
     """
     stored = table.read().drop("change_kind")
     columns = [named(name) for name in key]
@@ -49,11 +50,13 @@ def upsert(
         (F.coalesce(new, old) if name in updatable else F.coalesce(old, new))[name].alias(name)
         for name in values
     ]
-    if "change_kind" in table.columns.names:
-        same = new.isNull() | all_of(old[name].eqNullSafe(new[name]) for name in updatable)
-        kind = first_match([("inserted", old.isNull()), ("unchanged", same)], "updated")
-        merged.append(kind.alias("change_kind"))
-    return table.replace(both.select(*columns, *merged))
+    same = new.isNull() | all_of(old[name].eqNullSafe(new[name]) for name in updatable)
+    kind = first_match([("inserted", old.isNull()), ("unchanged", same)], "updated")
+    write = table.stage(both.select(*columns, *merged, kind.alias("change_kind")))
+    if write.rows.where(F.col("change_kind") != "unchanged").isEmpty():
+        write.rollback()
+    else:
+        table.replace_with(write)
 
 
 def compare_with_stored(

@@ -32,7 +32,7 @@ def merge_new_products(spark: SparkSession, data_dir: str, out_dir: str | None =
 def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring each schema up to date with the latest item of each sku; return the merged table."""
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
-    table = _copy_of_products(catalog, workspace, "change_kind string")
+    table = _copy_of_products(catalog, workspace, "change_kind string", change_kind="unchanged")
     items = _usable_items(catalog, workspace, required=BASIC_PRODUCT.names)
     merge.upsert(table, items, BUSINESS_KEY, "item_id", updatable=["category", "name", "price"])
     return table.read().select(*BUSINESS_KEY, "id", "category", "name", "price", "change_kind")
@@ -75,6 +75,7 @@ def target_isolation_gate(
         report = workspace.report("isolation", totals)
         leaks = report.where("stored_rows != sent_rows OR own_found != sent_rows")
         verify_count("schemas that hold other rows than were sent", 0, leaks.count())
+        verify_count("rows in another schema's folder", 0, table.misplaced_rows().count())
         return report
     finally:
         table.truncate()
@@ -105,10 +106,12 @@ def import_then_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     return found
 
 
-def _copy_of_products(catalog: Catalog, workspace: Workspace, more_columns: str) -> TargetTable:
+def _copy_of_products(
+    catalog: Catalog, workspace: Workspace, more_columns: str, **defaults: str
+) -> TargetTable:
     """A table of all schemas together, which the first run starts off with the stored products."""
     columns = columns_with(f"{SCHEMA} string, {more_columns}", BASIC_PRODUCT)
-    table = workspace.table("product", columns)
+    table = workspace.table("product", columns, defaults=defaults)
     table.append(catalog.basic_products(), label=INITIAL_COPY)
     return table
 

@@ -117,6 +117,14 @@ class TargetTable:
         """The rows that one commit added."""
         return self._scan(commit.added)
 
+    def misplaced_rows(self) -> DataFrame:
+        """The rows that lie in the folder of a schema other than their own."""
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        rows = self.read()
+        if not (self.per_schema and self._live_parts()):
+            return rows.where(F.lit(False))
+        return rows.where(folder != F.concat(F.lit(f"{_FOLDER}="), _schema_partition()))
+
     def commits(self) -> list[Commit]:
         """Every commit so far, oldest first."""
         names = self._records.names()
@@ -139,9 +147,11 @@ class TargetTable:
 
     def replace(self, rows: DataFrame, *, label: str | None = None) -> Commit:
         """Swap all rows of the table for ``rows`` in one step."""
-        return self.committed(label) or self.commit(
-            [self.stage(rows)], retire=self._live_parts(), label=label
-        )
+        return self.committed(label) or self.replace_with(self.stage(rows), label=label)
+
+    def replace_with(self, write: StagedWrite, *, label: str | None = None) -> Commit:
+        """Swap all rows of the table for those of a staged write."""
+        return self.commit([write], retire=self._live_parts(), label=label)
 
     def replace_schemas(self, rows: DataFrame) -> Commit:
         """Swap the rows of the schemas that occur in ``rows``, and leave the others alone."""

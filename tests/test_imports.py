@@ -13,7 +13,8 @@ from bulkframe import TargetTable, VerificationError, Workspace, WriteResult
 from bulkframe.operators.resume import Progress, resume_load
 from bulkframe.operators.serial import blocked_loads
 from bulkframe.plans import audits, expected_sql, imports, maintenance
-from tests.helpers import rows_of, sql_rows
+from tests.helpers import assert_matches_sql, rows_of, sql_rows
+from tests.odd_catalog import OddCatalog, write_tables
 
 CALLS = """
     SELECT load_id, CASE WHEN customer IS NULL THEN 'public' ELSE target_schema END
@@ -186,7 +187,7 @@ def test_long_chains_hot_keys_and_huge_loads_are_settled_exactly(spark, claims_p
     [maintenance.merge_new_products, maintenance.catalog_upsert, maintenance.reset_and_reload],
 )
 def test_a_second_run_changes_no_stored_value(spark, odd_dir, tmp_path, job):
-    columns = ("target_schema", "sku", "id", "category", "name")
+    columns = ("target_schema", "sku", "id", "category", "name", "origin", "change_kind")
     job(spark, odd_dir, tmp_path)
     after_one_run = stored(spark, tmp_path, *columns)
     again = job(spark, odd_dir, tmp_path)
@@ -196,6 +197,12 @@ def test_a_second_run_changes_no_stored_value(spark, odd_dir, tmp_path, job):
     assert reasons >= {("no_call",), ("unknown_customer",), ("null_item",)}
 
 
+def test_an_upsert_without_items_calls_every_stored_row_unchanged(spark, tmp_path):
+    data_dir = write_tables(tmp_path, products=OddCatalog(1).products())
+    job = maintenance.catalog_upsert
+    assert_matches_sql(job(spark, data_dir), expected_sql(job), data_dir)
+
+
 def test_the_isolation_gate_catches_a_leak_and_cleans_up(spark, odd_dir, tmp_path, monkeypatch):
     append = TargetTable.append
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from bulkframe import MappingError, TargetTable, VerificationError, Workspace
+from bulkframe import BulkError, MappingError, TargetTable, VerificationError, Workspace
 from bulkframe.sources.folders import save, shared_folder, temporary_steps
+from bulkframe.sources.target_table import schema_folder
 from tests.helpers import rows_of
 
 ODD_SCHEMAS = [
@@ -112,6 +114,14 @@ def test_resetting_a_schema_leaves_its_look_alikes(spark, schemas):
     assert schemas.read().count() == 0
 
 
+def test_a_row_in_the_folder_of_another_schema_is_found_out(spark, schemas):
+    assert schemas.misplaced_rows().isEmpty()
+    [folder] = (p for p in schemas.paths_of(schemas.commits()[0]) if schema_folder("shop") in p)
+    schemas.read("SHOP").write.parquet(folder, mode="append")
+    reopened = TargetTable(spark, schemas.path, schemas.columns, per_schema=True)
+    assert rows_of(reopened.misplaced_rows()) == [("SHOP", 1)]
+
+
 def test_a_row_without_a_schema_is_refused(spark, schemas):
     with pytest.raises(PySparkException, match="no target schema"):
         schemas.append(spark.range(1))
@@ -141,6 +151,14 @@ def test_lineage_is_cut_in_the_shared_folder_and_only_temporary_steps_are_remove
     assert lasting.count() == 5
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(BulkError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///shared"
+
+
 def test_a_new_run_keeps_the_reports_of_earlier_runs(spark, tmp_path):
     first = Workspace(spark, tmp_path).report("sizes", spark.range(1))
     Workspace(spark, tmp_path).report("sizes", spark.range(2))
