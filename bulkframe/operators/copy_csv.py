@@ -21,6 +21,8 @@ from bulkframe.sources.target_table import TargetTable
 
 QUARANTINE_COLUMNS = "verdict string, first_bad_record bigint, column_name string"
 
+SPREAD_FROM_BYTES = 8 * 1024 * 1024
+
 
 def batch_payloads(lines: DataFrame, batch: Sequence[str]) -> DataFrame:
     """Join the ``line`` of each row into one ``payload`` for each ``batch``, by ``position``.
@@ -65,6 +67,15 @@ def split_files(files: DataFrame, content: str = "content") -> DataFrame:
     )
 
 
+def split_and_spread(files: DataFrame) -> DataFrame:
+    """`split_files` for files of any size: the records of a large one go on to many tasks."""
+    large = F.octet_length("content") > SPREAD_FROM_BYTES
+    # With a number given, Spark does not merge the partitions again for being small in bytes.
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    spread = split_files(files.where(large)).repartition(tasks, "file_id", "record_no")
+    return split_files(files.where(~large)).unionByName(spread)
+
+
 def with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``, the values of each record as text."""
     return records.withColumn("fields", framing.split_fields(F.col("record")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bulkframe.functions.columns import named
+from bulkframe.sources.sizes import estimated_bytes
 
 # A table is worth sifting if it has at least this many bytes, in all and for each key.
 SIFT_FROM_BYTES = 64 * 1024 * 1024
@@ -52,7 +53,7 @@ def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     keys, which are too many to broadcast. What is broadcast is a Bloom filter of bounded size that
     lets about one other row in a hundred through. With more keys, ``rows`` come back as they are.
     """
-    key_hash, size = _shared_hash(rows, keys, on), _estimated_bytes(rows)
+    key_hash, size = _shared_hash(rows, keys, on), estimated_bytes(rows)
     if key_hash is None or size < SIFT_FROM_BYTES:
         return rows
     count = keys.count()
@@ -69,10 +70,6 @@ def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(sieve), may_match, "left_semi")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _shared_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
     """A hash of those key columns whose equal values are sure to hash alike on both sides."""
     alike = []

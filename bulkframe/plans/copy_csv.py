@@ -77,7 +77,7 @@ def copy_export_keys(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def copy_import_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import the delivered ledger files, each whole or not at all; return the typed table."""
-    records = copy_csv.split_files(_distinct_files(spark, data_dir))
+    records = _delivered_records(spark, data_dir)
     return _import_ledger(records, Workspace(spark, out_dir))
 
 
@@ -91,7 +91,7 @@ def copy_parse_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     deliveries = copy_csv.split_files(Catalog(spark, data_dir).table("copy_files"))
     malformed = deliveries.where(~F.col("well_formed")).select("file_id").distinct()
     Workspace(spark, out_dir).report("malformed_files", malformed)
-    records = copy_csv.split_files(_distinct_files(spark, data_dir)).dropna(subset=["record_no"])
+    records = _delivered_records(spark, data_dir).dropna(subset=["record_no"])
     return copy_csv.with_fields(records).select("file_id", "record_no", "fields")
 
 
@@ -103,7 +103,7 @@ def copy_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_value_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field that its ledger column would refuse, without showing its value."""
-    records = copy_csv.split_files(_distinct_files(spark, data_dir))
+    records = _delivered_records(spark, data_dir)
     return copy_csv.field_errors(records, LEDGER_ENTRY)
 
 
@@ -162,9 +162,10 @@ def _export_feed(catalog: Catalog, workspace: Workspace, batch_size: int) -> tup
     return batches, folder
 
 
-def _distinct_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = Catalog(spark, data_dir).table("copy_files")
-    return files.select("file_id", "declared_rows", "content").dropDuplicates(["file_id"])
+def _delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the delivered files, each file once."""
+    files = Catalog(spark, data_dir).table("copy_files").drop("written_at")
+    return copy_csv.split_and_spread(files.dropDuplicates(["file_id"]))
 
 
 def _import_ledger(records: DataFrame, workspace: Workspace) -> DataFrame:

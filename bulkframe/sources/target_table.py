@@ -26,9 +26,13 @@ from pyspark.sql import types as T
 from bulkframe.errors import MappingError, verify_count
 from bulkframe.functions.columns import check_names, named
 from bulkframe.sources.folders import Folder, NewFolder, unique_name
+from bulkframe.sources.sizes import estimated_tasks
 
 SCHEMA = "target_schema"
 
+# Up to this many tasks may each write a file for every schema, which saves a shuffle.
+DIRECT_WRITE_TASKS = 16
+
 _FOLDER = "schema_folder"
 _UNSAFE_IN_PATH = "[^A-Za-z0-9_]"
 _READABLE_LENGTH = 40
@@ -216,8 +220,10 @@ class TargetTable:
     def _write(self, rows: DataFrame, path: str) -> int:
         partitions = [_FOLDER] if self.per_schema else []
         if self.per_schema:
+            rows = rows.select("*", _schema_partition())
+        if self.per_schema and estimated_tasks(rows) > DIRECT_WRITE_TASKS:
             # Rebalancing gathers small schemas into few files and splits a large one among tasks.
-            rows = rows.select("*", _schema_partition()).hint("rebalance", *partitions)
+            rows = rows.hint("rebalance", _FOLDER)
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("rows"))
         writer = counted.write.option("maxRecordsPerFile", self._rows_per_file)

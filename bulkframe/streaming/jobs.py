@@ -155,7 +155,7 @@ def stream_copy_import(spark: SparkSession, data_dir: str, out_dir: str | None =
         staged = table.read().where(F.col("record_no") == 1)
         history = staged.select("file_id").union(quarantine.read().select("file_id"))
         new = unseen(unit.dropDuplicates(["file_id"]), history, ["file_id"])
-        records = copy_csv.split_files(save(new))
+        records = copy_csv.split_and_spread(save(new))
         copy_csv.import_files(records, LEDGER_TEXT, table, quarantine, label=label)
 
     files = _arriving(workspace, data_dir, "copy_files", "file_id", "declared_rows", "content")

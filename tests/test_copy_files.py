@@ -11,10 +11,10 @@ from pyspark.errors import PySparkException
 
 from bulkframe import ColumnSpec, TableMapping, Workspace, read_copy_csv, types, write_copy_csv
 from bulkframe.operators.copy_csv import QUARANTINE_COLUMNS, verify_batches
-from bulkframe.plans import copy_csv
+from bulkframe.plans import copy_csv, expected_sql
 from bulkframe.plans.catalog import INSPECTION, Catalog
 from bulkframe.sources.copy_files import read_records
-from tests.helpers import rows_of, settings, sql_rows
+from tests.helpers import assert_matches_sql, rows_of, settings, sql_rows
 
 PAIR = TableMapping([ColumnSpec("id", types.INT, nullable=False), ColumnSpec("text", types.TEXT)])
 
@@ -120,6 +120,12 @@ def test_a_folder_is_imported_file_by_file_like_the_table(spark, odd_dir, tmp_pa
     assert {row[1] for row in refused} == reasons
 
 
+@pytest.mark.parametrize("job", [copy_csv.copy_import_files, copy_csv.copy_parse_records])
+def test_spreading_the_records_of_large_files_changes_no_result(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr("bulkframe.operators.copy_csv.SPREAD_FROM_BYTES", 150)
+    assert_matches_sql(job(spark, odd_dir), expected_sql(job), odd_dir)
+
+
 def test_malformed_files_are_reported(spark, odd_dir, tmp_path):
     copy_csv.copy_parse_records(spark, odd_dir, tmp_path)
     malformed = copy_csv.copy_file_audit(spark, odd_dir).where("verdict = 'malformed'")

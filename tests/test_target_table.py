@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bulkframe import BulkError, MappingError, TargetTable, VerificationError, Workspace
 from bulkframe.sources.folders import save, shared_folder, temporary_steps
 from bulkframe.sources.target_table import schema_folder
-from tests.helpers import rows_of
+from tests.helpers import rows_of, settings
 
 ODD_SCHEMAS = [
     "shop",
@@ -114,6 +114,16 @@ def test_resetting_a_schema_leaves_its_look_alikes(spark, schemas):
     assert schemas.read().count() == 0
 
 
+def test_a_large_write_gathers_small_schemas_and_splits_a_hot_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bulkframe.sources.target_table.DIRECT_WRITE_TASKS", 0)
+    table = TargetTable(spark, str(tmp_path), "id bigint", per_schema=True)
+    schema = F.when(F.col("id") % 1000 == 0, "small").otherwise("hot")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        table.append(spark.range(0, 200_000, 1, 20).withColumn("target_schema", schema))
+    assert len(table.read("small").inputFiles()) == 1
+    assert len(table.read("hot").inputFiles()) > 3
+
+
 def test_a_row_in_the_folder_of_another_schema_is_found_out(spark, schemas):
     assert schemas.misplaced_rows().isEmpty()
     [folder] = (p for p in schemas.paths_of(schemas.commits()[0]) if schema_folder("shop") in p)
