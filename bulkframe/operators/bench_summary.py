@@ -10,8 +10,16 @@ from bulkframe.operators.bench_stats import percent_of, rows_per_second
 
 PAIR = ("file_id", "operation", "api", "size")
 
+# How benchmark classes and methods are named, and the labels that the paired summary gives them.
+OPERATION_BY_CLASS_WORD = {"Insert": "insert", "Lookup": "lookup"}
+OTHER_OPERATION = "target-resolution"
+API_BY_CLASS_WORD = {"Jpa": "spring-data-jpa"}
+API_BY_METHOD_START = {"lowLevel": "pgjdbc", "springDataJdbc": "spring-data-jdbc"}
+OTHER_API = "core"
+DEFAULT_SIDE_METHODS = ("defaultTarget", "samePrebuiltTarget")
+DEFAULT_SIDE_WORD = "DefaultTarget"
+
 _SIDES = ("default", "runtime")
-_NAME_RESOLUTION = "target-resolution"
 
 
 def summarize(results: DataFrame) -> DataFrame:
@@ -36,19 +44,11 @@ def pair_sides(results: DataFrame) -> DataFrame:
     The operation, the interface and the side of a result are read from its class and method name.
     """
     owner, method = (F.split_part("benchmark", F.lit("."), F.lit(place)) for place in (-2, -1))
-    operation = first_match(
-        [("insert", owner.contains("Insert")), ("lookup", owner.contains("Lookup"))],
-        _NAME_RESOLUTION,
-    )
-    api = first_match(
-        [
-            ("spring-data-jpa", owner.contains("Jpa")),
-            ("pgjdbc", method.startswith("lowLevel")),
-            ("spring-data-jdbc", method.startswith("springDataJdbc")),
-        ],
-        "core",
-    )
-    default = method.isin("defaultTarget", "samePrebuiltTarget") | method.contains("DefaultTarget")
+    operations = [(label, owner.contains(word)) for word, label in OPERATION_BY_CLASS_WORD.items()]
+    apis = [(label, owner.contains(word)) for word, label in API_BY_CLASS_WORD.items()]
+    apis += [(label, method.startswith(start)) for start, label in API_BY_METHOD_START.items()]
+    operation, api = first_match(operations, OTHER_OPERATION), first_match(apis, OTHER_API)
+    default = method.isin(*DEFAULT_SIDE_METHODS) | method.contains(DEFAULT_SIDE_WORD)
     allocation = F.coalesce("bytes_per_op", F.lit(0.0)).alias("bytes_per_op")
     measured = F.struct("score", "error", "unit", allocation)
     size = F.coalesce("size", "cardinality").alias("size")
@@ -70,7 +70,7 @@ def paired_differences(sides: DataFrame) -> DataFrame:
     default, runtime = map(F.col, _SIDES)
     delta = runtime["score"] - default["score"]
     size = _number("size", r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", "double")
-    rows = F.when(F.col("operation") != _NAME_RESOLUTION, size)
+    rows = F.when(F.col("operation") != OTHER_OPERATION, size)
     return sides.dropna(subset=list(_SIDES)).select(
         *PAIR,
         default["unit"].alias("unit"),

@@ -27,6 +27,12 @@ LOOKUP = "lookup"
 
 HOURLY_TAGS = ("hour_start", "operation", "outcome")
 
+# The SQL states, and the classes of states, that call for different handling.
+CONSTRAINT_STATE_CLASS = "23"
+CONNECTION_STATE_CLASS = "08"
+ABORTED_TRANSACTION_STATE = "25P02"
+MISSING_TARGET_STATES = ("42P01", "3F000")
+
 _QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 _QUANTILE_ACCURACY = 10_000
 
@@ -120,14 +126,11 @@ def hourly_meters(events: DataFrame) -> DataFrame:
     return events.groupBy(hour, "operation", "outcome").agg(*_timer(), *_counters())
 
 
-def merge_meters(*meters: DataFrame) -> DataFrame:
-    """The `hourly_meters` of several disjoint sets of events together."""
-    first, *others = meters
-    for other in others:
-        first = first.unionByName(other)
-    measures = [name for name in first.columns if name not in HOURLY_TAGS]
+def merge_meters(meters: DataFrame, more: DataFrame) -> DataFrame:
+    """The `hourly_meters` of two disjoint sets of events together."""
+    measures = [name for name in meters.columns if name not in HOURLY_TAGS]
     merged = [(F.max if name == "max_us" else F.sum)(name).alias(name) for name in measures]
-    return first.groupBy(*HOURLY_TAGS).agg(*merged)
+    return meters.unionByName(more).groupBy(*HOURLY_TAGS).agg(*merged)
 
 
 def latency_percentiles(events: DataFrame) -> DataFrame:
@@ -143,10 +146,10 @@ def failure_class(sql_state: Column) -> Column:
     return first_match(
         [
             ("client", sql_state.isNull()),
-            ("constraint", sql_state.startswith("23")),
-            ("connection", sql_state.startswith("08")),
-            ("aborted_transaction", sql_state == "25P02"),
-            ("missing_target", sql_state.isin("42P01", "3F000")),
+            ("constraint", sql_state.startswith(CONSTRAINT_STATE_CLASS)),
+            ("connection", sql_state.startswith(CONNECTION_STATE_CLASS)),
+            ("aborted_transaction", sql_state == ABORTED_TRANSACTION_STATE),
+            ("missing_target", sql_state.isin(*MISSING_TARGET_STATES)),
         ],
         "other",
     )

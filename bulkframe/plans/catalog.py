@@ -25,6 +25,7 @@ STATUS = types.Enum(("ACTIVE", "DISABLED"))
 PRIORITY = types.Enum(("LOW", "HIGH"))
 STAGE = types.Enum(("READY", "DONE"))
 
+# The numbers that priorities are stored as.
 _HIGH_PRIORITY = 9
 _LOW_PRIORITY = 1
 

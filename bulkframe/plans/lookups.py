@@ -18,6 +18,7 @@ from bulkframe.sources.folders import save
 from bulkframe.sources.target_table import SCHEMA
 from bulkframe.sources.workspace import Workspace
 
+# How a caller may write a price.
 PRICE_TEXT = r"[+-]?[0-9]{1,16}(?:\.[0-9]{1,20})?"
 
 WANTED_CATEGORIES = ("kitchen", "marine", "optics", "marine", "Tools", "furniture")

@@ -14,9 +14,11 @@ from bulkframe.plans.catalog import PRIORITY, PRODUCT_TABLE, STATUS, Catalog
 from bulkframe.repository import BulkRepository
 from bulkframe.sources.workspace import Workspace
 
+# Two custom codings of the status.
 STATUS_LETTERS = {name: name[0] for name in STATUS.names}
 STATUS_CODES = {"ACTIVE": 1, "DISABLED": 7}
 
+# What the target puts into a column that an insert leaves out.
 TARGET_DEFAULT = "database-value"
 
 

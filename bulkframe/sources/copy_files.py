@@ -63,7 +63,8 @@ def read_records(
     """The records of all files below a folder, with each file's path as its ``file_id``.
 
     A file of up to ``whole_file_bytes`` is parsed in one piece, with no shuffle. A larger one is
-    read by many tasks at once, even though its values may hold line breaks.
+    read by many tasks at once, even though its values may hold line breaks. Spark's line reader
+    drops a byte order mark at the start of such a file.
     """
     small = F.col("_metadata.file_size") <= whole_file_bytes
     file_id = F.col("_metadata.file_path").alias("file_id")

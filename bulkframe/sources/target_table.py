@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bulkframe.errors import MappingError, verify_count
+from bulkframe.errors import BulkError, MappingError, verify_count
 from bulkframe.functions.columns import check_names, named
 from bulkframe.sources.folders import Folder, NewFolder, unique_name
 from bulkframe.sources.sizes import estimated_tasks
@@ -65,7 +65,7 @@ class Commit:
     details: dict[str, object] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
+@dataclass
 class StagedWrite:
     """Rows that are written and counted, but that no reader of the table sees yet."""
 
@@ -73,9 +73,12 @@ class StagedWrite:
     row_count: int
     parts: list[str]
     folder: NewFolder
+    committed: bool = False
 
     def rollback(self) -> None:
         """Give up a write that was not committed, leaving no file of it."""
+        if self.committed:
+            raise BulkError("a write that is committed cannot be rolled back")
         self.folder.discard()
 
 
@@ -215,6 +218,8 @@ class TargetTable:
         if added or retire or label:
             name = f"{len(self._records.names()) + 1:012d}-{unique_name()}.json"
             self._records.publish_text(name, json.dumps(asdict(commit)))
+        for write in writes:
+            write.committed = True
         return commit
 
     def _write(self, rows: DataFrame, path: str) -> int:

@@ -51,6 +51,8 @@ def test_a_staged_write_is_invisible_until_its_commit(spark, table):
     write = table.stage(spark.range(3))
     assert (write.row_count, table.read().count()) == (3, 0)
     table.commit([write])
+    with pytest.raises(BulkError, match="cannot be rolled back"):
+        write.rollback()
     assert TargetTable(spark, table.path, table.columns).read().count() == 3
 
 
