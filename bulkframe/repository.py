@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bulkframe.errors import InputError, MappingError, TargetError
 from bulkframe.functions.columns import named
 from bulkframe.operators import ids, lookup, metrics
-from bulkframe.operators.constraints import Constraint, RowRule, first_violations, violations
+from bulkframe.operators.constraints import Constraint, RowRule, describe_rule, violations
 from bulkframe.operators.feed import Feed
 from bulkframe.operators.loads import WriteResult, mapped_items, storable
 from bulkframe.operators.mapping import TableMapping
@@ -204,10 +204,11 @@ def _one_call(rows: DataFrame, order: str | None, item: str | None = None) -> Fe
 def _raise_first_fault(
     feed: Feed, rules: Sequence[Constraint], order: str | None, stored: DataFrame | None = None
 ) -> None:
-    first = first_violations(feed, violations(feed, rules, stored), rules).first()
+    in_order = violations(feed, rules, stored).orderBy(_ORDER, "spared", "rule")
+    first = in_order.select(_ORDER, "spared", *describe_rule(rules, F.col("rule"))).first()
     if first is None:
         return
     position = None
     if order:
-        position = feed.rows.where(F.col(_ORDER) < first.fault_id).count() + first.spared + 1
+        position = feed.rows.where(F.col(_ORDER) < first[_ORDER]).count() + first.spared + 1
     raise InputError(first.fault, first.column_name, position)
