@@ -89,6 +89,11 @@ class Folder:
         """Whether the path is in fact a single file."""
         return self._files.isFile(self._path)
 
+    def create(self) -> str:
+        """Make sure that the folder exists, and return its path with the file system spelt out."""
+        self._files.mkdirs(self._path)
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones aside; none if it does not exist."""
         if not self._files.exists(self._path):
