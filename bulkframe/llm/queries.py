@@ -6,21 +6,36 @@ A job takes a session and the folder of its tables. Where SQL can state its resu
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.errors import verify_count
 from bulkframe.functions.columns import total
 from bulkframe.llm.exact_dedup import exact_duplicates, without_white_space
+from bulkframe.llm.language_id import fit_language_model, identify_languages
+from bulkframe.llm.licence_texts import starter_licences
+from bulkframe.llm.licences import scan_licences
+from bulkframe.llm.mixing import mix_sources
+from bulkframe.llm.packing import pack_pieces
+from bulkframe.llm.quality import judge_quality
+from bulkframe.llm.sampling import in_fold
 from bulkframe.llm.simhash import near_duplicates
 from bulkframe.llm.substring_dedup import remove_repeated_passages
-from bulkframe.llm.tables import read_documents, read_pages
+from bulkframe.llm.tables import read_documents, read_labels, read_pages
 from bulkframe.llm.texts import whole_text
+from bulkframe.llm.tokens import token_pieces
+from bulkframe.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity, judge_toxicity
 from bulkframe.llm.warc import PAGE_ID_FIELD, read_warc, write_warc
 from bulkframe.operators.joins import skew_join
 from bulkframe.sources.folders import save
 from bulkframe.sources.workspace import Workspace
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words or more that occur twice."""
@@ -67,3 +82,53 @@ def warc_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         revisits.drop("payload_bytes", "payload_digest"), originals, "response_id", "left"
     )
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence texts and notices that each document is or holds."""
+    return scan_licences(read_documents(spark, data_dir), starter_licences(spark))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain counts, its distances from its language, and whether it is kept."""
+    return judge_quality(read_documents(spark, data_dir))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each use of a document in a mix of the corpus's size that evens out the sources."""
+    mix = mix_sources(read_documents(spark, data_dir))
+    return mix.draws.withColumn("exponent", F.lit(mix.exponent))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that never saw a quarter of them."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(4, 2))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model and thresholds that never saw a fifth of the labels."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
+    labels = read_labels(spark, data_dir).where(~held_out)
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return judge_toxicity(docs, fit_toxicity(docs, labels), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "rejected"
+    )
+
+
+def sequence_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies when all are packed into training sequences."""
+    return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of any documents, each with a CRC-32 in place of its ids.
+
+    ``tokenizer_dir`` holds `TOKENIZER_FILE`; by default the variable ``TOKENIZER_DIR`` names it.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
