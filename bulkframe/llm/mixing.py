@@ -157,7 +157,8 @@ def _draws(sized: DataFrame, sources: DataFrame, block_tokens: int, seed: int) -
 
     within = Window.partitionBy(visit).orderBy(F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id")
     placed = uses.withColumn("through", F.sum(n_tokens).over(within)).join(permuted, visit)
-    progress = (F.col("before") + F.col("through") - n_tokens / 2) / quota
+    end = F.col("epoch") * source_tokens + F.col("before") + F.col("through")
+    progress = (end - n_tokens / 2) / quota
     return placed.where(progress < 1).select(
         "doc_id", "source", "n_tokens", "weight", "epoch", "block", progress.alias("progress")
     )
