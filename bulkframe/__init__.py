@@ -1,8 +1,16 @@
 """Bulk loads and bulk key lookups on Apache Spark."""
 
-from bulkframe.errors import BulkError, InputError, MappingError, TargetError, VerificationError
+from bulkframe.errors import (
+    BulkError,
+    ConflictError,
+    ConversionError,
+    InputError,
+    MappingError,
+    TargetError,
+    VerificationError,
+)
 from bulkframe.functions import types
-from bulkframe.functions.converters import python_converter
+from bulkframe.functions.converters import guarded, python_converter
 from bulkframe.operators.constraints import ForeignKey, Unique, check, not_null
 from bulkframe.operators.derive import Reference, derive_mapping
 from bulkframe.operators.feed import Feed
@@ -23,6 +31,8 @@ __all__ = [
     "BulkError",
     "BulkRepository",
     "ColumnSpec",
+    "ConflictError",
+    "ConversionError",
     "Database",
     "Feed",
     "ForeignKey",
@@ -45,6 +55,7 @@ __all__ = [
     "copy_into",
     "derive_mapping",
     "find_by_keys",
+    "guarded",
     "insert_loads",
     "not_null",
     "python_converter",

@@ -18,16 +18,40 @@ class TargetError(BulkError, ValueError):
 class InputError(BulkError):
     """A call is refused whole because of one of its rows."""
 
-    def __init__(self, fault: str, column: str | None = None, position: int | None = None):
-        super().__init__(fault, column, position)
+    def __init__(
+        self,
+        fault: str,
+        column: str | None = None,
+        position: int | None = None,
+        batch: int | None = None,
+    ):
+        super().__init__(fault, column, position, batch)
         self.fault = fault
         self.column = column
         self.position = position
+        self.batch = batch
 
     def __str__(self) -> str:
         column = f" in column {self.column!r}" if self.column else ""
         position = f" at position {self.position}" if self.position else ""
-        return f"input refused: {self.fault}{column}{position}"
+        batch = f", batch {self.batch}" if self.batch else ""
+        return f"input refused: {self.fault}{column}{position}{batch}"
+
+
+class ConversionError(BulkError):
+    """An accessor or converter failed. ``cause`` is the class of Spark's error."""
+
+    def __init__(self, column: str, cause: str):
+        super().__init__(column, cause)
+        self.column = column
+        self.cause = cause
+
+    def __str__(self) -> str:
+        return f"column {self.column!r}: converter failed, caused by {self.cause}"
+
+
+class ConflictError(BulkError):
+    """Another writer changed what a write was based on. Nothing was stored; it may be repeated."""
 
 
 class VerificationError(BulkError):

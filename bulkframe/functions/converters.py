@@ -1,9 +1,10 @@
-"""Plain Python functions as accessors and converters, for logic that has no column expression."""
+"""Accessors and converters whose failures name their column and cause, and never the value."""
 
 from __future__ import annotations
 
 import traceback
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,10 +14,36 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from bulkframe.functions.types import ValueType, value_type
 
+Converter = Callable[[Column], Column]
+
+
+@dataclass(frozen=True)
+class SafeConverter:
+    """A converter that a `ColumnSpec` tells the name of its column, for its errors."""
+
+    convert: Callable[[Column, str], Column]
+
+    def __call__(self, value: Column, column: str | None = None) -> Column:
+        return self.convert(value, f"column {column!r}: " if column else "")
+
+
+def guarded(attempt: Converter, cause: str) -> SafeConverter:
+    """A converter from an expression that gives null where it fails, such as ``try_cast``.
+
+    Null for a value that is not null stops the job with the column and ``cause``. Spark's own
+    errors, such as that of a plain ``cast``, would quote the value.
+    """
+
+    def convert(value: Column, where: str) -> Column:
+        failure = F.raise_error(f"{where}converter failed, caused by {cause}")
+        return F.when(value.isNotNull(), F.coalesce(attempt(value), failure))
+
+    return SafeConverter(convert)
+
 
 def python_converter(
     function: Callable[[object], object], returns: ValueType | T.DataType
-) -> Callable[[Column], Column]:
+) -> SafeConverter:
     """Run ``function`` on each non-null value, in Arrow batches. A struct arrives as a dict.
 
     A failure stops the job. The error keeps the class and the stack of its cause but not the
@@ -26,13 +53,16 @@ def python_converter(
     arrow_type = to_arrow_type(spark_type)
     label = getattr(function, "__name__", type(function).__name__)
 
-    def convert(values: pa.Array) -> pa.Array:
-        try:
-            results = [None if each is None else function(each) for each in values.to_pylist()]
-            return pa.array(results, arrow_type)
-        except Exception as error:
-            stack = "".join(traceback.format_tb(error.__traceback__))
-            failure = f"converter {label} failed, caused by {type(error).__name__} at\n{stack}"
-        raise RuntimeError(failure)
+    def convert(value: Column, where: str) -> Column:
+        def convert_all(values: pa.Array) -> pa.Array:
+            try:
+                results = [None if each is None else function(each) for each in values.to_pylist()]
+                return pa.array(results, arrow_type)
+            except Exception as error:
+                stack = "".join(traceback.format_tb(error.__traceback__))
+                cause = f"{type(error).__name__} at\n{stack}"
+            raise RuntimeError(f"{where}converter {label} failed, caused by {cause}")
+
+        return F.arrow_udf(convert_all, spark_type)(value)
 
-    return F.arrow_udf(convert, spark_type)
+    return SafeConverter(convert)

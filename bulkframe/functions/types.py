@@ -34,6 +34,10 @@ class ValueType:
         """Whether a value of ``spark_type`` is an instance of this type; None if all are."""
         return None
 
+    def canonical(self, value: Column) -> Column:
+        """The one way in which a value is stored and compared, if it can be written in several."""
+        return value
+
     def encode(self, value: Column) -> Column:
         """The text of a value; null for null and for a value that is no instance."""
         admitted = self.admits(value)
@@ -141,6 +145,9 @@ class BigInteger(ValueType):
     def admits(self, value: Column) -> Column:
         return matches(value, self.pattern)
 
+    def canonical(self, value: Column) -> Column:
+        return F.coalesce(self.encode(value), value.cast("string"))
+
     def _text(self, value: Column) -> Column:
         digits = F.ltrim(value, F.lit("+-0"))
         sign = F.when(value.startswith("-"), "-").otherwise("")
@@ -189,7 +196,7 @@ class Boolean(ValueType):
 
 @dataclass(frozen=True)
 class Uuid(ValueType):
-    """A hyphenated UUID. Either case is an instance; its text is lower case."""
+    """A hyphenated UUID. Either case is an instance; it is stored and written in lower case."""
 
     spark_type = T.StringType()
     pattern = UUID_PATTERN
@@ -197,6 +204,9 @@ class Uuid(ValueType):
     def admits(self, value: Column) -> Column:
         return matches(value, f"(?i){UUID_PATTERN}")
 
+    def canonical(self, value: Column) -> Column:
+        return F.lower(value)
+
     def _text(self, value: Column) -> Column:
         return F.lower(value)
 

@@ -1,21 +1,23 @@
 """Not-null, check, unique and foreign-key rules, checked before anything is written.
 
-Each rule scans only its own columns and passes on only the ids of the rows that break it, so the
-items themselves are never shuffled to be checked.
+Rules on a single row take one scan and no shuffle. The keys of all other rules are stacked into one
+narrow table and judged together, so more keys cost no more scans or shuffles, and the items
+themselves are never shuffled to be checked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bulkframe.functions.columns import all_of, any_of, check_names, named, pick
 from bulkframe.operators.feed import Feed
-from bulkframe.operators.joins import sift, skew_join
+from bulkframe.operators.joins import skew_join
 from bulkframe.operators.positions import COPIES, expand_runs, number_runs
 from bulkframe.sources.target_table import SCHEMA
 
@@ -54,34 +56,6 @@ class Unique:
         check_names(columns, "a unique key")
         self.columns = columns
 
-    def clashes(self, feed: Feed, stored: DataFrame | None, calls: DataFrame | None) -> DataFrame:
-        """The rows whose key is stored, or on an earlier row of their call, be that a copy.
-
-        Keys are judged once for each call, and only the bad ones are joined back to the rows.
-        """
-        key = [feed.call, *self.columns]
-        keyed = _with_whole_key(feed, self.columns).rows
-        uses = keyed.groupBy(*map(named, key)).agg(
-            F.min(feed.order).alias("_holder"), F.count("*").alias("_uses")
-        )
-        taken = F.lit(False)
-        if stored is not None:
-            in_schema = [*({SCHEMA} & set(stored.columns)), *self.columns]
-            rivals = sift(stored.select(*map(named, in_schema)), feed.rows, self.columns)
-            held = rivals.distinct().withColumn("_held", F.lit(True))
-            routed = uses if calls is None else feed.with_rows(uses).of(calls).rows
-            uses, taken = skew_join(routed, held, in_schema, "left"), F.col("_held").isNotNull()
-        holder = F.when(~taken, F.col("_holder")).alias("_holder")
-        bad = uses.where(taken | (F.col("_uses") > 1)).select(*map(named, key), holder)
-        spared = F.col(feed.order).eqNullSafe(F.col("_holder")).cast("int").alias("spared")
-        return (
-            skew_join(keyed, bad, key)
-            .groupBy(feed.call, feed.order, spared)
-            .count()
-            .where(F.col("count") > F.col("spared"))
-            .drop("count")
-        )
-
 
 class ForeignKey:
     """A key without nulls must be in ``parents``, whose columns have the same names."""
@@ -93,12 +67,6 @@ class ForeignKey:
         self.columns = columns
         self.parent_keys = parents.select(*map(named, columns))
 
-    def orphans(self, feed: Feed) -> DataFrame:
-        """The rows that name no parent."""
-        keyed = _with_whole_key(feed, self.columns).rows
-        parents = sift(self.parent_keys, feed.rows, self.columns).distinct()
-        return _every_copy(feed.with_rows(skew_join(keyed, parents, self.columns, "left_anti")))
-
 
 Constraint = RowRule | Unique | ForeignKey
 
@@ -108,24 +76,28 @@ def violations(
     constraints: Sequence[Constraint],
     stored: DataFrame | None = None,
     calls: DataFrame | None = None,
+    *,
+    earliest_only: bool = False,
 ) -> DataFrame:
     """The call and order id of each row that breaks a ``rule``, an index into ``constraints``.
 
     ``spared`` is 1 where the first copy of the row is sound and only its other copies break the
     rule. A row that was sent twice may be listed twice. Unique keys are also checked against
     ``stored``: within the schema that ``calls`` gives each call, if ``stored`` has schemas.
+
+    With ``earliest_only``, just the first two rows of a call that share a key are judged by it. That
+    finds every call's first fault, and saves joining the bad keys back to all rows.
     """
     row_rules = {n: each.broken for n, each in enumerate(constraints) if isinstance(each, RowRule)}
+    key_rules = {n: each for n, each in enumerate(constraints) if n not in row_rules}
     parts = []
     if row_rules:
         broken = F.array_compact(F.array(*(F.when(test, n) for n, test in row_rules.items())))
         faulty = feed.where(any_of(row_rules.values()))
-        parts.append(_every_copy(faulty, F.explode(broken).alias("rule")))
-    for rule, constraint in enumerate(constraints):
-        if isinstance(constraint, ForeignKey):
-            parts.append(constraint.orphans(feed).withColumn("rule", F.lit(rule)))
-        elif isinstance(constraint, Unique):
-            parts.append(constraint.clashes(feed, stored, calls).withColumn("rule", F.lit(rule)))
+        parts.append(faulty.select(F.lit(0).alias("spared"), F.explode(broken).alias("rule")).rows)
+    if key_rules:
+        keys = _StackedKeys(feed, key_rules, stored, calls)
+        parts.append(keys.earliest_faults() if earliest_only else keys.all_faults())
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -160,9 +132,79 @@ def list_violations(feed: Feed, found: DataFrame, constraints: Sequence[Constrai
     return expand_runs(runs, [feed.call]).select(*ids, "position", *rule)
 
 
-def _with_whole_key(feed: Feed, columns: Sequence[str]) -> Feed:
-    return feed.select(*map(named, columns)).where(all_of(named(c).isNotNull() for c in columns))
+class _StackedKeys:
+    """A row for each row and ``rule`` whose key has no null.
+
+    ``_key`` is a struct of the columns of all the rules, null in those that its own rule lacks.
+    """
 
+    def __init__(
+        self,
+        feed: Feed,
+        rules: Mapping[int, Unique | ForeignKey],
+        stored: DataFrame | None,
+        calls: DataFrame | None,
+    ):
+        self._feed = feed
+        unique = [n for n, rule in rules.items() if isinstance(rule, Unique)]
+        self._is_unique = F.col("rule").isin(unique)
+        scope = (SCHEMA,) if unique and stored is not None and SCHEMA in stored.columns else ()
+        self._columns = {n: scope * (n in unique) + rule.columns for n, rule in rules.items()}
+        routed = feed.of(calls.select(feed.call, SCHEMA)) if scope and calls is not None else feed
+        self._names = list(dict.fromkeys(chain(*self._columns.values())))
+        self._types = {name: routed.rows.schema[name].dataType for name in self._names}
+        self._used = self._stack(routed.rows, list(rules), feed.call, feed.order)
+
+        known = [self._stack(rules[n].parent_keys, [n]) for n in rules if n not in unique]
+        if unique and stored is not None:
+            known.append(self._stack(stored, unique))
+        self._known = reduce(DataFrame.union, known).distinct() if known else None
+
+    def earliest_faults(self) -> DataFrame:
+        """Spark keeps the first two rows of each key before it shuffles, so hot keys fold."""
+        call, order = self._feed.call, F.col(self._feed.order)
+        key = [call, "rule", "_key"]
+        by_key = Window.partitionBy(F.xxhash64(*key), *key).orderBy(order)
+        ranked = self._used.withColumn("_use", F.row_number().over(by_key)).where("_use <= 2")
+        spared = order.eqNullSafe(F.lag(order).over(by_key)).cast("int")
+        judged, bad = self._judge(ranked.withColumn("spared", spared))
+        broken = F.when(F.col("_use") == 1, bad).otherwise(self._is_unique)
+        return judged.where(broken).select(call, order, "spared", "rule")
+
+    def all_faults(self) -> DataFrame:
+        """Keys are judged once for each call, and only the bad ones are joined back to the rows."""
+        call, order = self._feed.call, F.col(self._feed.order)
+        key = [call, "rule", "_key"]
+        uses = self._used.groupBy(key).agg(F.min(order).alias("_first"), F.count("*").alias("_uses"))
+        judged, bad = self._judge(uses)
+        faulty = judged.where(bad | self._is_unique & (F.col("_uses") > 1))
+        holders = faulty.select(*key, F.when(~bad, F.col("_first")).alias("_holder"))
+        spared = order.eqNullSafe(F.col("_holder")).cast("int").alias("spared")
+        return (
+            skew_join(self._used, holders, key)
+            .groupBy(call, order, spared, "rule")
+            .count()
+            .where(F.col("count") > F.col("spared"))
+            .drop("count")
+        )
 
-def _every_copy(feed: Feed, *more: Column) -> DataFrame:
-    return feed.select(F.lit(0).alias("spared"), *more).rows
+    def _judge(self, uses: DataFrame) -> tuple[DataFrame, Column]:
+        """The uses, and whether their key is a unique one that is stored or a foreign one that is not."""
+        if self._known is None:
+            return uses, F.lit(False)
+        known = self._known.withColumn("_known", F.lit(True))
+        bad = F.col("_known").isNotNull() == self._is_unique
+        return skew_join(uses, known, ["rule", "_key"], "left"), bad
+
+    def _stack(self, rows: DataFrame, rules: Sequence[int], *keep: str) -> DataFrame:
+        def entry(rule: int) -> Column:
+            own = self._columns[rule]
+            fields = [
+                (named(name) if name in own else F.lit(None).cast(self._types[name])).alias(f"c{n}")
+                for n, name in enumerate(self._names)
+            ]
+            whole = all_of(named(name).isNotNull() for name in own)
+            return F.struct(F.when(whole, rule).alias("rule"), F.struct(*fields).alias("_key"))
+
+        stacked = rows.select(*keep, F.inline(F.array(*map(entry, rules))))
+        return stacked.where(F.col("rule").isNotNull())

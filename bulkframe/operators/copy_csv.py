@@ -2,6 +2,7 @@
 
 Files are handled as *records*: one row for each record, with its ``file_id``, ``record_no``,
 ``record`` and ``well_formed``. An empty or malformed file has one row with a null ``record_no``.
+So has a file that was not read because its name is hidden; its ``well_formed`` is null.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from bulkframe.functions.columns import first_match, named, total
 from bulkframe.operators.joins import skew_join
 from bulkframe.operators.loads import OK
 from bulkframe.operators.mapping import TableMapping
+from bulkframe.sources.commit_log import Commit
 from bulkframe.sources.folders import save, temporary_steps
 from bulkframe.sources.target_table import TargetTable
 
@@ -95,7 +97,8 @@ def decode_records(
     """Typed rows from records that must all be sound. Any fault fails the job."""
     width = len(mapping.columns)
     fields = (
-        F.when(~F.col("well_formed"), _refusal("the file is malformed"))
+        F.when(F.col("well_formed").isNull(), _refusal("its name hides the file from Spark"))
+        .when(~F.col("well_formed"), _refusal("the file is malformed"))
         .when(F.size("fields") != width, _refusal(f"expected {width} fields"))
         .otherwise(F.col("fields"))
     )
@@ -105,7 +108,7 @@ def decode_records(
         if column.nullable:
             bad = F.when(F.get("fields", place).isNotNull(), bad)
         values.append(F.coalesce(value, bad).alias(column.name))
-    not_empty = records.where(F.col("record_no").isNotNull() | ~F.col("well_formed"))
+    not_empty = records.where("record_no IS NOT NULL OR well_formed IS NOT TRUE")
     return with_fields(not_empty).withColumn("fields", fields).select(*values, *keep)
 
 
@@ -119,8 +122,9 @@ def field_errors(records: DataFrame, mapping: TableMapping) -> DataFrame:
 def audit_files(records: DataFrame, mapping: TableMapping, *, check_values: bool) -> DataFrame:
     """One ``verdict`` for each file, however often it was delivered.
 
-    It is the first that applies of ``malformed``, ``wrong_field_count``, ``count_mismatch`` (if the
-    files have ``declared_rows``), the problem of the first bad field, and ``ok``.
+    It is the first that applies of ``hidden_name``, ``malformed``, ``wrong_field_count``,
+    ``count_mismatch`` (if the files have ``declared_rows``), the problem of the first bad field, and
+    ``ok``.
     """
     declared = F.col("declared_rows") if "declared_rows" in records.columns else F.lit(None)
     record_no = F.col("record_no")
@@ -128,6 +132,7 @@ def audit_files(records: DataFrame, mapping: TableMapping, *, check_values: bool
     findings = with_fields(records).select(
         "file_id",
         "record_no",
+        "well_formed",
         declared.cast("bigint").alias("declared_rows"),
         F.when(F.col("well_formed"), F.coalesce(record_no, F.lit(0))).alias("parsed_rows"),
         F.when(F.size("fields") != len(mapping.columns), record_no).alias("misshapen"),
@@ -135,12 +140,14 @@ def audit_files(records: DataFrame, mapping: TableMapping, *, check_values: bool
     )
     files = findings.groupBy("file_id").agg(
         F.count_if(F.coalesce(record_no == 1, F.lit(True))).alias("deliveries"),
+        F.max("well_formed").alias("well_formed"),
         F.max("declared_rows").alias("declared_rows"),
         F.max("parsed_rows").alias("parsed_rows"),
         F.min("misshapen").alias("misshapen"),
         F.min(F.when(F.col("error").isNotNull(), F.struct(record_no, "error"))).alias("bad"),
     )
     framing_faults = [
+        ("hidden_name", F.col("well_formed").isNull()),
         ("malformed", F.col("parsed_rows").isNull()),
         ("wrong_field_count", F.col("misshapen").isNotNull()),
         ("count_mismatch", F.col("parsed_rows") != F.col("declared_rows")),
@@ -166,7 +173,7 @@ def import_files(
     quarantine: TargetTable,
     *,
     label: str | None = None,
-) -> None:
+) -> Commit:
     """Append every sound file to ``table`` whole, and list each other file in ``quarantine``.
 
     ``table`` has ``file_id``, ``record_no`` and the mapped columns. ``quarantine`` has ``file_id``
@@ -178,8 +185,9 @@ def import_files(
     refused = verdicts.where(~sound).select(quarantine.columns.names)
     kept = skew_join(records.where(F.col("record_no").isNotNull()), refused, "file_id", "left_anti")
     rows = with_fields(kept).select("file_id", "record_no", *decoded_fields(mapping))
-    table.append(rows, label=label, expected_rows=accepted_rows)
+    imported = table.append(rows, label=label, expected_rows=accepted_rows)
     quarantine.append(refused, label=label)
+    return imported
 
 
 def _field_errors(mapping: TableMapping) -> list[Column]:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bulkframe.functions.columns import named
 from bulkframe.operators.feed import Feed
@@ -16,9 +19,11 @@ _LARGEST_ID = 2**63 - 1
 _RANK = "_rank"
 
 
-def is_generated(id_column: str) -> Column:
-    """Whether a row leaves its id to the target, by a null or 0."""
-    return F.coalesce(named(id_column) == 0, F.lit(True))
+def is_generated(rows: DataFrame, id_column: str) -> Column:
+    """Whether a row leaves its id to the target: by a null or, for an integer, by 0."""
+    if isinstance(rows.schema[id_column].dataType, T.IntegralType):
+        return F.coalesce(named(id_column) == 0, F.lit(True))
+    return named(id_column).isNull()
 
 
 def id_policies(feed: Feed, id_column: str) -> DataFrame:
@@ -26,7 +31,7 @@ def id_policies(feed: Feed, id_column: str) -> DataFrame:
 
     ``fault_id`` is the order id of the first row of the other kind, for `Feed.locate`.
     """
-    generated = is_generated(id_column)
+    generated = is_generated(feed.rows, id_column)
     first_generated = F.min(F.when(generated, F.col(feed.order)))
     first_assigned = F.min(F.when(~generated, F.col(feed.order)))
     mixed = first_generated.isNotNull() & first_assigned.isNotNull()
@@ -38,17 +43,25 @@ def id_policies(feed: Feed, id_column: str) -> DataFrame:
     )
 
 
-def generate_ids(rows: DataFrame, id_column: str, order: str, taken: DataFrame) -> DataFrame:
+def generate_ids(
+    rows: DataFrame,
+    id_column: str,
+    order: str,
+    taken: DataFrame,
+    first_above: Callable[[int], int] = lambda largest: largest + 1,
+) -> DataFrame:
     """Add distinct positive ids that are not in the one column of ``taken``, in ``order``.
 
-    They continue after the largest id taken. If that would overflow, they fill the gaps instead.
+    They continue from what ``first_above`` makes of the largest id taken. If that would overflow,
+    they fill the gaps instead.
     """
     taken = taken.toDF("id")
     numbered = number_rows(rows, order, name=_RANK)
     largest, in_use = taken.agg(F.greatest(F.max("id"), F.lit(0)), F.count("id")).first()
     # Half of the id space is more than any table has rows, which saves counting them.
     if largest <= _LARGEST_ID // 2:
-        return numbered.withColumn(id_column, F.col(_RANK) + largest).drop(_RANK)
+        before = F.lit(first_above(largest) - 1).cast("bigint")
+        return numbered.withColumn(id_column, before + F.col(_RANK)).drop(_RANK)
     candidates = rows.sparkSession.range(1, rows.count() + in_use + 1)
     free = number_rows(candidates.join(taken.distinct(), "id", "left_anti"), "id", name=_RANK)
     return numbered.join(free.withColumnRenamed("id", id_column), _RANK).drop(_RANK)

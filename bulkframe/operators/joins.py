@@ -1,4 +1,4 @@
-"""Joins for keys that may be hot, and for tables that are far larger than the keys sought."""
+"""The join for keys that may be hot."""
 
 from __future__ import annotations
 
@@ -9,15 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bulkframe.functions.columns import named
-from bulkframe.sources.sizes import estimated_bytes
-
-# A table is worth sifting if it has at least this many bytes, in all and for each key.
-SIFT_FROM_BYTES = 64 * 1024 * 1024
-SIFT_FROM_BYTES_PER_KEY = 128
-
-# The sieve has a 64-bit word for every four keys, so it never has more than about 2**21 words.
-SIFT_UP_TO_KEYS = 2**23
-_KEYS_PER_WORD = 4
 
 _HASH = "_key_hash"
 
@@ -46,30 +37,6 @@ def skew_join(
     return left.join(right, [_HASH, *keys], how).drop(_HASH)
 
 
-def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``rows`` without most of those whose key is not among ``keys``, and with all the others.
-
-    Put before a join, this keeps a huge table from being shuffled for the sake of a few million
-    keys, which are too many to broadcast. What is broadcast is a Bloom filter of bounded size that
-    lets about one other row in a hundred through. With more keys, ``rows`` come back as they are.
-    """
-    key_hash, size = _shared_hash(rows, keys, on), estimated_bytes(rows)
-    if key_hash is None or size < SIFT_FROM_BYTES:
-        return rows
-    count = keys.count()
-    if count > SIFT_UP_TO_KEYS or size < count * SIFT_FROM_BYTES_PER_KEY:
-        return rows
-    word = F.pmod(key_hash, F.lit(count // _KEYS_PER_WORD + 1))
-    one = F.lit(1).cast("bigint")
-    bits = F.lit(0)
-    for shift in (40, 46, 52, 58):
-        place = F.shiftright(key_hash, shift).bitwiseAND(63)
-        bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
-    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), may_match, "left_semi")
-
-
 def _shared_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
     """A hash of those key columns whose equal values are sure to hash alike on both sides."""
     alike = []

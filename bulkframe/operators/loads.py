@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 
 from bulkframe.errors import verify_count
 from bulkframe.functions.columns import ceil_div, named, total
-from bulkframe.operators import routing
+from bulkframe.operators import metrics, routing
 from bulkframe.operators.constraints import (
     Constraint,
     RowRule,
     Unique,
     describe_rule,
     first_violations,
+    not_null,
     violations,
 )
 from bulkframe.operators.feed import Feed
 from bulkframe.operators.mapping import TableMapping
 from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, fold_copies, number_rows
 from bulkframe.sources.folders import gathered, save, temporary_steps
-from bulkframe.sources.target_table import SCHEMA, TargetTable
+from bulkframe.sources.target_table import SCHEMA, TargetTable, commit_both
 from bulkframe.sources.workspace import Workspace
 
 OK = "ok"
@@ -54,10 +55,11 @@ class WriteResult:
 
 
 def mapped_items(feed: Feed, mapping: TableMapping) -> tuple[Feed, list[RowRule]]:
-    """The feed as flat rows, and the rules of every load: no null item and no misfit value."""
+    """The feed as flat rows, and the rules of every load: no null item, then the mapping's own."""
     items = feed.select(*mapping.values(feed.rows, feed.item), feed.null_item.alias(_NULL_ITEM))
     misfits = [RowRule("wrong_type", (name,), test) for name, test in mapping.misfits().items()]
-    return items, [RowRule("null_item", (), F.col(_NULL_ITEM)), *misfits]
+    required = [not_null(column.name) for column in mapping.columns if not column.nullable]
+    return items, [RowRule("null_item", (), F.col(_NULL_ITEM)), *misfits, *required]
 
 
 def present_items(feed: Feed, workspace: Workspace) -> Feed:
@@ -90,7 +92,7 @@ def judge_loads(
 
     items, rules = mapped_items(feed, mapping)
     rules = [*rules, *constraints]
-    found = violations(items, rules, stored, _destinations(routing.accepted(calls), feed))
+    found = violations(items, rules, stored, routing.accepted(calls), earliest_only=True)
     tally = items.locate(first_violations(items, found, rules), all_calls=True)
 
     ran = F.col("refusal").isNull()
@@ -132,18 +134,36 @@ def insert_loads(
     stored: DataFrame | None = None,
     *,
     autocommit: bool = False,
+    log: metrics.OperationLog | None = None,
 ) -> DataFrame:
     """Judge every call, append what it leaves to ``table``, and return the report ``loads``.
 
     The table gets the call and order ids too, if it has columns for them. Nothing is committed
-    unless the rows stored number exactly those reported.
+    unless the rows stored number exactly those reported. The rows of a call whose ``rolled_back`` is
+    true are written out of sight like all others, and then given up. With ``stored`` rows to check
+    against, a commit by another writer meanwhile raises `ConflictError`. With ``log``, each call is
+    recorded as a metric event.
     """
-    judged = judge_loads(calls, feed, mapping, constraints, stored, autocommit=autocommit)
-    verdicts = workspace.report("loads", judged)
-    rows = successful_items(feed, mapping, verdicts).rows
-    if autocommit:
-        rows = rows.unionByName(_finished_batches(feed, mapping, verdicts))
-    table.append(storable(rows, table, mapping), expected_rows=rows_kept(verdicts))
+    started, version = metrics.clock(), None if stored is None else table.version()
+    with mapping.hiding_values(feed.rows, feed.item):
+        judged = judge_loads(calls, feed, mapping, constraints, stored, autocommit=autocommit)
+        verdicts = workspace.report("loads", judged)
+
+        def rows_of(some: DataFrame) -> DataFrame:
+            rows = successful_items(feed, mapping, some).rows
+            if autocommit:
+                rows = rows.unionByName(_finished_batches(feed, mapping, some))
+            return storable(rows, table, mapping)
+
+        lasting = verdicts
+        if "rolled_back" in calls.columns:
+            undone, lasting = verdicts.where("rolled_back"), verdicts.where("rolled_back IS NOT TRUE")
+            table.stage(rows_of(undone), rows_kept(undone)).rollback()
+        table.append(rows_of(lasting), expected_rows=rows_kept(lasting), based_on=version)
+    if log:
+        error = F.nullif("outcome", F.lit(OK))
+        outcomes = verdicts.select(feed.call, error, "affected_rows", "batches")
+        log.record_calls(metrics.INSERT, started, outcomes)
     return verdicts
 
 
@@ -177,11 +197,13 @@ def insert_with_quarantine(
         judged = judged.join(clashes, feed.order, "left")
         judged = judged.withColumn("disposition", F.coalesce("disposition", "fault"))
 
-    loaded = table.stage(storable(judged.where(sound), table, mapping))
-    set_aside = quarantine.stage(storable(gathered(judged.where(~sound)), quarantine, mapping))
-    verify_count("items placed", screened.count(), loaded.row_count + set_aside.row_count)
-    quarantine.commit([set_aside])
-    table.commit([loaded])
+    refused = storable(gathered(judged.where(~sound)), quarantine, mapping)
+    with (
+        table.stage(storable(judged.where(sound), table, mapping)) as loaded,
+        quarantine.stage(refused) as set_aside,
+    ):
+        verify_count("items placed", screened.count(), loaded.row_count + set_aside.row_count)
+        commit_both(quarantine, set_aside, table, loaded)
 
 
 def storable(rows: DataFrame, table: TargetTable, mapping: TableMapping) -> DataFrame:

@@ -1,7 +1,8 @@
 """Find the rows of a target by very many simple or composite keys.
 
 Repeated keys never multiply rows, target rows that share a key all return, missing keys give
-nothing, and a null component refuses its lookup whole. Results have no order.
+nothing, and a component that is null or does not fit its column refuses its lookup whole. Results
+have no order.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pyspark.sql import types as T
 from bulkframe.errors import InputError, MappingError
 from bulkframe.functions.columns import backticked, check_names, named, total
 from bulkframe.operators import routing
+from bulkframe.operators.constraints import RowRule, first_violations, violations
 from bulkframe.operators.feed import Feed
-from bulkframe.operators.joins import sift, skew_join
+from bulkframe.operators.joins import skew_join
 from bulkframe.sources.folders import save
 from bulkframe.sources.target_table import SCHEMA
 from bulkframe.sources.workspace import Workspace
 
 NULL_KEY = "null_key"
+MISFIT_KEY = "wrong_type"
 
 # The target's key columns in order, or for each of them the expression that reads it from a key.
 Key = Sequence[str] | Mapping[str, Column]
@@ -38,15 +41,32 @@ def key_names(key: Key) -> list[str]:
     return names
 
 
-def typed_key(key: Key, target: T.StructType) -> list[Column]:
-    """The components of a key in the target's own types. A value that does not fit becomes null."""
-    components = []
-    for name in key_names(key):
-        if name not in target.names:
-            raise MappingError(f"the target has no column {name!r}")
-        given = key[name] if isinstance(key, Mapping) else named(name)
-        components.append(given.try_cast(target[name].dataType).alias(name))
-    return components
+def key_values(key: Key) -> dict[str, Column]:
+    """For each column of a key, the expression that reads it from the keys."""
+    return {name: key[name] if isinstance(key, Mapping) else named(name) for name in key_names(key)}
+
+
+def stage_keys(keys: Feed, key: Key, target: T.StructType) -> tuple[Feed, list[RowRule]]:
+    """The keys in the target's own types, and the rules by which one of them could be refused.
+
+    A decimal or float is rounded to its column, as a database would. An integer, boolean or date
+    must be hit exactly: 1.9 is a misfit for an integer, not the key 1.
+    """
+    values = key_values(key)
+    _require_columns(target, values)
+    given = keys.rows.select(*values.values()).schema
+    columns, rules = [], []
+    for place, ((name, value), field) in enumerate(zip(values.items(), given)):
+        if field.dataType != target[name].dataType:
+            missing = f"_missing{place}"
+            columns += [_exactly(value, field.dataType, target[name].dataType).alias(name)]
+            columns += [value.isNull().alias(missing)]
+            rules += [RowRule(NULL_KEY, (name,), F.col(missing))]
+            rules += [RowRule(MISFIT_KEY, (name,), named(name).isNull())]
+        else:
+            columns += [value.alias(name)]
+            rules += [RowRule(NULL_KEY, (name,), named(name).isNull())] if field.nullable else []
+    return keys.select(*columns), rules
 
 
 def null_key_errors(keys: Feed, key: Key) -> DataFrame:
@@ -61,21 +81,27 @@ def null_key_errors(keys: Feed, key: Key) -> DataFrame:
     )
 
 
-def find_rows(target: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+def find_rows(
+    target: DataFrame, keys: DataFrame, key: Sequence[str], *, hot_keys: bool = False
+) -> DataFrame:
     """The rows of ``target`` whose key is among ``keys``.
 
-    A semi join can split a hot key of the target but not of the keys, so those are made distinct
-    first, which folds repeats before they are shuffled.
+    This is a plain semi join, which keeps any bucketing of the target and can split a key that many
+    of its rows share. It cannot split a key that many of the ``keys`` share; with ``hot_keys``, one
+    more shuffle folds their repeats first.
     """
-    wanted = keys.select(*map(named, key)).distinct()
-    found = skew_join(sift(target, keys, key), wanted, key, "left_semi")
-    return found.select(*map(named, target.columns))
+    wanted = keys.select(*map(named, key))
+    if hot_keys:
+        found = skew_join(target, wanted.distinct(), key, "left_semi")
+    else:
+        found = target.join(wanted, list(key), "left_semi")
+    return found.selectExpr(*map(backticked, target.columns))
 
 
 def find_listed(target: DataFrame, column: str, values: Iterable[object]) -> DataFrame:
     """The rows whose ``column`` is in a short list. The list reaches the scan as a filter."""
     values = list(values)
-    typed_key([column], target.schema)
+    _require_columns(target.schema, key_names([column]))
     if None in values:
         raise InputError(NULL_KEY, column, values.index(None) + 1)
     if not values or not all(isinstance(value, str) for value in values):
@@ -104,7 +130,7 @@ class Lookups:
     """Many independent lookups of one target, answered together.
 
     Building it checks every lookup and writes the report ``lookups``, which gives each refused one
-    its ``refusal`` and the ``key_position`` and ``column_name`` of its first null. With ``calls``,
+    its ``refusal`` and the ``key_position`` and ``column_name`` of its first fault. With ``calls``,
     which carry a ``target_schema`` and a ``refusal``, each lookup sees its own schema only, keys
     without a call are ignored, and the report lists the accepted calls too.
     """
@@ -120,11 +146,11 @@ class Lookups:
         self.target = target
         self.key = key_names(key)
         self._match_on = self.key if calls is None else [SCHEMA, *self.key]
-        self._staged = keys.select(*typed_key(key, target.schema))
-        errors = null_key_errors(self._staged, self.key).drop("bad_keys", "staged_keys")
+        self._staged, rules = stage_keys(keys, key, target.schema)
+        errors = _first_key_faults(self._staged, rules or [RowRule(NULL_KEY, (), F.lit(False))])
         judged = errors if calls is None else calls.join(errors, keys.call, "left")
-        has_null = F.col("key_position").isNotNull()
-        verdicts = workspace.report("lookups", routing.refuse(judged, NULL_KEY, has_null))
+        judged = routing.refuse(judged, F.col("fault"), F.col("fault").isNotNull()).drop("fault")
+        verdicts = workspace.report("lookups", judged)
         self.refused = routing.refused(verdicts)
         self._listed = None
         if calls is not None:
@@ -150,16 +176,23 @@ class Lookups:
 
     def found(self) -> DataFrame:
         """One row for each lookup and target row that it finds, with the columns of its call."""
-        return skew_join(self._candidates(), self.keys.drop("times_asked"), self._match_on)
+        return skew_join(self.target, self.keys.drop("times_asked"), self._match_on)
 
     def found_by_any(self) -> DataFrame:
         """The target rows that at least one lookup finds, each as often as the target holds it."""
-        return skew_join(self._candidates(), self.key_set, self._match_on, "left_semi")
+        return skew_join(self.target, self.key_set, self._match_on, "left_semi")
+
+    def outcomes(self, found: DataFrame) -> DataFrame:
+        """Every lookup with its ``refusal``, or else its ``row_count`` among the rows `found`."""
+        call = self._staged.call
+        counts = found.groupBy(call).agg(F.count("*").alias("row_count"))
+        answered = self.calls.join(counts, call, "left").fillna({"row_count": 0})
+        return answered.unionByName(self.refused, allowMissingColumns=True)
 
     def missing(self) -> DataFrame:
         """For each lookup, the keys that it does not find."""
         asked = save(self.keys)
-        held = self._candidates().select(*map(named, self._match_on)).distinct()
+        held = self.target.select(*map(named, self._match_on)).distinct()
         found = skew_join(held, asked, self._match_on)
         return missing_keys(asked, found, [self._staged.call, *self.key])
 
@@ -176,14 +209,35 @@ class Lookups:
         result = mapper(F.col("found"), total("count")).cast(result_type).alias("result")
         return rows.unionByName(sizes, allowMissingColumns=True).groupBy(call).agg(result)
 
-    def _candidates(self) -> DataFrame:
-        return sift(self.target, self._staged.rows, self.key)
-
     def _of_accepted(self, keys: DataFrame) -> DataFrame:
         feed = self._staged.with_rows(keys)
         return (feed.without(self.refused) if self._listed is None else feed.of(self._listed)).rows
 
 
+def _require_columns(target: T.StructType, names: Iterable[str]) -> None:
+    for name in names:
+        if name not in target.names:
+            raise MappingError(f"the target has no column {name!r}")
+
+
+def _exactly(value: Column, given: T.DataType, wanted: T.DataType) -> Column:
+    """``value`` in the ``wanted`` type; null if it does not fit."""
+    cast = value.try_cast(wanted)
+    if isinstance(given, T.StringType) and isinstance(wanted, T.DateType):
+        given = T.TimestampNTZType()
+    elif isinstance(given, (T.StringType, T.NullType)):
+        return cast
+    if isinstance(wanted, (T.IntegralType, T.BooleanType, T.DateType)):
+        return F.when(cast.try_cast(given) == value.try_cast(given), cast)
+    return cast
+
+
+def _first_key_faults(keys: Feed, rules: Sequence[RowRule]) -> DataFrame:
+    located = keys.locate(first_violations(keys, violations(keys, rules), rules))
+    position = F.col("position").alias("key_position")
+    return located.select(keys.call, position, "column_name", "fault")
+
+
 def _text_literal(text: str) -> str:
     if _PLAIN_TEXT.fullmatch(text):
         return f"'{text}'"

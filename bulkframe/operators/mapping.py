@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bulkframe.errors import MappingError
+from bulkframe.errors import ConversionError, MappingError
 from bulkframe.functions.columns import any_of, check_names, named
+from bulkframe.functions.converters import Converter, SafeConverter
 from bulkframe.functions.framing import join_fields
 from bulkframe.functions.types import ValueType, value_type
 
-Converter = Callable[[Column], Column]
-
 
 class ColumnSpec:
     """One column: its exact name, its declared type and where in an item its value is.
@@ -24,6 +25,7 @@ class ColumnSpec:
     ``source`` is a dotted path, a tuple of field names or an accessor that is given the whole
     item; by default it is the field called ``name``. A null on the way gives null. ``convert``
     turns the property into the stored value and ``restore`` turns it back; null bypasses both.
+    Unless the column is ``nullable``, an item whose value is null is refused.
     """
 
     def __init__(
@@ -38,12 +40,15 @@ class ColumnSpec:
     ):
         self.name = name
         self.type = value_type(declared)
-        self.accessor = source if callable(source) else None
+        self.accessor = _for_column(source, name) if callable(source) else None
         self.path = tuple(source.split(".")) if isinstance(source, str) else (name,)
         if isinstance(source, tuple):
             self.path = source
-        self.convert = convert
-        self.restore = restore
+        self.convert = _for_column(convert, name)
+        self.restore = _for_column(restore, name)
+        self.may_quote_values = any(
+            callable(step) and not isinstance(step, SafeConverter) for step in (source, convert)
+        )
         self.nullable = nullable
 
     def __repr__(self) -> str:
@@ -62,7 +67,8 @@ class ColumnSpec:
 class TableMapping:
     """The columns that a load inserts, in order. An unusable mapping fails when it is declared.
 
-    ``id_column`` names an integer id that items may leave to the target; see `operators.ids`.
+    ``id_column`` names an id that items may leave to the target (see `operators.ids`), which
+    fills it from its default for that column, or else with new integers or UUIDs.
     """
 
     def __init__(self, columns: Iterable[ColumnSpec], *, id_column: str | None = None):
@@ -70,8 +76,8 @@ class TableMapping:
         self.names = [column.name for column in self.columns]
         self.id_column = id_column
         check_names(self.names, "a mapping")
-        if id_column and not isinstance(self[id_column].type.spark_type, T.IntegralType):
-            raise MappingError("only an integer id can be generated")
+        if id_column and id_column not in self.names:
+            raise MappingError(f"the mapping has no column {id_column!r}")
 
     @classmethod
     def of(cls, **declared: ValueType | T.DataType) -> TableMapping:
@@ -110,7 +116,7 @@ class TableMapping:
         except AnalysisException as error:
             raise MappingError("the mapping does not fit the schema of the items") from error
         return [
-            _as_declared(column, value, field.dataType).alias(column.name)
+            column.type.canonical(_as_declared(column, value, field.dataType)).alias(column.name)
             for column, value, field in zip(self.columns, values, found)
         ]
 
@@ -120,6 +126,21 @@ class TableMapping:
         """Flat rows: the columns in ``keep``, then the mapped columns."""
         return rows.select(*map(named, keep), *self.values(rows, item))
 
+    @contextmanager
+    def hiding_values(self, rows: DataFrame, item: str | None = None) -> Iterator[None]:
+        """Around an action on mapped ``rows``: turn a converter's error into `ConversionError`.
+
+        Spark's own errors quote the value and name no column. So after a failure, each column with
+        an accessor or converter that is not a `SafeConverter` is computed alone, to see which it was.
+        """
+        try:
+            yield
+        except (PySparkException, Py4JJavaError):
+            for name in (column.name for column in self.columns if column.may_quote_values):
+                if cause := _failure_of(self.only(name).project(rows, item)):
+                    raise ConversionError(name, cause) from None
+            raise
+
     def misfits(self) -> dict[str, Column]:
         """By column name, whether a flat row holds a value that is no instance of the type."""
         tests = {column.name: column.type.admits(named(column.name)) for column in self.columns}
@@ -140,6 +161,21 @@ class TableMapping:
         return _nest(self.columns, 0)
 
 
+def _for_column(converter: Converter | None, name: str) -> Converter | None:
+    return partial(converter, column=name) if isinstance(converter, SafeConverter) else converter
+
+
+def _failure_of(rows: DataFrame) -> str | None:
+    """The class of the error that computing ``rows`` ends in, if any."""
+    try:
+        rows.write.format("noop").mode("overwrite").save()
+    except PySparkException as error:
+        return error.getCondition() or type(error).__name__
+    except Py4JJavaError as error:
+        return error.java_exception.getClass().getSimpleName()
+    return None
+
+
 def _unless_null(converter: Converter | None, value: Column) -> Column:
     return F.when(value.isNotNull(), converter(value)) if converter else value
 

@@ -4,59 +4,69 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from bulkframe.functions.columns import all_of, first_match, named
+from bulkframe.functions.columns import first_match, named
 from bulkframe.operators.joins import skew_join
-from bulkframe.sources.target_table import Commit, TargetTable
+from bulkframe.sources.commit_log import Commit
+from bulkframe.sources.folders import save, temporary_steps
+from bulkframe.sources.target_table import SCHEMA, TargetTable
 
 
-def one_per_key(
-    rows: DataFrame, key: Sequence[str], order: str, *, last: bool = False
-) -> DataFrame:
-    """The first, or last, row of each key. Rows compete before the shuffle, so hot keys fold."""
-    columns = [named(name) for name in key]
-    others = F.struct(*(named(name) for name in rows.columns if name not in key))
-    winner = (F.max_by if last else F.min_by)(others, named(order)).alias("_row")
-    # This aggregate sorts its input, which is much faster by a number than by texts.
-    return rows.groupBy(F.xxhash64(*columns), *columns).agg(winner).select(*columns, "_row.*")
+def one_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The first row of each key. Rows compete before the shuffle, so hot keys fold."""
+    first = F.min_by("_row", "_order").alias("_row")
+    return _by_key(_offers(rows, key, order), key).agg(first).select(*map(named, key), "_row.*")
 
 
 def insert_absent(table: TargetTable, rows: DataFrame, key: Sequence[str], order: str) -> Commit:
-    """Append the first row of each key that the table lacks. A repeat of the call adds nothing."""
-    stored_keys = table.read().select(*map(named, key)).distinct()
-    return table.append(skew_join(one_per_key(rows, key, order), stored_keys, key, "left_anti"))
+    """Append the first row of each key that the table lacks. A repeat of the call adds nothing.
+
+    The stored keys enter the same aggregate that picks the rows, so there is one shuffle in all.
+    """
+    version = table.version()
+    stored = table.read().select(*map(named, key), F.lit(True).alias("_stored"))
+    both = _offers(rows, key, order).unionByName(stored, allowMissingColumns=True)
+    keys = _by_key(both, key).agg(
+        F.min_by("_row", "_order").alias("_row"), F.count("_stored").alias("_stored")
+    )
+    new = keys.where(F.col("_stored") == 0).select(*map(named, key), "_row.*")
+    return table.append(new, based_on=version)
 
 
+@temporary_steps()
 def upsert(
     table: TargetTable, rows: DataFrame, key: Sequence[str], order: str, updatable: Sequence[str]
 ) -> None:
     """Insert the last row of each new key, and take ``updatable`` from it for each known key.
 
-    The merged rows replace the table in one commit, so a failure leaves the old table readable.
-    Its column ``change_kind`` then says if a row was inserted, updated or unchanged. An upsert
-    that would change no row, such as a repeated one, leaves the table as it is.
+    The changes are found first. Only the schemas that have one are written again, in one commit, so
+    a failure leaves the old table readable and a repeated upsert writes nothing. In those schemas,
+    the column ``change_kind`` then says if a row was inserted, updated or unchanged.
     """
-    stored = table.read().drop("change_kind")
-    columns = [named(name) for name in key]
-    values = [name for name in stored.columns if name not in key]
-    row = F.struct(*map(named, values))
-    incoming = one_per_key(rows, key, order, last=True).select(*columns, row.alias("_new"))
-    both = skew_join(stored.select(*columns, row.alias("_old")), incoming, key, "full")
-
-    old, new = F.col("_old"), F.col("_new")
-    merged = [
-        (F.coalesce(new, old) if name in updatable else F.coalesce(old, new))[name].alias(name)
-        for name in values
-    ]
-    same = new.isNull() | all_of(old[name].eqNullSafe(new[name]) for name in updatable)
-    kind = first_match([("inserted", old.isNull()), ("unchanged", same)], "updated")
-    write = table.stage(both.select(*columns, *merged, kind.alias("change_kind")))
-    if write.rows.where(F.col("change_kind") != "unchanged").isEmpty():
-        write.rollback()
-    else:
-        table.replace_with(write)
+    version = table.version()
+    stored, content = table.read(), F.struct(*map(named, updatable))
+    changes = save(_changes(_offers(rows, key, order), stored, key, updatable))
+    if changes.isEmpty():
+        return
+    by_schema = table.per_schema and SCHEMA in key
+    if by_schema:
+        # There are no more of these names than the table's commits list folders.
+        stored = table.read_schemas(row[0] for row in changes.select(SCHEMA).distinct().collect())
+
+    new, names = F.col("_row"), [name for name in stored.columns if name != "change_kind"]
+    matched = skew_join(stored, changes.where("_stored"), key, "left")
+    updated = new.isNotNull() & (content != _fields(new, updatable))
+    kept = matched.withColumns({
+        **{name: F.when(updated, new[name]).otherwise(named(name)) for name in updatable},
+        "change_kind": F.when(updated, "updated").otherwise("unchanged"),
+    })
+    inserted = changes.where(~F.col("_stored")).select(*map(named, key), "_row.*")
+    merged = kept.select(*map(named, names), "change_kind").union(
+        inserted.select(*map(named, names), F.lit("inserted"))
+    )
+    (table.replace_schemas if by_schema else table.replace)(merged, based_on=version)
 
 
 def compare_with_stored(
@@ -74,3 +84,33 @@ def compare_with_stored(
     same = skew_join(known, versions.withColumn("_same", F.lit(True)), [*key, "_content"], "left")
     verdict = first_match([("equal", F.col("_same")), ("different", F.col("_known"))], "missing")
     return same.select(*map(named, rows.columns), verdict.alias("verdict"))
+
+
+def _offers(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    others = F.struct(*(named(name) for name in rows.columns if name not in key))
+    return rows.select(*map(named, key), others.alias("_row"), named(order).alias("_order"))
+
+
+def _by_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
+    # Aggregates of whole rows sort their input, which is much faster by a number than by texts.
+    return rows.groupBy(F.xxhash64(*map(named, key)), *map(named, key))
+
+
+def _fields(row: Column, names: Sequence[str]) -> Column:
+    return F.struct(*(row[name].alias(name) for name in names))
+
+
+def _changes(
+    offers: DataFrame, stored: DataFrame, key: Sequence[str], updatable: Sequence[str]
+) -> DataFrame:
+    """The last ``_row`` of each key that is not ``_stored``, or stored with other values."""
+    contents = stored.select(*map(named, key), F.struct(*map(named, updatable)).alias("_content"))
+    keys = _by_key(offers.unionByName(contents, allowMissingColumns=True), key).agg(
+        F.max_by("_row", "_order").alias("_row"),
+        F.min("_content").alias("_least"),
+        F.max("_content").alias("_most"),
+    )
+    new = _fields(F.col("_row"), updatable)
+    same = new.eqNullSafe(F.col("_least")) & new.eqNullSafe(F.col("_most"))
+    changed = keys.where(F.col("_row").isNotNull() & ~same)
+    return changed.select(*map(named, key), "_row", F.col("_least").isNotNull().alias("_stored"))

@@ -6,25 +6,36 @@ a tag, so the number of series stays small and no data leaks into monitoring.
 
 from __future__ import annotations
 
+import logging
 import secrets
+import threading
 import time
 from collections import deque
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from bulkframe.errors import InputError
-from bulkframe.functions.columns import first_match, total
+from bulkframe.functions.columns import first_match, matches, total
 from bulkframe.functions.temporal import utc_hour
+from bulkframe.operators.positions import number_rows
+from bulkframe.sources.folders import temporary_steps
 from bulkframe.sources.target_table import TargetTable
 
 INSERT = "insert"
 LOOKUP = "lookup"
 
+EVENT_COLUMNS = """
+    event_id bigint, finished_at timestamp, received_at timestamp, app_instance string,
+    operation string, call_id bigint, outcome string, error_class string, sql_state string,
+    duration_us bigint, row_count bigint, batches bigint"""
+
 HOURLY_TAGS = ("hour_start", "operation", "outcome")
 
 # The SQL states, and the classes of states, that call for different handling.
@@ -33,6 +44,7 @@ CONNECTION_STATE_CLASS = "08"
 ABORTED_TRANSACTION_STATE = "25P02"
 MISSING_TARGET_STATES = ("42P01", "3F000")
 
+_MOST_PENDING_EVENTS = 100_000
 _QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 _QUANTILE_ACCURACY = 10_000
 
@@ -46,52 +58,90 @@ class Call:
 
 
 class OperationLog:
-    """Records one event for each call, and appends them to a table of ``operation_events``."""
+    """Records one event for each call, in a table that has some or all of `EVENT_COLUMNS`.
+
+    Events of single calls are written once ``flush_every`` have gathered, and by `flush`. A failure
+    to write events is logged and never changes the result of a call; while it lasts, only the latest
+    100,000 events are kept.
+    """
 
-    def __init__(self, table: TargetTable):
+    def __init__(self, table: TargetTable, flush_every: int = 1000):
         self.table = table
-        self._pending: deque[dict[str, object]] = deque()
+        self._flush_every = flush_every
+        self._pending: deque[dict[str, object]] = deque(maxlen=_MOST_PENDING_EVENTS)
+        self._lock = threading.RLock()
 
     @contextmanager
     def observe(self, operation: str) -> Iterator[Call]:
         """Time the enclosed call. A failed call is recorded without counts, and fails on."""
-        call, started = Call(), time.perf_counter_ns()
+        call, started = Call(), clock()
         try:
             yield call
         except Exception as error:
-            is_state = isinstance(error, InputError) and error.fault.isdigit()
-            state = error.fault if is_state else None
-            self._record(operation, started, error_class=type(error).__name__, sql_state=state)
+            state = error.fault if isinstance(error, InputError) and error.fault.isdigit() else None
+            fields = {"outcome": "error", "error_class": type(error).__name__, "sql_state": state}
+            self._record(self._timing(operation, started) | fields)
             raise
-        self._record(operation, started, row_count=call.row_count, batches=call.batches)
+        self._record(self._timing(operation, started) | vars(call) | {"outcome": "success"})
+
+    def record_calls(self, operation: str, started: int, calls: DataFrame) -> None:
+        """Write the events of calls that ran together since the `clock` time ``started``.
+
+        The columns of ``calls`` are, in order: the call's integer id, its fault or null, its rows
+        and, for inserts, its batches. The events are built and written by tasks.
+        """
+        with _never_failing(), temporary_steps():
+            shared = {name: F.lit(value) for name, value in self._timing(operation, started).items()}
+            names = ("call_id", "error_class", "row_count", "batches")
+            events = number_rows(calls.toDF(*names[: len(calls.columns)]), "call_id")
+            fault = F.col("error_class")
+            events = events.withColumns({
+                **shared,
+                "event_id": F.col("position") + (self.table.reserve_ids(calls.count()) - 1),
+                "outcome": _outcome(),
+                "sql_state": F.when(matches(fault, "[0-9]+"), fault),
+            })
+            wanted = (column for column in self.table.columns if column.name in events.columns)
+            self.table.append(events.select([F.col(c.name).cast(c.dataType) for c in wanted]))
 
     def flush(self) -> None:
-        """Append the events recorded so far, in one write."""
-        events = list(self._pending)
-        if events:
-            self.table.append(self.table.spark.createDataFrame(events, self.table.columns))
-        for _ in events:
-            self._pending.popleft()
-
-    def _record(self, operation: str, started: int, **fields: object) -> None:
+        """Append the events of single calls that are not written yet, in one write."""
+        with self._lock, _never_failing():
+            if self._pending:
+                events = pa.Table.from_pylist(list(self._pending), to_arrow_schema(self.table.columns))
+                self.table.append(self.table.spark.createDataFrame(events).coalesce(1))
+                self._pending.clear()
+
+    def _record(self, event: dict[str, object]) -> None:
+        with self._lock:
+            self._pending.append({"event_id": secrets.randbits(63), **event})
+            if len(self._pending) >= self._flush_every:
+                self.flush()
+
+    def _timing(self, operation: str, started: int) -> dict[str, object]:
         now = datetime.now(UTC)
-        self._pending.append(
-            {
-                "event_id": secrets.randbits(63),
-                "finished_at": now,
-                "received_at": now,
-                "app_instance": self.table.spark.sparkContext.applicationId,
-                "operation": operation,
-                "duration_us": (time.perf_counter_ns() - started) // 1000,
-                **fields,
-            }
-        )
+        return {
+            "finished_at": now,
+            "received_at": now,
+            "app_instance": self.table.spark.sparkContext.applicationId,
+            "operation": operation,
+            "duration_us": max(clock() - started, 1),
+        }
+
+
+def clock() -> int:
+    """Microseconds on a clock that never goes back."""
+    return time.perf_counter_ns() // 1000
+
+
+def observed(log: OperationLog | None, operation: str) -> AbstractContextManager[Call]:
+    """`OperationLog.observe`, or nothing where there is no log."""
+    return log.observe(operation) if log else nullcontext(Call())
 
 
 def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
     """Each event once, with its ``operation``, its ``outcome`` and only the ``columns`` needed."""
-    outcome = F.when(F.col("error_class").isNull(), "success").otherwise("error")
-    return events.select("event_id", "operation", outcome.alias("outcome"), *columns).distinct()
+    return events.select("event_id", "operation", _outcome().alias("outcome"), *columns).distinct()
 
 
 def timers(events: DataFrame) -> DataFrame:
@@ -121,9 +171,10 @@ def counters(events: DataFrame) -> DataFrame:
 
 
 def hourly_meters(events: DataFrame) -> DataFrame:
-    """Timers and counters by `HOURLY_TAGS`, from the result of `distinct_events`."""
+    """Timers and counters by `HOURLY_TAGS`, of events that each come once."""
     hour = utc_hour(F.col("finished_at")).alias("hour_start")
-    return events.groupBy(hour, "operation", "outcome").agg(*_timer(), *_counters())
+    tagged = events.withColumn("outcome", _outcome())
+    return tagged.groupBy(hour, "operation", "outcome").agg(*_timer(), *_counters())
 
 
 def merge_meters(meters: DataFrame, more: DataFrame) -> DataFrame:
@@ -172,6 +223,18 @@ def failures_by_class(events: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _never_failing() -> Iterator[None]:
+    try:
+        yield
+    except Exception:
+        logging.getLogger("bulkframe").warning("metric events were not written", exc_info=True)
+
+
+def _outcome() -> Column:
+    return F.when(F.col("error_class").isNull(), "success").otherwise("error")
+
+
 def _succeeded() -> Column:
     return F.col("outcome") == "success"
 

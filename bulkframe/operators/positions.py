@@ -6,9 +6,9 @@ position is then the size of all earlier ranges plus its place in its own. Where
 ranges to add up in one task, they are cut into coarser ranges in the same way.
 
 The cuts depend on nothing but the ids, so a task that runs again gives the same numbers, and a
-range holds at most 2**16 ids however they are spread. Only copies of a row, which share its id,
-can crowd a range. Then they are folded into a *run*, one row with its number of `COPIES`, and
-unfolded in many tasks once they are numbered.
+range holds at most 2**16 ids however they are spread. Only rows that share an id can crowd a
+range. Then those that are equal in every column are folded into a *run*, one row with its number of
+`COPIES`, and unfolded in many tasks once they are numbered.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bulkframe.errors import MappingError
 from bulkframe.functions.columns import ceil_div, div, named
@@ -44,12 +45,16 @@ def check_batch_size(batch_size: int) -> int:
 def number_rows(
     rows: DataFrame, order: str, by: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
-    """Add each row's position, from 1 in its ``by`` group, by the integer id ``order``."""
+    """Add each row's position, from 1 in its ``by`` group, by the integer id ``order``.
+
+    Rows that share an id but differ are ordered by their other columns.
+    """
     ranges = _Ranges(rows, F.lit(1), _cuts([named(order)]), by)
+    ties = _contents(rows, [*by, order])
     if ranges.heaviest <= WINDOW_ROWS:
-        return ranges.place(rows, F.lit(1), name, first=1)
+        return ranges.place(rows, F.lit(1), name, first=1, ties=ties)
     runs = fold_copies(rows, [*by, order])
-    return expand_runs(ranges.place(runs, F.col(COPIES), name, first=1), by, name)
+    return expand_runs(ranges.place(runs, F.col(COPIES), name, first=1, ties=ties), by, name)
 
 
 def cut_batches(
@@ -76,9 +81,16 @@ def running_total(
 
 
 def fold_copies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """One row for each id, with its number of `COPIES`. Copies fold before the shuffle."""
-    others = [F.first(named(name)).alias(name) for name in rows.columns if name not in ids]
-    return rows.groupBy(*map(named, ids)).agg(*others, F.count("*").alias(COPIES))
+    """Each distinct row once, ``ids`` first, with its `COPIES`. They fold before the shuffle."""
+    contents = [each.alias(f"_content{n}") for n, each in enumerate(_contents(rows, ids))]
+    floats = [F.first(named(each.name)).alias(each.name) for each in rows.schema if _is_float(each)]
+    others = [field for field in rows.schema if field.name not in ids]
+    values = [
+        named(field.name if _is_float(field) else f"_content{n}").alias(field.name)
+        for n, field in enumerate(others)
+    ]
+    folded = rows.groupBy(*map(named, ids), *contents).agg(*floats, F.count("*").alias(COPIES))
+    return folded.select(*map(named, ids), *values, COPIES)
 
 
 def number_runs(rows: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
@@ -102,6 +114,16 @@ def expand_runs(runs: DataFrame, by: Sequence[str] = (), name: str = "position")
     )
 
 
+def _contents(rows: DataFrame, ids: Sequence[str]) -> list[Column]:
+    """The other columns, floats as text since Spark compares and groups -0.0 as 0.0."""
+    others = (field for field in rows.schema if field.name not in ids)
+    return [named(f.name).cast("string") if _is_float(f) else named(f.name) for f in others]
+
+
+def _is_float(field: T.StructField) -> bool:
+    return isinstance(field.dataType, (T.FloatType, T.DoubleType))
+
+
 def _cuts(order: Sequence[Column]) -> list[Column]:
     """Ever finer ranges of the order, ending with the order itself."""
     return [F.shiftright(key.cast("bigint"), bits) for key in order for bits in _RANGE_SHIFTS]

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bulkframe.errors import MappingError
+from bulkframe.errors import MappingError, verify_count
 from bulkframe.functions.columns import ceil_div, named
 from bulkframe.operators.loads import WriteResult
 from bulkframe.operators.positions import (
@@ -33,8 +33,8 @@ class Progress:
     @classmethod
     def of(cls, table: TargetTable) -> Progress:
         """The progress that ``table`` records."""
-        recorded = [c.details["progress"] for c in table.commits() if "progress" in c.details]
-        return cls(**recorded[-1]) if recorded else cls()
+        recorded = (c.details["progress"] for c in table.history() if "progress" in c.details)
+        return cls(**next(recorded, {}))
 
 
 @temporary_steps()
@@ -52,12 +52,17 @@ def resume_load(
     Each row gets its ``position``, ``batch_no`` and ``attempt``. The open batches are stored in
     order, in up to ``commits`` equal steps; a crash loses one step at most. ``stop_after`` ends
     the attempt after so many steps, for a load that has to fit a maintenance window.
+
+    Rows may be added between attempts only after the last stored id. One that comes before it could
+    have no position, so the attempt raises `VerificationError` and stores nothing.
     """
     check_batch_size(batch_size)
     if commits < 1:
         raise MappingError("a load needs at least one commit")
-    done = Progress.of(table)
+    version, done = table.version(), Progress.of(table)
     if done.last_id is not None:
+        passed = fold_copies(rows.where(named(order) <= done.last_id), [order])
+        verify_count("distinct rows up to the last stored id", done.rows, passed.count())
         rows = rows.where(named(order) > done.last_id)
     numbered = number_rows(fold_copies(rows, [order]).drop(COPIES), order).withColumns(
         {
@@ -75,6 +80,8 @@ def resume_load(
         batches = pending.where(F.col("batch_no").between(first, first + step - 1))
         write = table.stage(batches, min(step * batch_size, open_rows - stored))
         reached = write.rows.agg(F.max("batch_no"), F.max("position"), F.max(named(order))).first()
-        table.commit([write], details={"progress": asdict(Progress(done.attempt + 1, *reached))})
-        stored += write.row_count
+        progress = asdict(Progress(done.attempt + 1, *reached))
+        with write:
+            table.commit([write], details={"progress": progress}, based_on=version)
+        version, stored = version + 1, stored + write.row_count
     return WriteResult.of(stored, batch_size)

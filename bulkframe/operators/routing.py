@@ -75,7 +75,7 @@ def route_by_customer(calls: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def refuse(calls: DataFrame, reason: str, condition: Column) -> DataFrame:
+def refuse(calls: DataFrame, reason: Column | str, condition: Column) -> DataFrame:
     """Give ``reason`` to the calls that meet ``condition`` and have no ``refusal`` yet."""
     earlier = [F.col("refusal")] if "refusal" in calls.columns else []
     return calls.withColumn("refusal", F.coalesce(*earlier, F.when(condition, reason)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from bulkframe.operators import routing
 from bulkframe.operators.constraints import Constraint, ForeignKey, Unique, check, not_null
 from bulkframe.operators.feed import Feed
 from bulkframe.operators.mapping import ColumnSpec, TableMapping
-from bulkframe.sources.folders import save
+from bulkframe.sources.folders import gathered, save
 from bulkframe.sources.tables import read_table
 from bulkframe.sources.target_table import SCHEMA
+from bulkframe.sources.workspace import Workspace
 
 PRODUCT_TABLE = routing.TableName("product")
 
@@ -73,6 +75,17 @@ LEDGER_ENTRY = TableMapping(
     ]
 )
 
+DUMPED_PRODUCT = TableMapping(
+    [
+        ColumnSpec("id", types.UUID, nullable=False),
+        ColumnSpec("sku", types.TEXT, nullable=False),
+        ColumnSpec("category", types.TEXT, nullable=False),
+        ColumnSpec("name", types.TEXT, nullable=False),
+        ColumnSpec("price", PRICE, nullable=False),
+        ColumnSpec("shipping_city", types.TEXT),
+    ]
+)
+
 INSPECTION = TableMapping.of(
     remark=types.TEXT,
     grade=types.CHARACTER,
@@ -131,6 +144,17 @@ class Catalog:
         """The items of all insert calls."""
         return as_items(self.table("product_feed"))
 
+    def usable_items(self, workspace: Workspace, required: Sequence[str] = ()) -> DataFrame:
+        """The items that have a schema and all ``required`` values; the rest is ``left_out``."""
+        feed = self.items()
+        rows = routing.route_rows(feed, self.load_routes())
+        rows = routing.refuse(rows, "null_item", feed.null_item)
+        for name in required:
+            rows = routing.refuse(rows, f"null_{name}", F.col(feed.item)[name].isNull())
+        left_out = routing.refused(rows).select("item_id", "load_id", "refusal")
+        workspace.report("left_out", gathered(left_out))
+        return routing.accepted(rows)
+
     def keys(self) -> Feed:
         """The keys of all lookup calls."""
         return as_keys(self.table("lookup_keys"))

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from bulkframe.functions.columns import total
 from bulkframe.operators import copy_csv, loads
+from bulkframe.operators.copy_blocks import split_blocks
 from bulkframe.operators.derive import derive_mapping
 from bulkframe.operators.lookup import null_key_errors
 from bulkframe.operators.mapping import TableMapping
 from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, cut_batches, number_rows
-from bulkframe.plans.catalog import LEDGER_ENTRY, PRODUCT, SHIPPED_PRODUCT, Catalog, columns_with
+from bulkframe.plans.catalog import (
+    DUMPED_PRODUCT,
+    LEDGER_ENTRY,
+    PRODUCT,
+    SHIPPED_PRODUCT,
+    Catalog,
+    columns_with,
+)
 from bulkframe.sources import copy_files
 from bulkframe.sources.workspace import Workspace
 
@@ -47,7 +55,8 @@ def copy_export_manifest(
     sent, folder = _export_feed(Catalog(spark, data_dir), Workspace(spark, out_dir), batch_size)
     record_no = (F.col("position") - 1) % batch_size + 1
     records = sent.select("batch_no", record_no.alias("record_no"), F.col("line").alias("record"))
-    return copy_csv.verify_batches(records, copy_files.read_batch_files(spark, folder))
+    manifest = copy_csv.verify_batches(records, copy_files.read_batch_files(spark, folder))
+    return manifest.withColumn("file_name", copy_files.batch_file_name(F.col("batch_no")))
 
 
 def copy_batch_payloads(
@@ -56,7 +65,8 @@ def copy_batch_payloads(
     """Build the exact text that each batch of each load sends, with its rows and bytes."""
     catalog = Catalog(spark, data_dir)
     calls = catalog.table("load_calls").select("load_id", "batch_size")
-    payloads = load_payloads(catalog, calls, SHIPPED_PRODUCT, Workspace(spark, out_dir))
+    lines = load_lines(catalog, calls, SHIPPED_PRODUCT, Workspace(spark, out_dir))
+    payloads = copy_csv.batch_payloads(lines, ["load_id", "batch_no"])
     size = F.octet_length("payload").cast("bigint").alias("payload_bytes")
     return payloads.select("load_id", "batch_no", "row_count", size, "payload")
 
@@ -78,12 +88,31 @@ def copy_export_keys(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def copy_import_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import the delivered ledger files, each whole or not at all; return the typed table."""
     records = _delivered_records(spark, data_dir)
-    return _import_ledger(records, Workspace(spark, out_dir))
+    return _import(records, "ledger", LEDGER_ENTRY, Workspace(spark, out_dir))
 
 
 def copy_import_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Import the ledger files that lie in a folder, of any size, each whole or not at all."""
-    return _import_ledger(copy_files.read_records(spark, folder), Workspace(spark, out_dir))
+    records = copy_files.read_records(spark, folder)
+    return _import(records, "ledger", LEDGER_ENTRY, Workspace(spark, out_dir))
+
+
+def copy_import_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import product dumps that are kept as blocks of bytes, each whole or not at all.
+
+    A dump may be far larger than a task. The table ``quarantine`` says why one was refused.
+    """
+    blocks = Catalog(spark, data_dir).table("copy_dump_blocks")
+    records = split_blocks(blocks.withColumnRenamed("dump_id", "file_id"))
+    products = _import(records, "product", DUMPED_PRODUCT, Workspace(spark, out_dir))
+    return products.withColumnRenamed("file_id", "dump_id")
+
+
+def copy_import_dump_file(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Import a product dump of any size from disk, whole or not at all; its path is its id."""
+    records = copy_files.read_records(spark, path)
+    products = _import(records, "product", DUMPED_PRODUCT, Workspace(spark, out_dir))
+    return products.withColumnRenamed("file_id", "dump_id")
 
 
 def copy_parse_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -139,27 +168,25 @@ def copy_roundtrip_large_files(
     return copy_csv.decode_records(records, mapping)
 
 
-def load_payloads(
+def load_lines(
     catalog: Catalog, calls: DataFrame, mapping: TableMapping, workspace: Workspace
 ) -> DataFrame:
-    """The ``payload`` and ``row_count`` of each ``batch_no`` of each call that is not refused."""
+    """The ``line``, ``position`` and ``batch_no`` of each item of each call that is not refused."""
     feed = catalog.items()
     verdicts = workspace.report("loads", loads.judge_loads(calls, feed, mapping))
     per_call = [name for name in calls.columns if name != "refusal"]
     sent = verdicts.where(F.col("outcome") == loads.OK).select(per_call)
     items = feed.select(*mapping.values(feed.rows, feed.item))
     lines = items.select(mapping.record().alias("line")).of(sent).rows
-    batches = cut_batches(lines, "item_id", F.col("batch_size"), ["load_id"])
-    return copy_csv.batch_payloads(batches, [*per_call, "batch_no"])
+    return cut_batches(lines, "item_id", F.col("batch_size"), ["load_id"])
 
 
 def _export_feed(catalog: Catalog, workspace: Workspace, batch_size: int) -> tuple[DataFrame, str]:
     feed = loads.present_items(catalog.items(), workspace)
     items = EXPORTED_PRODUCT.project(feed.rows, feed.item, keep=["item_id"])
     lines = items.select("item_id", EXPORTED_PRODUCT.record().alias("line"))
-    batches, folder = cut_batches(lines, "item_id", batch_size), workspace.files("products")
-    copy_files.write_batch_files(batches, folder)
-    return batches, folder
+    folder = workspace.files("products")
+    return copy_files.write_batch_files(cut_batches(lines, "item_id", batch_size), folder), folder
 
 
 def _delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +195,11 @@ def _delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_csv.split_and_spread(files.dropDuplicates(["file_id"]))
 
 
-def _import_ledger(records: DataFrame, workspace: Workspace) -> DataFrame:
+def _import(
+    records: DataFrame, name: str, mapping: TableMapping, workspace: Workspace
+) -> DataFrame:
     file_id = f"file_id {records.schema['file_id'].dataType.simpleString()}"
-    table = workspace.table("ledger", columns_with(f"{file_id}, record_no bigint", LEDGER_ENTRY))
+    table = workspace.table(name, columns_with(f"{file_id}, record_no bigint", mapping))
     quarantine = workspace.table("quarantine", f"{file_id}, {copy_csv.QUARANTINE_COLUMNS}")
-    copy_csv.import_files(records, LEDGER_ENTRY, table, quarantine)
+    copy_csv.import_files(records, mapping, table, quarantine)
     return table.read()

@@ -107,17 +107,8 @@ def import_then_rollback(
     table = _product_schemas(workspace, BASIC_PRODUCT)
     table.append(products, label=INITIAL_COPY)
 
-    judged = loads.judge_loads(catalog.customer_loads("rolled_back"), feed, BASIC_PRODUCT)
-    verdicts = workspace.report("loads", judged)
-    inserted = loads.successful_items(feed, BASIC_PRODUCT, verdicts)
-    undecided = workspace.table("undecided", table.columns)
-    written = undecided.stage(inserted.rows, loads.rows_kept(verdicts))
-    try:
-        undone = verdicts.where("rolled_back")
-        table.append(inserted.with_rows(written.rows).without(undone).rows)
-    finally:
-        written.rollback()
-
+    calls = catalog.customer_loads("rolled_back")
+    verdicts = loads.insert_loads(calls, feed, BASIC_PRODUCT, table, workspace)
     reported = verdicts.where(F.col("outcome") == loads.OK).select(
         SCHEMA,
         F.col("affected_rows").alias("rows_reported"),
@@ -161,11 +152,11 @@ def import_generated_ids(
     kept = ["record_id", "upload_id", "id_policy"]
     columns = columns_with("record_id bigint, upload_id bigint, id_policy string", UPLOADED_RECORD)
     table = workspace.table("inspection", columns)
-    without_id = UPLOADED_RECORD.without_id()
+    without_id, version = UPLOADED_RECORD.without_id(), table.version()
 
     mixed = ids.id_policies(feed, "id").where(F.col("fault_id").isNotNull())
     refused = workspace.report("mixed_uploads", feed.locate(mixed))
-    open_id = ids.is_generated("id")
+    open_id = ids.is_generated(feed.rows, "id")
     policy = F.when(open_id, ids.GENERATED).otherwise(ids.ASSIGNED)
     records = feed.without(refused).rows.withColumn("id_policy", policy)
 
@@ -174,7 +165,7 @@ def import_generated_ids(
     generated = ids.generate_ids(
         without_id.project(records.where(open_id), keep=kept), "stored_id", "record_id", taken
     )
-    table.append(assigned.unionByName(generated))
+    table.append(assigned.unionByName(generated), based_on=version)
     given_id = F.when(F.col("id_policy") == ids.ASSIGNED, F.col("stored_id")).alias("given_id")
     return table.read().select(*kept, given_id, *UPLOADED_RECORD.names)
 
@@ -209,11 +200,12 @@ def import_serial_commits(
     table, feed = _product_schemas(workspace, BASIC_PRODUCT), catalog.items()
     items = feed.select(*BASIC_PRODUCT.values(feed.rows, feed.item))
     calls = catalog.load_routes("submitted_at").withColumn("turn", F.unix_micros("submitted_at"))
+    version = table.version()
     with temporary_steps():
         judged = judge_in_turn(calls, items, "sku", _stored(catalog, table))
         verdicts = workspace.report("loads", judged)
     committed = loads.successful_items(feed, BASIC_PRODUCT, verdicts)
-    table.append(committed.rows, expected_rows=loads.rows_kept(verdicts))
+    table.append(committed.rows, expected_rows=loads.rows_kept(verdicts), based_on=version)
     return verdicts.select("load_id", _commit_outcome(), "blocked_by", "rows_kept")
 
 

@@ -70,11 +70,9 @@ def find_in_runtime_targets(
     routed = routing.route_by_runtime_target(catalog.table("lookup_calls"), PRODUCT_TABLE.table)
     calls = workspace.report("targets", routed.select("lookup_id", SCHEMA, "refusal"))
     lookups = Lookups(catalog.keys(), ["sku"], catalog.table("products"), workspace, calls)
-    counts = workspace.report("found", lookups.found()).groupBy("lookup_id").count()
-    answered = lookups.calls.join(counts, "lookup_id", "left").fillna({"count": 0})
-    outcomes = answered.unionByName(lookups.refused, allowMissingColumns=True)
+    outcomes = lookups.outcomes(workspace.report("found", lookups.found()))
     outcome = F.coalesce("refusal", F.lit(OK)).alias("outcome")
-    return outcomes.select("lookup_id", outcome, SCHEMA, F.col("count").alias("found_rows"))
+    return outcomes.select("lookup_id", outcome, SCHEMA, F.col("row_count").alias("found_rows"))
 
 
 def find_product_objects(
@@ -87,7 +85,8 @@ def find_product_objects(
 
 def lookup_typed_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Look up by sku and price, where a price sent as text takes the type of the stored one."""
-    price = F.when(matches(F.col("price_text"), PRICE_TEXT), F.col("price_text"))
+    # Spark would read more than `PRICE_TEXT` allows, but no price fits an empty text.
+    price = F.when(~matches(F.col("price_text"), PRICE_TEXT), "").otherwise(F.col("price_text"))
     key = {"sku": F.col("sku"), "price": price}
     found = _in_any_schema(Catalog(spark, data_dir), key, out_dir).found_by_any()
     return found.select("row_id", SCHEMA, "sku", "name", "price")

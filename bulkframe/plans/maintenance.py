@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.errors import verify_count
@@ -13,7 +13,7 @@ from bulkframe.operators import loads, merge, metrics, routing
 from bulkframe.operators.joins import skew_join
 from bulkframe.operators.lookup import Lookups
 from bulkframe.plans.catalog import BASIC_PRODUCT, BUSINESS_KEY, INITIAL_COPY, Catalog, columns_with
-from bulkframe.sources.folders import gathered, save
+from bulkframe.sources.folders import save
 from bulkframe.sources.target_table import SCHEMA, TargetTable
 from bulkframe.sources.workspace import Workspace
 
@@ -32,7 +32,8 @@ def merge_new_products(spark: SparkSession, data_dir: str, out_dir: str | None =
 def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring each schema up to date with the latest item of each sku; return the merged table."""
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
-    table = _copy_of_products(catalog, workspace, "change_kind string", change_kind="unchanged")
+    options = {"per_schema": True, "defaults": {"change_kind": "unchanged"}}
+    table = _copy_of_products(catalog, workspace, "change_kind string", **options)
     items = _usable_items(catalog, workspace, required=BASIC_PRODUCT.names)
     merge.upsert(table, items, BUSINESS_KEY, "item_id", updatable=["category", "name", "price"])
     return table.read().select(*BUSINESS_KEY, "id", "category", "name", "price", "change_kind")
@@ -84,34 +85,53 @@ def target_isolation_gate(
 def import_then_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole service: import all loads, answer all lookups from the result, record metrics.
 
-    Returns what each lookup found. The report ``operation_events`` has one event for each call.
+    Returns what each lookup found. The table ``operation_events`` gets one event for each call.
     """
     catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
+    inserts, found = _serve(catalog, workspace, catalog.customer_loads())
+    rows, batches = inserts.agg(total("affected_rows"), total("batches")).first()
+    print(f"inserted {rows} rows in {batches} batches and found {found.count()} products")
+    return found
+
+
+def operation_event_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run all inserts and lookups under observation, and return the timed event of each call.
+
+    Inserts use their own batch size and may be rolled back by their caller. The events hold no
+    customer, schema or value. They are rolled up into the reports ``timers`` and ``counters``.
+    """
+    catalog, workspace = Catalog(spark, data_dir), Workspace(spark, out_dir)
+    _serve(catalog, workspace, catalog.customer_loads("batch_size", "rolled_back"))
+    events = workspace.operation_log().table.read()
+    workspace.report("timers", metrics.timers(events))
+    workspace.report("counters", metrics.counters(events))
+    measures = ["row_count", "batches", "finished_at", "duration_us"]
+    return events.select("event_id", "operation", "call_id", "outcome", *measures)
+
+
+def _serve(catalog: Catalog, workspace: Workspace, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Run the insert ``calls`` and then all lookups; return their outcomes and the rows found."""
     table = _schemas_with_origin(catalog, workspace, copied="stored", loaded="imported")
+    log = workspace.operation_log()
+    inserts = loads.insert_loads(calls, catalog.items(), BASIC_PRODUCT, table, workspace, log=log)
 
-    inserts = loads.insert_loads(
-        catalog.customer_loads(), catalog.items(), BASIC_PRODUCT, table, workspace
-    )
+    started = metrics.clock()
     lookups = Lookups(catalog.keys(), ["sku"], table.read(), workspace, catalog.customer_lookups())
     shown = ["lookup_id", SCHEMA, "origin", "id", "sku", "price"]
     found = workspace.report("found", lookups.found().select(shown))
-
-    events = _insert_events(inserts).unionByName(
-        _lookup_events(lookups, found), allowMissingColumns=True
-    )
-    inserted = total(F.when(F.col("operation") == metrics.INSERT, F.col("row_count")))
-    recorded = workspace.report("operation_events", events)
-    rows, batches = recorded.agg(inserted, total("batches")).first()
-    print(f"inserted {rows} rows in {batches} batches and found {found.count()} products")
-    return found
+    outcomes = lookups.outcomes(found).select("lookup_id", "refusal", "row_count")
+    log.record_calls(metrics.LOOKUP, started, outcomes)
+    return inserts, found
 
 
 def _copy_of_products(
-    catalog: Catalog, workspace: Workspace, more_columns: str, **defaults: str
+    catalog: Catalog, workspace: Workspace, more_columns: str, **options
 ) -> TargetTable:
-    """A table of all schemas together, which the first run starts off with the stored products."""
+    """A table which the first run starts off with the stored products."""
     columns = columns_with(f"{SCHEMA} string, {more_columns}", BASIC_PRODUCT)
-    table = workspace.table("product", columns, defaults=defaults)
+    table = workspace.table("product", columns, **options)
     table.append(catalog.basic_products(), label=INITIAL_COPY)
     return table
 
@@ -129,35 +149,5 @@ def _schemas_with_origin(
 def _usable_items(
     catalog: Catalog, workspace: Workspace, required: Sequence[str] = ()
 ) -> DataFrame:
-    """The items that have a schema and all ``required`` values. The others are reported."""
-    feed = catalog.items()
-    rows = routing.route_rows(feed, catalog.load_routes())
-    rows = routing.refuse(rows, "null_item", feed.null_item)
-    for name in required:
-        rows = routing.refuse(rows, f"null_{name}", F.col(feed.item)[name].isNull())
-    left_out = routing.refused(rows).select("item_id", "load_id", "refusal")
-    workspace.report("left_out", gathered(left_out))
-    return BASIC_PRODUCT.project(routing.accepted(rows), feed.item, keep=[SCHEMA, "item_id"])
-
-
-def _event(operation: str, call: str, error: Column, *counts: Column | str) -> list[Column | str]:
-    return [
-        F.lit(operation).alias("operation"),
-        F.col(call).alias("call_id"),
-        F.when(error.isNull(), "success").otherwise("error").alias("outcome"),
-        error.alias("error_class"),
-        *counts,
-    ]
-
-
-def _insert_events(verdicts: DataFrame) -> DataFrame:
-    error = F.nullif("outcome", F.lit(loads.OK))
-    rows = F.col("affected_rows").alias("row_count")
-    return verdicts.select(_event(metrics.INSERT, "load_id", error, rows, "batches"))
-
-
-def _lookup_events(lookups: Lookups, found: DataFrame) -> DataFrame:
-    answered = lookups.calls.join(found.groupBy("lookup_id").count(), "lookup_id", "left")
-    calls = answered.fillna({"count": 0}).unionByName(lookups.refused, allowMissingColumns=True)
-    rows = F.col("count").alias("row_count")
-    return calls.select(_event(metrics.LOOKUP, "lookup_id", F.col("refusal"), rows))
+    items = catalog.usable_items(workspace, required)
+    return BASIC_PRODUCT.project(items, "product", keep=[SCHEMA, "item_id"])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.functions import types
+from bulkframe.functions.converters import guarded
 from bulkframe.operators.derive import Reference, derive_mapping, prefixed_lower_case
 from bulkframe.operators.mapping import ColumnSpec, TableMapping
 from bulkframe.plans.catalog import PRIORITY, PRODUCT_TABLE, STATUS, Catalog
@@ -52,13 +53,19 @@ def map_enums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_user_converters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map items through the caller's own accessors and converters, each with a declared type."""
+    """Map items through the caller's own accessors and converters, each with a declared type.
+
+    A converter that fails stops the job with its column and cause, and without the value.
+    """
+    upper = guarded(_upper_in_any_locale, "text that is not valid UTF-8")
+    cents = guarded(_in_cents, "a price of more than 19 digits")
+    joined = guarded(lambda tags: F.concat_ws("|", tags), "tags that cannot be joined")
     mapping = TableMapping(
         [
             ColumnSpec("name", types.TEXT),
-            ColumnSpec("name_upper", types.TEXT, "name", convert=_upper_in_any_locale),
-            ColumnSpec("price_cents", types.Numeric(19), lambda product: product["price"] * 100),
-            ColumnSpec("tag_list", types.TEXT, "tags", convert=lambda tags: F.concat_ws("|", tags)),
+            ColumnSpec("name_upper", types.TEXT, "name", convert=upper),
+            ColumnSpec("price_cents", types.Numeric(19), lambda item: item["price"], convert=cents),
+            ColumnSpec("tag_list", types.TEXT, "tags", convert=joined),
         ]
     )
     return mapping.project(_items(spark, data_dir), "product", keep=["item_id"])
@@ -119,4 +126,8 @@ def _has_undeclared_name(product: Column) -> Column:
 
 def _upper_in_any_locale(text: Column) -> Column:
     # Under the default collation, upper follows the JVM's locale, which may be Turkish.
-    return F.upper(F.collate(text, "UNICODE"))
+    return F.upper(F.collate(F.try_validate_utf8(text), "UNICODE"))
+
+
+def _in_cents(price: Column) -> Column:
+    return F.try_multiply(price, F.lit(100)).try_cast("decimal(19,0)")

@@ -19,11 +19,13 @@ from bulkframe.plans import (
     maintenance,
     mappings,
     monitoring,
+    writers,
 )
 from bulkframe.streaming import jobs as streams
 
 MODULES = (
     imports,
+    writers,
     maintenance,
     lookups,
     audits,

@@ -3,38 +3,54 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager, suppress
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from bulkframe.errors import InputError, MappingError, TargetError
+from bulkframe.errors import ConflictError, InputError, MappingError, TargetError
+from bulkframe.functions import types
 from bulkframe.functions.columns import named
 from bulkframe.operators import ids, lookup, metrics
-from bulkframe.operators.constraints import Constraint, RowRule, describe_rule, violations
+from bulkframe.operators.constraints import Constraint, RowRule, Unique, describe_rule, violations
 from bulkframe.operators.feed import Feed
 from bulkframe.operators.loads import WriteResult, mapped_items, storable
 from bulkframe.operators.mapping import TableMapping
-from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, check_batch_size
+from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, check_batch_size, number_rows
 from bulkframe.operators.routing import TableName
 from bulkframe.sources.folders import save, temporary_steps
 from bulkframe.sources.target_table import SCHEMA, StagedWrite, TargetTable
 
 _CALL = "_call"
 _ORDER = "_order"
+_POSITION = "_position"
+
+
+@dataclass
+class _Insert:
+    """A checked write. ``recheck`` raises if rows that came after ``version`` rule it out."""
+
+    write: StagedWrite
+    version: int
+    recheck: Callable[[DataFrame], None] | None
 
 
 class BulkRepository:
     """Bulk inserts into a table and bulk lookups in it, through one mapping for all its schemas.
 
     ``name`` is the mapped table, against which runtime targets are checked. ``constraints`` are
-    enforced before each insert. With ``log``, every call is recorded as a metric event. A
-    repository keeps nothing from one call to the next, so threads may share it.
+    enforced before each insert. With ``log``, every call is recorded as a metric event.
 
-    DataFrames have no order. Errors name a position only if the call says, with ``order``, which
-    integer column gives the order of sending.
+    Threads may share a repository, and processes its table. An insert that others overtake is
+    checked against what they stored before it commits, so unique keys hold at every commit, and no
+    two inserts generate the same id.
+
+    DataFrames have no order. Errors name a position and a batch only if the call says, with
+    ``order``, which integer column gives the order of sending.
     """
 
     def __init__(
@@ -51,7 +67,7 @@ class BulkRepository:
         self.name = name
         self.constraints = tuple(constraints)
         self.log = log
-        self._uncommitted: list[StagedWrite] | None = None
+        self._uncommitted: list[_Insert] | None = None
 
     def insert(
         self,
@@ -62,28 +78,37 @@ class BulkRepository:
         batch_size: int = DEFAULT_BATCH_SIZE,
         target: TableName | None = None,
         label: str | None = None,
+        autocommit: bool = False,
     ) -> WriteResult:
         """Store all the items, which are the rows or their struct column ``item``, or none.
 
         Raises `InputError` for the first null item, misfit value or broken constraint, and for a
-        mix of assigned and generated ids. Without items, the table is not touched.
+        mix of assigned and generated ids. With ``autocommit``, which needs an ``order``, the batches
+        before the failed one are stored all the same. Without items, the table is not touched.
 
         An insert with a ``label`` is safe to repeat: once that label is committed, it stores
         nothing and reports the earlier result. This is how the unit of a stream is inserted.
         """
-        with self._observe(metrics.INSERT) as call, temporary_steps():
+        with metrics.observed(self.log, metrics.INSERT) as call, temporary_steps():
             check_batch_size(batch_size)
             schema = self._schema_for(target)
-            if label is not None and self._uncommitted is not None:
-                raise MappingError("an insert within a transaction cannot have a label")
+            if (label is not None) + autocommit + (self._uncommitted is not None) > 1:
+                raise MappingError("a label, autocommit and a transaction exclude each other")
+            if autocommit and not order:
+                raise MappingError("autocommit needs the order of the items")
             if earlier := self.table.committed(label):
                 return WriteResult.of(earlier.row_count, batch_size)
-            flat = self._checked(_one_call(items, order, item), self._rows(schema), order)
-            if schema is not None:
-                flat = flat.withColumn(SCHEMA, F.lit(schema))
-            write = self.table.stage(storable(flat, self.table, self.mapping))
-            self._finish([write], label)
-            result = WriteResult.of(write.row_count, batch_size)
+
+            rows, rules = mapped_items(_one_call(items, order, item), self.mapping)
+            judge = partial(_raise_first_fault, ordered=bool(order), batch_size=batch_size)
+            store = partial(self._store, rules=rules, judge=judge, schema=schema, label=label)
+            with self.mapping.hiding_values(items, item):
+                try:
+                    result = WriteResult.of(store(rows), batch_size)
+                except InputError as error:
+                    if autocommit:
+                        store(_first_rows(rows, (error.batch - 1) * batch_size))
+                    raise
             call.row_count, call.batches = result.affected_rows, result.batches
             return result
 
@@ -94,14 +119,21 @@ class BulkRepository:
         *,
         order: str | None = None,
         target: TableName | None = None,
+        hot_keys: bool = False,
     ) -> DataFrame:
         """The stored rows whose ``key`` is among ``keys``; see `find_by_keys`.
 
         Select ``mapping.restored()`` from the result to get nested items back. With a ``log``, the
         result is computed at once, so that the event can tell its size and duration.
         """
-        with self._observe(metrics.LOOKUP) as call:
-            found = find_by_keys(self._rows(self._schema_for(target)), keys, key, order=order)
+        with metrics.observed(self.log, metrics.LOOKUP) as call:
+            stored = self._rows(self._schema_for(target))
+            declared = {column.name: column.type for column in self.mapping.columns}
+            key = {
+                name: declared.get(name, types.TEXT).canonical(value)
+                for name, value in lookup.key_values(key).items()
+            }
+            found = find_by_keys(stored, keys, key, order=order, hot_keys=hot_keys)
             if self.log is None:
                 return found
             found = save(found)
@@ -121,17 +153,14 @@ class BulkRepository:
         try:
             yield inner
         except BaseException:
-            for write in inner._uncommitted[inherited:]:
-                write.rollback()
+            for insert in inner._uncommitted[inherited:]:
+                insert.write.rollback()
             raise
         else:
             self._finish(inner._uncommitted[inherited:])
         finally:
             inner._uncommitted = self._uncommitted
 
-    def _observe(self, operation: str) -> AbstractContextManager[metrics.Call]:
-        return self.log.observe(operation) if self.log else nullcontext(metrics.Call())
-
     def _schema_for(self, target: TableName | None) -> str | None:
         schema = self.name.schema_for(target)
         if self.table.per_schema:
@@ -141,59 +170,108 @@ class BulkRepository:
         return None
 
     def _rows(self, schema: str | None) -> DataFrame:
-        own = [write.rows for write in self._uncommitted or []]
-        if schema is not None:
-            own = [rows.where(F.col(SCHEMA) == schema) for rows in own]
+        own = [_of_schema(insert.write.rows, schema) for insert in self._uncommitted or []]
         return reduce(DataFrame.unionByName, own, self.table.read(schema))
 
-    def _finish(self, writes: Sequence[StagedWrite], label: str | None = None) -> None:
-        if self._uncommitted is None:
-            self.table.commit(writes, label=label)
-        else:
-            self._uncommitted.extend(writes)
+    def _store(
+        self,
+        rows: Feed,
+        rules: Sequence[RowRule],
+        judge: Callable[..., None],
+        schema: str | None,
+        label: str | None,
+    ) -> int:
+        version = self.table.version()
+        stored, id_column = self._rows(schema), self.mapping.id_column
+        generated = bool(id_column) and self._leaves_ids_open(rows, rules, judge)
+        applicable = self._applicable([*rules, *self.constraints], generated)
+        judge(rows, applicable, stored)
+
+        flat = self._with_new_ids(rows.rows, stored, schema) if generated else rows.rows
+        if schema is not None:
+            flat = flat.withColumn(SCHEMA, F.lit(schema))
+        write = self.table.stage(storable(flat, self.table, self.mapping))
+        unique_keys = [rule for rule in applicable if isinstance(rule, Unique)]
+
+        def recheck(newer: DataFrame) -> None:
+            newer = _of_schema(newer, schema)
+            judge(rows, unique_keys, newer)
+            if generated and not lookup.find_rows(newer, write.rows, [id_column]).isEmpty():
+                raise ConflictError("another writer has assigned an id that this insert generated")
+
+        self._finish([_Insert(write, version, recheck if unique_keys or generated else None)], label)
+        return write.row_count
 
-    def _checked(self, items: Feed, stored: DataFrame, order: str | None) -> DataFrame:
-        """The mapped rows of items that break no rule, with new ids if they left theirs open."""
-        rows, rules = mapped_items(items, self.mapping)
-        generated = self.mapping.id_column and self._leaves_ids_open(rows, rules, order)
+    def _finish(self, inserts: Sequence[_Insert], label: str | None = None) -> None:
+        if self._uncommitted is not None:
+            self._uncommitted.extend(inserts)
+            return
+        checked = [insert for insert in inserts if insert.recheck]
+        with ExitStack() as staged:
+            writes = [staged.enter_context(insert.write) for insert in inserts]
+            while not self.table.committed(label):
+                version = self.table.version()
+                for insert in checked:
+                    if insert.version < version:
+                        insert.recheck(self.table.read_since(insert.version))
+                        insert.version = version
+                with suppress(ConflictError):
+                    self.table.commit(writes, label=label, based_on=version if checked else None)
+                    return
+
+    def _applicable(self, rules: Sequence[Constraint], generated: bool) -> list[Constraint]:
+        """The rules, but for those on an id that is left to the target."""
         sent = self.mapping.without_id() if generated else self.mapping
         left_out = set(self.mapping.names) - set(sent.names)
-        rules += [each for each in self.constraints if left_out.isdisjoint(each.columns)]
-        _raise_first_fault(rows, rules, order, stored.drop(SCHEMA))
-        return self._with_new_ids(rows.rows, stored) if generated else rows.rows
+        return [each for each in rules if left_out.isdisjoint(each.columns)]
 
-    def _leaves_ids_open(self, rows: Feed, rules: Sequence[RowRule], order: str | None) -> bool:
-        policy = ids.id_policies(rows, self.mapping.id_column).first()
+    def _leaves_ids_open(
+        self, rows: Feed, rules: Sequence[RowRule], judge: Callable[..., None]
+    ) -> bool:
+        name = self.mapping.id_column
+        policy = ids.id_policies(rows, name).first()
         if policy is None:
             return False
         generated = policy.id_policy == ids.GENERATED
         if policy.fault_id is not None:
-            differs = ids.is_generated(self.mapping.id_column) != generated
-            mixed = RowRule("mixed_id_policy", (self.mapping.id_column,), differs)
-            _raise_first_fault(rows, [*rules, mixed], order)
+            differs = ids.is_generated(rows.rows, name) != generated
+            mixed = RowRule("mixed_id_policy", (name,), differs)
+            judge(rows, [*self._applicable(rules, generated=True), mixed])
         return generated
 
-    def _with_new_ids(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    def _with_new_ids(self, rows: DataFrame, stored: DataFrame, schema: str | None) -> DataFrame:
         name = self.mapping.id_column
-        # Saved before use, so that a task that runs again cannot number the rows differently.
+        kind = self.mapping[name].type
+        default = self.table.defaults.get(name, F.uuid() if kind == types.UUID else None)
+        # Saved before use, so that a task that runs again cannot give the rows other ids.
+        if default is not None:
+            return save(rows.withColumn(name, F.lit(default).cast(kind.spark_type)))
+        if not isinstance(kind.spark_type, T.IntegralType):
+            raise MappingError(f"the table has no default with which to generate {name!r}")
         told_apart = save(rows.drop(name).withColumn(_ORDER, F.monotonically_increasing_id()))
-        numbered = ids.generate_ids(told_apart, name, _ORDER, stored.select(named(name)))
-        return numbered.withColumn(name, named(name).cast(self.mapping[name].type.spark_type))
+        reserve = partial(self.table.reserve_ids, told_apart.count(), schema=schema)
+        numbered = ids.generate_ids(told_apart, name, _ORDER, stored.select(named(name)), reserve)
+        overflow = F.raise_error(f"the ids of column {name!r} are used up")
+        return numbered.withColumn(name, F.coalesce(named(name).try_cast(kind.spark_type), overflow))
 
 
 def find_by_keys(
-    target: DataFrame, keys: DataFrame, key: lookup.Key, *, order: str | None = None
+    target: DataFrame,
+    keys: DataFrame,
+    key: lookup.Key,
+    *,
+    order: str | None = None,
+    hot_keys: bool = False,
 ) -> DataFrame:
     """The rows of any DataFrame whose ``key`` is among ``keys``, compared in the target's types.
 
     Raises `InputError` for the first component that is null or does not fit its column, since a
-    join would silently find nothing for it.
+    join would silently find nothing for it. Where the schema of the keys rules both out, they are
+    not read for that. For ``hot_keys``, see `lookup.find_rows`.
     """
-    names = lookup.key_names(key)
-    staged = _one_call(keys, order).select(*lookup.typed_key(key, target.schema))
-    rules = [RowRule(lookup.NULL_KEY, (name,), named(name).isNull()) for name in names]
-    _raise_first_fault(staged, rules, order)
-    return lookup.find_rows(target, staged.rows, names)
+    staged, faults = lookup.stage_keys(_one_call(keys, order), key, target.schema)
+    _raise_first_fault(staged, faults, ordered=bool(order))
+    return lookup.find_rows(target, staged.rows, lookup.key_names(key), hot_keys=hot_keys)
 
 
 def _one_call(rows: DataFrame, order: str | None, item: str | None = None) -> Feed:
@@ -201,14 +279,32 @@ def _one_call(rows: DataFrame, order: str | None, item: str | None = None) -> Fe
     return Feed(rows.withColumns({_CALL: F.lit(0), _ORDER: place}), _CALL, _ORDER, item)
 
 
+def _first_rows(feed: Feed, count: int) -> Feed:
+    numbered = number_rows(feed.rows, _ORDER, name=_POSITION)
+    return feed.with_rows(save(numbered.where(F.col(_POSITION) <= count).drop(_POSITION)))
+
+
+def _of_schema(rows: DataFrame, schema: str | None) -> DataFrame:
+    return rows if schema is None else rows.where(F.col(SCHEMA) == schema)
+
+
 def _raise_first_fault(
-    feed: Feed, rules: Sequence[Constraint], order: str | None, stored: DataFrame | None = None
+    feed: Feed,
+    rules: Sequence[Constraint],
+    stored: DataFrame | None = None,
+    *,
+    ordered: bool,
+    batch_size: int | None = None,
 ) -> None:
-    in_order = violations(feed, rules, stored).orderBy(_ORDER, "spared", "rule")
+    if not rules:
+        return
+    stored = None if stored is None else stored.drop(SCHEMA)
+    in_order = violations(feed, rules, stored, earliest_only=True).orderBy(_ORDER, "spared", "rule")
     first = in_order.select(_ORDER, "spared", *describe_rule(rules, F.col("rule"))).first()
     if first is None:
         return
-    position = None
-    if order:
+    position = batch = None
+    if ordered:
         position = feed.rows.where(F.col(_ORDER) < first[_ORDER]).count() + first.spared + 1
-    raise InputError(first.fault, first.column_name, position)
+        batch = batch_size and WriteResult.of(position, batch_size).batches
+    raise InputError(first.fault, first.column_name, position, batch)

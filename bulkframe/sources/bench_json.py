@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bulkframe.sources.folders import hidden_files
+
 # The name and the score are variants, because a file only counts if they have the right JSON type.
 RESULT_SCHEMA = """struct<
     benchmark: variant,
@@ -14,10 +16,14 @@ RESULT_SCHEMA = """struct<
 
 
 def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``content`` of each JSON file below a folder, with its path as ``file_id``."""
+    """The ``content`` of each JSON file below a folder, with its path as ``file_id``.
+
+    A file or folder that Spark passes over for its name has a null ``content``, and is not usable.
+    """
     reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
     files = reader.text(folder, wholetext=True)
-    return files.select("_metadata.file_path", "value").toDF("file_id", "content")
+    contents = files.select("_metadata.file_path", "value").toDF("file_id", "content")
+    return contents.unionByName(hidden_files(spark, folder), allowMissingColumns=True)
 
 
 def parse_results(files: DataFrame) -> DataFrame:
@@ -27,12 +33,16 @@ def parse_results(files: DataFrame) -> DataFrame:
     score. Any other file, and an empty array, gives one row with a null ``result_no``.
     """
     # On its own, Spark would take a lone object for an array and overlook text after the array.
+    # Only one complete value can stand both as a member of an object and as the sole element of
+    # an array.
     wrapped = F.concat(F.lit('{"results": '), "content", F.lit(', "complete": true}'))
     schema = f"results array<{RESULT_SCHEMA}>, complete boolean"
-    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(wrapped, schema, strict)
+    alone = F.json_array_length(F.concat(F.lit("["), "content", F.lit("]"))) == 1
     usable = F.col("file.complete") & F.forall("file.results", _is_result)
     return (
-        files.select("file_id", parsed.alias("file"))
+        files.select("file_id", F.when(alone, parsed).alias("file"))
         .select("file_id", "file.results", F.coalesce(usable, F.lit(False)).alias("usable"))
         .select(
             "file_id",

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bulkframe.functions import framing
 from bulkframe.functions.columns import div
+from bulkframe.operators.copy_blocks import split_blocks
 from bulkframe.operators.copy_csv import decode_records, split_files
-from bulkframe.operators.joins import skew_join
 from bulkframe.operators.mapping import TableMapping
 from bulkframe.operators.positions import check_batch_size
-from bulkframe.sources.folders import save
+from bulkframe.sources.folders import Folder, hidden_files, save
+from bulkframe.sources.task_files import as_lines, open_file, publish_file, runs_of
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-BLOCK_LINES = 2**14
+BLOCK_BYTES = 1024 * 1024
+
+_BLOCKS_PER_TASK = 32
 
 
 def write_copy_csv(
@@ -25,28 +29,41 @@ def write_copy_csv(
     """Export rows to a new folder, in no particular order and without a shuffle."""
     limit = 0 if records_per_file is None else check_batch_size(records_per_file)
     lines = mapping.project(rows).select(mapping.record())
-    lines.write.option("maxRecordsPerFile", limit).text(folder, lineSep="\n")
+    with mapping.hiding_values(rows):
+        lines.write.option("maxRecordsPerFile", limit).text(folder, lineSep="\n")
+
+
+def batch_file_name(batch_no: Column) -> Column:
+    """The name of a batch's file, such as ``batch-000000000007.csv``. Names sort in batch order."""
+    return F.concat(F.lit("batch-"), F.lpad(batch_no.cast("string"), 12, "0"), F.lit(".csv"))
 
 
-def write_batch_files(batches: DataFrame, folder: str) -> None:
+def write_batch_files(batches: DataFrame, folder: str) -> DataFrame:
     """Write the ``line`` of rows from `cut_batches` to a new folder, one ordered file per batch.
 
-    The file of batch 7 is ``<folder>/batch=000000000007/part-*.txt``, so paths sort in batch order.
+    Each task names its own files. ``_SUCCESS`` appears when all are there. Returns the rows as they
+    were written, so that using them does not compute them again.
     """
-    (
-        batches.withColumn("batch", F.lpad(F.col("batch_no").cast("string"), 12, "0"))
-        .repartition("batch")
-        .sortWithinPartitions("batch", "position")
-        .select("batch", "line")
-        .write.partitionBy("batch")
-        .option("maxRecordsPerFile", 0)
-        .text(folder, lineSep="\n")
-    )
+    target = Folder(batches.sparkSession, folder)
+    folder = target.create()
+
+    def write(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, pieces in runs_of(chunks, "_file"):
+            with publish_file(folder, name) as stream:
+                for piece in pieces:
+                    stream.write(as_lines(piece["line"]))
+                    yield piece.drop_columns("_file")
+
+    ordered = batches.repartition("batch_no").sortWithinPartitions("position")
+    named = ordered.withColumn("_file", batch_file_name(F.col("batch_no")))
+    written = save(named.mapInArrow(write, batches.schema))
+    target.publish_text("_SUCCESS", "")
+    return written
 
 
 def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records that `write_batch_files` wrote, each with its ``batch_no``."""
-    batch = F.regexp_extract("file_id", "/batch=([0-9]+)/[^/]*$", 1)
+    batch = F.regexp_extract("file_id", r"/batch-([0-9]+)\.csv$", 1)
     return read_records(spark, folder).withColumn("batch_no", batch.try_cast("bigint"))
 
 
@@ -58,101 +75,33 @@ def read_copy_csv(
 
 
 def read_records(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The records of all files below a folder, with each file's path as its ``file_id``.
+    """The records of one file or of all below a folder, with each file's path as its ``file_id``.
 
     A file of up to ``whole_file_bytes`` is parsed in one piece, with no shuffle. A larger one is
-    read by many tasks at once, even though its values may hold line breaks. Spark's line reader
-    drops a byte order mark at the start of such a file.
-    """
-    small = F.col("_metadata.file_size") <= whole_file_bytes
-    file_id = F.col("_metadata.file_path").alias("file_id")
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    records = split_files(files.where(small).select(file_id, "value"), "value")
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~small)
-    if lines.isEmpty():
-        return records
-    # A task reads its split of a file in order, so its offset and a counter order all lines.
-    split = F.col("_metadata.file_block_start").alias("split")
-    line_no = F.monotonically_increasing_id().alias("line_no")
-    ordered = lines.select(file_id, split, line_no, "value")
-    block = F.struct("split", div(F.col("line_no"), BLOCK_LINES).alias("part"))
-    return records.unionByName(_assemble_records(ordered.withColumn("block", block)))
-
-
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Records from lines, for files that were read in blocks.
-
-    A line ends a record if the file has an even number of quotes up to there. Each block counts
-    its record ends for both cases, starting outside or inside quotes; a running sum over the few
-    blocks of a file then tells which case holds, and how many records came before.
+    read in blocks by many tasks at once, with the same result. A file that Spark would pass over for
+    its name gets a row whose ``well_formed`` is null.
     """
-    # Saved, so that every later scan sees the same blocks even if the cluster changes its size.
-    counted = save(_count_within_blocks(lines))
-    starts_inside, odd_so_far = F.col("starts_inside"), F.col("odd_so_far")
-    open_after = starts_inside != odd_so_far
-    open_before = open_after != F.col("odd")
-    ends_so_far = F.when(starts_inside, F.col("odd_lines")).otherwise(F.col("even_lines"))
-    placed = counted.join(_block_starts(counted), ["file_id", "block"]).select(
-        "file_id",
-        (F.col("records_before") + ends_so_far + open_after.cast("int")).alias("record_no"),
-        F.struct("block", "line_no", "value").alias("line"),
-        open_before.alias("open_before"),
-        open_after.alias("open_after"),
-        "unclosed",
-    )
-
-    quote_before, quote_after = (F.when(F.col(c), '"') for c in ("open_before", "open_after"))
-    closed_line = F.concat_ws("", quote_before, "line.value", quote_after)
-    sound = F.is_valid_utf8("line.value") & framing.is_well_formed(closed_line) & ~F.col("unclosed")
-    malformed = save(placed.where(~sound).select("file_id").distinct())
-
-    # Lines are gathered only in well-formed files, where a group is no more than one record.
-    usable = skew_join(placed, malformed, "file_id", "left_anti")
-    in_parts = F.col("open_before") | F.col("open_after")
-    joined = F.concat_ws("\n", F.sort_array(F.collect_list("line"))["value"])
-    return (
-        usable.where(in_parts)
-        .groupBy("file_id", "record_no")
-        .agg(joined.alias("record"))
-        .union(usable.where(~in_parts).select("file_id", "record_no", "line.value"))
-        .withColumn("well_formed", F.lit(True))
-        .unionByName(malformed.withColumn("well_formed", F.lit(False)), allowMissingColumns=True)
-    )
-
-
-def _count_within_blocks(lines: DataFrame) -> DataFrame:
-    block = Window.partitionBy("file_id", "block").orderBy("line_no")
-    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        lines.withColumn("odd", framing.quote_count(F.col("value")) % 2 == 1)
-        .withColumn("odd_so_far", F.count_if("odd").over(so_far) % 2 == 1)
-        .select(
-            "*",
-            F.count_if("odd_so_far").over(so_far).alias("odd_lines"),
-            F.count_if(~F.col("odd_so_far")).over(so_far).alias("even_lines"),
-        )
-    )
-
-
-def _block_starts(counted: DataFrame) -> DataFrame:
-    file = Window.partitionBy("file_id")
-    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    ends = F.when(F.col("starts_inside"), F.col("odd_lines")).otherwise(F.col("even_lines"))
-    return (
-        counted.groupBy("file_id", "block")
-        .agg(
-            F.count_if("odd").alias("flips"),
-            F.max("odd_lines").alias("odd_lines"),
-            F.max("even_lines").alias("even_lines"),
-        )
-        .withColumn("starts_inside", F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2 == 1)
-        .select(
-            "file_id",
-            "block",
-            "starts_inside",
-            F.coalesce(F.sum(ends).over(earlier), F.lit(0)).alias("records_before"),
-            (F.sum("flips").over(file) % 2 == 1).alias("unclosed"),
-        )
-    )
+    file_id, size = F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    records = split_files(files.where(size <= whole_file_bytes).select(file_id, "value"), "value")
+
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    block_ids = F.explode(F.sequence(F.lit(0), div(size - 1, BLOCK_BYTES))).alias("block_id")
+    places = listing.where(size > whole_file_bytes).select(file_id, block_ids)
+    if count := places.count():
+        tasks = max(count // _BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism)
+        blocks = _read_blocks(places.repartition(tasks, "file_id", "block_id"), BLOCK_BYTES)
+        records = records.unionByName(split_blocks(blocks))
+    return records.unionByName(hidden_files(spark, path), allowMissingColumns=True)
+
+
+def _read_blocks(places: DataFrame, block_bytes: int) -> DataFrame:
+    def read(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place in (row for chunk in chunks for row in chunk.to_pylist()):
+            with open_file(unquote(place["file_id"])) as stream:
+                content = stream.read_at(block_bytes, place["block_id"] * block_bytes)
+            yield pa.RecordBatch.from_pylist([{**place, "content": content}])
+
+    return places.mapInArrow(read, "file_id string, block_id bigint, content binary")

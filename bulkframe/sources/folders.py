@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -9,9 +10,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from bulkframe.errors import BulkError
+from bulkframe.errors import BulkError, TargetError
+
+# What writers leave beside their data: markers, checksums and unfinished files.
+_BOOKKEEPING = re.compile(
+    r"_(SUCCESS|temporary|(common_|spark_)?metadata|started_.*|committed_.*)|\..*\.(crc|attempt)"
+)
 
 _open_steps: ContextVar[list[NewFolder]] = ContextVar("open_steps")
 
@@ -61,17 +69,29 @@ def save(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder, by default in the shared folder, and read them from there.
 
     This is how the library cuts lineage. The result outlives any executor, later scans read only
-    the columns they need, and Spark knows its true size when it weighs a broadcast.
+    the columns they need, and Spark knows its true size when it weighs a broadcast. Without a
+    ``path``, it is removed when the enclosing `temporary_steps` end, or else the application.
     """
     spark = rows.sparkSession
     if path is None:
         step = NewFolder(spark, scratch_folder(spark, "steps"))
-        _open_steps.get([]).append(step)
-        path = step.path
+        steps = _open_steps.get(None)
+        if steps is not None:
+            steps.append(step)
+        saved = save(rows, step.path)
+        if steps is None:
+            step.discard_at_exit()
+        return saved
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``file_id``, each path below a folder that Spark's readers pass over for its name."""
+    paths = pa.array(Folder(spark, folder).hidden_paths(), pa.string())
+    return spark.createDataFrame(pa.table({"file_id": paths}))
+
+
 def gathered(rows: DataFrame) -> DataFrame:
     """Rows that a filter left thinly spread, moved together so that they make no tiny files."""
     return rows.hint("rebalance")
@@ -81,7 +101,8 @@ class Folder:
     """The few direct file operations that the library needs, all on small files."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -89,11 +110,35 @@ class Folder:
         """Whether the path is in fact a single file."""
         return self._files.isFile(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this name."""
+        return self._files.exists(self._make_path(self._path, name))
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def modified(self) -> int:
+        """When the path was last written, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def create(self) -> str:
-        """Make sure that the folder exists, and return its path with the file system spelt out."""
+        """Make the folder, unless it exists empty, and return its path with the file system."""
+        if self.names():
+            raise TargetError(f"the folder {self._path} is not empty")
         self._files.mkdirs(self._path)
         return self._files.makeQualified(self._path).toString()
 
+    def hidden_paths(self) -> list[str]:
+        """The paths at any depth whose name begins with ``_`` or ``.``, bookkeeping aside."""
+        found, level = [], self._path
+        while self._files.globStatus(self._make_path(level, "*")):
+            matches = self._files.globStatus(self._make_path(level, "[_.]*"))
+            paths = (status.getPath() for status in matches)
+            found += [str(p.toUri()) for p in paths if not _BOOKKEEPING.fullmatch(p.getName())]
+            level = self._make_path(level, "[!_.]*")
+        return found
+
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones aside; none if it does not exist."""
         if not self._files.exists(self._path):
@@ -109,16 +154,32 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Add a file that readers see either whole or not at all."""
-        hidden = self._make_path(self._path, f"_{name}")
-        stream = self._files.create(hidden, False)
+    def publish_text(self, name: str, text: str) -> bool:
+        """Add a file that readers see whole or not at all. False if the name was taken first."""
+        draft, final = (self._make_path(self._path, n) for n in (f".{unique_name()}.attempt", name))
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(hidden, self._make_path(self._path, name)):
-            raise BulkError(f"could not publish {name} in {self._path}")
+        try:
+            return self._claim(draft, final)
+        finally:
+            self._files.delete(draft, False)
+
+    def _claim(self, draft: object, final: object) -> bool:
+        try:
+            # A local rename would replace a file of that name, where a link fails.
+            if self._files.getUri().getScheme() == "file":
+                ends = (self._files.pathToFile(path).toPath() for path in (final, draft))
+                getattr(self._jvm, "java.nio.file.Files").createLink(*ends)
+            elif not self._files.rename(draft, final):
+                raise BulkError(f"could not publish {final}")
+        except (BulkError, Py4JJavaError):
+            if self._files.exists(final):
+                return False
+            raise
+        return True
 
 
 class NewFolder(Folder):
@@ -132,3 +193,7 @@ class NewFolder(Folder):
     def discard(self) -> None:
         """Remove the folder with all that this run wrote to it."""
         self._files.delete(self._path, True)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._path)

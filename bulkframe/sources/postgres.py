@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, nullcontext
 from functools import partial
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bulkframe.errors import BulkError, verify_count
+from bulkframe.errors import BulkError, VerificationError, verify_count
 from bulkframe.functions.columns import check_names
-from bulkframe.operators.copy_csv import batch_payloads
 from bulkframe.operators.loads import WriteResult
 from bulkframe.operators.mapping import TableMapping
 from bulkframe.operators.positions import DEFAULT_BATCH_SIZE, check_batch_size, cut_batches
@@ -22,6 +23,7 @@ from bulkframe.operators.routing import TableName
 from bulkframe.sources.folders import save, temporary_steps
 from bulkframe.sources.jdbc import quoted, quoted_list
 from bulkframe.sources.target_table import SCHEMA
+from bulkframe.sources.task_files import as_lines, runs_of
 
 # Opens a connection with the interface of psycopg 3, outside autocommit mode.
 Connect = Callable[[], Any]
@@ -30,7 +32,14 @@ Connect = Callable[[], Any]
 COPY_OPTIONS = r"FORMAT csv, NULL E'\\N', ENCODING 'UTF8'"
 
 RECEIPTS = "bulkframe_receipts"
-_RECEIPT_COLUMNS = "run text, batch text, PRIMARY KEY (run, batch)"
+_CREATE_RECEIPTS = f"""
+    CREATE TABLE IF NOT EXISTS {RECEIPTS} (
+        run text, batch text, content text, attempt text, PRIMARY KEY (run, batch))"""
+_CLAIM = f"INSERT INTO {RECEIPTS} (run, batch) VALUES (%s, %s) ON CONFLICT DO NOTHING"
+_CONFIRM = f"""
+    UPDATE {RECEIPTS} SET content = %s, attempt = %s
+    WHERE run = %s AND batch = %s AND (content IS NULL OR content = %s)"""
+_UNCONFIRMED = f"SELECT batch FROM {RECEIPTS} WHERE run = %s AND attempt <> %s LIMIT 1"
 
 
 def connect_to(dsn: str) -> Connect:
@@ -67,20 +76,18 @@ def copy_into(
     schema, run = target.schema_for(None), uuid.uuid4().hex
     lines = mapping.project(rows).select(mapping.record().alias("line"))
     # Saved before use, so that a task that runs again puts the same rows into the same batches.
-    told_apart = save(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    with mapping.hiding_values(rows):
+        told_apart = save(lines.withColumn("line_id", F.monotonically_increasing_id()))
     result = WriteResult.of(told_apart.count(), batch_size)
     if not result.affected_rows:
         return result
-    batches = cut_batches(told_apart, "line_id", batch_size)
-    payloads = batch_payloads(batches, ["batch_no"]).withColumn(SCHEMA, F.lit(schema))
+    batches = cut_batches(told_apart, "line_id", batch_size).withColumn(SCHEMA, F.lit(schema))
 
     names, staging = quoted_list(mapping.names), TableName(f"staging_{run}", schema)
     table, staged = quoted(TableName(target.table, schema)), quoted(staging)
     _execute(connect, f"CREATE TABLE {staged} AS SELECT {names} FROM {table} WHERE false")
     try:
-        copy_batches(
-            payloads, ["batch_no"], staging.table, mapping.names, connect, run, connections
-        )
+        copy_batches(batches, ["batch_no"], staging.table, mapping.names, connect, run, connections)
         move = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged}"
         _execute(connect, move, expected_rows=result.affected_rows)
     finally:
@@ -89,7 +96,7 @@ def copy_into(
 
 
 def copy_batches(
-    payloads: DataFrame,
+    lines: DataFrame,
     batch: Sequence[str],
     table: str,
     columns: Sequence[str],
@@ -97,45 +104,68 @@ def copy_batches(
     run: str,
     connections: int = 8,
 ) -> DataFrame:
-    """Send each ``payload`` to ``table`` in its ``target_schema``; return what became of each.
+    """Stream each ``line`` to ``table`` in its ``target_schema``; return what became of each batch.
 
-    ``batch`` are the id columns of a batch. Each batch is one transaction, which is undone, failing
-    the job, unless the server reports its ``row_count``. The transaction also leaves a receipt in
-    the table `RECEIPTS`, and a batch that has one is skipped. So a task that runs again stores
-    nothing twice, and neither does a second call with the same ``run``.
+    ``batch`` are the id columns of a batch, whose lines go in the order of ``position``. Each batch
+    is one transaction, which is undone, failing the job, unless the server counts all its rows.
+
+    The transaction also leaves a receipt with the batch's size and digest in the table `RECEIPTS`. A
+    batch that has one is not sent again, by a repeated task or a later call with the same ``run``.
+    A later call first compares the batches with the receipts. If one has changed or is gone, it
+    raises `VerificationError` and sends nothing, so the rows reported are always the rows stored.
 
     Batches are sent side by side, in no order. The result has ``batch``, ``target_schema``,
     ``row_count`` and ``skipped``.
     """
-    _execute(connect, f"CREATE TABLE IF NOT EXISTS {RECEIPTS} ({_RECEIPT_COLUMNS})")
-    claim = f"INSERT INTO {RECEIPTS} VALUES (%s, %s) ON CONFLICT DO NOTHING"
-    kept = [*batch, SCHEMA, "row_count"]
-
-    def send_one(connection: Any, name: str, statement: str, payload: str, rows: int) -> bool:
+    _execute(connect, _CREATE_RECEIPTS)
+    kept, attempt = [*batch, SCHEMA], uuid.uuid4().hex
+
+    def send_one(
+        connection: Any, name: str, pieces: Iterator[pa.RecordBatch], compare_only: bool
+    ) -> pa.RecordBatch:
+        first, rows, digest = next(pieces), 0, hashlib.sha256()
+        statement = first["_statement"][0].as_py()
+        digest.update(statement.encode())
         with connection.transaction(), connection.cursor() as cursor:
-            if cursor.execute(claim, (run, name)).rowcount == 0:
-                return False
-            with cursor.copy(statement) as stream:
-                stream.write(payload.encode())
-            if cursor.rowcount != rows:
+            new = not compare_only and cursor.execute(_CLAIM, (run, name)).rowcount == 1
+            with cursor.copy(statement) if new else nullcontext() as stream:
+                for piece in chain([first], pieces):
+                    content, rows = as_lines(piece["line"]), rows + len(piece)
+                    digest.update(content)
+                    if new:
+                        stream.write(content)
+            if new and cursor.rowcount != rows:
                 raise RuntimeError(f"batch {name}: sent {rows} rows, stored {cursor.rowcount}")
-            return True
-
-    def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            receipt = f"{rows} {digest.hexdigest()}"
+            confirmed = cursor.execute(_CONFIRM, (receipt, attempt, run, name, receipt)).rowcount
+            if not (confirmed or compare_only):
+                raise RuntimeError(f"batch {name} differs from what an earlier attempt stored")
+        outcome = first[:1].select(kept).append_column("row_count", pa.array([rows]))
+        return outcome.append_column("skipped", pa.array([not new]))
+
+    def send(chunks: Iterator[pa.RecordBatch], compare_only: bool) -> Iterator[pa.RecordBatch]:
         with closing(connect()) as connection:
-            for chunk in chunks:
-                parts = chunk.select(["_name", "_statement", "payload", "row_count"]).to_pydict()
-                skipped = [not send_one(connection, *each) for each in zip(*parts.values())]
-                yield chunk.select(kept).append_column("skipped", pa.array(skipped, pa.bool_()))
+            for name, pieces in runs_of(chunks, "_name"):
+                yield send_one(connection, name, pieces, compare_only)
 
-    addressed = payloads.select(
+    ordered = lines.repartition(connections, *batch).sortWithinPartitions(*batch, "position")
+    addressed = ordered.select(
         *kept,
-        "payload",
+        "line",
         F.concat_ws("/", *batch).alias("_name"),
         copy_statement(F.col(SCHEMA), table, columns).alias("_statement"),
     )
-    result = payloads.select(*kept, F.lit(False).alias("skipped")).schema
-    return save(addressed.repartition(connections, "_name").mapInArrow(send, result))
+    result = lines.select(kept).schema.add("row_count", "long").add("skipped", "boolean")
+    if _unconfirmed_batch(connect, run, attempt):
+        addressed.mapInArrow(partial(send, compare_only=True), result).count()
+        if changed := _unconfirmed_batch(connect, run, attempt):
+            raise VerificationError(f"batch {changed[0]} was stored, but has changed or is gone")
+    return save(addressed.mapInArrow(partial(send, compare_only=False), result))
+
+
+def _unconfirmed_batch(connect: Connect, run: str, attempt: str) -> tuple[str] | None:
+    with closing(connect()) as connection:
+        return connection.execute(_UNCONFIRMED, (run, attempt)).fetchone()
 
 
 def _execute(connect: Connect, statement: str, expected_rows: int | None = None) -> None:

@@ -1,6 +1,6 @@
 """What Spark can say about the size of a DataFrame without running it.
 
-These estimates only ever choose between ways of doing the same work; no result depends on them.
+The estimate only ever chooses between ways of doing the same work; no result depends on it.
 """
 
 from __future__ import annotations
@@ -10,11 +10,6 @@ from pyspark.sql import DataFrame
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """About the size of the rows in their files. After a join it is far too high."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def estimated_tasks(rows: DataFrame) -> int:
     """About how many tasks compute the rows, judging by the cores and by all that they read."""
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

@@ -39,6 +39,7 @@ SCHEMAS = {
         key_id bigint, lookup_id bigint, sent_at timestamp, sku string, category string,
         name string, price_text string, maker_id string""",
     "copy_files": "file_id bigint, written_at timestamp, declared_rows bigint, content string",
+    "copy_dump_blocks": "block_id bigint, dump_id bigint, content binary",
     "operation_events": """
         event_id bigint, finished_at timestamp, received_at timestamp, app_instance string,
         operation string, error_class string, sql_state string, duration_us bigint,

@@ -2,30 +2,32 @@
 
 A plain ``mode("append")`` shows half a write if the job dies while it moves files, and
 ``mode("overwrite")`` destroys the old rows first. So each write goes to a folder of its own, and
-counts only once a small record in ``_commits`` names it::
+counts only once a record in the `commit_log` names it::
 
     <table>/data/<write>/schema_folder=<name>/part-*.parquet
-    <table>/_commits/<number>-<name>.json
+    <table>/_commits/
 
-Committed files are never changed or removed: emptying a schema is just another record. Appends
-may run side by side; a job that reads a table in order to replace its rows must be its only writer.
+Committed files are never changed or removed: emptying a schema is just another record. Appends may
+run side by side. A write that depends on the stored rows names the `TargetTable.version` that it
+read, and raises `ConflictError` if another writer has committed since.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bulkframe.errors import BulkError, MappingError, verify_count
+from bulkframe.errors import BulkError, ConflictError, MappingError, verify_count
 from bulkframe.functions.columns import check_names, named
-from bulkframe.sources.folders import Folder, NewFolder, unique_name
+from bulkframe.sources.commit_log import Commit, CommitLog
+from bulkframe.sources.folders import NewFolder, unique_name
 from bulkframe.sources.sizes import estimated_tasks
 
 SCHEMA = "target_schema"
@@ -37,6 +39,7 @@ _FOLDER = "schema_folder"
 _UNSAFE_IN_PATH = "[^A-Za-z0-9_]"
 _READABLE_LENGTH = 40
 _DIGEST_LENGTH = 16
+_PAIRED = "paired "
 
 
 def schema_folder(schema: str) -> str:
@@ -46,28 +49,20 @@ def schema_folder(schema: str) -> str:
     return f"{_FOLDER}={readable}-{digest}"
 
 
-def _schema_partition() -> Column:
+def _schema_partition(schema: Column) -> Column:
     """The partition value that puts a row into the `schema_folder` of its schema."""
-    readable = F.left(F.regexp_replace(SCHEMA, _UNSAFE_IN_PATH, "_"), F.lit(_READABLE_LENGTH))
-    digest = F.left(F.sha2(SCHEMA, 256), F.lit(_DIGEST_LENGTH))
+    readable = F.left(F.regexp_replace(schema, _UNSAFE_IN_PATH, "_"), F.lit(_READABLE_LENGTH))
+    digest = F.left(F.sha2(schema, 256), F.lit(_DIGEST_LENGTH))
     missing = F.raise_error("a row has no target schema")
     return F.coalesce(F.concat(readable, F.lit("-"), digest), missing).alias(_FOLDER)
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One change to a table: the data folders that it adds, and those that it retires."""
-
-    added: list[str]
-    retired: list[str]
-    row_count: int
-    label: str | None = None
-    details: dict[str, object] = field(default_factory=dict)
-
-
 @dataclass
 class StagedWrite:
-    """Rows that are written and counted, but that no reader of the table sees yet."""
+    """Rows that are written and counted, but that no reader of the table sees yet.
+
+    As a context manager, it is rolled back unless the block commits it.
+    """
 
     rows: DataFrame
     row_count: int
@@ -75,6 +70,13 @@ class StagedWrite:
     folder: NewFolder
     committed: bool = False
 
+    def __enter__(self) -> StagedWrite:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if not self.committed:
+            self.rollback()
+
     def rollback(self) -> None:
         """Give up a write that was not committed, leaving no file of it."""
         if self.committed:
@@ -85,9 +87,12 @@ class StagedWrite:
 class TargetTable:
     """A table at ``path``; with ``per_schema``, one such table for each ``target_schema``.
 
+    ``divided_by`` names another text column, such as a day, to take the part of the schema.
+
     Writes match columns by name. A column that a write leaves out gets its entry in ``defaults``,
-    or else null; an explicit null stays null. ``computed`` columns are expressions over the
-    others, and no write may supply them. ``rows_per_file``, unless 0, bounds the size of files.
+    a value or an expression, or else null; an explicit null stays null. ``computed`` columns are
+    expressions over the others, and no write may supply them. ``rows_per_file``, unless 0, bounds
+    the size of files.
     """
 
     def __init__(
@@ -97,6 +102,7 @@ class TargetTable:
         columns: T.StructType | str,
         *,
         per_schema: bool = False,
+        divided_by: str | None = None,
         defaults: Mapping[str, object] | None = None,
         computed: Mapping[str, Column] | None = None,
         rows_per_file: int = 0,
@@ -104,74 +110,107 @@ class TargetTable:
         self.spark = spark
         self.path = path
         self.columns = T.StructType.fromDDL(columns) if isinstance(columns, str) else columns
-        self.per_schema = per_schema
-        self._defaults = dict(defaults or {})
+        self.per_schema = per_schema or divided_by is not None
+        self.defaults = dict(defaults or {})
+        self._divider = divided_by or SCHEMA
         self._computed = dict(computed or {})
         self._rows_per_file = rows_per_file
-        self._records = Folder(spark, f"{path}/_commits")
-        self._known: dict[str, Commit] = {}
+        self._log = CommitLog(spark, f"{path}/_commits")
         self._last_scan: tuple[list[str] | None, DataFrame | None] = (None, None)
-        if per_schema and SCHEMA not in self.columns.names:
-            self.columns = T.StructType([T.StructField(SCHEMA, T.StringType()), *self.columns])
+        if self.per_schema and self._divider not in self.columns.names:
+            divider = T.StructField(self._divider, T.StringType())
+            self.columns = T.StructType([divider, *self.columns])
         check_names(self.columns.names, "a table")
-        self._require_columns([*self._defaults, *self._computed])
+        self._require_columns([*self.defaults, *self._computed])
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The committed rows. With ``schema``, no file of any other schema is even listed."""
-        return self._scan(self._live_parts(None if schema is None else [schema_folder(schema)]))
+        return self._scan(self._live_parts()) if schema is None else self.read_schemas([schema])
+
+    def read_schemas(self, schemas: Iterable[str]) -> DataFrame:
+        """The committed rows of some schemas."""
+        return self._scan(self._live_parts(map(schema_folder, schemas)))
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows that one commit added."""
         return self._scan(commit.added)
 
+    def read_since(self, version: int) -> DataFrame:
+        """The rows that all commits after ``version`` added."""
+        return self._scan([part for each in self._log.newest_first(version) for part in each.added])
+
     def misplaced_rows(self) -> DataFrame:
         """The rows that lie in the folder of a schema other than their own."""
         folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
         rows = self.read()
         if not (self.per_schema and self._live_parts()):
             return rows.where(F.lit(False))
-        return rows.where(folder != F.concat(F.lit(f"{_FOLDER}="), _schema_partition()))
+        own = F.concat(F.lit(f"{_FOLDER}="), _schema_partition(named(self._divider)))
+        return rows.where(folder != own)
+
+    def version(self) -> int:
+        """The number of commits so far. Ask for it before reading what a write depends on."""
+        return self._log.version()
+
+    def history(self) -> Iterator[Commit]:
+        """The commits, newest first, each read only when it is asked for."""
+        return self._log.newest_first()
 
     def commits(self) -> list[Commit]:
         """Every commit so far, oldest first."""
-        names = self._records.names()
-        for name in names:
-            if name not in self._known:
-                self._known[name] = Commit(**json.loads(self._records.read_text(name)))
-        return [self._known[name] for name in names]
+        return list(self.history())[::-1]
 
     def committed(self, label: str | None) -> Commit | None:
         """The commit that carries ``label``, if there is one."""
-        if label is None:
-            return None
-        return next((commit for commit in self.commits() if commit.label == label), None)
+        return self._log.find(label)
 
     def append(
-        self, rows: DataFrame, *, label: str | None = None, expected_rows: int | None = None
+        self,
+        rows: DataFrame,
+        *,
+        label: str | None = None,
+        expected_rows: int | None = None,
+        based_on: int | None = None,
     ) -> Commit:
         """Add rows. If ``label`` is committed already, nothing happens, so retries are safe."""
-        return self.committed(label) or self.commit([self.stage(rows, expected_rows)], label=label)
+        if earlier := self.committed(label):
+            return earlier
+        with self.stage(rows, expected_rows) as write:
+            return self.commit([write], label=label, based_on=based_on)
 
-    def replace(self, rows: DataFrame, *, label: str | None = None) -> Commit:
+    def replace(self, rows: DataFrame, *, based_on: int | None = None) -> Commit:
         """Swap all rows of the table for ``rows`` in one step."""
-        return self.committed(label) or self.replace_with(self.stage(rows), label=label)
+        with self.stage(rows) as write:
+            return self._swap([write], None, None, based_on)
 
-    def replace_with(self, write: StagedWrite, *, label: str | None = None) -> Commit:
-        """Swap all rows of the table for those of a staged write."""
-        return self.commit([write], retire=self._live_parts(), label=label)
-
-    def replace_schemas(self, rows: DataFrame) -> Commit:
+    def replace_schemas(
+        self, rows: DataFrame, *, label: str | None = None, based_on: int | None = None
+    ) -> Commit:
         """Swap the rows of the schemas that occur in ``rows``, and leave the others alone."""
         if not self.per_schema:
             raise MappingError("this table is not divided into schemas")
-        write = self.stage(rows)
-        covered = [part.partition("/")[2] for part in write.parts]
-        return self.commit([write], retire=self._live_parts(covered))
+        if earlier := self.committed(label):
+            return earlier
+        with self.stage(rows) as write:
+            covered = [part.partition("/")[2] for part in write.parts]
+            return self._swap([write], covered, label, based_on)
 
     def truncate(self, schemas: Iterable[str] | None = None) -> Commit:
         """Empty some schemas, or the whole table."""
-        folders = None if schemas is None else [schema_folder(schema) for schema in schemas]
-        return self.commit([], retire=self._live_parts(folders))
+        return self._swap([], None if schemas is None else map(schema_folder, schemas), None, None)
+
+    def reserve_ids(self, count: int, above: int = 0, schema: str | None = None) -> int:
+        """The first of ``count`` consecutive ids over ``above`` that no other writer will get.
+
+        As with a database's sequence, the ids of a write that fails are not given out again.
+        """
+        sequence = CommitLog(self.spark, f"{self.path}/_ids/{schema_folder(schema or '')}")
+        while True:
+            version = sequence.version()
+            last = max(above, sequence.read(version).details["last"] if version else 0)
+            with suppress(ConflictError):
+                sequence.append(Commit([], [], 0, details={"last": last + count}), version)
+                return last + 1
 
     def paths_of(self, commit: Commit) -> list[str]:
         """The Parquet folders that one commit added."""
@@ -210,22 +249,44 @@ class TargetTable:
         retire: Sequence[str] = (),
         label: str | None = None,
         details: Mapping[str, object] | None = None,
+        based_on: int | None = None,
     ) -> Commit:
-        """Show staged writes to readers, all at once. An empty change leaves only its label."""
+        """Show staged writes to readers, all at once. An empty change leaves only its label.
+
+        If ``label`` is committed already, or on a `ConflictError`, the writes stay staged.
+        """
         added = [part for write in writes for part in write.parts]
         row_count = sum(write.row_count for write in writes)
         commit = Commit(added, list(retire), row_count, label, dict(details or {}))
-        if added or retire or label:
-            name = f"{len(self._records.names()) + 1:012d}-{unique_name()}.json"
-            self._records.publish_text(name, json.dumps(asdict(commit)))
-        for write in writes:
-            write.committed = True
-        return commit
+        if not (added or retire or label):
+            return commit
+        # After any other error the record may exist, so the files must stay.
+        recorded: Commit | None = commit
+        try:
+            recorded = self._log.append(commit, based_on)
+            return recorded
+        except ConflictError:
+            recorded = None
+            raise
+        finally:
+            for write in writes:
+                write.committed = recorded is commit
+
+    def _swap(
+        self,
+        writes: Sequence[StagedWrite],
+        schema_folders: Iterable[str] | None,
+        label: str | None,
+        based_on: int | None,
+    ) -> Commit:
+        based_on = self.version() if based_on is None else based_on
+        retire = self._live_parts(schema_folders)
+        return self.commit(writes, retire=retire, label=label, based_on=based_on)
 
     def _write(self, rows: DataFrame, path: str) -> int:
         partitions = [_FOLDER] if self.per_schema else []
         if self.per_schema:
-            rows = rows.select("*", _schema_partition())
+            rows = rows.select("*", _schema_partition(named(self._divider)))
         if self.per_schema and estimated_tasks(rows) > DIRECT_WRITE_TASKS:
             # Rebalancing gathers small schemas into few files and splits a large one among tasks.
             rows = rows.hint("rebalance", _FOLDER)
@@ -241,7 +302,7 @@ class TargetTable:
         values = []
         for column in self.columns:
             if column.name not in given:
-                default = F.lit(self._defaults.get(column.name))
+                default = F.lit(self.defaults.get(column.name))
                 values.append(default.cast(column.dataType).alias(column.name))
             elif column.name in self._computed:
                 raise MappingError(f"the table computes {column.name!r} itself")
@@ -262,9 +323,7 @@ class TargetTable:
     def _live_parts(self, schema_folders: Iterable[str] | None = None) -> list[str]:
         if schema_folders is not None and not self.per_schema:
             raise MappingError("this table is not divided into schemas")
-        commits = self.commits()
-        retired = {part for commit in commits for part in commit.retired}
-        parts = [part for commit in commits for part in commit.added if part not in retired]
+        parts = self._log.live_parts(self.version())
         if schema_folders is None:
             return parts
         wanted = set(schema_folders)
@@ -286,3 +345,25 @@ class TargetTable:
             rows = self.spark.range(0).where(F.lit(False)).select(nulls)
         self._last_scan = (list(parts), rows)
         return rows
+
+
+def commit_both(
+    first: TargetTable, first_write: StagedWrite, second: TargetTable, second_write: StagedWrite
+) -> None:
+    """Commit to two tables that have one writer, so that in the end both have their rows or neither.
+
+    If the second commit fails, the first is undone: at once, or after a crash by the next call.
+    """
+
+    def undo_lone_commit() -> None:
+        latest = next(first.history(), None)
+        if latest and str(latest.label).startswith(_PAIRED) and not second.committed(latest.label):
+            first.commit([], retire=latest.added)
+
+    undo_lone_commit()
+    label = _PAIRED + unique_name()
+    try:
+        first.commit([first_write], label=label)
+        second.commit([second_write], label=label)
+    finally:
+        undo_lone_commit()

@@ -9,11 +9,13 @@ import os
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
+from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -47,6 +49,24 @@ def publish_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
         raise
 
 
+def runs_of(
+    chunks: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[object, Iterator[pa.RecordBatch]]]:
+    """Each run of rows that share a ``key``, in pieces, so that no run is ever held whole."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            ends = pc.run_end_encode(chunk[key]).run_ends.to_pylist()
+            yield from (chunk[start:stop] for start, stop in zip([0, *ends], ends))
+
+    return groupby(pieces(), lambda piece: piece[key][0].as_py())
+
+
+def as_lines(lines: pa.Array) -> bytes:
+    """Texts in UTF-8, each followed by LF."""
+    return b"\n".join([*lines.cast(pa.large_binary()).to_numpy(zero_copy_only=False), b""])
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     local = re.sub(r"\Afile:(//)?", "", path)
     if "://" not in local:

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from bulkframe.operators.metrics import EVENT_COLUMNS, OperationLog
 from bulkframe.sources.folders import Folder, save, scratch_folder, unique_name
 from bulkframe.sources.target_table import TargetTable
 
@@ -33,6 +34,10 @@ class Workspace:
         """A target table; ``options`` are those of `TargetTable`."""
         return TargetTable(self.spark, f"{self.root}/tables/{name}", columns, **options)
 
+    def operation_log(self) -> OperationLog:
+        """The log of this folder's calls, in the table ``operation_events``."""
+        return OperationLog(self.table("operation_events", EVENT_COLUMNS))
+
     def checkpoint(self, name: str) -> str:
         """Where a stream saves its progress."""
         return f"{self.root}/checkpoints/{name}"

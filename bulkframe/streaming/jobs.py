@@ -2,21 +2,24 @@
 
 Each takes in what has arrived, unit by unit, and returns its table. Run again with the same
 ``out_dir``, after a crash or on a schedule, it continues from its saved progress. No result
-depends on how the stream is cut or ordered, and no row is ever too late.
+depends on how the stream is cut or ordered, and no row is ever too late. Keys that must not come
+twice are kept in Spark's state store, so no unit reads what earlier ones wrote. Each unit that
+inserts or looks up is one event in the table ``operation_events``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.functions import types
 from bulkframe.operators import copy_csv, metrics, routing
-from bulkframe.operators.joins import sift, skew_join
+from bulkframe.operators.joins import skew_join
 from bulkframe.operators.loads import LOADED, WriteResult
-from bulkframe.operators.lookup import Lookups
+from bulkframe.operators.lookup import Lookups, find_rows
 from bulkframe.operators.mapping import TableMapping
-from bulkframe.operators.merge import one_per_key
 from bulkframe.operators.positions import DEFAULT_BATCH_SIZE
 from bulkframe.plans.catalog import (
     BASIC_PRODUCT,
@@ -29,15 +32,17 @@ from bulkframe.plans.catalog import (
     as_keys,
     columns_with,
 )
+from bulkframe.sources.commit_log import Commit
 from bulkframe.sources.folders import gathered, save
 from bulkframe.sources.tables import read_table, table_path
 from bulkframe.sources.target_table import SCHEMA, TargetTable
 from bulkframe.sources.workspace import Workspace
-from bulkframe.streaming.units import catch_up, stream_parquet, unseen
+from bulkframe.streaming.units import catch_up, stream_parquet
 
 LEDGER_TEXT = TableMapping.of(**dict.fromkeys(LEDGER_ENTRY.names, types.TEXT))
 
 _ITEM_IDS = "item_id bigint, load_id bigint"
+_SECONDS_PER_DAY = 86_400
 
 
 def stream_import_products(
@@ -48,15 +53,16 @@ def stream_import_products(
     table = workspace.table("product", columns_with(_ITEM_IDS, SHIPPED_PRODUCT))
     null_items = workspace.table("null_items", _ITEM_IDS)
 
-    def load(unit: DataFrame, label: str) -> None:
+    def load(unit: DataFrame, label: str) -> Commit:
         _set_aside(null_items, unit.where("null_item"), label)
-        if not table.committed(label):
-            write = table.stage(unit.where(~F.col("null_item")).drop("null_item"))
-            result = WriteResult.of(write.row_count, DEFAULT_BATCH_SIZE)
-            table.commit([write], label=label, details=vars(result))
+        if earlier := table.committed(label):
+            return earlier
+        write = table.stage(unit.where(~F.col("null_item")).drop("null_item"))
+        result = WriteResult.of(write.row_count, DEFAULT_BATCH_SIZE)
+        return table.commit([write], label=label, details=vars(result))
 
     items = _arriving_items(workspace, data_dir, SHIPPED_PRODUCT)
-    catch_up(items, workspace.checkpoint("import"), load)
+    _serve(workspace, "import", items, metrics.INSERT, load)
     return table.read()
 
 
@@ -71,14 +77,14 @@ def stream_import_for_customers(
         "quarantine", columns_with(f"{_ITEM_IDS}, refusal string", BASIC_PRODUCT)
     )
 
-    def route(unit: DataFrame, label: str) -> None:
+    def route(unit: DataFrame, label: str) -> Commit:
         rows = routing.route_rows(as_items(unit), calls)
         rows = routing.refuse(rows, "null_item", F.col("null_item")).drop("null_item")
-        table.append(routing.accepted(rows), label=label)
         _set_aside(quarantine, routing.refused(rows), label)
+        return table.append(routing.accepted(rows), label=label)
 
     items = _arriving_items(workspace, data_dir, BASIC_PRODUCT)
-    catch_up(items, workspace.checkpoint("route"), route)
+    _serve(workspace, "route", items, metrics.INSERT, route)
     both = table.read().unionByName(quarantine.read(), allowMissingColumns=True)
     disposition = F.coalesce("refusal", F.lit(LOADED)).alias("disposition")
     return both.select("item_id", "load_id", disposition, SCHEMA, "sku", "price")
@@ -92,14 +98,13 @@ def stream_safe_retry(spark: SparkSession, data_dir: str, out_dir: str | None =
     mapping = PRODUCT.only("sku", "id", "price")
     table = workspace.table("product", columns_with(f"{SCHEMA} string, item_id bigint", mapping))
 
-    def insert_new(unit: DataFrame, label: str) -> None:
-        items = as_items(unit).of(calls).rows.select(table.columns.names)
-        history = stored.union(table.read().select(*BUSINESS_KEY))
-        new = unseen(one_per_key(items, BUSINESS_KEY, "item_id"), history, BUSINESS_KEY)
-        table.append(new, label=label)
+    def insert_new(unit: DataFrame, label: str) -> Commit:
+        known = find_rows(stored, unit, BUSINESS_KEY).distinct()
+        return table.append(unit.join(known, list(BUSINESS_KEY), "left_anti"), label=label)
 
     keyed = _arriving_items(workspace, data_dir, mapping).where(F.col("sku").isNotNull())
-    catch_up(keyed, workspace.checkpoint("insert_new"), insert_new)
+    items = as_items(keyed).of(calls).rows.select(table.columns.names)
+    _serve(workspace, "insert_new", items, metrics.INSERT, insert_new, once_per=BUSINESS_KEY)
     return table.read().select(*BUSINESS_KEY, "item_id", "id", "price")
 
 
@@ -113,11 +118,10 @@ def stream_filter_by_keys(
     items = _arriving_items(workspace, data_dir, mapping).drop("null_item")
     wanted = save(Lookups(catalog.keys(), ["sku"], items, workspace).key_set)
 
-    def keep_matches(unit: DataFrame, label: str) -> None:
-        matches = skew_join(unit, sift(wanted, unit, ["sku"]), "sku", "left_semi")
-        table.append(matches, label=label)
+    def keep_matches(unit: DataFrame, label: str) -> Commit:
+        return table.append(find_rows(unit, wanted, ["sku"]), label=label)
 
-    catch_up(items, workspace.checkpoint("filter"), keep_matches)
+    _serve(workspace, "filter", items, metrics.LOOKUP, keep_matches)
     return table.read()
 
 
@@ -130,17 +134,16 @@ def stream_key_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     found = workspace.table("found", columns_with(ids, PRODUCT.only("sku", "name", "price")))
     unusable = workspace.table("keys_set_aside", "key_id bigint, lookup_id bigint, refusal string")
 
-    def answer(unit: DataFrame, label: str) -> None:
-        keys = routing.route_rows(as_keys(unit), calls)
-        keys = routing.refuse(keys, "null_key", F.col("sku").isNull())
-        _set_aside(unusable, routing.refused(keys), label)
-        asked = routing.accepted(keys).drop("key_id").distinct()
-        new = unseen(asked, found.read(), ["lookup_id", "sku"])
-        matches = skew_join(new, sift(products, unit, ["sku"]), BUSINESS_KEY)
-        found.append(matches.select(found.columns.names), label=label)
+    def answer(unit: DataFrame, label: str) -> Commit:
+        _set_aside(unusable, routing.refused(unit), label)
+        matches = skew_join(routing.accepted(unit), products, BUSINESS_KEY)
+        return found.append(matches.select(found.columns.names), label=label)
 
     keys = _arriving(workspace, data_dir, "lookup_keys", "key_id", "lookup_id", "sku")
-    catch_up(keys, workspace.checkpoint("answer"), answer)
+    keys = routing.refuse(routing.route_rows(as_keys(keys), calls), "null_key", F.col("sku").isNull())
+    # A usable key counts once for its lookup, and one that is set aside once for its id.
+    keys = keys.withColumn("key_id", F.when(F.col("refusal").isNotNull(), F.col("key_id")))
+    _serve(workspace, "answer", keys, metrics.LOOKUP, answer, once_per=["lookup_id", "sku", "key_id"])
     return found.read()
 
 
@@ -151,36 +154,59 @@ def stream_copy_import(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = workspace.table("staging", columns)
     quarantine = workspace.table("quarantine", f"file_id bigint, {copy_csv.QUARANTINE_COLUMNS}")
 
-    def stage(unit: DataFrame, label: str) -> None:
-        staged = table.read().where(F.col("record_no") == 1)
-        history = staged.select("file_id").union(quarantine.read().select("file_id"))
-        new = unseen(unit.dropDuplicates(["file_id"]), history, ["file_id"])
-        records = copy_csv.split_and_spread(save(new))
-        copy_csv.import_files(records, LEDGER_TEXT, table, quarantine, label=label)
+    def stage(unit: DataFrame, label: str) -> Commit:
+        records = copy_csv.split_and_spread(unit)
+        return copy_csv.import_files(records, LEDGER_TEXT, table, quarantine, label=label)
 
     files = _arriving(workspace, data_dir, "copy_files", "file_id", "declared_rows", "content")
-    catch_up(files, workspace.checkpoint("stage"), stage)
+    _serve(workspace, "stage", files, metrics.INSERT, stage, once_per=["file_id"])
     return table.read()
 
 
 def stream_operation_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly timers and counters up to date, counting each event once and in its own hour."""
+    """Keep hourly timers and counters up to date, counting each event once and in its own hour.
+
+    The meters are stored by day, and a unit writes only the days that its events fall on.
+    """
     workspace = Workspace(spark, out_dir)
-    measured = ["finished_at", "duration_us", "row_count", "batches"]
-    tags = ["event_id", "operation", "error_class"]
-    stream = _arriving(workspace, data_dir, "operation_events", *tags, *measured)
-    counted = workspace.table("counted_events", metrics.distinct_events(stream, *measured).schema)
-    meters = workspace.table("hourly_meters", metrics.hourly_meters(counted.read()).schema)
+    needed = ["event_id", "operation", "error_class", "finished_at", "duration_us"]
+    events = _arriving(workspace, data_dir, "operation_events", *needed, "row_count", "batches")
+    meters = workspace.table("hourly_meters", metrics.hourly_meters(events).schema, divided_by="day")
+    day = F.floor(F.unix_seconds("hour_start") / _SECONDS_PER_DAY).cast("string")
 
     def count(unit: DataFrame, label: str) -> None:
-        events = unseen(metrics.distinct_events(unit, *measured), counted.read(), ["event_id"])
-        new = counted.read_commit(counted.append(events, label=label))
-        meters.replace(metrics.merge_meters(meters.read(), metrics.hourly_meters(new)), label=label)
-
-    catch_up(stream, workspace.checkpoint("count"), count)
-    return meters.read()
+        more = metrics.hourly_meters(unit)
+        touched = meters.read_schemas(row[0] for row in more.select(day).distinct().collect())
+        merged = metrics.merge_meters(touched.drop("day"), more)
+        meters.replace_schemas(merged.withColumn("day", day), label=label)
+
+    catch_up(events, workspace.checkpoint("count"), count, once_per=["event_id"])
+    return meters.read().drop("day")
+
+
+def _serve(
+    workspace: Workspace,
+    name: str,
+    stream: DataFrame,
+    operation: str,
+    handle: Callable[[DataFrame, str], Commit],
+    once_per: Sequence[str] = (),
+) -> None:
+    """`catch_up` from the checkpoint ``name``, with each unit observed as one call."""
+    log = workspace.operation_log()
+
+    def observed(unit: DataFrame, label: str) -> None:
+        with log.observe(operation) as call:
+            call.row_count = handle(unit, label).row_count
+            if operation == metrics.INSERT:
+                call.batches = WriteResult.of(call.row_count, DEFAULT_BATCH_SIZE).batches
+
+    try:
+        catch_up(stream, workspace.checkpoint(name), observed, once_per=once_per)
+    finally:
+        log.flush()
 
 
 def _set_aside(table: TargetTable, rows: DataFrame, label: str) -> None:

@@ -6,49 +6,75 @@ Spark replays a unit that did not finish. Each unit has a label that is the same
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from bulkframe.functions.columns import named
-from bulkframe.operators.joins import skew_join
-from bulkframe.operators.lookup import find_rows
-from bulkframe.sources.folders import Folder, temporary_steps
+from bulkframe.errors import VerificationError
+from bulkframe.sources.folders import Folder, save, temporary_steps
 from bulkframe.sources.workspace import Workspace
 
-UnitHandler = Callable[[DataFrame, str], None]
+UnitHandler = Callable[[DataFrame, str], object]
 
-MAX_FILES_PER_UNIT = 4096
+# A unit takes in at most this much for each core.
+UNIT_BYTES_PER_CORE = 128 * 1024 * 1024
+
+# Keys that are never forgotten belong on disk, and a unit should upload only those it adds.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
 
 
 def start_units(
-    stream: DataFrame, checkpoint: str, handle: UnitHandler, every: str | None = None
+    stream: DataFrame,
+    checkpoint: str,
+    handle: UnitHandler,
+    every: str | None = None,
+    *,
+    once_per: Sequence[str] = (),
 ) -> StreamingQuery:
     """Call ``handle(rows, label)`` for each unit, continuing from the progress in ``checkpoint``.
 
     The query ends when it has caught up, unless ``every`` gives an interval such as "1 minute".
+
+    With the key ``once_per``, only the first row of each key is handled, however late another comes.
+    The keys live in Spark's state store, so a unit looks up its own and reads no earlier output.
     """
     # The query's id lives in its checkpoint, so labels never collide with those of another stream.
     query_id: Future[str] = Future()
 
     def handle_unit(rows: DataFrame, unit: int) -> None:
         with temporary_steps():
+            if once_per:
+                # The state must advance exactly once, however often the handler reads the rows.
+                rows = save(rows)
             handle(rows, f"{query_id.result()}/{unit}")
 
+    if once_per:
+        stream = stream.dropDuplicates(list(once_per))
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_unit)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start()
+    with _state_defaults(stream.sparkSession):
+        query = writer.trigger(**trigger).start()
     query_id.set_result(str(query.id))
     return query
 
 
-def catch_up(stream: DataFrame, checkpoint: str, handle: UnitHandler) -> None:
-    """Handle all that has arrived since the last run, and return."""
-    query = start_units(stream, checkpoint, handle)
+def catch_up(
+    stream: DataFrame, checkpoint: str, handle: UnitHandler, *, once_per: Sequence[str] = ()
+) -> None:
+    """Handle all that has arrived since the last run, and return; see `start_units`."""
+    query = start_units(stream, checkpoint, handle, once_per=once_per)
     try:
         query.awaitTermination()
     finally:
@@ -61,24 +87,48 @@ def stream_parquet(
     """Some ``columns`` of a Parquet table as a stream of about ``units`` units, or more if large.
 
     A table that is a folder is watched in place, so files added later are picked up by the next
-    run. A stream cannot take a single file in parts, so that is first cut into several, once.
+    run. A stream cannot take a single file in parts, so that is first cut into several, once. A
+    later run raises `VerificationError` if that file has been written again.
     """
-    rows = workspace.spark.read.schema(columns).parquet(path)
-    if Folder(workspace.spark, path).is_file():
+    spark = workspace.spark
+    if Folder(spark, path).is_file():
+        path, total_bytes = _cut_into_files(workspace, path, columns, units)
+        if total_bytes <= units * UNIT_BYTES_PER_CORE:
+            files = len(Folder(spark, path).names())
+            reader = spark.readStream.option("maxFilesPerTrigger", -(-files // units) or 1)
+            return reader.schema(columns).parquet(path)
+    most = UNIT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    unit_bytes = min(Folder(spark, path).size() // units + 1, most)
+    return spark.readStream.option("maxBytesPerTrigger", unit_bytes).schema(columns).parquet(path)
+
+
+def _cut_into_files(
+    workspace: Workspace, path: str, columns: T.StructType, units: int
+) -> tuple[str, int]:
+    """The folder that holds a single file's rows in several files, and the file's size."""
+    file, label = Folder(workspace.spark, path), "cut into units"
+    identity = {"bytes": file.size(), "modified": file.modified()}
+    cut = workspace.table("inbox", columns).committed(label)
+    if cut is None:
+        rows = workspace.spark.read.schema(columns).parquet(path)
         inbox = workspace.table("inbox", columns, rows_per_file=rows.count() // units + 1)
-        [path] = inbox.paths_of(inbox.append(rows, label="cut into units")) or [inbox.path]
-        rows = inbox.read()
-    files_per_unit = min(math.ceil(len(rows.inputFiles()) / units) or 1, MAX_FILES_PER_UNIT)
-    reader = workspace.spark.readStream.schema(columns)
-    return reader.option("maxFilesPerTrigger", files_per_unit).parquet(path)
-
-
-def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a unit whose ``key`` is not in ``history``, however long ago it came.
-
-    A repeat may come at any time, so no watermark could expire these keys from Spark's state; the
-    tables remember them instead. The history is searched for the unit's keys, not the other way
-    around: only its key columns are read, and a history far larger than the unit is not shuffled.
-    """
-    seen = find_rows(history.select(*map(named, key)), rows, key).distinct()
-    return skew_join(rows, seen, key, "left_anti")
+        cut = inbox.commit([inbox.stage(rows)], label=label, details=identity)
+    if cut.details != identity:
+        raise VerificationError(f"{path} has changed; deliver late rows as new files of a folder")
+    inbox = workspace.table("inbox", columns)
+    [folder] = inbox.paths_of(cut) or [inbox.path]
+    return folder, identity["bytes"]
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those `STATE_SETTINGS` that it lacks. A query copies them when it starts."""
+    with _starting:
+        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

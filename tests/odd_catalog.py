@@ -6,8 +6,10 @@ nulls, look-alikes and extremes that the jobs must tell apart.
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
+from codecs import BOM_UTF8
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -26,6 +28,7 @@ ROUTES = {"ann": "shop", "Ann": "SHOP", "bob": "shop", "": "007", "cy": 'a/b="é
 TEXTS = ["", " ", "\\N", "\\.", "a,b", '"', "x\r\ny", "é", "é", "straße 😀", "plain"]
 SKUS = ["", "\\N", "A-1", "a-1", "A-1 ", *(f"S-{number}" for number in range(40))]
 PRICES = [Decimal(text) for text in ("12.50", "0.01", "99999999999999999.99", "7.00")]
+BLOCK_SIZES = [(0, 1, 1, 1), (7, 90), (4096,)]
 MAKERS = {"root": None, "": "root", "kid": "", "self": "self", "r1": "r2", "r2": "r1", "tail": "r1"}
 MAKERS |= {"lost": "absent", "d0": "kid"} | {f"d{n + 1}": f"d{n}" for n in range(20)}
 
@@ -255,6 +258,25 @@ class OddCatalog(random.Random):
             for n in range(900)
         ]
 
+    def copy_dump_blocks(self) -> list[dict]:
+        draw = random.Random(0)
+        texts = ["", "é😀", '""', '"\\N"', '"a"",\r\n""b"', '"' + f"{AN_ID},a,b,c,1.00,d\n" * 5 + '"']
+        names = [f"{AN_ID},{draw.choice(texts)},c,{text},-0.50,\\N\n" for text in texts]
+        sound = "".join(names).encode()
+        dumps = [sound, sound[:-1], b"", b"\n", sound + b"\n", sound[:-30], BOM_UTF8 + sound]
+        faults = (b',a"b,', b',a"b",', b',"a"b,', b",\r,", b",\xc3,", b",\\N,", b",", b',"\xff",')
+        dumps += [sound + sound.replace(b",c,", fault, 1) for fault in faults]
+        dumps.append(sound.replace(b"-0.50", b"0.5"))
+
+        rows = []
+        for dump_id, (sizes, dump) in enumerate(itertools.product(BLOCK_SIZES, dumps)):
+            while not rows or rows[-1]["dump_id"] != dump_id or dump:
+                size = draw.choice(sizes)
+                block_id = len(rows) * 1000 + draw.randrange(1000) - 10**6
+                rows.append({"block_id": block_id, "dump_id": dump_id, "content": dump[:size]})
+                dump = dump[size:]
+        return draw.sample(rows + rows[::9], len(rows + rows[::9]))
+
     def documents(self) -> list[dict]:
         texts = [None, *TEXTS, 'line "one"\n\n' * 3000]
         return [{"doc_id": n, "text": text, "lang": ""} for n, text in enumerate(texts)]

@@ -66,3 +66,17 @@ def test_the_paired_csv_is_sorted_and_lone_results_are_reported(spark, odd_dir,
     lone = rows_of(Workspace(spark, tmp_path).latest_report("unpaired_results"))
     assert {row[-1] for row in lone} == {"default", "runtime"}
     assert {row[:4] for row in lone}.isdisjoint(cases)
+
+
+def test_a_file_that_is_not_one_json_array_or_is_hidden_is_skipped_and_reported(spark, tmp_path):
+    sound = '[{"benchmark": "a.b", "primaryMetric": {"score": 1}}]'
+    # The broken files are made up for the test.
+    broken = [f'{sound}, "x": 1', f'{sound}, "complete": true}} junk', sound.replace("1", "NaN")]
+    broken += [f"{sound}] junk", f"{sound}, {sound}"]
+    files = {f"{n}.json": text for n, text in enumerate(broken)} | {"_hidden.json": sound}
+    (tmp_path / "in").mkdir()
+    for name, text in (files | {"sound.json": f" {sound}\n"}).items():
+        (tmp_path / "in" / name).write_text(text)
+    assert bench_reports.bench_summary_folder(spark, f"{tmp_path}/in", tmp_path).count() == 1
+    skipped = Workspace(spark, tmp_path).latest_report("skipped_files")
+    assert [Path(path).name for (path,) in rows_of(skipped, "file_id")] == sorted(files)

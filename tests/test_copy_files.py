@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from codecs import BOM_UTF8
 from pathlib import Path
 
 import pytest
@@ -14,13 +15,15 @@ from bulkframe.operators.copy_csv import QUARANTINE_COLUMNS, verify_batches
 from bulkframe.plans import copy_csv, expected_sql
 from bulkframe.plans.catalog import INSPECTION, Catalog
 from bulkframe.sources.copy_files import read_records
-from tests.helpers import assert_matches_sql, rows_of, settings, sql_rows
+from bulkframe.sources.task_files import publish_file
+from tests.helpers import assert_matches_sql, rows_of, sql_rows
 
 PAIR = TableMapping([ColumnSpec("id", types.INT, nullable=False), ColumnSpec("text", types.TEXT)])
 
 
 def exported(out: Path) -> list[bytes]:
-    return [path.read_bytes() for path in sorted((out / "files").rglob("part-*.txt"))]
+    by_name = {path.name: path.read_bytes() for path in (out / "files").rglob("*.csv")}
+    return [by_name[name] for name in sorted(by_name)]
 
 
 def test_files_in_name_order_are_exactly_the_batches(spark, odd_dir, tmp_path):
@@ -37,7 +40,9 @@ def test_the_manifest_describes_the_files(spark, data_dir, tmp_path):
     for number, content in enumerate(exported(tmp_path)):
         batch = lines[number * 300 : (number + 1) * 300]
         checksum = sum(zlib.crc32(f"{n}:{line}".encode()) for n, line in enumerate(batch, start=1))
-        expected.append((number + 1, len(batch), len(content), checksum))
+        name = f"batch-{number + 1:012d}.csv"
+        assert next(tmp_path.rglob(name)).read_bytes() == content
+        expected.append((number + 1, len(batch), len(content), checksum, name))
     assert manifest == expected
     assert sum(row[1] for row in manifest) == len(lines)
 
@@ -65,22 +70,44 @@ def test_types_that_spark_lacks_survive_a_round_trip(spark, odd_dir, tmp_path):
     assert back.exceptAll(canonical).isEmpty()
 
 
-@pytest.mark.parametrize("block_bytes", [61, 1000])
+@pytest.mark.parametrize("block_bytes", [1, 61, 10_000])
 def test_reading_in_blocks_equals_reading_whole(spark, tmp_path, monkeypatch, block_bytes):
-    monkeypatch.setattr("bulkframe.sources.copy_files.BLOCK_LINES", 7)
+    monkeypatch.setattr("bulkframe.sources.copy_files.BLOCK_BYTES", block_bytes)
     generator = random.Random(block_bytes)
     fields = ["", "plain é", "\\N", '""', '"\n"', '"a""\n\n""b,\r\n"', '"' + "long\n" * 30 + '"']
     sound = "".join(",".join(generator.choices(fields, k=2)) + "\n" for _ in range(25)).encode()
     # The broken files are made up for the test.
-    broken = [sound + b'"open', b'a"b\nc"d\n' + sound, b"a\r\n", b"\xff"]
-    for number, content in enumerate([sound, sound[:-1], b"\n\n", *broken]):
-        (tmp_path / f"{number}.csv").write_bytes(content)
+    broken = [sound + b'"open', b'a"b\nc"d\n' + sound, b"a\r\n", b"\xff", BOM_UTF8 + b'""']
+    for number, content in enumerate([sound, sound[:-1], b"\n\n", BOM_UTF8 + b"abc", *broken]):
+        (tmp_path / f"{number} é%.csv").write_bytes(content)
 
     whole = read_records(spark, str(tmp_path))
-    assert rows_of(whole.groupBy("well_formed").count()) == [(False, 4), (True, 52)]
-    expected = rows_of(whole)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
-        assert rows_of(read_records(spark, str(tmp_path), whole_file_bytes=0)) == expected
+    assert rows_of(whole.groupBy("well_formed").count()) == [(False, 5), (True, 53)]
+    assert (BOM_UTF8.decode() + "abc",) in rows_of(whole, "record")
+    assert rows_of(read_records(spark, str(tmp_path), whole_file_bytes=0)) == rows_of(whole)
+
+
+def test_files_that_spark_would_pass_over_are_never_lost_silently(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    for name in ("_b.csv", "march/.c.csv", "_april/d.csv", "_SUCCESS", "march/_SUCCESS"):
+        (inbox / name).parent.mkdir(exist_ok=True)
+        (inbox / name).write_text("1,a\n")
+    copy_csv.copy_import_folder(spark, str(inbox), tmp_path / "out")
+    quarantine = Workspace(spark, tmp_path / "out").table("quarantine", "file_id string, verdict string")
+    refused = [(path.partition("/inbox/")[2], why) for path, why in rows_of(quarantine.read())]
+    assert refused == [(name, "hidden_name") for name in ("_april", "_b.csv", "march/.c.csv")]
+    with pytest.raises(PySparkException, match="hides the file"):
+        read_copy_csv(spark, str(inbox), PAIR).collect()
+
+
+def test_a_file_that_a_task_writes_appears_whole_or_not_at_all(tmp_path):
+    with pytest.raises(ConnectionError), publish_file(str(tmp_path), "a.csv") as lost:
+        lost.write(b"half")
+        with publish_file(f"file:{tmp_path}", "a.csv") as retried:
+            retried.write(b"whole")
+            assert not (tmp_path / "a.csv").exists()
+        raise ConnectionError
+    assert [(path.name, path.read_bytes()) for path in tmp_path.iterdir()] == [("a.csv", b"whole")]
 
 
 # The broken files are made up for the test.

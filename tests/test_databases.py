@@ -12,12 +12,22 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from bulkframe import Database, TableMapping, TableName, WriteResult, copy_into, types
+from bulkframe import (
+    Database,
+    TableMapping,
+    TableName,
+    VerificationError,
+    WriteResult,
+    copy_into,
+    types,
+)
 from bulkframe.plans import expected_sql
+from bulkframe.plans.catalog import SHIPPED_PRODUCT, columns_with
 from bulkframe.plans.copy_csv import copy_batch_payloads
-from bulkframe.plans.database import database_copy_load
+from bulkframe.plans.database import database_copy_load, database_staged_lookup
 from bulkframe.sources.jdbc import open_database
 from tests.helpers import assert_matches_sql, rows_of, sql_rows
+from tests.odd_catalog import write_tables
 
 ENTRIES = TableName('Order "x"', "Sales Space")
 
@@ -77,6 +87,42 @@ def test_a_staged_lookup_matches_text_exactly_and_keeps_repeated_rows(spark, dat
     assert found == [(1, "a", moment), (1, "a", moment), (2, "", moment), (2, "a ", moment)]
 
 
+def test_staging_takes_the_types_of_the_target(spark, database, monkeypatch):
+    table, staged_types, write = TableName("codes", "Sales Space"), [], database._write
+    database.execute('CREATE TABLE "Sales Space"."codes" ("code" CHAR(3), "price" DECIMAL(5, 1))')
+    columns = """(SELECT CAST(COLUMNDATATYPE AS VARCHAR(99)) AS KIND
+                  FROM SYS.SYSCOLUMNS JOIN SYS.SYSTABLES ON REFERENCEID = TABLEID
+                  WHERE CAST(TABLENAME AS VARCHAR(99)) LIKE 'staging%') c"""
+
+    def note_types(*arguments):
+        staged_types.append([kind for (kind,) in rows_of(spark.read.jdbc(database.url, columns))])
+        write(*arguments)
+
+    monkeypatch.setattr(database, "_write", note_types)
+    rows = spark.sql("SELECT 'abc' AS code, 1.50 AS price")
+    database.insert(rows, table)
+    assert database.find(table, rows.schema, rows.select("code"), ["code"]).count() == 1
+    assert staged_types == [["CHAR(3)", "DECIMAL(5,1)", "INTEGER"], ["CHAR(3)", "INTEGER"]]
+
+
+def test_each_customer_looks_up_in_the_table_of_its_own_schema(spark, database, tmp_path):
+    routes = {"ann": "shop", "Ann": "SHOP"}
+    for row_id, schema in enumerate([*routes.values(), "public"]):
+        table = TableName("product", schema)
+        database.create_table(table, columns_with("row_id bigint", SHIPPED_PRODUCT), key=["sku"])
+        database.insert(spark.sql(f"SELECT {row_id} AS row_id, explode(array('a', 'b')) AS sku"), table)
+    customers = ["ann", "Ann", None, "unlisted", "ann"]
+    keys = [(0, "a"), (0, "a"), (0, "A"), (1, "b"), (2, "a"), (3, "a"), (4, "a"), (4, None)]
+    data_dir = write_tables(
+        tmp_path,
+        tenant_routes=[{"customer": name, "target_schema": own} for name, own in routes.items()],
+        lookup_calls=[{"lookup_id": n, "customer": name} for n, name in enumerate(customers)],
+        lookup_keys=[{"key_id": n, "lookup_id": k[0], "sku": k[1]} for n, k in enumerate(keys)],
+    )
+    found = [row[:3] + row[4:5] for row in rows_of(database_staged_lookup(spark, data_dir, database.url))]
+    assert found == [(0, 0, "shop", "a"), (1, 1, "SHOP", "b"), (2, 2, "public", "a")]
+
+
 def stand_in_server(file: Path, miscounts: str | None = None):
     """Connections with psycopg's interface that keep each COPY, as sent, in an SQLite file.
 
@@ -97,8 +143,7 @@ def stand_in_server(file: Path, miscounts: str | None = None):
             return nullcontext(self)
 
         def execute(self, statement, parameters=()):
-            self.rowcount = self.store.execute(statement.replace("%s", "?"), parameters).rowcount
-            return self
+            return self.store.execute(statement.replace("%s", "?"), parameters)
 
         @contextmanager
         def copy(self, statement):
@@ -149,3 +194,26 @@ def test_every_batch_reaches_its_schema_once_though_the_first_run_fails(spark, o
         f'COPY {odd_schema} ("id", "sku", "category", "name", "price", "shipping_city")'
         r" FROM STDIN WITH (FORMAT csv, NULL E'\\N', ENCODING 'UTF8')"
     ) in statements
+
+
+@pytest.mark.parametrize(
+    ("late", "error"),
+    [
+        ({"item_id": 99, "product": {"sku": "appended"}}, None),
+        ({"item_id": 15, "product": {"sku": "between"}}, "batch 1/2 was stored, but has changed"),
+        ({"item_id": 99, "product": None}, "is gone"),
+    ],
+)
+def test_a_rerun_with_late_rows_stores_what_it_reports_or_fails(spark, tmp_path, late, error):
+    file, calls = tmp_path / "server.db", [{"load_id": 1, "batch_size": 2}]
+    items = [{"item_id": 10 * n, "load_id": 1, "product": {"sku": f"{n}"}} for n in range(4)]
+
+    def run(name: str, feed: list[dict]) -> list[tuple]:
+        data_dir = write_tables(tmp_path / name, load_calls=calls, product_feed=feed)
+        return rows_of(database_copy_load(spark, data_dir, stand_in_server(file), tmp_path))
+
+    assert run("first", items) == [(1, "public", 4, 2)]
+    with pytest.raises(VerificationError, match=error) if error else nullcontext():
+        assert run("second", [*items, late | {"load_id": 1}]) == [(1, "public", 5, 3)]
+    sent = "".join(payload for (payload,) in ask(file, "SELECT payload FROM copies"))
+    assert sent.count("\n") == (4 if error else 5)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from bulkframe import TargetTable, VerificationError, Workspace, WriteResult
+from bulkframe.operators import merge, metrics
 from bulkframe.operators.resume import Progress, resume_load
 from bulkframe.operators.serial import blocked_loads
 from bulkframe.plans import audits, expected_sql, imports, maintenance
@@ -121,6 +122,16 @@ def test_a_crash_before_a_commit_loses_only_that_step(spark, tmp_path, monkeypat
     assert rows_of(reopened().read()) == [(n, n + 1, n // 2 + 1, 1 + (n > 1)) for n in range(7)]
 
 
+def test_rows_that_come_between_attempts_are_stored_or_stop_the_load(spark, tmp_path):
+    table = TargetTable(spark, str(tmp_path), "id long, position long, batch_no long, attempt int")
+    rows = spark.range(1, 9, 2)
+    resume_load(rows, table, "id", batch_size=2, commits=2, stop_after=1)
+    with pytest.raises(VerificationError, match="expected 2, counted 3"):
+        resume_load(rows.union(spark.range(2, 3)), table, "id", batch_size=2)
+    assert resume_load(rows.union(spark.range(4, 5)), table, "id", batch_size=2) == WriteResult(3, 2)
+    assert rows_of(table.read(), "id") == list(zip([1, 3, 4, 5, 7]))
+
+
 def test_generated_ids_are_new_and_given_ids_are_kept(spark, data_dir, tmp_path):
     expected = sql_rows(
         """SELECT record_id, upload_id, if(id <> 0, 'assigned', 'generated') AS policy,
@@ -203,6 +214,24 @@ def test_an_upsert_without_items_calls_every_stored_row_unchanged(spark, tmp_pat
     assert_matches_sql(job(spark, data_dir), expected_sql(job), data_dir)
 
 
+def test_an_upsert_updates_every_row_of_a_key_and_rewrites_no_other_schema(spark, tmp_path):
+    columns = "target_schema string, sku string, price int"
+    table = TargetTable(spark, str(tmp_path), f"{columns}, change_kind string", per_schema=True)
+    table.append(spark.createDataFrame([("a", "x", 1), ("a", "x", 2), ("b", "x", 1)], columns))
+    files = table.read("b").inputFiles()
+    items = [("a", "x", 9, 1), ("a", "x", 2, 2), ("b", "x", 1, 3), ("c", "x", None, 4)]
+    rows = spark.createDataFrame(items, f"{columns}, sent int")
+    for _ in range(2):
+        merge.upsert(table, rows, ["target_schema", "sku"], "sent", ["price"])
+    assert (table.version(), table.read("b").inputFiles()) == (2, files)
+    assert rows_of(table.read().drop("sku")) == [
+        ("a", 2, "unchanged"),
+        ("a", 2, "updated"),
+        ("b", 1, None),
+        ("c", None, "inserted"),
+    ]
+
+
 def test_the_isolation_gate_catches_a_leak_and_cleans_up(spark, odd_dir, tmp_path, monkeypatch):
     append = TargetTable.append
 
@@ -219,7 +248,7 @@ def test_the_isolation_gate_catches_a_leak_and_cleans_up(spark, odd_dir, tmp_pat
 
 def test_the_whole_service_records_one_event_for_each_call(spark, odd_dir, tmp_path, capsys):
     found = maintenance.import_then_lookup(spark, odd_dir, tmp_path).count()
-    events = Workspace(spark, tmp_path).latest_report("operation_events")
+    events = Workspace(spark, tmp_path).operation_log().table.read()
     calls = """SELECT 'insert', load_id FROM load_calls
                UNION ALL SELECT 'lookup', lookup_id FROM lookup_calls"""
     assert rows_of(events, "operation", "call_id") == sorted(sql_rows(calls, odd_dir))
@@ -227,4 +256,31 @@ def test_the_whole_service_records_one_event_for_each_call(spark, odd_dir, tmp_p
     imported = stored(spark, tmp_path, "origin").count(("imported",))
     totals = rows_of(events.groupBy("operation").sum("row_count"))
     assert totals == [("insert", imported), ("lookup", found)]
+    timed = metrics.timers(events).agg(F.sum("calls"), F.min("max_us") > 0).first()
+    assert timed == (events.count(), True)
     assert f"inserted {imported} rows" in capsys.readouterr().out
+
+
+def test_the_event_log_equals_running_each_call_by_hand(spark, data_dir, tmp_path):
+    held = Counter(sql_rows("SELECT target_schema, sku FROM products", data_dir))
+    items, expected = by_load("product", data_dir), []
+    calls = """SELECT {}, CASE WHEN customer IS NULL THEN 'public' ELSE target_schema END
+               FROM {} LEFT JOIN tenant_routes USING (customer)"""
+    loads = calls.format("load_id, coalesce(batch_size, 1000), rolled_back", "load_calls")
+    for load, size, rolled_back, schema in sql_rows(loads, data_dir):
+        if schema is None or size < 1 or None in items[load]:
+            expected.append(("insert", load, "error", None, None))
+        else:
+            held.update((schema, item["sku"]) for item in items[load] if not rolled_back)
+            expected.append(("insert", load, "success", len(items[load]), -(-len(items[load]) // size)))
+    skus = dict(sql_rows("SELECT lookup_id, list(sku) FROM lookup_keys GROUP BY 1", data_dir))
+    for lookup, schema in sql_rows(calls.format("lookup_id", "lookup_calls"), data_dir):
+        keys = set(skus.get(lookup, []))
+        found = None if schema is None or None in keys else sum(held[schema, sku] for sku in keys)
+        expected.append(("lookup", lookup, "error" if found is None else "success", found, None))
+
+    events = rows_of(maintenance.operation_event_log(spark, data_dir, tmp_path))
+    assert sorted(event[1:6] for event in events) == sorted(expected)
+    assert len({event_id for event_id, *_, at, took in events if at and took > 0}) == len(expected)
+    timers = Workspace(spark, tmp_path).latest_report("timers")
+    assert sum(calls for (calls,) in rows_of(timers, "calls")) == len(expected)

@@ -15,6 +15,7 @@ from bulkframe import (
     Reference,
     TableMapping,
     derive_mapping,
+    guarded,
     python_converter,
     types,
 )
@@ -124,9 +125,9 @@ def test_a_reference_must_point_at_the_primary_key():
         Reference(primary_key=("id",), joined_on=("name",))
 
 
-def test_a_generated_id_must_be_an_integer_and_needs_another_column():
-    with pytest.raises(MappingError, match="integer"):
-        TableMapping([ColumnSpec("id", types.UUID)], id_column="id")
+def test_a_generated_id_must_be_mapped_and_needs_another_column():
+    with pytest.raises(MappingError, match="no column"):
+        TableMapping([ColumnSpec("id", types.UUID)], id_column="other")
     with pytest.raises(MappingError, match="at least one column"):
         TableMapping([ColumnSpec("id", types.BIGINT)], id_column="id").without_id()
 
@@ -169,11 +170,20 @@ def test_null_bypasses_converters_of_both_kinds(spark):
     assert rows_of(mapping.project(names)) == [(None, None, 1), ("STRASSE", 1, 1)]
 
 
-def test_a_failing_converter_keeps_its_cause_and_hides_the_value(spark):
-    number = ColumnSpec("number", types.INT, "text", convert=python_converter(int, types.INT))
+@pytest.mark.parametrize(
+    ("convert", "cause"),
+    [
+        (python_converter(int, types.INT), "int failed, caused by ValueError"),
+        (guarded(lambda text: text.try_cast("int"), "no integer"), "failed, caused by no integer"),
+    ],
+)
+def test_a_failing_converter_keeps_its_cause_and_hides_the_value(spark, convert, cause):
+    mapping = TableMapping([ColumnSpec("number", types.INT, "text", convert=convert)])
+    sound = spark.createDataFrame([("12",), (None,)], "text string")
+    assert rows_of(mapping.project(sound)) == [(None,), (12,)]
     texts = spark.createDataFrame([("12",), ("not-for-the-log",)], "text string")
-    with pytest.raises(PySparkException, match="int failed, caused by ValueError") as error:
-        TableMapping([number]).project(texts).collect()
+    with pytest.raises(PySparkException, match=f"column 'number': converter {cause}") as error:
+        mapping.project(texts).collect()
     assert "not-for-the-log" not in str(error.value)
 
 

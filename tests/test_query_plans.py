@@ -7,7 +7,8 @@ import re
 import pytest
 
 from bulkframe.operators.loads import judge_loads
-from bulkframe.plans import audits, copy_csv, encodings, lookups, mappings
+from bulkframe.operators.lookup import find_rows
+from bulkframe.plans import audits, copy_csv, encodings, imports, lookups, mappings
 from bulkframe.plans.catalog import BASIC_PRODUCT, Catalog
 from tests.helpers import final_plan, settings
 
@@ -58,3 +59,27 @@ def test_looking_for_null_items_reads_one_narrow_field(spark, odd_dir):
 def test_nothing_is_broadcast_or_paired_off_when_no_side_is_small(spark, odd_dir, job):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not re.search("Broadcast|Cartesian", final_plan(job(spark, odd_dir)))
+
+
+def planned_at_scale(spark, rows) -> str:
+    """The first physical plan, before any reuse, if no side is small enough to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_judging_loads_by_every_constraint_scans_the_feed_three_times(spark, odd_dir):
+    catalog = Catalog(spark, odd_dir)
+    rules = catalog.constraints(), catalog.table("products")
+    verdicts = judge_loads(catalog.load_routes(), catalog.items(), imports.CHECKED_PRODUCT, *rules)
+    plan = planned_at_scale(spark, verdicts)
+    assert len(re.findall("FileScan.*product_feed", plan)) == 3
+    assert plan.count("Exchange") <= 13
+    assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize(("hot_keys", "shuffles"), [(False, 2), (True, 3)])
+def test_a_lookup_shuffles_each_side_once_unless_keys_must_fold(spark, odd_dir, hot_keys, shuffles):
+    target, keys = map(Catalog(spark, odd_dir).table, ("products", "lookup_keys"))
+    found = find_rows(target, keys, ["sku"], hot_keys=hot_keys)
+    assert planned_at_scale(spark, found).count("Exchange") == shuffles
+    assert found.count() == target.join(keys.select("sku").distinct(), "sku").count()

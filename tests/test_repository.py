@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import threading
+import traceback
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -10,6 +14,7 @@ from pyspark.sql import functions as F
 from bulkframe import (
     BulkRepository,
     ColumnSpec,
+    ConversionError,
     ForeignKey,
     InputError,
     MappingError,
@@ -29,6 +34,7 @@ from bulkframe import (
 from bulkframe.operators import lookup, metrics
 from bulkframe.sources.tables import SCHEMAS
 from tests.helpers import rows_of
+from tests.odd_catalog import AN_ID
 
 MAPPING = TableMapping.of(id=types.BIGINT, value=types.TEXT)
 NAME = TableName("entry")
@@ -235,7 +241,7 @@ def test_keys_take_the_types_of_the_target(spark):
     keys = spark.createDataFrame([(1, "12.5"), (2, "12.495"), (3, "ten")], "sent int, text string")
     key = {"price": F.col("text")}
     assert rows_of(find_by_keys(target, keys.where("sent < 3"), key)) == [(Decimal("12.50"),)]
-    assert refusal(find_by_keys, target, keys, key, order="sent") == ("null_key", "price", 3)
+    assert refusal(find_by_keys, target, keys, key, order="sent") == ("wrong_type", "price", 3)
 
 
 def test_a_null_component_is_named_without_its_key(entries):
@@ -252,3 +258,108 @@ def test_a_key_list_finds_what_staged_keys_find(entries):
     assert lookup.find_listed(target, "id", [0, 0, 99]).count() == 1
     assert lookup.find_listed(target, "value", []).count() == 0
     assert refusal(lookup.find_listed, target, "value", ["a", None]) == ("null_key", "value", 2)
+
+
+@pytest.mark.parametrize(
+    ("stored", "same", "misfit"),
+    [
+        ("1L", "1.0D", "1.9D"),
+        ("1L", "'1'", "'1.9'"),
+        ("1Y", "1.00", "257.00"),
+        ("true", "1", "2"),
+        ("DATE'2025-03-01'", "TIMESTAMP'2025-03-01'", "TIMESTAMP'2025-03-01 10:00'"),
+        ("DATE'2025-03-01'", "'2025-03-01'", "'2025-03-01 10:00'"),
+    ],
+)
+def test_a_key_that_would_lose_something_finds_no_other_row(spark, stored, same, misfit):
+    target, fitting, lossy = (spark.sql(f"SELECT {each} AS k") for each in (stored, same, misfit))
+    assert find_by_keys(target, fitting, ["k"]).count() == 1
+    assert refusal(find_by_keys, target, lossy, ["k"]) == ("wrong_type", "k", None)
+
+
+def test_keys_that_cannot_be_null_or_misfits_are_not_read_to_check_them(spark):
+    unread = spark.range(3).where(F.raise_error(F.col("id").cast("string")).isNull())
+    assert find_by_keys(spark.range(3), unread, ["id"]).columns == ["id"]
+
+
+def test_declared_types_hold_on_insert_and_lookup(table, entries):
+    columns = [ColumnSpec("id", types.BIGINT, nullable=False), ColumnSpec("value", types.UUID)]
+    repository = BulkRepository(table, TableMapping(columns), NAME, constraints=[Unique("value")])
+    assert refusal(repository.insert, entries((None, AN_ID))) == ("23502", "id", None)
+    repository.insert(entries((1, AN_ID.upper())))
+    assert refusal(repository.insert, entries((2, AN_ID))) == ("23505", "value", None)
+    assert rows_of(repository.find(entries((0, AN_ID.title())), ["value"]), "value") == [(AN_ID,)]
+
+
+@pytest.mark.parametrize(("autocommit", "kept"), [(False, 0), (True, 4)])
+def test_the_failed_batch_is_named_and_autocommit_keeps_those_before(table, entries, autocommit, kept):
+    repository = BulkRepository(table, MAPPING, NAME, constraints=[Unique("id")])
+    items = entries(*((n, "v") for n in (0, 1, 2, 3, 4, 1, 6)))
+    with pytest.raises(InputError, match="at position 6, batch 3"):
+        repository.insert(items, order="sent", batch_size=2, autocommit=autocommit)
+    assert rows_of(table.read(), "id") == list(zip(range(kept)))
+
+
+def test_an_id_of_any_type_can_be_left_to_the_target(spark, tmp_path):
+    items = spark.createDataFrame([(None, 1), (None, 2)], "id string, n int")
+
+    def insert(kind, **options) -> set[str]:
+        columns = [ColumnSpec("id", kind, nullable=False), ColumnSpec("n", types.INT)]
+        table = TargetTable(spark, f"{tmp_path}/{kind.may_need_quotes}", items.schema, **options)
+        BulkRepository(table, TableMapping(columns, id_column="id"), NAME).insert(items)
+        return {row.id for row in table.read().collect()}
+
+    assert [bool(re.fullmatch(types.UUID_PATTERN, each)) for each in insert(types.UUID)] == [True] * 2
+    with pytest.raises(MappingError, match="no default"):
+        insert(types.TEXT)
+    own = insert(types.TEXT, defaults={"id": F.concat(F.lit("own-"), F.uuid())})
+    assert [each[:4] for each in own] == ["own-"] * 2
+
+
+def test_a_plain_converter_that_fails_shows_its_column_and_cause_only(table, entries):
+    number = ColumnSpec("id", types.BIGINT, "value", convert=lambda text: text.cast("bigint"))
+    items = entries((1, "not-for-the-log"))
+    with pytest.raises(ConversionError, match="'id': converter failed.*CAST_INVALID_INPUT") as raised:
+        BulkRepository(table, TableMapping([number]), NAME).insert(items)
+    assert "not-for-the-log" not in "".join(traceback.format_exception(raised.value))
+
+
+@pytest.mark.parametrize(("second", "stored"), [("cd", 4), ("bc", 2)], ids=["apart", "overlapping"])
+def test_two_writers_that_both_pass_the_check_keep_keys_and_ids_unique(
+    table, entries, tmp_path, monkeypatch, second, stored
+):
+    mapping = TableMapping(MAPPING.columns, id_column="id")
+    repository = BulkRepository(table, mapping, NAME, constraints=[Unique("value")])
+    stage, both_checked = table.stage, threading.Barrier(2, timeout=120)
+
+    def stage_together(rows):
+        both_checked.wait()
+        return stage(rows)
+
+    monkeypatch.setattr(table, "stage", stage_together)
+    with ThreadPoolExecutor(2) as pool:
+        loads = (entries(*((None, value) for value in values)) for values in ("ab", second))
+        calls = [pool.submit(repository.insert, items) for items in loads]
+    faults = [call.exception().fault for call in calls if call.exception()]
+    ids, values = zip(*rows_of(table.read(), "id", "value"))
+    assert len(ids) == len(set(ids)) == len(set(values)) == stored
+    assert faults == ["23505"] * (stored == 2)
+    assert len(list((tmp_path / "entry" / "data").iterdir())) == stored // 2
+
+
+def test_a_transaction_that_was_overtaken_is_checked_again(table, entries):
+    repository = BulkRepository(table, MAPPING, NAME, constraints=[Unique("id")])
+    with pytest.raises(InputError, match="23505"), repository.transaction() as transaction:
+        transaction.insert(entries((1, "slow")), target=SOUTH)
+        transaction.insert(entries((1, "slow")), target=NORTH)
+        repository.insert(entries((1, "quick")), target=NORTH)
+    assert rows_of(table.read()) == [("north", 1, "quick")]
+
+
+def test_events_are_written_unasked_and_a_broken_log_fails_no_call(spark, tmp_path, monkeypatch):
+    log = OperationLog(TargetTable(spark, str(tmp_path), metrics.EVENT_COLUMNS), flush_every=2)
+    for broken in (False, True, False):
+        with monkeypatch.context() as patch, log.observe(metrics.LOOKUP):
+            if broken:
+                patch.setattr(log.table, "append", None)
+    assert log.table.read().count() == 3

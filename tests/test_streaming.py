@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from bulkframe import TargetTable, Workspace
+from bulkframe import TargetTable, VerificationError, Workspace
+from bulkframe.operators import metrics
 from bulkframe.plans import expected_sql
 from bulkframe.streaming import jobs
 from tests.helpers import assert_matches_sql, rows_of, sql_rows
@@ -52,6 +53,8 @@ def test_each_unit_records_its_rows_and_batches(spark, sample_dir, tmp_path):
     assert len(units) == 3
     assert sum(unit["affected_rows"] for unit in units) == stored
     assert all(unit["batches"] == -(-unit["affected_rows"] // 1000) for unit in units)
+    counters = metrics.counters(workspace.operation_log().table.read())
+    assert rows_of(counters, "operation", "successful_calls", "total_rows") == [("insert", 3, stored)]
     nulls = sql_rows("SELECT item_id FROM product_feed WHERE product IS NULL", sample_dir)
     assert rows_of(workspace.table("null_items", "item_id long").read()) == sorted(nulls)
 
@@ -64,7 +67,7 @@ def test_a_crash_just_after_a_write_loses_and_doubles_nothing(
 
     def commit_then_crash(table, writes, **options):
         done = commit(table, writes, **options)
-        if done.label.endswith("/1"):
+        if str(done.label).endswith("/1"):
             raise ConnectionError
         return done
 
@@ -85,3 +88,20 @@ def test_a_later_run_takes_in_the_files_that_came_since(spark, odd_dir, tmp_path
         pq.write_table(part, folder / f"{number}.parquet")
         result = job(spark, str(data), tmp_path / "out")
     assert_complete(job, result, odd_dir)
+
+
+def test_a_single_file_that_changed_is_refused_rather_than_overlooked(spark, odd_dir, tmp_path):
+    rows = pq.read_table(Path(odd_dir) / "product_feed.parquet")
+    pq.write_table(rows[:-5], tmp_path / "product_feed.parquet")
+    jobs.stream_import_products(spark, str(tmp_path), tmp_path / "out")
+    pq.write_table(rows, tmp_path / "product_feed.parquet")
+    with pytest.raises(VerificationError, match="has changed"):
+        jobs.stream_import_products(spark, str(tmp_path), tmp_path / "out")
+
+
+def test_no_unit_reads_what_earlier_units_wrote(spark, odd_dir, tmp_path, monkeypatch):
+    read, reads = TargetTable.read, []
+    monkeypatch.setattr(TargetTable, "read", lambda table: reads.append(table.path) or read(table))
+    jobs.stream_safe_retry(spark, odd_dir, tmp_path)
+    assert reads == [f"{tmp_path}/tables/product"]
+    assert list((tmp_path / "checkpoints").rglob("*.changelog"))

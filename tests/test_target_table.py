@@ -11,9 +11,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from bulkframe import BulkError, MappingError, TargetTable, VerificationError, Workspace
+from bulkframe import (
+    BulkError,
+    ConflictError,
+    MappingError,
+    TargetTable,
+    VerificationError,
+    Workspace,
+)
 from bulkframe.sources.folders import save, shared_folder, temporary_steps
-from bulkframe.sources.target_table import schema_folder
+from bulkframe.sources.target_table import commit_both, schema_folder
 from tests.helpers import rows_of, settings
 
 ODD_SCHEMAS = [
@@ -93,6 +100,32 @@ def test_appends_may_run_side_by_side(spark, table):
     assert table.read().count() == 40
 
 
+def test_a_replacement_never_undoes_a_commit_that_it_has_not_seen(spark, table, tmp_path):
+    version, doubled = table.version(), table.read().select((F.col("id") * 2).alias("id"))
+    table.append(spark.range(1, 2))
+    with pytest.raises(ConflictError):
+        table.replace(doubled.union(spark.range(1)), based_on=version)
+    assert rows_of(table.read()) == [(1,)]
+    assert len(list((tmp_path / "data").iterdir())) == 1
+
+
+def test_a_crash_between_two_paired_commits_doubles_nothing(spark, tmp_path, monkeypatch):
+    first, second = (TargetTable(spark, f"{tmp_path}/{name}", "id bigint") for name in "ab")
+    commit = first.commit
+
+    def commit_and_die(*arguments, **options):
+        commit(*arguments, **options)
+        patch.setattr(first, "commit", None)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(first, "commit", commit_and_die)
+        commit_both(first, first.stage(spark.range(1)), second, second.stage(spark.range(1)))
+    assert (first.read().count(), second.read().count()) == (1, 0)
+    commit_both(first, first.stage(spark.range(1)), second, second.stage(spark.range(1)))
+    assert (first.read().count(), second.read().count()) == (1, 1)
+
+
 def test_a_table_can_be_replaced_by_what_is_read_from_it(spark, table):
     first = table.append(spark.range(3))
     table.replace(table.read().select((F.col("id") * 2).alias("id")))
