@@ -6,16 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
-from bulkframe.registry import jobs
+from bulkframe.registry import MODULES, jobs
 from bulkframe.session import build_session
 from bulkframe.sources.folders import temporary_steps
 from bulkframe.sources.workspace import Workspace
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
     """List the jobs, or run one and write what it returns to the report ``result``."""
-    known = jobs()
+    known = jobs(modules)
     options = vars(_parser(known).parse_args(arguments))
     if options.pop("command") == "list":
         for name, job in known.items():

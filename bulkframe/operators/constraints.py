@@ -85,8 +85,8 @@ def violations(
     rule. A row that was sent twice may be listed twice. Unique keys are also checked against
     ``stored``: within the schema that ``calls`` gives each call, if ``stored`` has schemas.
 
-    With ``earliest_only``, just the first two rows of a call that share a key are judged by it. That
-    finds every call's first fault, and saves joining the bad keys back to all rows.
+    With ``earliest_only``, just the first two rows of a call that share a key are judged by it.
+    That finds every call's first fault, and saves joining the bad keys back to all rows.
     """
     row_rules = {n: each.broken for n, each in enumerate(constraints) if isinstance(each, RowRule)}
     key_rules = {n: each for n, each in enumerate(constraints) if n not in row_rules}
@@ -175,7 +175,9 @@ class _StackedKeys:
         """Keys are judged once for each call, and only the bad ones are joined back to the rows."""
         call, order = self._feed.call, F.col(self._feed.order)
         key = [call, "rule", "_key"]
-        uses = self._used.groupBy(key).agg(F.min(order).alias("_first"), F.count("*").alias("_uses"))
+        uses = self._used.groupBy(key).agg(
+            F.min(order).alias("_first"), F.count("*").alias("_uses")
+        )
         judged, bad = self._judge(uses)
         faulty = judged.where(bad | self._is_unique & (F.col("_uses") > 1))
         holders = faulty.select(*key, F.when(~bad, F.col("_first")).alias("_holder"))
@@ -189,7 +191,7 @@ class _StackedKeys:
         )
 
     def _judge(self, uses: DataFrame) -> tuple[DataFrame, Column]:
-        """The uses, and whether their key is a unique one that is stored or a foreign one that is not."""
+        """The uses, and whether each is of a stored unique key or an unknown foreign key."""
         if self._known is None:
             return uses, F.lit(False)
         known = self._known.withColumn("_known", F.lit(True))

@@ -39,7 +39,8 @@ def split_blocks(blocks: DataFrame) -> DataFrame:
         F.concat_ws("", in_order).alias("record"), F.bool_or("ended").alias("ended")
     )
     record = F.col("record")
-    joined = save(joined.withColumn("sound", F.is_valid_utf8(record) & framing.is_well_formed(record)))
+    sound = F.is_valid_utf8(record) & framing.is_well_formed(record)
+    joined = save(joined.withColumn("sound", sound))
     malformed = save(broken.union(joined.where(~F.col("sound")).select("file_id")).distinct())
 
     # Nothing after the last LF is no record. If it is all there is, it stands for an empty file.
@@ -57,7 +58,7 @@ def split_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def _block_starts(texts: DataFrame) -> DataFrame:
-    """Whether each block ``starts_inside`` and ``ends_inside`` quotes, and the records ``before``."""
+    """Whether each block starts and ends inside quotes, and the records ``before`` it."""
     text, odd = F.col("text"), F.col("odd")
     counts = save(
         texts.withColumn("odd", framing.quote_count(text) % 2)
@@ -93,7 +94,8 @@ def _fragments(blocks: DataFrame) -> DataFrame:
     )
 
     first, last = F.col("place") == 0, F.col("place") == F.col("count") - 1
-    added_before, added_after = (first & starts_inside).cast("int"), (last & ends_inside).cast("int")
+    added_before = (first & starts_inside).cast("int")
+    added_after = (last & ends_inside).cast("int")
     part = F.encode("part", _BYTEWISE)
     own = part.substr(added_before + 1, F.length(part) - added_before - added_after).cast("string")
     return parts.select(

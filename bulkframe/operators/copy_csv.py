@@ -123,8 +123,8 @@ def audit_files(records: DataFrame, mapping: TableMapping, *, check_values: bool
     """One ``verdict`` for each file, however often it was delivered.
 
     It is the first that applies of ``hidden_name``, ``malformed``, ``wrong_field_count``,
-    ``count_mismatch`` (if the files have ``declared_rows``), the problem of the first bad field, and
-    ``ok``.
+    ``count_mismatch`` (if the files have ``declared_rows``), the problem of the first bad field,
+    and ``ok``.
     """
     declared = F.col("declared_rows") if "declared_rows" in records.columns else F.lit(None)
     record_no = F.col("record_no")

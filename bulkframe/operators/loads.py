@@ -139,10 +139,10 @@ def insert_loads(
     """Judge every call, append what it leaves to ``table``, and return the report ``loads``.
 
     The table gets the call and order ids too, if it has columns for them. Nothing is committed
-    unless the rows stored number exactly those reported. The rows of a call whose ``rolled_back`` is
-    true are written out of sight like all others, and then given up. With ``stored`` rows to check
-    against, a commit by another writer meanwhile raises `ConflictError`. With ``log``, each call is
-    recorded as a metric event.
+    unless the rows stored number exactly those reported. The rows of a call whose ``rolled_back``
+    is true are written out of sight like all others, and then given up. With ``stored`` rows to
+    check against, a commit by another writer meanwhile raises `ConflictError`. With ``log``, each
+    call is recorded as a metric event.
     """
     started, version = metrics.clock(), None if stored is None else table.version()
     with mapping.hiding_values(feed.rows, feed.item):
@@ -157,8 +157,9 @@ def insert_loads(
 
         lasting = verdicts
         if "rolled_back" in calls.columns:
-            undone, lasting = verdicts.where("rolled_back"), verdicts.where("rolled_back IS NOT TRUE")
+            undone = verdicts.where("rolled_back")
             table.stage(rows_of(undone), rows_kept(undone)).rollback()
+            lasting = verdicts.where("rolled_back IS NOT TRUE")
         table.append(rows_of(lasting), expected_rows=rows_kept(lasting), based_on=version)
     if log:
         error = F.nullif("outcome", F.lit(OK))

@@ -131,7 +131,8 @@ class TableMapping:
         """Around an action on mapped ``rows``: turn a converter's error into `ConversionError`.
 
         Spark's own errors quote the value and name no column. So after a failure, each column with
-        an accessor or converter that is not a `SafeConverter` is computed alone, to see which it was.
+        an accessor or converter that is not a `SafeConverter` is computed alone, to see which it
+        was.
         """
         try:
             yield

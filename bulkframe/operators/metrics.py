@@ -61,8 +61,8 @@ class OperationLog:
     """Records one event for each call, in a table that has some or all of `EVENT_COLUMNS`.
 
     Events of single calls are written once ``flush_every`` have gathered, and by `flush`. A failure
-    to write events is logged and never changes the result of a call; while it lasts, only the latest
-    100,000 events are kept.
+    to write events is logged and never changes the result of a call; while it lasts, only the
+    latest 100,000 events are kept.
     """
 
     def __init__(self, table: TargetTable, flush_every: int = 1000):
@@ -91,12 +91,12 @@ class OperationLog:
         and, for inserts, its batches. The events are built and written by tasks.
         """
         with _never_failing(), temporary_steps():
-            shared = {name: F.lit(value) for name, value in self._timing(operation, started).items()}
+            timing = self._timing(operation, started)
             names = ("call_id", "error_class", "row_count", "batches")
             events = number_rows(calls.toDF(*names[: len(calls.columns)]), "call_id")
             fault = F.col("error_class")
             events = events.withColumns({
-                **shared,
+                **{name: F.lit(value) for name, value in timing.items()},
                 "event_id": F.col("position") + (self.table.reserve_ids(calls.count()) - 1),
                 "outcome": _outcome(),
                 "sql_state": F.when(matches(fault, "[0-9]+"), fault),
@@ -108,7 +108,8 @@ class OperationLog:
         """Append the events of single calls that are not written yet, in one write."""
         with self._lock, _never_failing():
             if self._pending:
-                events = pa.Table.from_pylist(list(self._pending), to_arrow_schema(self.table.columns))
+                columns = to_arrow_schema(self.table.columns)
+                events = pa.Table.from_pylist(list(self._pending), columns)
                 self.table.append(self.table.spark.createDataFrame(events).coalesce(1))
                 self._pending.clear()
 

@@ -70,8 +70,8 @@ def import_parents_then_children(
 ) -> DataFrame:
     """Store products and their tags in two tables, linked by generated ids; return both, joined.
 
-    A bulk insert neither cascades nor returns ids. So the parents go first, and their ids are looked
-    up by schema and sku. Both tables get their rows or neither does.
+    A bulk insert neither cascades nor returns ids. So the parents go first, and their ids are
+    looked up by schema and sku. Both tables get their rows or neither does.
     """
     workspace = Workspace(spark, out_dir)
     columns = f"{SCHEMA} string, sku string, parent_id string, item_id bigint, name string"
@@ -83,10 +83,11 @@ def import_parents_then_children(
     with temporary_steps():
         products = save(one_per_key(items, BUSINESS_KEY, "item_id"))
         with parents.stage(products.drop("tags")) as new_parents:
-            tagged = products.select(*BUSINESS_KEY, "tags").join(new_parents.rows, list(BUSINESS_KEY))
+            tagged = products.join(new_parents.rows, list(BUSINESS_KEY))
             tags = tagged.select("parent_id", F.posexplode("tags").alias("tag_no", "tag"))
             [expected] = products.agg(total(F.array_size("tags"))).first()
-            with children.stage(tags.withColumn("tag_no", F.col("tag_no") + 1), expected) as new_tags:
+            from_one = tags.withColumn("tag_no", F.col("tag_no") + 1)
+            with children.stage(from_one, expected) as new_tags:
                 orphans = new_tags.rows.join(new_parents.rows, "parent_id", "left_anti")
                 verify_count("tags without their product", 0, orphans.count())
                 commit_both(parents, new_parents, children, new_tags)
@@ -104,7 +105,8 @@ def _write(repository: BulkRepository, offers: DataFrame, turn: Lock, writer: in
     own, attempts = offers.where(F.col("writer") == writer), []
     for attempt in count(1):
         with turn if attempts else nullcontext():
-            pending = save(own.join(repository.table.read(), "sku", "left_anti")) if attempts else own
+            stored = repository.table.read()
+            pending = save(own.join(stored, "sku", "left_anti")) if attempts else own
             try:
                 result = repository.insert(pending, order="item_id")
                 break

@@ -83,8 +83,9 @@ class BulkRepository:
         """Store all the items, which are the rows or their struct column ``item``, or none.
 
         Raises `InputError` for the first null item, misfit value or broken constraint, and for a
-        mix of assigned and generated ids. With ``autocommit``, which needs an ``order``, the batches
-        before the failed one are stored all the same. Without items, the table is not touched.
+        mix of assigned and generated ids. With ``autocommit``, which needs an ``order``, the
+        batches before the failed one are stored all the same. Without items, the table is not
+        touched.
 
         An insert with a ``label`` is safe to repeat: once that label is committed, it stores
         nothing and reports the earlier result. This is how the unit of a stream is inserted.
@@ -199,7 +200,8 @@ class BulkRepository:
             if generated and not lookup.find_rows(newer, write.rows, [id_column]).isEmpty():
                 raise ConflictError("another writer has assigned an id that this insert generated")
 
-        self._finish([_Insert(write, version, recheck if unique_keys or generated else None)], label)
+        contested = bool(unique_keys) or generated
+        self._finish([_Insert(write, version, recheck if contested else None)], label)
         return write.row_count
 
     def _finish(self, inserts: Sequence[_Insert], label: str | None = None) -> None:
@@ -252,7 +254,8 @@ class BulkRepository:
         reserve = partial(self.table.reserve_ids, told_apart.count(), schema=schema)
         numbered = ids.generate_ids(told_apart, name, _ORDER, stored.select(named(name)), reserve)
         overflow = F.raise_error(f"the ids of column {name!r} are used up")
-        return numbered.withColumn(name, F.coalesce(named(name).try_cast(kind.spark_type), overflow))
+        narrowed = F.coalesce(named(name).try_cast(kind.spark_type), overflow)
+        return numbered.withColumn(name, narrowed)
 
 
 def find_by_keys(

@@ -80,8 +80,8 @@ def read_records(
     """The records of one file or of all below a folder, with each file's path as its ``file_id``.
 
     A file of up to ``whole_file_bytes`` is parsed in one piece, with no shuffle. A larger one is
-    read in blocks by many tasks at once, with the same result. A file that Spark would pass over for
-    its name gets a row whose ``well_formed`` is null.
+    read in blocks by many tasks at once, with the same result. A file that Spark would pass over
+    for its name gets a row whose ``well_formed`` is null.
     """
     file_id, size = F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size")
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)

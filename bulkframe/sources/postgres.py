@@ -109,10 +109,11 @@ def copy_batches(
     ``batch`` are the id columns of a batch, whose lines go in the order of ``position``. Each batch
     is one transaction, which is undone, failing the job, unless the server counts all its rows.
 
-    The transaction also leaves a receipt with the batch's size and digest in the table `RECEIPTS`. A
-    batch that has one is not sent again, by a repeated task or a later call with the same ``run``.
-    A later call first compares the batches with the receipts. If one has changed or is gone, it
-    raises `VerificationError` and sends nothing, so the rows reported are always the rows stored.
+    The transaction also leaves a receipt with the batch's size and digest in the table `RECEIPTS`.
+    A batch that has one is not sent again, by a repeated task or a later call with the same
+    ``run``. A later call first compares the batches with the receipts. If one has changed or is
+    gone, it raises `VerificationError` and sends nothing, so the rows reported are always the rows
+    stored.
 
     Batches are sent side by side, in no order. The result has ``batch``, ``target_schema``,
     ``row_count`` and ``skipped``.

@@ -350,7 +350,7 @@ class TargetTable:
 def commit_both(
     first: TargetTable, first_write: StagedWrite, second: TargetTable, second_write: StagedWrite
 ) -> None:
-    """Commit to two tables that have one writer, so that in the end both have their rows or neither.
+    """Commit to two tables with one writer, so that in the end both have their rows or neither.
 
     If the second commit fails, the first is undone: at once, or after a crash by the next call.
     """

@@ -140,10 +140,12 @@ def stream_key_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
         return found.append(matches.select(found.columns.names), label=label)
 
     keys = _arriving(workspace, data_dir, "lookup_keys", "key_id", "lookup_id", "sku")
-    keys = routing.refuse(routing.route_rows(as_keys(keys), calls), "null_key", F.col("sku").isNull())
+    keys = routing.route_rows(as_keys(keys), calls)
+    keys = routing.refuse(keys, "null_key", F.col("sku").isNull())
     # A usable key counts once for its lookup, and one that is set aside once for its id.
     keys = keys.withColumn("key_id", F.when(F.col("refusal").isNotNull(), F.col("key_id")))
-    _serve(workspace, "answer", keys, metrics.LOOKUP, answer, once_per=["lookup_id", "sku", "key_id"])
+    identity = ["lookup_id", "sku", "key_id"]
+    _serve(workspace, "answer", keys, metrics.LOOKUP, answer, once_per=identity)
     return found.read()
 
 
@@ -173,7 +175,8 @@ def stream_operation_metrics(
     workspace = Workspace(spark, out_dir)
     needed = ["event_id", "operation", "error_class", "finished_at", "duration_us"]
     events = _arriving(workspace, data_dir, "operation_events", *needed, "row_count", "batches")
-    meters = workspace.table("hourly_meters", metrics.hourly_meters(events).schema, divided_by="day")
+    columns = metrics.hourly_meters(events).schema
+    meters = workspace.table("hourly_meters", columns, divided_by="day")
     day = F.floor(F.unix_seconds("hour_start") / _SECONDS_PER_DAY).cast("string")
 
     def count(unit: DataFrame, label: str) -> None:

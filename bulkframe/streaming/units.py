@@ -47,8 +47,9 @@ def start_units(
 
     The query ends when it has caught up, unless ``every`` gives an interval such as "1 minute".
 
-    With the key ``once_per``, only the first row of each key is handled, however late another comes.
-    The keys live in Spark's state store, so a unit looks up its own and reads no earlier output.
+    With the key ``once_per``, only the first row of each key is handled, however late another
+    comes. The keys live in Spark's state store, so a unit looks up its own and reads no earlier
+    output.
     """
     # The query's id lives in its checkpoint, so labels never collide with those of another stream.
     query_id: Future[str] = Future()

@@ -260,7 +260,8 @@ class OddCatalog(random.Random):
 
     def copy_dump_blocks(self) -> list[dict]:
         draw = random.Random(0)
-        texts = ["", "é😀", '""', '"\\N"', '"a"",\r\n""b"', '"' + f"{AN_ID},a,b,c,1.00,d\n" * 5 + '"']
+        look_alikes = f"{AN_ID},a,b,c,1.00,d\n" * 5
+        texts = ["", "é😀", '""', '"\\N"', '"a"",\r\n""b"', f'"{look_alikes}"']
         names = [f"{AN_ID},{draw.choice(texts)},c,{text},-0.50,\\N\n" for text in texts]
         sound = "".join(names).encode()
         dumps = [sound, sound[:-1], b"", b"\n", sound + b"\n", sound[:-30], BOM_UTF8 + sound]

@@ -19,7 +19,8 @@ def adding(part: object, label: str | None = None) -> Commit:
 
 def test_writers_that_race_each_get_a_number_and_a_label_commits_once(spark, tmp_path):
     def append(number: int) -> Commit:
-        return CommitLog(spark, str(tmp_path)).append(adding(number, "once" if number % 2 else None))
+        label = "once" if number % 2 else None
+        return CommitLog(spark, str(tmp_path)).append(adding(number, label))
 
     with ThreadPoolExecutor(8) as pool:
         results = list(pool.map(append, range(16)))

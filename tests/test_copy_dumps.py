@@ -10,7 +10,6 @@ from decimal import Decimal
 import pytest
 
 from bulkframe import Workspace, types
-from bulkframe.operators.copy_csv import QUARANTINE_COLUMNS
 from bulkframe.plans.copy_csv import copy_import_dump, copy_import_dump_file
 from tests.helpers import rows_of, sql_rows
 
@@ -51,7 +50,7 @@ def test_each_dump_is_imported_whole_or_refused_with_a_reason(spark, data_dir, t
     parsed = {dump_id: products_of(dump) for dump_id, dump in dumps_in(data_dir).items()}
     expected = [(dump_id, *row) for dump_id, rows in sorted(parsed.items()) for row in rows or []]
     assert rows_of(copy_import_dump(spark, data_dir, tmp_path)) == expected
-    quarantine = Workspace(spark, tmp_path).table("quarantine", f"file_id long, {QUARANTINE_COLUMNS}")
+    quarantine = Workspace(spark, tmp_path).table("quarantine", "file_id long, verdict string")
     refused = sorted((dump_id,) for dump_id, rows in parsed.items() if rows is None)
     assert rows_of(quarantine.read().dropna(subset=["verdict"]), "file_id") == refused
 

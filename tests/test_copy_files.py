@@ -92,8 +92,8 @@ def test_files_that_spark_would_pass_over_are_never_lost_silently(spark, tmp_pat
     for name in ("_b.csv", "march/.c.csv", "_april/d.csv", "_SUCCESS", "march/_SUCCESS"):
         (inbox / name).parent.mkdir(exist_ok=True)
         (inbox / name).write_text("1,a\n")
-    copy_csv.copy_import_folder(spark, str(inbox), tmp_path / "out")
-    quarantine = Workspace(spark, tmp_path / "out").table("quarantine", "file_id string, verdict string")
+    copy_csv.copy_import_folder(spark, str(inbox), tmp_path)
+    quarantine = Workspace(spark, tmp_path).table("quarantine", "file_id string, verdict string")
     refused = [(path.partition("/inbox/")[2], why) for path, why in rows_of(quarantine.read())]
     assert refused == [(name, "hidden_name") for name in ("_april", "_b.csv", "march/.c.csv")]
     with pytest.raises(PySparkException, match="hides the file"):

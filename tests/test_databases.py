@@ -110,7 +110,8 @@ def test_each_customer_looks_up_in_the_table_of_its_own_schema(spark, database,
     for row_id, schema in enumerate([*routes.values(), "public"]):
         table = TableName("product", schema)
         database.create_table(table, columns_with("row_id bigint", SHIPPED_PRODUCT), key=["sku"])
-        database.insert(spark.sql(f"SELECT {row_id} AS row_id, explode(array('a', 'b')) AS sku"), table)
+        products = spark.sql(f"SELECT {row_id} AS row_id, explode(array('a', 'b')) AS sku")
+        database.insert(products, table)
     customers = ["ann", "Ann", None, "unlisted", "ann"]
     keys = [(0, "a"), (0, "a"), (0, "A"), (1, "b"), (2, "a"), (3, "a"), (4, "a"), (4, None)]
     data_dir = write_tables(
@@ -119,7 +120,8 @@ def test_each_customer_looks_up_in_the_table_of_its_own_schema(spark, database,
         lookup_calls=[{"lookup_id": n, "customer": name} for n, name in enumerate(customers)],
         lookup_keys=[{"key_id": n, "lookup_id": k[0], "sku": k[1]} for n, k in enumerate(keys)],
     )
-    found = [row[:3] + row[4:5] for row in rows_of(database_staged_lookup(spark, data_dir, database.url))]
+    answers = database_staged_lookup(spark, data_dir, database.url)
+    found = rows_of(answers, "lookup_id", "row_id", "target_schema", "sku")
     assert found == [(0, 0, "shop", "a"), (1, 1, "SHOP", "b"), (2, 2, "public", "a")]
 
 

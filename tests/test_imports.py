@@ -128,7 +128,8 @@ def test_rows_that_come_between_attempts_are_stored_or_stop_the_load(spark, tmp_
     resume_load(rows, table, "id", batch_size=2, commits=2, stop_after=1)
     with pytest.raises(VerificationError, match="expected 2, counted 3"):
         resume_load(rows.union(spark.range(2, 3)), table, "id", batch_size=2)
-    assert resume_load(rows.union(spark.range(4, 5)), table, "id", batch_size=2) == WriteResult(3, 2)
+    with_later_row = rows.union(spark.range(4, 5))
+    assert resume_load(with_later_row, table, "id", batch_size=2) == WriteResult(3, 2)
     assert rows_of(table.read(), "id") == list(zip([1, 3, 4, 5, 7]))
 
 
@@ -272,7 +273,8 @@ def test_the_event_log_equals_running_each_call_by_hand(spark, data_dir, tmp_pat
             expected.append(("insert", load, "error", None, None))
         else:
             held.update((schema, item["sku"]) for item in items[load] if not rolled_back)
-            expected.append(("insert", load, "success", len(items[load]), -(-len(items[load]) // size)))
+            rows = len(items[load])
+            expected.append(("insert", load, "success", rows, -(-rows // size)))
     skus = dict(sql_rows("SELECT lookup_id, list(sku) FROM lookup_keys GROUP BY 1", data_dir))
     for lookup, schema in sql_rows(calls.format("lookup_id", "lookup_calls"), data_dir):
         keys = set(skus.get(lookup, []))

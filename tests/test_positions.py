@@ -41,7 +41,8 @@ def test_positions_are_those_of_a_full_sort(spark, scattered, monkeypatch, windo
 @pytest.mark.parametrize("window_rows", [positions.WINDOW_ROWS, 4])
 def test_different_rows_that_share_an_id_all_survive(spark, monkeypatch, window_rows):
     monkeypatch.setattr(positions, "WINDOW_ROWS", window_rows)
-    given = [(1, None, 1.0), (1, "a", -0.0), (1, "a", 0.0), (1, "a", 0.0), (1, "b", None), (2, "", 1.0)]
+    given = [(1, None, 1.0), (1, "a", -0.0), (1, "a", 0.0), (1, "a", 0.0), (1, "b", None)]
+    given += [(2, "", 1.0)]
     rows = spark.createDataFrame(given[::-1], "id int, text string, number double")
     numbered = rows_of(positions.number_rows(rows, "id"), "position", "id", "text", "number")
     assert repr(numbered) == repr([(place, *row) for place, row in enumerate(given, start=1)])

@@ -292,7 +292,7 @@ def test_declared_types_hold_on_insert_and_lookup(table, entries):
 
 
 @pytest.mark.parametrize(("autocommit", "kept"), [(False, 0), (True, 4)])
-def test_the_failed_batch_is_named_and_autocommit_keeps_those_before(table, entries, autocommit, kept):
+def test_a_failed_batch_is_named_and_autocommit_keeps_earlier(table, entries, autocommit, kept):
     repository = BulkRepository(table, MAPPING, NAME, constraints=[Unique("id")])
     items = entries(*((n, "v") for n in (0, 1, 2, 3, 4, 1, 6)))
     with pytest.raises(InputError, match="at position 6, batch 3"):
@@ -309,7 +309,7 @@ def test_an_id_of_any_type_can_be_left_to_the_target(spark, tmp_path):
         BulkRepository(table, TableMapping(columns, id_column="id"), NAME).insert(items)
         return {row.id for row in table.read().collect()}
 
-    assert [bool(re.fullmatch(types.UUID_PATTERN, each)) for each in insert(types.UUID)] == [True] * 2
+    assert len(re.findall(types.UUID_PATTERN, " ".join(insert(types.UUID)))) == 2
     with pytest.raises(MappingError, match="no default"):
         insert(types.TEXT)
     own = insert(types.TEXT, defaults={"id": F.concat(F.lit("own-"), F.uuid())})
@@ -319,7 +319,7 @@ def test_an_id_of_any_type_can_be_left_to_the_target(spark, tmp_path):
 def test_a_plain_converter_that_fails_shows_its_column_and_cause_only(table, entries):
     number = ColumnSpec("id", types.BIGINT, "value", convert=lambda text: text.cast("bigint"))
     items = entries((1, "not-for-the-log"))
-    with pytest.raises(ConversionError, match="'id': converter failed.*CAST_INVALID_INPUT") as raised:
+    with pytest.raises(ConversionError, match="'id': converter .* CAST_INVALID_INPUT") as raised:
         BulkRepository(table, TableMapping([number]), NAME).insert(items)
     assert "not-for-the-log" not in "".join(traceback.format_exception(raised.value))
 

@@ -54,7 +54,7 @@ def test_each_unit_records_its_rows_and_batches(spark, sample_dir, tmp_path):
     assert sum(unit["affected_rows"] for unit in units) == stored
     assert all(unit["batches"] == -(-unit["affected_rows"] // 1000) for unit in units)
     counters = metrics.counters(workspace.operation_log().table.read())
-    assert rows_of(counters, "operation", "successful_calls", "total_rows") == [("insert", 3, stored)]
+    assert [row[:3] for row in rows_of(counters)] == [("insert", 3, stored)]
     nulls = sql_rows("SELECT item_id FROM product_feed WHERE product IS NULL", sample_dir)
     assert rows_of(workspace.table("null_items", "item_id long").read()) == sorted(nulls)
 
