@@ -136,7 +136,7 @@ class _Stock:
 
 
 def _dominated(items: Sequence[int], room: int, others: int) -> bool:
-    """Whether one of the ``others`` could be added, or take the place of some items for the better."""
+    """Whether one of the ``others`` could be added, or would better replace some items."""
     single = several = 0
     for size in items:
         several |= (single | several) << size

@@ -86,7 +86,7 @@ def fit_language_model(
     max_rows: int = 8000,
     max_bytes: int = 2**25,
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text``, on at most ``max_rows`` whole documents of ``max_bytes`` in all.
+    """Learn ``lang`` from ``text``, on at most ``max_rows`` whole documents and ``max_bytes``.
 
     The languages get equal parts of that sample and of the ``landmarks``. Documents without a
     language or a letter teach nothing; with none left, the model knows no language.
@@ -114,8 +114,8 @@ def fit_language_model(
     rows = rows.sort_by("doc_id")
     languages, classes = np.unique(rows["label"].to_pylist(), return_inverse=True)
     with_marks = rows["kernel"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    basis = shared / _norms(marks).T
-    coefficients = _nystrom_ridge(basis.T @ basis, with_marks, np.eye(len(languages))[classes], ridge)
+    basis, targets = shared / _norms(marks).T, np.eye(len(languages))[classes]
+    coefficients = _nystrom_ridge(basis.T @ basis, with_marks, targets, ridge)
     weights = np.zeros((marks.shape[1], len(languages)), np.float32)
     weights[used] = basis @ coefficients.astype(np.float32)
     return LanguageModel(languages.tolist(), weights, spectrum)
@@ -124,9 +124,9 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, and as ``score`` that language's regression value, held from 0 to 1.
 
-    Only the text is read. One that is null or has no letter is ``und`` with the score 0, as is every
-    text under a model without languages. A tie goes to the language that sorts first. Rows stay as
-    they are, repeated ones too, and columns with these two names are replaced.
+    Only the text is read. One that is null or has no letter is ``und`` with the score 0, as is
+    every text under a model without languages. A tie goes to the language that sorts first. Rows
+    stay as they are, repeated ones too, and columns with these two names are replaced.
     """
     predict = text_udf(model.predict, "lang_pred string, score double", max_rows=_TEXTS_PER_PRODUCT)
     prediction = predict(whole_text())

@@ -1,14 +1,13 @@
 """Find known licences by the digests of canonical texts.
 
-Two copies of a licence differ in case, punctuation, line wrapping, copyright lines and spelling. The
-canonical form removes all of that, so one hash join finds them, and a changed word finds nothing.
-A whole document is looked up, and so is each of its paragraphs and lines, where notices stand.
+Two copies of a licence differ in case, punctuation, line wrapping, copyright lines and spelling.
+The canonical form removes all of that, so one hash join finds them, and a changed word finds
+nothing. A whole document is looked up, and so is each of its paragraphs and lines, where notices
+stand.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from bulkframe.sources.folders import save
 
 # Spellings that the SPDX matching guidelines treat as one word, and the form that is kept.
 EQUIVALENT_SPELLINGS = {
+    "&": "and",
     "acknowledgement": "acknowledgment",
     "analogue": "analog",
     "analyse": "analyze",
@@ -25,7 +25,6 @@ EQUIVALENT_SPELLINGS = {
     "authorisation": "authorization",
     "authorised": "authorized",
     "catalogue": "catalog",
-    "copyright owner": "copyright holder",
     "favour": "favor",
     "fulfilment": "fulfillment",
     "https": "http",
@@ -38,6 +37,8 @@ EQUIVALENT_SPELLINGS = {
     "utilisation": "utilization",
     "whilst": "while",
 }
+_OWNER = r"(copyright[^\p{L}\p{N}]++)owner"
+_HOLDER = "$1holder"
 
 # Up to this many digests, some 20 MB, are sent to every task. More are joined by a shuffle.
 BROADCAST_DIGESTS = 100_000
@@ -53,31 +54,32 @@ _COPYRIGHT_LINES = (
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Look each document up among the ``known`` texts, which have ``license_id`` and ``text``.
 
-    Returns ``doc_id``, ``canonical_sha256`` (of the whole text), ``license_ids`` (sorted, each once)
-    and ``matches``: each ``license_id`` with the ``scope`` in which it was found, which is
+    Returns ``doc_id``, ``canonical_sha256`` (of the whole text), ``license_ids`` (sorted, each
+    once) and ``matches``: each ``license_id`` with the ``scope`` in which it was found, which is
     ``document``, ``paragraph`` or ``line``.
 
     A null or empty text has the digest of nothing and matches nothing. A text that several licences
-    share gives them all. Repeated rows give one row, and a null ``doc_id`` is passed through.
+    share gives them all. Repeated rows give one row, and a row without ``doc_id`` gives none.
     """
     digests = save(
-        known.select("license_id", _squeezed(_canonical_lines(whole_text())).alias("unit"))
+        known.select("license_id", _canonical_lines(whole_text()).alias("unit"))
         .where((F.col("unit") != "") & F.col("license_id").isNotNull())
-        .select(F.sha2("unit", 256).alias("digest"), "license_id")
+        .select(_digest(F.col("unit")), "license_id")
         .distinct()
     )
-    units = _units(docs)
+    units = _units(docs.where(F.col("doc_id").isNotNull()))
     if digests.count() <= BROADCAST_DIGESTS:
         found = units.join(F.broadcast(digests), "digest", "left")
     else:
         found = skew_join(units, digests, "digest", "left")
 
-    matched = F.col("license_id").isNotNull()
+    matched, whole = F.col("license_id").isNotNull(), F.col("scope") == "document"
     matches = F.collect_set(F.when(matched, F.struct("license_id", "scope")))
     return (
-        found.where(matched | (F.col("scope") == "document"))
-        .groupBy("doc_id", "canonical_sha256")
+        found.where(matched | whole)
+        .groupBy("doc_id")
         .agg(
+            F.max(F.when(whole, F.col("digest"))).alias("canonical_sha256"),
             F.sort_array(F.collect_set("license_id")).alias("license_ids"),
             F.sort_array(matches).alias("matches"),
         )
@@ -85,48 +87,39 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def read_licence_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Known texts from a folder of files such as ``Apache-2.0.txt``, each named after its licence."""
+    """Known texts from a folder of files named after their licences, as ``Apache-2.0.txt``."""
     files = spark.read.text(folder, wholetext=True)
     name = F.regexp_replace("_metadata.file_name", r"\.txt\z", "")
     return files.select(name.alias("license_id"), F.col("value").alias("text"))
 
 
 def _canonical_lines(text: Column) -> Column:
-    """Lower case, without copyright lines, and nothing but letters, digits and line breaks."""
-    unsigned = F.regexp_replace(F.lower(text), _COPYRIGHT_LINES, "")
-    spelt_out = F.replace(unsigned, F.lit("&"), F.lit("and"))
-    return F.regexp_replace(F.replace(spelt_out, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
+    """Lower case, without copyright lines, respelt, and only letters, digits and line breaks."""
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINES, ""), _OWNER, _HOLDER)
+    for variant, usual in EQUIVALENT_SPELLINGS.items():
+        text = F.replace(text, F.lit(variant), F.lit(usual))
+    # Spaces go first, since a plain replacement is much faster than as many matches.
+    bare = F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
+    return F.btrim(bare, F.lit("\n"))
 
 
-def _squeezed(lines: Column) -> Column:
-    """Canonical lines as one run, respelt only now since a line may break within a phrase."""
-    run = F.replace(lines, F.lit("\n"))
-    spellings = [(a.replace(" ", ""), b.replace(" ", "")) for a, b in EQUIVALENT_SPELLINGS.items()]
-    return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), spellings, run)
+def _digest(lines: Column) -> Column:
+    return F.sha2(F.replace(lines, F.lit("\n")), 256).alias("digest")
 
 
 def _units(docs: DataFrame) -> DataFrame:
-    """The ``digest`` of each document, paragraph and line, in the widest ``scope`` that it fills."""
-    lines, unit, scope = F.col("lines"), F.col("unit"), F.col("scope")
-
-    def with_parts(text: Column, separator: str) -> Column:
-        parts = F.when(text.contains(separator), F.split(text, f"{separator}+")).otherwise(F.array())
-        return F.posexplode_outer(F.array_prepend(parts, text)).alias("place", "part")
-
-    def descend(units: DataFrame, parts: Column, name: str) -> DataFrame:
-        split = units.select("doc_id", "canonical_sha256", "scope", parts)
-        narrower = F.when(F.col("place") == 0, scope).otherwise(name).alias("scope")
-        return split.select("doc_id", "canonical_sha256", narrower, F.col("part").alias("unit"))
-
-    texts = docs.select("doc_id", F.btrim(_canonical_lines(whole_text()), F.lit("\n")).alias("lines"))
-    whole = texts.select(
-        "doc_id",
-        F.sha2(_squeezed(lines), 256).alias("canonical_sha256"),
-        F.lit("document").alias("scope"),
-        lines.alias("unit"),
-    )
-    paragraphs = descend(whole, with_parts(unit, "\n\n"), "paragraph")
-    # A document of several paragraphs has its digest already, and its lines come from them.
-    units = descend(paragraphs, with_parts(F.when(~unit.contains("\n\n"), unit), "\n"), "line")
-    digest = F.when(scope == "document", F.col("canonical_sha256"))
-    return units.withColumn("digest", digest.otherwise(F.sha2(_squeezed(unit), 256))).drop("unit")
+    """The ``digest`` of each document, paragraph and line, in the widest ``scope`` it fills."""
+    unit = F.col("unit")
+    whole = docs.withColumns({"scope": F.lit("document"), "unit": _canonical_lines(whole_text())})
+    paragraphs = _with_parts(whole, unit, "\n\n", "paragraph")
+    # The lines of a document with several paragraphs come from those paragraphs.
+    lines = _with_parts(paragraphs, F.when(~unit.contains("\n\n"), unit), "\n", "line")
+    return lines.select("doc_id", "scope", _digest(unit))
+
+
+def _with_parts(units: DataFrame, text: Column, separator: str, scope: str) -> DataFrame:
+    """The units, and with the new ``scope`` the parts of each ``text`` that has several."""
+    parts = F.when(text.contains(separator), F.split(text, f"{separator}+")).otherwise(F.array())
+    both = F.posexplode_outer(F.array_prepend(parts, F.col("unit"))).alias("place", "unit")
+    own_scope = F.when(F.col("place") == 0, F.col("scope")).otherwise(scope)
+    return units.select("doc_id", "scope", both).select("doc_id", own_scope.alias("scope"), "unit")

@@ -1,8 +1,8 @@
 """Mix sources by temperature, and realise the weights as budgeted permutations of blocks.
 
-A source with the share ``p`` of all tokens gets a weight in proportion to ``p ** exponent``: 1 keeps
-the natural mix and 0 makes all sources equal. A lower exponent raises both the entropy of the mix
-and how often the smallest source must be repeated, so either bound can be met by bisection.
+A source with the share ``p`` of all tokens gets a weight in proportion to ``p ** exponent``: 1
+keeps the natural mix and 0 makes all sources equal. A lower exponent raises both the entropy of the
+mix and how often the smallest source must be repeated, so either bound can be met by bisection.
 
 Each source is hashed into blocks of about equal size. Every epoch goes through a source's blocks in
 a fresh pseudo-random order until its part of the budget is spent. Only blocks are ever sorted in a
@@ -58,10 +58,10 @@ class MixTarget:
 class Mix:
     """A solved mix.
 
-    ``sources`` has ``source``, ``source_tokens``, ``weight`` and ``quota`` (its part of the budget).
-    ``draws`` has a row for each use of a document: ``doc_id``, ``source``, ``n_tokens``, ``weight``,
-    ``epoch`` (from 0), ``block`` and ``progress``. Read by ``progress``, which runs from 0 to 1,
-    any stretch of the draws holds the sources in their weights.
+    ``sources`` has ``source``, ``source_tokens``, ``weight`` and ``quota`` (its part of the
+    budget). ``draws`` has a row for each use of a document: ``doc_id``, ``source``, ``n_tokens``,
+    ``weight``, ``epoch`` (from 0), ``block`` and ``progress``. Read by ``progress``, which runs
+    from 0 to 1, any stretch of the draws holds the sources in their weights.
     """
 
     exponent: float
@@ -90,7 +90,7 @@ def mix_sources(
     if tokens is None:
         tokens = F.regexp_count(whole_text(), F.lit(WORD)) + 1
     size = F.greatest(tokens.cast("bigint"), F.lit(1)).alias("n_tokens")
-    sized = save(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "source", size).distinct())
+    sized = save(docs.dropna(subset=["doc_id"]).select("doc_id", "source", size).distinct())
     # Joins match no null, so sources go by a name that tells null from every text.
     sized = sized.withColumn("name", F.to_json(F.array("source")))
     totals = save(sized.groupBy("name", "source").agg(F.sum("n_tokens").alias("source_tokens")))
@@ -122,14 +122,14 @@ def _solve(sizes: np.ndarray, sources: np.ndarray, target: MixTarget) -> tuple[f
     wanted = target.entropy_bits
     if wanted is None:
         wanted = entropy(1.0) + target.evenness * (math.log2(sources.sum()) - entropy(1.0))
-    exponent = _bisect(lambda trial: entropy(trial) >= wanted - 1e-12, holds_at=0.0, towards=1.0)
+    exponent = _bisect(lambda trial: entropy(trial) >= wanted - 1e-12, 0.0, towards=1.0)
 
     budget = target.budget_tokens
     if budget is None:
         budget = min(corpus, largest_budget(exponent))
     elif budget > largest_budget(1.0):
         raise MappingError("the budget is more than max_epochs times the corpus")
-    exponent = _bisect(lambda trial: largest_budget(trial) >= budget, holds_at=1.0, towards=exponent)
+    exponent = _bisect(lambda trial: largest_budget(trial) >= budget, 1.0, towards=exponent)
     return exponent, float(sizes**exponent @ sources), budget
 
 
@@ -151,9 +151,9 @@ def _draws(sized: DataFrame, sources: DataFrame, block_tokens: int, seed: int) -
     uses = save(members.select("*", block.alias("block"), F.explode(epochs).alias("epoch")))
 
     visit = ["name", "epoch", "block"]
-    blocks = uses.groupBy(visit).agg(F.sum(n_tokens).alias("block_tokens"))
+    blocks = uses.groupBy(visit).agg(F.sum(n_tokens).alias("size"))
     turn = F.pmod(F.xxhash64(F.lit(seed), *visit), _TURNS)
-    permuted = running_total(blocks, F.col("block_tokens"), [turn], visit[:2], ties=[F.col("block")])
+    permuted = running_total(blocks, F.col("size"), [turn], visit[:2], ties=[F.col("block")])
 
     within = Window.partitionBy(visit).orderBy(F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id")
     placed = uses.withColumn("through", F.sum(n_tokens).over(within)).join(permuted, visit)

@@ -36,9 +36,9 @@ def pack_pieces(
     ``search_steps`` bounds the search in a shard for something better than best fit; every piece is
     placed whatever its value. Sequence numbers have gaps.
 
-    Pieces of equal length take their places in the order of ``doc_id`` and ``piece``. A repeated row
-    gets a place of its own. Other columns are kept, but for those that the result names. A length
-    that is null or not from 1 to ``capacity`` raises `InputError`.
+    Pieces of equal length take their places in the order of ``doc_id`` and ``piece``. A repeated
+    row gets a place of its own. Other columns are kept, but for those that the result names. A
+    length that is null or not from 1 to ``capacity`` raises `InputError`.
     """
     if min(capacity, shard_pieces) < 1:
         raise MappingError("the capacity and the size of a shard must be at least 1")
@@ -48,7 +48,8 @@ def pack_pieces(
         pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("given"))
     )
     lengths = rows.select("row", "given.doc_id", "given.piece", "given.length")
-    count, sound = lengths.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    count, sound = lengths.agg(F.count("*"), F.count_if(fits)).first()
     if sound < count:
         raise InputError("length_out_of_range", "length")
 

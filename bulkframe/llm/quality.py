@@ -1,9 +1,9 @@
 """Quality rules: plain counts of a text, and its divergence from the rest of its language.
 
 Each text is reduced to two histograms: of character classes, and of its language's commonest words
-with one bin for all others. A language's reference is a trimmed mean of these over its distinct texts
-that pass the plain rules, so neither copies, giants nor junk distort it. A text is rejected if its
-Jensen-Shannon distance from the reference is more than chance explains at its length.
+with one bin for all others. A language's reference is a trimmed mean of these over its distinct
+texts that pass the plain rules, so neither copies, giants nor junk distort it. A text is rejected
+if its Jensen-Shannon distance from the reference is more than chance explains at its length.
 """
 
 from __future__ import annotations
@@ -70,9 +70,9 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Count, compare and judge each row of ``doc_id``, ``text`` and ``lang``.
 
-    Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
-    that equal an earlier line), ``n_repeat_words``, ``base_failed``, ``kept``, ``char_distance`` and
-    ``word_distance``.
+    Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
+    word that equal an earlier line), ``n_repeat_words``, ``base_failed``, ``kept``,
+    ``char_distance`` and ``word_distance``.
 
     A null or empty text has counts of 0 and fails. Distances are null for a text under
     ``min_words``, and where the language has no reference; only the plain rules apply then. Texts

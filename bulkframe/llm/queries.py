@@ -108,7 +108,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, from a model and thresholds that never saw a fifth of the labels."""
+    """Each document's toxicity, by a model and thresholds blind to a fifth of the labels."""
     docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
     labels = read_labels(spark, data_dir).where(~held_out)
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")

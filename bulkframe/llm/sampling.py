@@ -28,7 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     known = save(
         docs.select("doc_id", size.alias("bytes"), text_hash.alias("text_hash"))
         .where(F.col("bytes") <= max_bytes)
-        .join(labels.where(F.col("label").isNotNull()).select("doc_id", "label").distinct(), "doc_id")
+        .join(labels.select("doc_id", "label").dropna().distinct(), "doc_id")
         .groupBy("text_hash", "bytes", "label")
         .agg(F.min("doc_id").alias("doc_id"))
     )

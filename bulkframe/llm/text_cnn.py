@@ -160,7 +160,8 @@ def train(examples: Sequence[np.ndarray], labels: np.ndarray, design: Design = D
         batch = random.integers(len(examples), size=design.batch_texts)
         rows = model.rows_of(np.concatenate([examples[n] for n in batch]))
         rows[random.random(len(rows)) < design.word_dropout, 0] = 0
-        _, gradients = model.gradients(*model.regions(rows, bounds_of(lengths[batch])), labels[batch])
+        regions, bounds = model.regions(rows, bounds_of(lengths[batch]))
+        _, gradients = model.gradients(regions, bounds, labels[batch])
         for name, gradient in gradients.items():
             mean, square = moments.get(name, (0, 0))
             gradient = gradient.astype(np.float32)

@@ -25,15 +25,15 @@ ID_TYPE = np.dtype("<u4")
 _CHUNK_BYTES = 2**22
 _REMEMBERED_WORDS = 750_000
 _FINAL_PUNCTUATION = r"([A-Za-zß-öø-ÿ])([.,;:!?]+)$"
-_PROBE = " The QUICK fox,  it's 42nd\n\tin line!? Voilà. ΟΔΟΣ é ́x\x0b(a-b)\x0c漢字\r\nend. "
+_PROBE = " The QUICK fox,  it's 42nd\n\tin line!? Voilà. ΟΔΟΣ e\u0301 \u0301x\x0b(a-b)\x0c漢字\r\nend. "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut what is longer than ``max_tokens``.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the submitting machine.
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids`` (as
-    bytes of `ID_TYPE`). Only a document's last piece may be short.
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``
+    (as bytes of `ID_TYPE`). Only a document's last piece may be short.
 
     A null or empty text is one piece that holds ``end_id``. A repeated row gives its pieces again,
     and a null ``doc_id`` is passed through.

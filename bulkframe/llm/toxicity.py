@@ -1,15 +1,14 @@
 """Score documents for toxicity with a convolutional classifier, and reject them by language.
 
-The network (`text_cnn`) is fitted on a bounded sample and reads nothing but the text. It is surer in
-some languages than in others, so the score from which a document is rejected is then calibrated for
-each language, over all the labelled documents.
+The network (`text_cnn`) is fitted on a bounded sample and reads nothing but the text. It is surer
+in some languages than in others, so the score from which a document is rejected is then calibrated
+for each language, over all the labelled documents.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bulkframe.llm.sampling import labelled_sample
@@ -33,9 +32,9 @@ def fit_toxicity(
 ) -> TextCnn:
     """Learn ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) from the texts of those documents.
 
-    It trains on at most ``max_rows`` whole documents of ``max_bytes`` in all, as many toxic as clean
-    where there are enough. Null labels and labels without a document are ignored. Without any toxic
-    example the model scores every text below a half.
+    It trains on at most ``max_rows`` whole documents of ``max_bytes`` in all, as many toxic as
+    clean where there are enough. Null labels and labels without a document are ignored. Without any
+    toxic example the model scores every text below a half.
     """
 
     def hashed(texts: pa.Array) -> pa.Array:
@@ -84,9 +83,9 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
 def judge_toxicity(docs: DataFrame, model: TextCnn, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``score``, ``threshold`` and ``rejected`` for each row, calibrated on ``labels``.
 
-    A document whose ``lang`` is null or has too few labels gets the threshold of a half, and a score
-    equal to the threshold is rejected. Repeated rows are all returned, and a null ``doc_id`` is
-    passed through.
+    A document whose ``lang`` is null or has too few labels gets the threshold of a half, and a
+    score equal to the threshold is rejected. Repeated rows are all returned, and a null ``doc_id``
+    is passed through.
     """
     scored = save(score_toxicity(docs.select("doc_id", "lang", "text"), model).drop("text"))
     thresholds = save(calibrate_thresholds(scored, labels))

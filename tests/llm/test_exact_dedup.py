@@ -27,7 +27,8 @@ def test_white_space_is_ignored_and_the_longest_then_first_text_stays(spark, tmp
 def test_texts_that_end_or_differ_at_the_edge_of_a_digit_are_told_apart(spark):
     first = exact_dedup.FIRST_DIGIT_BYTES
     edges = [first, first + first * exact_dedup.DIGIT_GROWTH, 200_000]
-    texts = ["x" * (edge + n) + end for edge in edges for n in (-1, 0) for end in ("", "\0", "é", "è")]
+    ends = ("", "\0", "é", "è")
+    texts = ["x" * (edge + n) + end for edge in edges for n in (-1, 0) for end in ends]
     texts += [*texts[::2], "a" * first + "same", "b" * first + "same"] * 2
     groups = defaultdict(list)
     for doc_id, text in enumerate(texts):

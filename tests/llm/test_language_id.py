@@ -43,7 +43,8 @@ def test_whole_texts_are_read_and_those_without_letters_are_undetermined(spark):
     model = fit_language_model(documents(spark, [*texts, "123"], lang=[*languages, "digits"]), 6)
     assert model.languages == sorted(SYLLABLES)
     texts = [None, "", "12 ?!", "1 " * 10**6 + prose(0, 9, "cc"), "SCHÖBERG", "SCHÖBERG"]
-    rows = identify_languages(documents(spark, texts, doc_id=[None, 1, 2, 3, 4, 4]), model).collect()
+    docs = documents(spark, texts, doc_id=[None, 1, 2, 3, 4, 4])
+    rows = identify_languages(docs, model).collect()
     assert [row.lang_pred for row in rows] == ["und", "und", "und", "cc", "bb", "bb"]
     assert [row.score > 0 for row in rows] == [False] * 3 + [True] * 3
 

@@ -61,10 +61,11 @@ def test_the_job_finds_the_notices_that_a_plain_search_does(spark, sample_dir):
 
 
 def test_a_folder_of_texts_is_a_catalog_and_odd_rows_are_defined(spark, tmp_path):
-    for name, text in {"Own-1.0.txt": "Do as you like.", "Twin": "do as YOU like", "Blank": "-"}.items():
+    files = {"Own-1.0.txt": "Do as you like.", "Twin": "do as YOU like", "Blank": "-"}
+    for name, text in files.items():
         (tmp_path / name).write_text(text)
     known = read_licence_texts(spark, str(tmp_path))
-    docs = documents(spark, ["Do as\nyou like", "Do as\nyou like", ""], doc_id=[1, 1, None])
-    expected = [(None, []), (1, ["Own-1.0", "Twin"])]
+    docs = documents(spark, ["Do as\nyou like"] * 3 + [""], doc_id=[1, 1, None, 2])
+    expected = [(1, ["Own-1.0", "Twin"]), (2, [])]
     assert rows_of(scan_licences(docs, known), "doc_id", "license_ids") == expected
     assert rows_of(scan_licences(documents(spark, []), known)) == []

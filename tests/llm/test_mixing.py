@@ -48,7 +48,8 @@ def test_weights_meet_the_entropy_and_draws_meet_the_weights(spark, skewed):
 def test_each_epoch_permutes_whole_blocks_whatever_the_partitioning(spark, skewed):
     target = MixTarget(budget_tokens=63_000, max_epochs=3)
     draws = mix_sources(skewed, target, block_tokens=500).draws
-    visits = [row[1:] for row in rows_of(draws.where("source = 'hot'"), "progress", "epoch", "block")]
+    hot = draws.where("source = 'hot'")
+    visits = [row[1:] for row in rows_of(hot, "progress", "epoch", "block")]
     order = [visit for visit, before in zip(visits, [None, *visits]) if visit != before]
     assert len(order) == len(set(order))
     first, second = ([block for epoch, block in order if epoch == n] for n in (0, 1))
@@ -85,7 +86,8 @@ def test_the_job_evens_out_the_sources_at_the_size_of_the_corpus(spark, sample_d
     natural = Counter()
     for source, text in sql_rows("SELECT source, text FROM documents", sample_dir):
         natural[source] += len(words_of(text)) + 1
-    mixed = dict(rows_of(queries.source_mixing(spark, sample_dir).groupBy("source").sum("n_tokens")))
+    draws = queries.source_mixing(spark, sample_dir)
+    mixed = dict(rows_of(draws.groupBy("source").sum("n_tokens")))
     assert sum(mixed.values()) == pytest.approx(natural.total(), rel=0.02)
     before, after = ([n / sum(each.values()) for n in each.values()] for each in (natural, mixed))
     assert entropy(after) > (entropy(before) + math.log2(len(natural))) / 2

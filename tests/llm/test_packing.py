@@ -90,7 +90,7 @@ def test_a_search_that_is_cut_short_still_places_everything(max_steps):
     assert len(bins) <= len(best_fit(sizes, 100))
 
 
-AWKWARD = [*"aJKé1.,!' \n\x0b ̌İΣ😀", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+AWKWARD = [*"aJKé1.,!' \n\x0b \u030cİΣ😀", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])

@@ -33,7 +33,8 @@ def distance(p: list[float], q: list[float]) -> float:
 def test_the_job_counts_exactly_keeps_good_documents_and_drops_junk(spark, sample_dir):
     query = "SELECT doc_id, text, quality FROM documents LEFT JOIN labels USING (doc_id) ORDER BY 1"
     truth = sql_rows(query, sample_dir)
-    rows = rows_of(queries.quality_rules(spark, sample_dir), "doc_id", *COUNTS, "base_failed", "kept")
+    judged = queries.quality_rules(spark, sample_dir)
+    rows = rows_of(judged, "doc_id", *COUNTS, "base_failed", "kept")
     assert [row[:-1] for row in rows] == [(n, *counted_by_hand(text)) for n, text, _ in truth]
     assert not any(failed and kept for *_, failed, kept in rows)
     junk, good = (

@@ -47,7 +47,8 @@ def test_gradients_equal_finite_differences():
         for moved in (weights + step, weights - step, weights):
             setattr(model, name, moved)
             losses.append(model.gradients(*batch)[0])
-        assert (losses[0] - losses[1]) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4, abs=0)
+        change = (losses[0] - losses[1]) / 2
+        assert change == pytest.approx((gradient * step).sum(), rel=1e-4, abs=0)
 
 
 def test_wide_filters_learn_the_order_of_words():

@@ -60,7 +60,8 @@ def test_payloads_come_back_exactly_and_revisits_name_their_response(spark, tmp_
     pages = pages.union(pages.where("page_id = 0")).union(nameless)
     clashing = dict.fromkeys(["payload", "original", "content"], F.lit(1))
     folder = str(tmp_path / "50% a é")
-    assert sum(row.records for row in write_warc(pages.withColumns(clashing), folder).collect()) == 11
+    archives = write_warc(pages.withColumns(clashing), folder)
+    assert sum(row.records for row in archives.collect()) == 11
 
     records = read_warc(spark, folder).collect()
     responses = {r.record_id: r for r in records if r.record_type == "response"}
