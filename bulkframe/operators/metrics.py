@@ -93,9 +93,8 @@ class OperationLog:
         with _never_failing(), temporary_steps():
             timing = self._timing(operation, started)
             names = ("call_id", "error_class", "row_count", "batches")
-            events = number_rows(calls.toDF(*names[: len(calls.columns)]), "call_id")
-            fault = F.col("error_class")
-            events = events.withColumns({
+            calls, fault = save(calls.toDF(*names[: len(calls.columns)])), F.col("error_class")
+            events = number_rows(calls, "call_id").withColumns({
                 **{name: F.lit(value) for name, value in timing.items()},
                 "event_id": F.col("position") + (self.table.reserve_ids(calls.count()) - 1),
                 "outcome": _outcome(),

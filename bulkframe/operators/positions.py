@@ -83,8 +83,8 @@ def running_total(
 def fold_copies(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Each distinct row once, ``ids`` first, with its `COPIES`. They fold before the shuffle."""
     contents = [each.alias(f"_content{n}") for n, each in enumerate(_contents(rows, ids))]
-    floats = [F.first(named(each.name)).alias(each.name) for each in rows.schema if _is_float(each)]
     others = [field for field in rows.schema if field.name not in ids]
+    floats = [F.first(named(field.name)).alias(field.name) for field in others if _is_float(field)]
     values = [
         named(field.name if _is_float(field) else f"_content{n}").alias(field.name)
         for n, field in enumerate(others)

@@ -65,12 +65,13 @@ def temporary_steps() -> Iterator[None]:
             step.discard()
 
 
-def save(rows: DataFrame, path: str | None = None) -> DataFrame:
+def save(rows: DataFrame, path: str | None = None, reader: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` to a new folder, by default in the shared folder, and read them from there.
 
     This is how the library cuts lineage. The result outlives any executor, later scans read only
     the columns they need, and Spark knows its true size when it weighs a broadcast. Without a
-    ``path``, it is removed when the enclosing `temporary_steps` end, or else the application.
+    ``path``, it is removed when the enclosing `temporary_steps` end, or else the application. The
+    result belongs to the session ``reader``, by default that of the rows.
     """
     spark = rows.sparkSession
     if path is None:
@@ -78,12 +79,12 @@ def save(rows: DataFrame, path: str | None = None) -> DataFrame:
         steps = _open_steps.get(None)
         if steps is not None:
             steps.append(step)
-        saved = save(rows, step.path)
+        saved = save(rows, step.path, reader)
         if steps is None:
             step.discard_at_exit()
         return saved
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or spark).read.schema(rows.schema).parquet(path)
 
 
 def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,6 +132,8 @@ class Folder:
 
     def hidden_paths(self) -> list[str]:
         """The paths at any depth whose name begins with ``_`` or ``.``, bookkeeping aside."""
+        if self._path.getName().startswith(("_", ".")) and self.is_file():
+            return [str(self._files.makeQualified(self._path).toUri())]
         found, level = [], self._path
         while self._files.globStatus(self._make_path(level, "*")):
             matches = self._files.globStatus(self._make_path(level, "[_.]*"))

@@ -57,8 +57,9 @@ def start_units(
     def handle_unit(rows: DataFrame, unit: int) -> None:
         with temporary_steps():
             if once_per:
-                # The state must advance exactly once, however often the handler reads the rows.
-                rows = save(rows)
+                # The state must advance exactly once, however often the handler reads the rows. It
+                # gets them in the caller's session, since a stateful one has no adaptive execution.
+                rows = save(rows, reader=stream.sparkSession)
             handle(rows, f"{query_id.result()}/{unit}")
 
     if once_per:
@@ -93,32 +94,26 @@ def stream_parquet(
     """
     spark = workspace.spark
     if Folder(spark, path).is_file():
-        path, total_bytes = _cut_into_files(workspace, path, columns, units)
-        if total_bytes <= units * UNIT_BYTES_PER_CORE:
-            files = len(Folder(spark, path).names())
-            reader = spark.readStream.option("maxFilesPerTrigger", -(-files // units) or 1)
-            return reader.schema(columns).parquet(path)
+        path = _cut_into_files(workspace, path, columns, units)
     most = UNIT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     unit_bytes = min(Folder(spark, path).size() // units + 1, most)
     return spark.readStream.option("maxBytesPerTrigger", unit_bytes).schema(columns).parquet(path)
 
 
-def _cut_into_files(
-    workspace: Workspace, path: str, columns: T.StructType, units: int
-) -> tuple[str, int]:
-    """The folder that holds a single file's rows in several files, and the file's size."""
+def _cut_into_files(workspace: Workspace, path: str, columns: T.StructType, units: int) -> str:
+    """The folder that holds a single file's rows in several files."""
     file, label = Folder(workspace.spark, path), "cut into units"
     identity = {"bytes": file.size(), "modified": file.modified()}
-    cut = workspace.table("inbox", columns).committed(label)
+    inbox = workspace.table("inbox", columns)
+    cut = inbox.committed(label)
     if cut is None:
         rows = workspace.spark.read.schema(columns).parquet(path)
         inbox = workspace.table("inbox", columns, rows_per_file=rows.count() // units + 1)
         cut = inbox.commit([inbox.stage(rows)], label=label, details=identity)
     if cut.details != identity:
         raise VerificationError(f"{path} has changed; deliver late rows as new files of a folder")
-    inbox = workspace.table("inbox", columns)
     [folder] = inbox.paths_of(cut) or [inbox.path]
-    return folder, identity["bytes"]
+    return folder
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""The example in the README runs as it is printed."""
+"""The first example in the README runs as it is printed."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tests.helpers import rows_of
 
 def test_the_example_stores_and_finds_products(spark, tmp_path):
     readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
-    [example] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    example, *_ = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
     rows = [(1, "A-1", Decimal("2.50"), ("Oslo",)), (2, "A-2", Decimal("1.00"), None)]
     columns = "item_id long, sku string, price decimal(19,2), shipping struct<city: string>"
     names = {
