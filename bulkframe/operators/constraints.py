@@ -1,16 +1,15 @@
 """Not-null, check, unique and foreign-key rules, checked before anything is written.
 
-Rules on a single row take one scan and no shuffle. The keys of all other rules are stacked into one
-narrow table and judged together, so more keys cost no more scans or shuffles, and the items
-themselves are never shuffled to be checked.
+One narrow scan judges the rules on single rows and the foreign keys. Another stacks the unique keys
+of the same types and judges them together. The items themselves are never shuffled to be checked.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,7 +57,10 @@ class Unique:
 
 
 class ForeignKey:
-    """A key without nulls must be in ``parents``, whose columns have the same names."""
+    """A key without nulls must be in ``parents``, whose columns have the same names.
+
+    As in a database, it should be unique there. Repeats change no verdict, but multiply the work.
+    """
 
     fault = FOREIGN_KEY_VIOLATION
 
@@ -82,21 +84,22 @@ def violations(
     """The call and order id of each row that breaks a ``rule``, an index into ``constraints``.
 
     ``spared`` is 1 where the first copy of the row is sound and only its other copies break the
-    rule. A row that was sent twice may be listed twice. Unique keys are also checked against
+    rule. A row may be listed more than once. Unique keys are also checked against
     ``stored``: within the schema that ``calls`` gives each call, if ``stored`` has schemas.
 
-    With ``earliest_only``, just the first two rows of a call that share a key are judged by it.
-    That finds every call's first fault, and saves joining the bad keys back to all rows.
+    With ``earliest_only``, just the first two rows of a call that share a unique key are judged by
+    it. That finds every call's first fault, and saves joining the bad keys back to all rows.
     """
-    row_rules = {n: each.broken for n, each in enumerate(constraints) if isinstance(each, RowRule)}
-    key_rules = {n: each for n, each in enumerate(constraints) if n not in row_rules}
-    parts = []
-    if row_rules:
-        broken = F.array_compact(F.array(*(F.when(test, n) for n, test in row_rules.items())))
-        faulty = feed.where(any_of(row_rules.values()))
-        parts.append(faulty.select(F.lit(0).alias("spared"), F.explode(broken).alias("rule")).rows)
-    if key_rules:
-        keys = _StackedKeys(feed, key_rules, stored, calls)
+    single, unique_by_types = {}, defaultdict(dict)
+    for number, rule in enumerate(constraints):
+        if isinstance(rule, Unique):
+            key_types = tuple(feed.rows.schema[name].dataType for name in rule.columns)
+            unique_by_types[key_types][number] = rule
+        else:
+            single[number] = rule
+    parts = [_faults_of_single_rows(feed, single)] if single else []
+    for rules in unique_by_types.values():
+        keys = _StackedKeys(feed, rules, stored, calls)
         parts.append(keys.earliest_faults() if earliest_only else keys.all_faults())
     return reduce(DataFrame.unionByName, parts)
 
@@ -110,12 +113,10 @@ def describe_rule(constraints: Sequence[Constraint], rule: Column) -> list[Colum
     ]
 
 
-def first_violations(feed: Feed, found: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
+def first_violations(feed: Feed, found: DataFrame) -> DataFrame:
     """Of the `violations` ``found``, the one that each call meets first, for `Feed.locate`."""
     first = F.min(F.struct(F.col(feed.order).alias("fault_id"), "spared", "rule")).alias("first")
-    rule = describe_rule(constraints, F.col("first.rule"))
-    by_call = found.groupBy(feed.call).agg(first)
-    return by_call.select(feed.call, "first.fault_id", "first.spared", *rule)
+    return found.groupBy(feed.call).agg(first).select(feed.call, "first.*")
 
 
 def list_violations(feed: Feed, found: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
@@ -132,81 +133,83 @@ def list_violations(feed: Feed, found: DataFrame, constraints: Sequence[Constrai
     return expand_runs(runs, [feed.call]).select(*ids, "position", *rule)
 
 
-class _StackedKeys:
-    """A row for each row and ``rule`` whose key has no null.
+def _is_whole(columns: Sequence[str]) -> Column:
+    return all_of(named(name).isNotNull() for name in columns)
 
-    ``_key`` is a struct of the columns of all the rules, null in those that its own rule lacks.
-    """
+
+def _faults_of_single_rows(feed: Feed, rules: Mapping[int, RowRule | ForeignKey]) -> DataFrame:
+    rows = feed.rows
+    tests = {number: rule.broken for number, rule in rules.items() if isinstance(rule, RowRule)}
+    if len(tests) < len(rules):
+        # Judged before the joins, so that only the verdicts are shuffled and not their columns.
+        rows = rows.withColumn("_broken", F.array(F.lit(False), *tests.values()))
+        tests = {number: F.col("_broken")[place] for place, number in enumerate(tests, start=1)}
+    for number in sorted(rules.keys() - tests.keys()):
+        columns, found = rules[number].columns, f"_parent{number}"
+        parents = rules[number].parent_keys.withColumn(found, F.lit(True))
+        rows = skew_join(rows, parents, columns, "left")
+        tests[number] = _is_whole(columns) & F.col(found).isNull()
+
+    broken = F.array_compact(F.array(*(F.when(test, number) for number, test in tests.items())))
+    faulty = feed.with_rows(rows.where(any_of(tests.values())))
+    return faulty.select(F.lit(0).alias("spared"), F.explode(broken).alias("rule")).rows
+
+
+class _StackedKeys:
+    """A row for each row and ``rule`` whose key has no null. All keys have the same types."""
 
     def __init__(
         self,
         feed: Feed,
-        rules: Mapping[int, Unique | ForeignKey],
+        rules: Mapping[int, Unique],
         stored: DataFrame | None,
         calls: DataFrame | None,
     ):
-        self._feed = feed
-        unique = [n for n, rule in rules.items() if isinstance(rule, Unique)]
-        self._is_unique = F.col("rule").isin(unique)
-        scope = (SCHEMA,) if unique and stored is not None and SCHEMA in stored.columns else ()
-        self._columns = {n: scope * (n in unique) + rule.columns for n, rule in rules.items()}
-        routed = feed.of(calls.select(feed.call, SCHEMA)) if scope and calls is not None else feed
-        self._names = list(dict.fromkeys(chain(*self._columns.values())))
-        self._types = {name: routed.rows.schema[name].dataType for name in self._names}
-        self._used = self._stack(routed.rows, list(rules), feed.call, feed.order)
-
-        known = [self._stack(rules[n].parent_keys, [n]) for n in rules if n not in unique]
-        if unique and stored is not None:
-            known.append(self._stack(stored, unique))
-        self._known = reduce(DataFrame.union, known).distinct() if known else None
+        self._call, self._order = feed.call, F.col(feed.order)
+        self._rules = rules
+        self._stored = stored
+        self._scope = [SCHEMA] if stored is not None and SCHEMA in stored.columns else []
+        if self._scope and calls is not None:
+            feed = feed.of(calls.select(feed.call, SCHEMA))
+        self._used = self._stack(feed.rows, *dict.fromkeys([feed.call, *self._scope]), feed.order)
+        self._key = [name for name in self._used.columns if name != feed.order]
 
     def earliest_faults(self) -> DataFrame:
         """Spark keeps the first two rows of each key before it shuffles, so hot keys fold."""
-        call, order = self._feed.call, F.col(self._feed.order)
-        key = [call, "rule", "_key"]
-        by_key = Window.partitionBy(F.xxhash64(*key), *key).orderBy(order)
+        by_key = Window.partitionBy(self._key).orderBy(self._order)
         ranked = self._used.withColumn("_use", F.row_number().over(by_key)).where("_use <= 2")
-        spared = order.eqNullSafe(F.lag(order).over(by_key)).cast("int")
-        judged, bad = self._judge(ranked.withColumn("spared", spared))
-        broken = F.when(F.col("_use") == 1, bad).otherwise(self._is_unique)
-        return judged.where(broken).select(call, order, "spared", "rule")
+        spared = self._order.eqNullSafe(F.lag(self._order).over(by_key)).cast("int")
+        faults = self._with_taken(ranked.withColumn("spared", spared)).where("_taken OR _use = 2")
+        return faults.select(self._call, self._order, "spared", "rule")
 
     def all_faults(self) -> DataFrame:
         """Keys are judged once for each call, and only the bad ones are joined back to the rows."""
-        call, order = self._feed.call, F.col(self._feed.order)
-        key = [call, "rule", "_key"]
-        uses = self._used.groupBy(key).agg(
-            F.min(order).alias("_first"), F.count("*").alias("_uses")
+        uses = self._used.groupBy(self._key).agg(
+            F.min(self._order).alias("_first"), F.count("*").alias("_uses")
         )
-        judged, bad = self._judge(uses)
-        faulty = judged.where(bad | self._is_unique & (F.col("_uses") > 1))
-        holders = faulty.select(*key, F.when(~bad, F.col("_first")).alias("_holder"))
-        spared = order.eqNullSafe(F.col("_holder")).cast("int").alias("spared")
+        holder = F.when(~F.col("_taken"), F.col("_first")).alias("_holder")
+        bad = self._with_taken(uses).where("_taken OR _uses > 1").select(*self._key, holder)
+        spared = self._order.eqNullSafe(F.col("_holder")).cast("int").alias("spared")
         return (
-            skew_join(self._used, holders, key)
-            .groupBy(call, order, spared, "rule")
+            skew_join(self._used, bad, self._key)
+            .groupBy(self._call, self._order, spared, "rule")
             .count()
             .where(F.col("count") > F.col("spared"))
             .drop("count")
         )
 
-    def _judge(self, uses: DataFrame) -> tuple[DataFrame, Column]:
-        """The uses, and whether each is of a stored unique key or an unknown foreign key."""
-        if self._known is None:
-            return uses, F.lit(False)
-        known = self._known.withColumn("_known", F.lit(True))
-        bad = F.col("_known").isNotNull() == self._is_unique
-        return skew_join(uses, known, ["rule", "_key"], "left"), bad
-
-    def _stack(self, rows: DataFrame, rules: Sequence[int], *keep: str) -> DataFrame:
-        def entry(rule: int) -> Column:
-            own = self._columns[rule]
-            fields = [
-                (named(name) if name in own else F.lit(None).cast(self._types[name])).alias(f"c{n}")
-                for n, name in enumerate(self._names)
-            ]
-            whole = all_of(named(name).isNotNull() for name in own)
-            return F.struct(F.when(whole, rule).alias("rule"), F.struct(*fields).alias("_key"))
-
-        stacked = rows.select(*keep, F.inline(F.array(*map(entry, rules))))
-        return stacked.where(F.col("rule").isNotNull())
+    def _with_taken(self, uses: DataFrame) -> DataFrame:
+        """Add ``_taken``: whether a stored row has the key."""
+        if self._stored is None:
+            return uses.withColumn("_taken", F.lit(False))
+        held = self._stack(self._stored, *self._scope).distinct()
+        matched = skew_join(uses, held.withColumn("_taken", F.lit(True)), held.columns, "left")
+        return matched.fillna({"_taken": False})
+
+    def _stack(self, rows: DataFrame, *keep: str) -> DataFrame:
+        def entry(number: int, rule: Unique) -> Column:
+            values = (named(name).alias(f"_key{n}") for n, name in enumerate(rule.columns))
+            return F.struct(F.when(_is_whole(rule.columns), number).alias("rule"), *values)
+
+        entries = F.array(*(entry(number, rule) for number, rule in self._rules.items()))
+        return rows.select(*keep, F.inline(entries)).where(F.col("rule").isNotNull())

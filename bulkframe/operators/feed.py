@@ -86,6 +86,12 @@ class Feed:
         """
         ids = self.select().of(faults, "left" if all_calls else "inner").rows
         earlier = F.sum((F.col(self.order) < F.col("fault_id")).cast("bigint"))
-        return ids.groupBy(faults.columns).agg(
-            (earlier + 1).alias("position"), F.count("*").alias("row_count")
+        # Numbers ride along as aggregates, so that a later join by call needs no new shuffle.
+        others = (field for field in faults.schema if field.name != self.call)
+        numbers = [field.name for field in others if isinstance(field.dataType, T.NumericType)]
+        located = ids.groupBy([name for name in faults.columns if name not in numbers]).agg(
+            *(F.max(name).alias(name) for name in numbers),
+            (earlier + 1).alias("position"),
+            F.count("*").alias("row_count"),
         )
+        return located.select(*faults.columns, "position", "row_count")

@@ -93,7 +93,8 @@ def judge_loads(
     items, rules = mapped_items(feed, mapping)
     rules = [*rules, *constraints]
     found = violations(items, rules, stored, routing.accepted(calls), earliest_only=True)
-    tally = items.locate(first_violations(items, found, rules), all_calls=True)
+    tally = items.locate(first_violations(items, found), all_calls=True)
+    tally = tally.select("*", *describe_rule(rules, F.col("rule"))).drop("rule")
 
     ran = F.col("refusal").isNull()
     position = F.when(ran, F.col("position") + F.col("spared"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from bulkframe.errors import InputError, MappingError
 from bulkframe.functions.columns import backticked, check_names, named, total
 from bulkframe.operators import routing
-from bulkframe.operators.constraints import RowRule, first_violations, violations
+from bulkframe.operators.constraints import RowRule, describe_rule, first_violations, violations
 from bulkframe.operators.feed import Feed
 from bulkframe.operators.joins import skew_join
 from bulkframe.sources.folders import save
@@ -233,9 +233,10 @@ def _exactly(value: Column, given: T.DataType, wanted: T.DataType) -> Column:
 
 
 def _first_key_faults(keys: Feed, rules: Sequence[RowRule]) -> DataFrame:
-    located = keys.locate(first_violations(keys, violations(keys, rules), rules))
+    located = keys.locate(first_violations(keys, violations(keys, rules)))
     position = F.col("position").alias("key_position")
-    return located.select(keys.call, position, "column_name", "fault")
+    fault, column = describe_rule(rules, F.col("rule"))
+    return located.select(keys.call, position, column, fault)
 
 
 def _text_literal(text: str) -> str:
