@@ -12,15 +12,19 @@ so buckets end up small without any candidate being dropped.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
+from itertools import cycle, repeat
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bulkframe.errors import MappingError
 from bulkframe.llm.components import connected_components
-from bulkframe.llm.texts import WORD, whole_text
+from bulkframe.llm.texts import bounds_of, owners_of, split_words, text_udf, whole_text
 from bulkframe.operators.joins import skew_join
 from bulkframe.sources.folders import save
 
@@ -30,8 +34,7 @@ MAX_RADIUS = 4
 # A bucket with more distinct fingerprints than this is split instead of compared.
 BUCKET_LIMIT = 256
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_LANE_BITS = 32
+_SEED = 42
 
 
 def near_duplicates(
@@ -58,28 +61,14 @@ def near_duplicates(
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and ``fingerprint``: the bits that are set in over half of the shingles' hashes.
 
-    A shingle is ``shingle_words`` words, with A to Z in lower case, joined by spaces; a shorter text
-    is one shingle. Repeated shingles count each time. The hash is XXH64 with the seed 42.
+    A shingle is ``shingle_words`` words, with A to Z in lower case, joined by spaces; a shorter
+    text is one shingle. Repeated shingles count each time. The hash is XXH64 with the seed 42.
     """
     if shingle_words < 1:
         raise MappingError("a shingle needs at least one word")
-    lower = F.translate(whole_text(), _UPPER, _UPPER.lower())
-    words = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.regexp_extract_all(lower, F.lit(WORD), 0).alias("words")
-    )
-    hashes = F.explode_outer(_shingle_hashes(F.col("words"), shingle_words)).alias("hash")
-
-    # One 64-bit sum counts two bits of the hashes, one in each of its halves.
-    lanes = [
-        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(1 << _LANE_BITS | 1))
-        for bit in range(_LANE_BITS)
-    ]
-    votes = (
-        words.select("doc_id", hashes)
-        .groupBy("doc_id")
-        .agg(F.count("hash").alias("shingles"), F.array(*lanes).alias("lanes"))
-    )
-    return votes.select("doc_id", _majority(F.col("lanes"), F.col("shingles")).alias("fingerprint"))
+    fingerprint = text_udf(partial(_fingerprints, length=shingle_words), "bigint")(whole_text())
+    named = docs.where(F.col("doc_id").isNotNull())
+    return named.select("doc_id", fingerprint.alias("fingerprint")).distinct()
 
 
 def close_pairs(prints: DataFrame, radius: int = 2, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -105,7 +94,7 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     vectors = range(1, 2 ** (radius + 1))
     masks = set()
     for table in vectors:
-        kept = (b for n, b in enumerate(free) if (vectors[n % len(vectors)] & table).bit_count() % 2)
+        kept = (bit for bit, own in zip(free, cycle(vectors)) if (own & table).bit_count() % 2)
         masks.add(fixed | sum(_bit_value(bit) for bit in kept))
     return sorted(masks)
 
@@ -114,23 +103,28 @@ def _bit_value(bit: int) -> int:
     return -(1 << bit) if bit == BITS - 1 else 1 << bit
 
 
-def _shingle_hashes(words: Column, length: int) -> Column:
-    def shingle_hash(start: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + n) for n in range(length))))
-
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
-    return F.when(F.size(words) > 0, F.transform(starts, shingle_hash))
-
-
-def _majority(lanes: Column, shingles: Column) -> Column:
-    def two_bits(lane: Column, place: Column) -> Column:
-        low, high = lane.bitwiseAND(2**_LANE_BITS - 1), F.shiftrightunsigned(lane, _LANE_BITS)
-        low_bit = F.when(low * 2 > shingles, 1).otherwise(0)
-        high_bit = F.when(high * 2 > shingles, 1 << _LANE_BITS).otherwise(0)
-        return F.call_function("shiftleft", low_bit + high_bit, place)
-
-    bits = F.transform(lanes, two_bits)
-    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda so_far, more: so_far.bitwiseOR(more))
+def _fingerprints(texts: pa.Array, length: int) -> pa.Array:
+    hashes, counts = _shingle_hashes(texts, length)
+    worded = counts > 0
+    starts, prints = bounds_of(counts[worded])[:-1], np.zeros(len(texts), np.uint64)
+    for bit in range(BITS):
+        majority = 2 * np.add.reduceat(hashes >> bit & 1, starts) > counts[worded]
+        prints[worded] |= majority.astype(np.uint64) << bit
+    return pa.array(prints.view(np.int64))
+
+
+def _shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, text by text, and how many each text has."""
+    words, bounds = split_words(pc.ascii_lower(texts))
+    sizes = np.diff(bounds)
+    counts = np.maximum(sizes - length + 1, sizes > 0)
+    text = owners_of(bounds_of(counts))
+    firsts = np.arange(len(text)) + (bounds - bounds_of(counts))[text]
+    places = (firsts + n for n in range(length))
+    parts = [words.take(pa.array(place, mask=place >= bounds[text + 1])) for place in places]
+    shingles = pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type), null_handling="skip")
+    encoded = shingles.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(_SEED)), np.uint64), counts
 
 
 def _shared_buckets(prints: DataFrame, masks: list[int], radius: int) -> DataFrame:

@@ -72,6 +72,13 @@ def as_lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of texts that are not null, end to end, and their bounds by text."""
+    parts = pc.ascii_split_whitespace(texts)
+    filled = pc.binary_length(parts.values).to_numpy() > 0
+    return parts.values.filter(filled), bounds_of(filled)[parts.offsets.to_numpy()]
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: text ``n`` is ``vocabulary[codes[bounds[n]:bounds[n + 1]]]``."""
@@ -83,11 +90,9 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Split texts that are not null."""
-        parts = pc.ascii_split_whitespace(texts)
-        filled = pc.binary_length(parts.values).to_numpy() > 0
-        words = parts.values.filter(filled).dictionary_encode()
-        bounds = bounds_of(filled)[parts.offsets.to_numpy()]
-        return cls(words.dictionary, words.indices.to_numpy(), bounds)
+        words, bounds = split_words(texts)
+        encoded = words.dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
     def folded(self) -> Words:
         """The same words in lower case and without the punctuation around them."""
