@@ -12,6 +12,7 @@ so buckets end up small without any candidate being dropped.
 
 from __future__ import annotations
 
+import json
 from functools import partial, reduce
 from itertools import cycle, repeat
 
@@ -129,10 +130,9 @@ def _shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarra
 
 def _shared_buckets(prints: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Enter fingerprints into the tables that refine their ``mask``; keep those not alone there."""
-    finer = pa.table({"mask": masks, "finer": [covering_masks(radius, mask) for mask in masks]})
-    entries = prints.join(F.broadcast(prints.sparkSession.createDataFrame(finer)), "mask").select(
-        "fingerprint", F.explode("finer").alias("mask")
-    )
+    finer = json.dumps({mask: covering_masks(radius, mask) for mask in masks})
+    own = F.from_json(F.lit(finer), "map<string, array<bigint>>")[F.col("mask").cast("string")]
+    entries = prints.select("fingerprint", F.explode(own).alias("mask"))
     if len(masks) > 1:
         # Two masks can be refined to the same one.
         entries = entries.distinct()
