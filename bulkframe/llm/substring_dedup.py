@@ -4,7 +4,8 @@ A row for every window would be many times the size of the corpus, so hashes tra
 
 1. Documents are dealt into *blocks*. Each block hashes its windows and sends every distinct hash to
    its *bucket*, once. A passage in a third of all documents thus costs one hash for each block.
-2. Each bucket counts its hashes, and returns those that came from several blocks to those blocks.
+2. Each bucket counts its hashes as they stream by, holding each only once, and returns those that
+   came from several blocks to those blocks.
 3. Each block marks these windows and the ones that it holds twice itself, and merges them.
 
 Blocks and buckets keep their size and grow in number with the corpus. A second, independent hash
@@ -14,7 +15,7 @@ of a false match is about 1e-13 at any size of corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from bulkframe.llm.texts import Words, as_lists, bounds_of, count_in, hashes_of,
 
 BLOCK_BYTES = 2**22
 BLOCKS_PER_BUCKET = 2
+HASHES_AT_ONCE = 2**21
 
 # Polynomial hashes modulo 2**64 have known collisions in windows of over a thousand words.
 MAX_WINDOW_WORDS = 512
@@ -37,6 +39,7 @@ _BASE = 0x9E3779B97F4A7C13
 _BUCKET_BASE = 0xC2B2AE3D27D4EB4B
 
 _ROW_BYTES = 32
+_TOLD = -1
 _RESULT = """
     doc_id bigint, n_words bigint, n_removed bigint,
     removed array<struct<start: bigint, stop: bigint>>, kept_text string"""
@@ -100,22 +103,42 @@ def _hashes_by_bucket(block: pa.Table, width: int, buckets: int) -> pa.Table:
     distinct, first = np.unique(hashes, return_index=True)
     # The low bits of a polynomial hash modulo a power of two mix poorly.
     sent = _hashes_by("bucket", (routes[first] >> 24) % buckets, distinct)
-    return sent.append_column("block", pa.repeat(block["block"][0], len(sent)))
-
-
-def _shared(bucket: pa.Table) -> pa.Table:
-    hashes = _flat(bucket["hashes"])
-    sizes = pc.list_value_length(bucket["hashes"]).to_numpy()
-    repeated = _is_repeated(hashes)
-    senders = np.repeat(bucket["block"].to_numpy(), sizes)
-    return _hashes_by("block", senders[repeated], hashes[repeated])
+    return pa.table(sent).append_column("block", pa.repeat(block["block"][0], len(sent)))
+
+
+def _shared(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each hash seen so far, ``waiting`` has the only block that sent it, or else `_TOLD`."""
+    seen = waiting = np.zeros(0, np.int64)
+    for sent in _in_portions(bucket):
+        sizes = pc.list_value_length(sent["hashes"]).to_numpy()
+        hashes = np.concatenate([seen, _flat(sent["hashes"])])
+        senders = np.concatenate([waiting, np.repeat(sent["block"].to_numpy(), sizes)])
+        seen, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        alone = (counts == 1)[which]
+        waiting = np.full(len(seen), _TOLD)
+        waiting[which[alone]] = senders[alone]
+        to_tell = ~alone & (senders != _TOLD)
+        yield _hashes_by("block", senders[to_tell], hashes[to_tell])
+
+
+def _in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    portion, hashes = [], 0
+    for batch in batches:
+        portion.append(batch)
+        hashes += len(batch["hashes"].flatten())
+        if hashes >= HASHES_AT_ONCE:
+            yield pa.Table.from_batches(portion)
+            portion, hashes = [], 0
+    if portion:
+        yield pa.Table.from_batches(portion)
 
 
 def _without_repeats(block: pa.Table, shared: np.ndarray, width: int) -> pa.Table:
     words = Words.of(block["text"].combine_chunks())
     starts = words.window_starts(width)
     [hashes] = _window_hashes(words, starts, width, _BASE)
-    repeated = _is_repeated(np.concatenate([hashes, shared]))[: len(hashes)]
+    _, which, counts = np.unique(np.append(hashes, shared), return_inverse=True, return_counts=True)
+    repeated = (counts > 1)[which[: len(hashes)]]
     removed = words.covered(starts[repeated], width)
 
     n_words, n_removed = np.diff(words.bounds), count_in(words.bounds, removed)
@@ -139,15 +162,10 @@ def _intervals(starts: np.ndarray, width: int, bounds: np.ndarray) -> pa.ListArr
     return as_lists(np.searchsorted(text[opens], np.arange(len(bounds))), spans)
 
 
-def _is_repeated(hashes: np.ndarray) -> np.ndarray:
-    _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    return (counts > 1)[which]
-
-
-def _hashes_by(name: str, keys: np.ndarray, hashes: np.ndarray) -> pa.Table:
+def _hashes_by(name: str, keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
     distinct, sizes = np.unique(keys, return_counts=True)
     lists = as_lists(bounds_of(sizes), hashes[np.argsort(keys)])
-    return pa.table({name: distinct, "hashes": lists})
+    return pa.record_batch({name: distinct, "hashes": lists})
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:

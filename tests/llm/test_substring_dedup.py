@@ -12,7 +12,7 @@ from bulkframe import MappingError
 from bulkframe.llm import queries
 from bulkframe.llm.substring_dedup import remove_repeated_passages
 from bulkframe.plans import expected_sql
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, rows_of, settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 
@@ -43,6 +43,14 @@ def test_any_size_of_block_removes_what_counting_by_hand_does(spark, width, bloc
     assert rows_of(result) == by_hand(texts, width)
 
 
+def test_a_hot_passage_streams_through_its_bucket_in_portions(spark, monkeypatch):
+    monkeypatch.setattr("bulkframe.llm.substring_dedup.HASHES_AT_ONCE", 3)
+    texts = [f"{prose(n % 70, 6)} {'in every third text' * (n % 3 == 0)}" for n in range(90)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        result = rows_of(remove_repeated_passages(documents(spark, texts), 4, block_bytes=300))
+    assert result == by_hand(texts, 4)
+
+
 def test_a_passage_goes_from_35_words_on_wherever_it_stands_in_a_long_text(spark):
     exact, short, inner = prose("exact", 35), prose("short", 34), prose("inner", 50)
     texts = [
