@@ -25,7 +25,7 @@ ID_TYPE = np.dtype("<u4")
 _CHUNK_BYTES = 2**22
 _REMEMBERED_WORDS = 750_000
 _FINAL_PUNCTUATION = r"([A-Za-zß-öø-ÿ])([.,;:!?]+)$"
-_PROBE = " The QUICK fox,  it's 42nd\n\tin line!? Voilà. ΟΔΟΣ e\u0301 \u0301x\x0b(a-b)\x0c漢字\r\nend. "
+_PROBE = " The FOX,  it's 42nd\n\tin line!? Voilà. ΟΔΟΣ e\u0301 \u0301x\x0b(a-b)\x0c漢字\r\nend. "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import re
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 
@@ -54,3 +58,13 @@ def test_odd_and_empty_input_passes_every_stage_with_its_columns(spark, planted_
         docs = spark.createDataFrame(kept.toArrow())
     expected = [*range(2, len(ODD_TEXTS)), 99] if rows == "odd" else []
     assert rows_of(pack(spark, docs, planted_dir), "doc_id") == list(zip(expected))
+
+
+def test_the_example_in_the_readme_runs_as_it_is_printed(spark):
+    readme = (Path(__file__).parents[2] / "README.md").read_text("utf-8")
+    [example] = re.findall(r"```python\n(from bulkframe\.llm.*?)```", readme, re.DOTALL)
+    texts = [prose(0, 60), f"{prose(1, 60)} {prose(0, 60)}", "too short"]
+    names = {"docs": documents(spark, texts), "tokenizers": os.environ["TOKENIZER_DIR"]}
+    exec(example, names)
+    [sequence] = names["sequences"].collect()
+    assert [part.doc_id for part in sequence.pieces] == [1]
