@@ -1,11 +1,15 @@
 """Write web pages to Zstandard WARC archives, and read such archives.
 
 Tasks stream their own archives, so neither a file nor a group of equal pages is ever held whole.
+
+A large archive is cut into splits at frame boundaries. Each task guesses the first frame of its
+stretch from a magic number and walks the headers to the stretch's end. A guess holds if the walk
+before it ended there; otherwise, as in a payload that is itself an archive, the stretch is walked
+again. So the records are the same however an archive is cut.
 """
 
 from __future__ import annotations
 
-import io
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from bulkframe.errors import TargetError
+from bulkframe.errors import MappingError, TargetError
 from bulkframe.llm.warc_format import (
     ArchiveReader,
     DamagedArchive,
@@ -27,12 +31,14 @@ from bulkframe.llm.warc_format import (
     parse_record,
     write_archive,
 )
+from bulkframe.llm.zstd_frames import FrameFile
 from bulkframe.operators.joins import skew_join
 from bulkframe.sources.folders import Folder, save
 from bulkframe.sources.task_files import open_file, publish_file
 
 SUFFIX = ".warc.zst"
 PAGE_ID_FIELD = "WARC-Page-ID"
+SPLIT_BYTES = 2**27
 
 # The standard's name for a revisit that found the same payload.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -40,6 +46,13 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
 _BATCH_BYTES = 2**22
 _BATCH_ROWS = 2**10
+_SPLITS = pa.schema({
+    "archive": pa.string(),
+    "start": pa.int64(),
+    "stop": pa.int64(),
+    "dictionary": pa.int64(),
+})
+_WALKS = _SPLITS.append(pa.field("limit", pa.int64()))
 _RECORDS = pa.schema({
     "archive": pa.string(),
     "offset": pa.int64(),
@@ -103,24 +116,76 @@ def write_warc(
     return save(planned.mapInArrow(write, "archive string, records bigint"))
 
 
-def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 2**28) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, max_record_bytes: int = 2**28, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """The records of one archive, or of all ``*.warc.zst`` below a folder.
 
     Returns ``archive``, ``offset`` (of the record's frame), ``fault``, ``record_id``,
-    ``record_type``, ``url``, ``fields`` (all headers, by lower-case name) and ``payload``.
+    ``record_type``, ``url``, ``fields`` (all headers, by lower-case name) and ``payload``. An
+    archive of over ``split_bytes`` is read by several tasks, with the same result.
 
-    A record with a wrong version, header, length or digest gives a row with only its place and
-    ``fault``, and reading goes on. A frame that cannot be decoded gives such a row and ends its
-    archive, since the next frame cannot be found. An empty file or folder gives no row.
+    A frame that cannot be decoded, or a record with a wrong version, header, length or digest,
+    gives a row with only its place and ``fault``, and reading goes on with the next frame. An empty
+    file or folder gives no row.
     """
+    if split_bytes < 1:
+        raise MappingError("a split must hold at least one byte")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in _rows_of(batches):
-            yield from _in_batches(_archive_rows(unquote(file["file_path"]), max_record_bytes))
+        for split in _rows_of(batches):
+            yield from _in_batches(_split_rows(max_record_bytes, **split))
 
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = listing.option("pathGlobFilter", f"*{SUFFIX}").load(path)
-    return files.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(_RECORDS))
+    archives = files.select(
+        F.col("_metadata.file_path").alias("archive"),
+        F.lit(0).cast("bigint").alias("start"),
+        F.col("length").alias("stop"),
+        F.lit(None).cast("bigint").alias("dictionary"),
+    )
+    return _splits(archives, split_bytes).mapInArrow(read, from_arrow_schema(_RECORDS))
+
+
+def _splits(archives: DataFrame, split_bytes: int) -> DataFrame:
+    """Runs of whole frames of about ``split_bytes``, each with the place of its ``dictionary``."""
+    size = F.col("stop")
+    splits = archives.where(size <= split_bytes)
+    cuts = F.explode(F.sequence("start", size - 1, F.lit(split_bytes).cast("bigint"))).alias("cut")
+    stretches = archives.where(size > split_bytes).select("archive", size, cuts)
+    if tasks := stretches.count():
+        limit = F.least(F.col("cut") + split_bytes, size).alias("limit")
+        spread = stretches.select("archive", "cut", limit).repartition(tasks)
+        walks = spread.mapInArrow(_guessed_walks, from_arrow_schema(_WALKS))
+        chained = walks.groupBy("archive").applyInArrow(_chained, from_arrow_schema(_SPLITS))
+        splits = splits.union(chained.repartition(tasks))
+    return splits
+
+
+def _guessed_walks(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stretch in _rows_of(stretches):
+        with open_file(unquote(stretch["archive"])) as stream:
+            frames = FrameFile(stream)
+            start = frames.search(stretch["cut"], stretch["limit"])
+            stop, dictionary = frames.walk(start, stretch["limit"])
+        walk = {**stretch, "start": start, "stop": stop, "dictionary": dictionary}
+        yield pa.RecordBatch.from_pylist([walk], _WALKS)
+
+
+def _chained(walks: pa.Table) -> pa.Table:
+    """The splits of one archive, from a row of five values for each of its stretches."""
+    archive = walks["archive"][0].as_py()
+    splits, start, current = [], 0, None
+    with open_file(unquote(archive)) as stream:
+        frames = FrameFile(stream)
+        for walk in walks.sort_by("limit").to_pylist():
+            stop, dictionary = walk["stop"], walk["dictionary"]
+            if walk["start"] != start:
+                stop, dictionary = frames.walk(start, walk["limit"])
+            if stop > start:
+                splits.append({**walk, "start": start, "stop": stop, "dictionary": current})
+            start, current = stop, current if dictionary is None else dictionary
+    return pa.Table.from_pylist(splits, _SPLITS)
 
 
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -158,14 +223,19 @@ def _record_id(page_id: int | None, sha1: bytes) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{sha1.hex()}').urn}>"
 
 
-def _archive_rows(path: str, max_record_bytes: int) -> Iterator[dict]:
-    with io.BufferedReader(open_file(path), _BATCH_BYTES) as stream:
-        frames = ArchiveReader(stream, max_record_bytes)
-        try:
-            for frame in frames:
-                yield {"archive": path, "offset": frames.offset, **_parsed(frame)}
-        except DamagedArchive as fault:
-            yield {"archive": path, "offset": frames.offset, "fault": str(fault)}
+def _split_rows(
+    max_record_bytes: int, archive: str, start: int, stop: int, dictionary: int | None
+) -> Iterator[dict]:
+    path = unquote(archive)
+    with open_file(path) as stream:
+        frames = ArchiveReader(stream, max_record_bytes, start, stop, dictionary)
+        while True:
+            try:
+                for frame in frames:
+                    yield {"archive": path, "offset": frames.offset, **_parsed(frame)}
+                return
+            except DamagedArchive as fault:
+                yield {"archive": path, "offset": frames.offset, "fault": str(fault)}
 
 
 def _parsed(frame: bytes) -> dict:

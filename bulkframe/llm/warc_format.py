@@ -8,18 +8,22 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import io
 import struct
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from itertools import chain
 from typing import BinaryIO
 
 import zstandard
 
-# Magic numbers of the Zstandard format, and the one that WARC sets aside for a dictionary.
-FRAME_MAGIC = 0xFD2FB528
-SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
-DICTIONARY_MAGIC = 0x184D2A5D
+from bulkframe.llm.zstd_frames import (
+    DICTIONARY_MAGIC,
+    FRAME_MAGIC,
+    SKIPPABLE_HEADER,
+    SKIPPABLE_HEADER_BYTES,
+    SKIPPABLE_MAGICS,
+    FrameFile,
+)
 
 # What the WARC standard asks of every record, and of records of certain types.
 VERSIONS = (b"WARC/1.0", b"WARC/1.1")
@@ -89,7 +93,7 @@ def write_archive(stream: BinaryIO, records: Iterable[bytes], level: int = 3) ->
     dictionary = _trained_dictionary(first, level)
     if dictionary is not None:
         content = dictionary.as_bytes()
-        stream.write(struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content)
+        stream.write(struct.pack(SKIPPABLE_HEADER, DICTIONARY_MAGIC, len(content)) + content)
     compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
     count = 0
     for record in chain(first, records):
@@ -99,50 +103,81 @@ def write_archive(stream: BinaryIO, records: Iterable[bytes], level: int = 3) ->
 
 
 class ArchiveReader:
-    """The decoded frames of an archive, one at a time. ``offset`` is where the latest began."""
-
-    def __init__(self, stream: BinaryIO, max_frame_bytes: int):
-        self.offset = 0
-        self._stream = stream
+    """The decoded frames of an archive, one at a time. ``offset`` is where the latest began.
+
+    A damaged frame raises `DamagedArchive`; iterating again goes on behind it. To read a part, give
+    the frame at which to ``start``, where to ``stop``, and the place of the ``dictionary`` before.
+    """
+
+    def __init__(
+        self,
+        stream: BinaryIO,
+        max_frame_bytes: int,
+        start: int = 0,
+        stop: int | None = None,
+        dictionary: int | None = None,
+    ):
+        self.offset = self._next = start
+        self._file = FrameFile(stream)
+        self._stop = self._file.size if stop is None else min(stop, self._file.size)
         self._max_frame_bytes = max_frame_bytes
         self._decompressor = zstandard.ZstdDecompressor()
+        if dictionary is not None:
+            # The part that holds a damaged dictionary reports it.
+            with suppress(DamagedArchive):
+                self._skip(dictionary, self._file.following(dictionary))
 
     def __iter__(self) -> Iterator[bytes]:
-        while header := self._stream.read(8):
-            self.offset = self._stream.tell() - len(header)
-            _require(len(header) == 8, "cut_off")
-            magic, size = struct.unpack("<II", header)
-            if magic in SKIPPABLE_MAGICS:
-                self._skippable(magic, size)
+        while self._next < self._stop:
+            self.offset, self._next = self._next, self._file.following(self._next)
+            if self._file.magic_at(self.offset) in SKIPPABLE_MAGICS:
+                end = self._skip(self.offset, self._next)
             else:
-                _require(magic == FRAME_MAGIC, "bad_frame")
-                self._stream.seek(self.offset)
-                yield self._decode(self._stream)
-
-    def _skippable(self, magic: int, size: int) -> None:
-        _require(size <= self._max_frame_bytes, "too_large")
-        content = self._stream.read(size)
-        _require(len(content) == size, "cut_off")
-        if magic == DICTIONARY_MAGIC:
+                frame, end = self._decode(self.offset, self._next)
+                yield frame
+            if end < self._next:
+                self.offset = end
+                raise DamagedArchive("bad_frame")
+
+    def _skip(self, start: int, stop: int) -> int:
+        """Where a skippable frame ends. A dictionary in it holds for the frames after it."""
+        is_dictionary = self._file.magic_at(start) == DICTIONARY_MAGIC
+        if is_dictionary:
             self._decompressor = zstandard.ZstdDecompressor()
-            if content.startswith(zstandard.FRAME_HEADER):
-                content = self._decode(io.BytesIO(content))
-            self._decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
-
-    def _decode(self, stream: BinaryIO) -> bytes:
-        """Decode one frame and leave ``stream`` just behind it."""
+        first = start + SKIPPABLE_HEADER_BYTES
+        _require(first <= stop, "cut_off")
+        _, size = struct.unpack(SKIPPABLE_HEADER, self._file.read(start, first))
+        _require(size <= self._max_frame_bytes, "too_large")
+        end = first + size
+        _require(end <= stop, "cut_off")
+        if is_dictionary:
+            packed = self._file.magic_at(first) == FRAME_MAGIC
+            content = self._decode(first, end)[0] if packed else self._file.read(first, end)
+            self._decompressor = _decompressor_for(content)
+        return end
+
+    def _decode(self, start: int, stop: int) -> tuple[bytes, int]:
+        """The content of the frame at ``start``, and where it ends."""
+        _require(self._file.magic_at(start) == FRAME_MAGIC, "bad_frame")
         decoded = bytearray()
         try:
             frame = self._decompressor.decompressobj()
             while not frame.eof:
-                compressed = stream.read(_READ_BYTES)
+                compressed = self._file.read(start, min(start + _READ_BYTES, stop))
                 _require(bool(compressed), "cut_off")
+                start += len(compressed)
                 decoded += frame.decompress(compressed)
                 _require(len(decoded) <= self._max_frame_bytes, "too_large")
         except zstandard.ZstdError as error:
             raise DamagedArchive("bad_frame") from error
-        stream.seek(-len(frame.unused_data), io.SEEK_CUR)
-        return bytes(decoded)
+        return bytes(decoded), start - len(frame.unused_data)
+
+
+def _decompressor_for(dictionary: bytes) -> zstandard.ZstdDecompressor:
+    try:
+        return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+    except zstandard.ZstdError as error:
+        raise DamagedArchive("bad_dictionary") from error
 
 
 def _trained_dictionary(records: list[bytes], level: int) -> zstandard.ZstdCompressionDict | None:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import io
+import random
 import struct
+from contextlib import suppress
+from itertools import accumulate, count
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,13 +18,13 @@ from bulkframe import TargetError
 from bulkframe.llm import queries
 from bulkframe.llm.warc import read_warc, write_warc
 from bulkframe.llm.warc_format import (
-    DICTIONARY_MAGIC,
     ArchiveReader,
     DamagedArchive,
     format_record,
     parse_record,
     write_archive,
 )
+from bulkframe.llm.zstd_frames import DICTIONARY_MAGIC, FrameFile
 from bulkframe.plans import expected_sql
 from tests.helpers import assert_matches_sql, rows_of
 from tests.llm.corpus import prose, write_corpus
@@ -39,6 +42,27 @@ def frames(archive: bytes, limit: int = 2**20) -> list[bytes]:
     return list(ArchiveReader(io.BytesIO(archive), limit))
 
 
+def archive_of(records: list[bytes]) -> bytes:
+    stream = io.BytesIO()
+    write_archive(stream, records)
+    return stream.getvalue()
+
+
+def salvaged(archive: bytes) -> tuple[list[bytes], int]:
+    """The frames that can be decoded, and the number of faults between them."""
+    reader, found = ArchiveReader(io.BytesIO(archive), 2**20), []
+    for faults in count():
+        with suppress(DamagedArchive):
+            found.extend(reader)
+            return found, faults
+
+
+def stored_frame(content: bytes) -> bytes:
+    """A frame that holds its content as it is, as a compressor does with what will not shrink."""
+    last_block = (len(content) << 3 | 1).to_bytes(3, "little")
+    return zstandard.FRAME_HEADER + struct.pack("<BI", 0xA0, len(content)) + last_block + content
+
+
 def odd_pages() -> pa.Table:
     html = [None, "", "é" * 500, "é" * 500, "é" * 500, "x" * 999, "x" * 999, prose(0, 200_000)]
     html.append("\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0")
@@ -135,3 +159,48 @@ def test_damage_is_reported_in_place_and_costs_no_sound_record(spark, tmp_path):
         ("b", len(good), "cut_off", None),
         ("c", 0, "bad_frame", None),
     ]
+
+
+@pytest.mark.parametrize("checksum", [False, True])
+def test_headers_alone_tell_where_frames_of_every_kind_of_block_end(checksum):
+    contents = [b"", bytes(400_000), random.Random(0).randbytes(5_000_000), RECORD * 9000, b"x"]
+    compress = zstandard.ZstdCompressor(write_checksum=checksum).compress
+    parts = [*map(compress, contents), skippable(0x184D2A50, zstandard.FRAME_HEADER)]
+    starts = [0, *accumulate(map(len, parts))]
+    file = FrameFile(io.BytesIO(b"".join(parts)))
+    assert [file.following(start) for start in starts[:-1]] == starts[1:]
+    assert frames(b"".join(parts), limit=2**23) == contents
+
+
+def test_any_wrong_byte_costs_at_most_its_own_record_and_is_reported():
+    compress = zstandard.ZstdCompressor(write_checksum=True).compress
+    before, hit, after = map(compress, RECORDS[:3])
+    for place in range(len(hit)):
+        damaged = hit[:place] + bytes([hit[place] ^ 0xFF]) + hit[place + 1 :]
+        found, faults = salvaged(before + damaged + after)
+        assert found == (RECORDS[:3:2] if faults else RECORDS[:3])
+
+
+def test_a_damaged_dictionary_is_reported_and_spares_the_next_archive():
+    archive = archive_of(RECORDS)
+    found, faults = salvaged(archive[:16] + bytes(200) + archive[216:] + archive)
+    assert (found, faults) == (RECORDS, len(RECORDS) + 1)
+
+
+@pytest.mark.parametrize("splits", [3, 24])
+def test_an_archive_gives_the_same_rows_however_it_is_split(spark, tmp_path, splits):
+    inner = b"".join(map(zstandard.compress, RECORDS))
+    nested = format_record(FIELDS | {"WARC-Target-URI": "nested"}, inner)
+    parts = [archive_of(RECORDS[:50]), stored_frame(nested), archive_of(RECORDS[50:])]
+    (tmp_path / "a.warc.zst").write_bytes(b"".join([*parts, b"junk" * 2000, inner[:-9]]))
+    (tmp_path / "b.warc.zst").write_bytes(zstandard.compress(RECORD))
+    size = (tmp_path / "a.warc.zst").stat().st_size
+
+    shown = ("archive", "offset", "fault", "url", "payload")
+    records = read_warc(spark, str(tmp_path), split_bytes=size // splits + 1)
+    rows = rows_of(records.withColumn("task", F.spark_partition_id()), *shown, "task")
+    assert [row[:-1] for row in rows] == rows_of(read_warc(spark, str(tmp_path)), *shown)
+    urls = [str(n) for n in range(len(RECORDS))]
+    expected = [*urls[:50], "nested", *urls[50:], "bad_frame", *urls[:-1], "cut_off", "x"]
+    assert [fault or url for _, _, fault, url, *_ in rows] == expected
+    assert len({row[-1] for row in rows}) > splits // 3 + 1
