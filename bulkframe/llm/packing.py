@@ -37,8 +37,9 @@ def pack_pieces(
     placed whatever its value. Sequence numbers have gaps.
 
     Pieces of equal length take their places in the order of ``doc_id`` and ``piece``. A repeated
-    row gets a place of its own. Other columns are kept, but for those that the result names. A
-    length that is null or not from 1 to ``capacity`` raises `InputError`.
+    row gets a place of its own, and rows without ``doc_id`` are dealt by their place in the input.
+    Other columns are kept, but for those that the result names. A length that is null or not from 1
+    to ``capacity`` raises `InputError`.
     """
     if min(capacity, shard_pieces) < 1:
         raise MappingError("the capacity and the size of a shard must be at least 1")
@@ -56,7 +57,8 @@ def pack_pieces(
     def pack(shard: pa.Table) -> pa.Table:
         return _places(shard, capacity, search_steps)
 
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), count // shard_pieces + 1)
+    lot = F.xxhash64(F.coalesce("doc_id", "row"), "piece")
+    shard = F.pmod(lot, count // shard_pieces + 1)
     shards = lengths.withColumn("shard", shard).groupBy("shard")
     places = shards.applyInArrow(pack, "row bigint, sequence_id bigint, offset bigint")
     return rows.join(places, "row").select("given.*", "sequence_id", "offset")

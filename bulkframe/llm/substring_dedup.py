@@ -71,7 +71,9 @@ def remove_repeated_passages(
         return _without_repeats(block, _flat(shared["hashes"]), window_words)
 
     def by_block():
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).groupBy("block")
+        # Rows without an id are dealt by their text, or they would all be one block.
+        lot = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+        return texts.withColumn("block", F.pmod(lot, blocks)).groupBy("block")
 
     sent = by_block().applyInArrow(send, "bucket bigint, hashes array<bigint>, block bigint")
     shared = sent.groupBy("bucket").applyInArrow(_shared, "block bigint, hashes array<bigint>")

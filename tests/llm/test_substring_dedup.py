@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from bulkframe import MappingError
 from bulkframe.llm import queries
@@ -72,6 +73,16 @@ def test_a_repeated_row_repeats_its_windows_and_a_null_id_passes(spark):
     assert rows_of(result, "doc_id", "kept_text") == [(None, "c d"), (1, ""), (1, "")]
 
 
+def test_rows_without_an_id_are_spread_over_tasks(spark):
+    texts = [prose(n % 50, 9) for n in range(60)]
+    docs = documents(spark, texts, doc_id=[None] * len(texts))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = remove_repeated_passages(docs, 4, block_bytes=300)
+        rows = rows_of(result.select("kept_text", F.spark_partition_id()))
+    assert [kept for kept, _ in rows] == sorted(row[-1] for row in by_hand(texts, 4))
+    assert len({task for _, task in rows}) > 3
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_words_loses_nothing(spark, texts):
     assert rows_of(remove_repeated_passages(documents(spark, texts))) == by_hand(texts, 35)
