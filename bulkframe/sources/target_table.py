@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from bulkframe.errors import BulkError, ConflictError, MappingError, verify_count
 from bulkframe.functions.columns import check_names, named
 from bulkframe.sources.commit_log import Commit, CommitLog
-from bulkframe.sources.folders import NewFolder, unique_name
+from bulkframe.sources.folders import Folder, NewFolder, unique_name
 from bulkframe.sources.sizes import estimated_tasks
 
 SCHEMA = "target_schema"
@@ -35,11 +36,15 @@ SCHEMA = "target_schema"
 # Up to this many tasks may each write a file for every schema, which saves a shuffle.
 DIRECT_WRITE_TASKS = 16
 
+# A data folder of this size is worth listing and opening on its own.
+SMALL_FOLDER_BYTES = 2**25
+
 _FOLDER = "schema_folder"
 _UNSAFE_IN_PATH = "[^A-Za-z0-9_]"
 _READABLE_LENGTH = 40
 _DIGEST_LENGTH = 16
 _PAIRED = "paired "
+_COMPACTION = {"compaction": True}
 
 
 def schema_folder(schema: str) -> str:
@@ -117,6 +122,7 @@ class TargetTable:
         self._rows_per_file = rows_per_file
         self._log = CommitLog(spark, f"{path}/_commits")
         self._last_scan: tuple[list[str] | None, DataFrame | None] = (None, None)
+        self._part_bytes: dict[str, int] = {}
         if self.per_schema and self._divider not in self.columns.names:
             divider = T.StructField(self._divider, T.StringType())
             self.columns = T.StructType([divider, *self.columns])
@@ -137,7 +143,7 @@ class TargetTable:
 
     def read_since(self, version: int) -> DataFrame:
         """The rows that all commits after ``version`` added."""
-        return self._scan([part for each in self._log.newest_first(version) for part in each.added])
+        return self._scan([part for each in self.history(version) for part in each.added])
 
     def misplaced_rows(self) -> DataFrame:
         """The rows that lie in the folder of a schema other than their own."""
@@ -152,12 +158,15 @@ class TargetTable:
         """The number of commits so far. Ask for it before reading what a write depends on."""
         return self._log.version()
 
-    def history(self) -> Iterator[Commit]:
-        """The commits, newest first, each read only when it is asked for."""
-        return self._log.newest_first()
+    def history(self, after: int = 0) -> Iterator[Commit]:
+        """The commits ``after`` a version, newest first, each read only when it is asked for.
+
+        Those of `compact` are left out, since they change no row.
+        """
+        return (each for each in self._log.newest_first(after) if each.details != _COMPACTION)
 
     def commits(self) -> list[Commit]:
-        """Every commit so far, oldest first."""
+        """The whole `history`, oldest first."""
         return list(self.history())[::-1]
 
     def committed(self, label: str | None) -> Commit | None:
@@ -199,6 +208,25 @@ class TargetTable:
         """Empty some schemas, or the whole table."""
         return self._swap([], None if schemas is None else map(schema_folder, schemas), None, None)
 
+    def compact(self, min_folders: int = 2, small_bytes: int = SMALL_FOLDER_BYTES) -> int:
+        """Merge the small folders of each schema that has ``min_folders`` of them; return how many.
+
+        No row changes, labels stay committed, and readers and appends may run meanwhile. If another
+        writer retires one of the folders first, nothing is merged. Nor is the latest write ever,
+        which `commit_both` may still have to undo.
+        """
+        parts = self._small_parts(max(min_folders, 2), small_bytes)
+        if not parts:
+            return 0
+        # The files say which columns there are, since a table may be opened with only some.
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        with self._stage(reader.parquet(*map(self._locate, parts)), gather=True) as write:
+            while set(parts) <= set(self._log.live_parts(version := self.version())):
+                with suppress(ConflictError):
+                    self.commit([write], retire=parts, details=_COMPACTION, based_on=version)
+                    return len(parts)
+        return 0
+
     def reserve_ids(self, count: int, above: int = 0, schema: str | None = None) -> int:
         """The first of ``count`` consecutive ids over ``above`` that no other writer will get.
 
@@ -218,29 +246,12 @@ class TargetTable:
 
     def retired_paths(self) -> list[str]:
         """The folders that no longer count, for housekeeping to remove once readers are done."""
-        return [self._locate(part) for commit in self.commits() for part in commit.retired]
+        commits = reversed(list(self._log.newest_first()))
+        return [self._locate(part) for commit in commits for part in commit.retired]
 
     def stage(self, rows: DataFrame, expected_rows: int | None = None) -> StagedWrite:
         """Write rows out of sight, and check that the files hold as many as were produced."""
-        rows = self._complete(rows)
-        folder = NewFolder(self.spark, f"{self.path}/data")
-        try:
-            produced = self._write(rows, folder.path)
-            if self.per_schema:
-                parts = [f"{folder.name}/{name}" for name in folder.names()]
-            else:
-                parts = [folder.name]
-            stored = self._scan(parts)
-            verify_count("rows stored", produced, stored.count())
-            if expected_rows is not None:
-                verify_count("rows produced", expected_rows, produced)
-        except BaseException:
-            folder.discard()
-            raise
-        if not produced:
-            folder.discard()
-            return StagedWrite(self._scan([]), 0, [], folder)
-        return StagedWrite(stored, produced, parts, folder)
+        return self._stage(self._complete(rows), expected_rows)
 
     def commit(
         self,
@@ -283,13 +294,48 @@ class TargetTable:
         retire = self._live_parts(schema_folders)
         return self.commit(writes, retire=retire, label=label, based_on=based_on)
 
-    def _write(self, rows: DataFrame, path: str) -> int:
+    def _small_parts(self, min_folders: int, small_bytes: int) -> list[str]:
+        parts = self._live_parts()
+        if len(parts) < min_folders:
+            return []
+        latest, sizes, small = set(next(self.history()).added), self._part_bytes, defaultdict(list)
+        self._part_bytes = sizes = {
+            part: sizes.get(part) or Folder(self.spark, self._locate(part)).size() for part in parts
+        }
+        for part in parts:
+            if sizes[part] < small_bytes and part not in latest:
+                small[part.partition("/")[2]].append(part)
+        return [part for own in small.values() if len(own) >= min_folders for part in own]
+
+    def _stage(
+        self, rows: DataFrame, expected_rows: int | None = None, gather: bool = False
+    ) -> StagedWrite:
+        folder = NewFolder(self.spark, f"{self.path}/data")
+        try:
+            produced = self._write(rows, folder.path, gather)
+            if self.per_schema:
+                parts = [f"{folder.name}/{name}" for name in folder.names()]
+            else:
+                parts = [folder.name]
+            stored = self._scan(parts)
+            verify_count("rows stored", produced, stored.count())
+            if expected_rows is not None:
+                verify_count("rows produced", expected_rows, produced)
+        except BaseException:
+            folder.discard()
+            raise
+        if not produced:
+            folder.discard()
+            return StagedWrite(self._scan([]), 0, [], folder)
+        return StagedWrite(stored, produced, parts, folder)
+
+    def _write(self, rows: DataFrame, path: str, gather: bool) -> int:
         partitions = [_FOLDER] if self.per_schema else []
         if self.per_schema:
             rows = rows.select("*", _schema_partition(named(self._divider)))
-        if self.per_schema and estimated_tasks(rows) > DIRECT_WRITE_TASKS:
+        if gather or (self.per_schema and estimated_tasks(rows) > DIRECT_WRITE_TASKS):
             # Rebalancing gathers small schemas into few files and splits a large one among tasks.
-            rows = rows.hint("rebalance", _FOLDER)
+            rows = rows.hint("rebalance", *partitions)
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("rows"))
         writer = counted.write.option("maxRecordsPerFile", self._rows_per_file)

@@ -3,8 +3,9 @@
 Each takes in what has arrived, unit by unit, and returns its table. Run again with the same
 ``out_dir``, after a crash or on a schedule, it continues from its saved progress. No result
 depends on how the stream is cut or ordered, and no row is ever too late. Keys that must not come
-twice are kept in Spark's state store, so no unit reads what earlier ones wrote. Each unit that
-inserts or looks up is one event in the table ``operation_events``.
+twice are kept in Spark's state store, so no unit searches what earlier ones wrote. Each unit that
+inserts or looks up is one event in the table ``operation_events``. The small folders that units
+leave are merged as they gather, so reading a table costs by its size and not by its age.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ from bulkframe.streaming.units import catch_up, stream_parquet
 
 LEDGER_TEXT = TableMapping.of(**dict.fromkeys(LEDGER_ENTRY.names, types.TEXT))
 
+# A schema's small folders are merged once there are so many.
+COMPACT_FROM_FOLDERS = 16
+
 _ITEM_IDS = "item_id bigint, load_id bigint"
 _SECONDS_PER_DAY = 86_400
 
@@ -62,7 +66,7 @@ def stream_import_products(
         return table.commit([write], label=label, details=vars(result))
 
     items = _arriving_items(workspace, data_dir, SHIPPED_PRODUCT)
-    _serve(workspace, "import", items, metrics.INSERT, load)
+    _serve(workspace, "import", items, metrics.INSERT, load, [table, null_items])
     return table.read()
 
 
@@ -84,7 +88,7 @@ def stream_import_for_customers(
         return table.append(routing.accepted(rows), label=label)
 
     items = _arriving_items(workspace, data_dir, BASIC_PRODUCT)
-    _serve(workspace, "route", items, metrics.INSERT, route)
+    _serve(workspace, "route", items, metrics.INSERT, route, [table, quarantine])
     both = table.read().unionByName(quarantine.read(), allowMissingColumns=True)
     disposition = F.coalesce("refusal", F.lit(LOADED)).alias("disposition")
     return both.select("item_id", "load_id", disposition, SCHEMA, "sku", "price")
@@ -104,7 +108,7 @@ def stream_safe_retry(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     keyed = _arriving_items(workspace, data_dir, mapping).where(F.col("sku").isNotNull())
     items = as_items(keyed).of(calls).rows.select(table.columns.names)
-    _serve(workspace, "insert_new", items, metrics.INSERT, insert_new, once_per=BUSINESS_KEY)
+    _serve(workspace, "insert_new", items, metrics.INSERT, insert_new, [table], BUSINESS_KEY)
     return table.read().select(*BUSINESS_KEY, "item_id", "id", "price")
 
 
@@ -121,7 +125,7 @@ def stream_filter_by_keys(
     def keep_matches(unit: DataFrame, label: str) -> Commit:
         return table.append(find_rows(unit, wanted, ["sku"]), label=label)
 
-    _serve(workspace, "filter", items, metrics.LOOKUP, keep_matches)
+    _serve(workspace, "filter", items, metrics.LOOKUP, keep_matches, [table])
     return table.read()
 
 
@@ -145,7 +149,7 @@ def stream_key_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     # A usable key counts once for its lookup, and one that is set aside once for its id.
     keys = keys.withColumn("key_id", F.when(F.col("refusal").isNotNull(), F.col("key_id")))
     identity = ["lookup_id", "sku", "key_id"]
-    _serve(workspace, "answer", keys, metrics.LOOKUP, answer, once_per=identity)
+    _serve(workspace, "answer", keys, metrics.LOOKUP, answer, [found, unusable], once_per=identity)
     return found.read()
 
 
@@ -161,7 +165,7 @@ def stream_copy_import(spark: SparkSession, data_dir: str, out_dir: str | None =
         return copy_csv.import_files(records, LEDGER_TEXT, table, quarantine, label=label)
 
     files = _arriving(workspace, data_dir, "copy_files", "file_id", "declared_rows", "content")
-    _serve(workspace, "stage", files, metrics.INSERT, stage, once_per=["file_id"])
+    _serve(workspace, "stage", files, metrics.INSERT, stage, [table, quarantine], ["file_id"])
     return table.read()
 
 
@@ -195,9 +199,13 @@ def _serve(
     stream: DataFrame,
     operation: str,
     handle: Callable[[DataFrame, str], Commit],
+    written: Sequence[TargetTable],
     once_per: Sequence[str] = (),
 ) -> None:
-    """`catch_up` from the checkpoint ``name``, with each unit observed as one call."""
+    """`catch_up` from the checkpoint ``name``, with each unit observed as one call.
+
+    The tables that are ``written`` are compacted between units.
+    """
     log = workspace.operation_log()
 
     def observed(unit: DataFrame, label: str) -> None:
@@ -205,6 +213,8 @@ def _serve(
             call.row_count = handle(unit, label).row_count
             if operation == metrics.INSERT:
                 call.batches = WriteResult.of(call.row_count, DEFAULT_BATCH_SIZE).batches
+        for table in (*written, log.table):
+            table.compact(COMPACT_FROM_FOLDERS)
 
     try:
         catch_up(stream, workspace.checkpoint(name), observed, once_per=once_per)
