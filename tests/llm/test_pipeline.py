@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from bulkframe import Workspace
+from tests.dying_tasks import rows_despite_dying_tasks
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_of, write_corpus
 
@@ -46,6 +47,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir, t
     }
 
 
+def test_tasks_that_die_and_run_again_change_nothing(spark, planted_dir):
+    [packed] = rows_despite_dying_tasks([corpus_pipeline.run], planted_dir)
+    assert packed == rows_of(corpus_pipeline.run(spark, planted_dir))
+
+
 @pytest.mark.parametrize("rows", ["odd", "empty"])
 def test_odd_and_empty_input_passes_every_stage_with_its_columns(spark, planted_dir, rows):
     texts = [*ODD_TEXTS, "sent twice", "sent twice", "nameless"]

@@ -26,7 +26,8 @@ from bulkframe.llm.warc_format import (
 )
 from bulkframe.llm.zstd_frames import DICTIONARY_MAGIC, FrameFile
 from bulkframe.plans import expected_sql
-from tests.helpers import assert_matches_sql, rows_of
+from tests.dying_tasks import rows_despite_dying_tasks
+from tests.helpers import assert_matches_sql, rows_of, sql_rows
 from tests.llm.corpus import prose, write_corpus
 
 FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:a>", "WARC-Date": "2025"}
@@ -78,6 +79,11 @@ def test_the_job_returns_what_its_sql_says(spark, sample_dir, tmp_path, pages):
     assert_matches_sql(job(spark, folder), expected_sql(job), folder)
 
 
+def test_a_task_that_dies_after_writing_its_archive_doubles_no_record(tmp_path):
+    folder, job = write_corpus(tmp_path, pages=odd_pages()), queries.warc_roundtrip
+    assert rows_despite_dying_tasks([job], folder) == [sorted(sql_rows(expected_sql(job), folder))]
+
+
 def test_payloads_come_back_exactly_and_revisits_name_their_response(spark, tmp_path):
     pages = spark.createDataFrame(odd_pages())
     nameless = pages.where("page_id = 0").withColumn("page_id", F.lit(None))
