@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bulkframe import TargetTable, Workspace
@@ -87,3 +88,18 @@ def test_a_stream_merges_the_folders_of_its_units(spark, odd_dir, tmp_path, monk
     job = jobs.stream_import_products
     assert_matches_sql(job(spark, odd_dir, tmp_path), expected_sql(job), odd_dir)
     assert Workspace(spark, tmp_path).table("product", "item_id bigint").retired_paths()
+
+
+def test_a_stream_that_dies_just_after_merging_loses_and_doubles_nothing(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    compact, job = TargetTable.compact, jobs.stream_import_products
+
+    def compact_then_crash(table, min_folders):
+        if compact(table):
+            raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(TargetTable, "compact", compact_then_crash)
+        job(spark, odd_dir, tmp_path)
+    assert_matches_sql(job(spark, odd_dir, tmp_path), expected_sql(job), odd_dir)
