@@ -42,16 +42,23 @@ class MixTarget:
 
     ``budget_tokens`` is the size of the mix. By default it is that of the corpus, or as much of it
     as ``max_epochs`` allows at the target entropy.
+
+    The smallest sources, which together hold less than ``minor_share`` of the tokens, limit neither
+    budget nor exponent, or one stray document could shrink the mix to almost nothing. Their weights
+    stop at ``max_epochs``, and the other sources share what that leaves.
     """
 
     entropy_bits: float | None = None
     evenness: float = 0.75
     max_epochs: float = 4.0
     budget_tokens: int | None = None
+    minor_share: float = 0.01
 
     def __post_init__(self) -> None:
-        if not 0 <= self.evenness <= 1 or self.max_epochs <= 0 or (self.budget_tokens or 0) < 0:
-            raise MappingError("evenness must be from 0 to 1, and epochs and budget positive")
+        if not (0 <= self.evenness <= 1 and 0 <= self.minor_share <= 1):
+            raise MappingError("evenness and minor_share must be from 0 to 1")
+        if self.max_epochs <= 0 or (self.budget_tokens or 0) < 0:
+            raise MappingError("epochs and budget must be positive")
 
 
 @dataclass(frozen=True)
@@ -98,17 +105,19 @@ def mix_sources(
     # However many sources there are, n tokens allow fewer than sqrt(2n) distinct totals.
     histogram = totals.groupBy("source_tokens").count().toArrow().sort_by("source_tokens")
     exponent, scale, budget = _solve(*(column.to_numpy() for column in histogram.columns), target)
-    weight = F.pow("source_tokens", exponent) / scale
-    quota = F.least(F.round(weight * budget), F.floor(F.col("source_tokens") * target.max_epochs))
+    supply = F.col("source_tokens") * target.max_epochs
+    weight = F.least(F.pow("source_tokens", exponent) / scale, supply / max(budget, 1))
+    quota = F.least(F.round(weight * budget), F.floor(supply))
     sources = totals.select("*", weight.alias("weight"), quota.cast("bigint").alias("quota"))
     return Mix(exponent, budget, sources.drop("name"), _draws(sized, sources, block_tokens, seed))
 
 
 def _solve(sizes: np.ndarray, sources: np.ndarray, target: MixTarget) -> tuple[float, float, int]:
-    """The exponent, the sum of all sizes raised to it, and the budget."""
+    """For ascending sizes: the exponent, the divisor that normalises weights, and the budget."""
     if not len(sizes):
         return 1.0, 1.0, 0
-    corpus = int(sizes @ sources)
+    corpus, supply = int(sizes @ sources), target.max_epochs * sizes
+    limiting = np.searchsorted(np.cumsum(sizes * sources), target.minor_share * corpus)
 
     def weights(exponent: float) -> np.ndarray:
         return sizes**exponent / (sizes**exponent @ sources)
@@ -117,7 +126,8 @@ def _solve(sizes: np.ndarray, sources: np.ndarray, target: MixTarget) -> tuple[f
         return -(weights(exponent) * np.log2(weights(exponent))) @ sources
 
     def largest_budget(exponent: float) -> int:
-        return round(target.max_epochs * (sizes / weights(exponent)).min())
+        quotas = supply[limiting] * (sizes / sizes[limiting]) ** exponent
+        return round(np.minimum(quotas, supply) @ sources)
 
     wanted = target.entropy_bits
     if wanted is None:
@@ -130,7 +140,14 @@ def _solve(sizes: np.ndarray, sources: np.ndarray, target: MixTarget) -> tuple[f
     elif budget > largest_budget(1.0):
         raise MappingError("the budget is more than max_epochs times the corpus")
     exponent = _bisect(lambda trial: largest_budget(trial) >= budget, 1.0, towards=exponent)
-    return exponent, float(sizes**exponent @ sources), budget
+
+    powers, ceilings = sizes**exponent, supply / max(budget, 1)
+    scale = _bisect(
+        lambda trial: np.minimum(powers / trial, ceilings) @ sources >= 1 - 1e-12,
+        powers[limiting] / ceilings[limiting],
+        towards=powers @ sources,
+    )
+    return exponent, float(scale), budget
 
 
 def _bisect(holds: Callable[[float], bool], holds_at: float, towards: float) -> float:

@@ -70,6 +70,28 @@ def test_the_repetition_limit_raises_the_exponent_or_else_shrinks_the_budget(spa
         mix_sources(skewed, MixTarget(max_epochs=2, budget_tokens=42_001))
 
 
+@pytest.mark.parametrize(("max_epochs", "least_budget"), [(1, 6000), (4, 10_001)])
+def test_a_stray_source_stops_at_the_repetition_limit_and_shrinks_nothing(
+    spark, max_epochs, least_budget
+):
+    names = ["large"] * 700 + ["small"] * 300 + ["stray"]
+    docs = documents(spark, ["word " * 9] * 1000 + [None], source=names)
+    mix = mix_sources(docs, MixTarget(max_epochs=max_epochs))
+    weights = dict(rows_of(mix.sources, "source", "weight"))
+    assert mix.budget_tokens >= least_budget
+    assert sum(weights.values()) == pytest.approx(1, abs=1e-4)
+    assert weights["large"] / weights["small"] == pytest.approx((7 / 3) ** mix.exponent, rel=1e-3)
+    drawn = dict(rows_of(mix.draws.groupBy("source").sum("n_tokens")))
+    assert drawn["stray"] == max_epochs
+    assert drawn == pytest.approx({n: w * mix.budget_tokens for n, w in weights.items()}, abs=6)
+
+
+@pytest.mark.parametrize("fault", [{"minor_share": -0.1}, {"evenness": 2}, {"max_epochs": 0}])
+def test_an_unusable_target_is_refused(fault):
+    with pytest.raises(MappingError):
+        MixTarget(**fault)
+
+
 def test_a_single_source_with_odd_rows_is_drawn_once(spark):
     texts = [*ODD_TEXTS, prose(0, 100_000), "twice", "twice", "nameless"]
     docs = documents(spark, texts, doc_id=[*range(len(texts) - 3), 99, 99, None])
