@@ -37,9 +37,9 @@ def pack_pieces(
     placed whatever its value. Sequence numbers have gaps.
 
     Pieces of equal length take their places in the order of ``doc_id`` and ``piece``. A repeated
-    row gets a place of its own, and rows without ``doc_id`` are dealt by their place in the input.
-    Other columns are kept, but for those that the result names. A length that is null or not from 1
-    to ``capacity`` raises `InputError`.
+    row gets a place of its own. Where ids are missing or repeated, rows are dealt by their place in
+    the input, so no id can swell a shard. Other columns are kept, but for those that the result
+    names. A length that is null or not from 1 to ``capacity`` raises `InputError`.
     """
     if min(capacity, shard_pieces) < 1:
         raise MappingError("the capacity and the size of a shard must be at least 1")
@@ -50,14 +50,15 @@ def pack_pieces(
     )
     lengths = rows.select("row", "given.doc_id", "given.piece", "given.length")
     fits = F.col("length").between(1, capacity)
-    count, sound = lengths.agg(F.count("*"), F.count_if(fits)).first()
+    tallies = F.count("*"), F.count_if(fits), F.count_distinct("doc_id", "piece")
+    count, sound, named = lengths.agg(*tallies).first()
     if sound < count:
         raise InputError("length_out_of_range", "length")
 
     def pack(shard: pa.Table) -> pa.Table:
         return _places(shard, capacity, search_steps)
 
-    lot = F.xxhash64(F.coalesce("doc_id", "row"), "piece")
+    lot = F.xxhash64("doc_id", "piece") if named == count else F.xxhash64("row")
     shard = F.pmod(lot, count // shard_pieces + 1)
     shards = lengths.withColumn("shard", shard).groupBy("shard")
     places = shards.applyInArrow(pack, "row bigint, sequence_id bigint, offset bigint")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from bulkframe.errors import MappingError
 from bulkframe.functions.columns import total
 from bulkframe.llm.texts import Words, as_lists, bounds_of, count_in, hashes_of, whole_text
+from bulkframe.sources.folders import save
 
 BLOCK_BYTES = 2**22
 BLOCKS_PER_BUCKET = 2
@@ -59,9 +60,7 @@ def remove_repeated_passages(
     """
     if not 1 <= window_words <= MAX_WINDOW_WORDS:
         raise MappingError(f"a window must have from 1 to {MAX_WINDOW_WORDS} words")
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    size = texts.agg(total(F.octet_length("text") + _ROW_BYTES)).first()[0]
-    blocks = size // block_bytes + 1
+    texts, blocks = _with_lots(docs, block_bytes)
     buckets = blocks // BLOCKS_PER_BUCKET + 1
 
     def send(block: pa.Table) -> pa.Table:
@@ -71,15 +70,26 @@ def remove_repeated_passages(
         return _without_repeats(block, _flat(shared["hashes"]), window_words)
 
     def by_block():
-        # Rows without an id are dealt by their text, or they would all be one block.
-        lot = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-        return texts.withColumn("block", F.pmod(lot, blocks)).groupBy("block")
+        block = F.pmod(F.xxhash64("lot"), blocks).alias("block")
+        return texts.select("doc_id", "text", block).groupBy("block")
 
     sent = by_block().applyInArrow(send, "bucket bigint, hashes array<bigint>, block bigint")
     shared = sent.groupBy("bucket").applyInArrow(_shared, "block bigint, hashes array<bigint>")
     return by_block().cogroup(shared.groupBy("block")).applyInArrow(remove, _RESULT)
 
 
+def _with_lots(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The texts, each with a ``lot`` that no other row has, and how many blocks they fill."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    tallies = total(F.octet_length("text") + _ROW_BYTES), F.count("*"), F.count_distinct("doc_id")
+    size, rows, ids = texts.agg(*tallies).first()
+    blocks = size // block_bytes + 1
+    if ids == rows:
+        return texts.withColumn("lot", F.col("doc_id")), blocks
+    # Saved before use, so that a task that runs again cannot number the rows differently.
+    return save(texts.withColumn("lot", F.monotonically_increasing_id())), blocks
+
+
 def _window_hashes(
     words: Words, starts: np.ndarray, width: int, *bases: int
 ) -> Iterator[np.ndarray]:

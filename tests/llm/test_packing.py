@@ -148,8 +148,9 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
         pack_pieces(pieces, 8)
 
 
-def test_pieces_without_an_id_are_spread_over_shards(spark):
-    pieces = spark.range(200).selectExpr("bigint(null) AS doc_id", "0 AS piece", "1L AS length")
+@pytest.mark.parametrize("doc_id", ["bigint(null)", "7L"])
+def test_pieces_without_an_id_of_their_own_are_spread_over_shards(spark, doc_id):
+    pieces = spark.range(200).selectExpr(f"{doc_id} AS doc_id", "0 AS piece", "1L AS length")
     packed = pack_pieces(pieces, capacity=200, shard_pieces=50)
     # All would fit into one sequence, so each shard makes just one.
     sizes = [size for _, size in rows_of(packed.groupBy("sequence_id").count())]

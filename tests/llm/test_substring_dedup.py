@@ -73,9 +73,10 @@ def test_a_repeated_row_repeats_its_windows_and_a_null_id_passes(spark):
     assert rows_of(result, "doc_id", "kept_text") == [(None, "c d"), (1, ""), (1, "")]
 
 
-def test_rows_without_an_id_are_spread_over_tasks(spark):
-    texts = [prose(n % 50, 9) for n in range(60)]
-    docs = documents(spark, texts, doc_id=[None] * len(texts))
+@pytest.mark.parametrize(("doc_id", "distinct_texts"), [(None, 50), (7, 1)])
+def test_rows_without_an_id_of_their_own_are_spread_over_tasks(spark, doc_id, distinct_texts):
+    texts = [prose(n % distinct_texts, 9) for n in range(60)]
+    docs = documents(spark, texts, doc_id=[doc_id] * len(texts))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = remove_repeated_passages(docs, 4, block_bytes=300)
         rows = rows_of(result.select("kept_text", F.spark_partition_id()))
