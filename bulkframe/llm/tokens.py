@@ -22,8 +22,11 @@ from bulkframe.llm.texts import Words, as_lists, chunks, whole_text
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 2**22
+# In a script without spaces a word is a whole paragraph, so length is bounded as well as number.
 _REMEMBERED_WORDS = 750_000
+_REMEMBERED_WORD_BYTES = 48
+
+_CHUNK_BYTES = 2**22
 _FINAL_PUNCTUATION = r"([A-Za-zß-öø-ÿ])([.,;:!?]+)$"
 _PROBE = " The FOX,  it's 42nd\n\tin line!? Voilà. ΟΔΟΣ e\u0301 \u0301x\x0b(a-b)\x0c漢字\r\nend. "
 
@@ -72,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word once, where that gives the same ids.
+    """A tokenizer that encodes each distinct short word once, where that gives the same ids.
 
     It does for a tokenizer that drops white space, folds case and parts letters from punctuation,
     which a probe text shows. Any other tokenizer is given the texts as they are.
@@ -127,5 +130,7 @@ class Encoder:
             ids = [token.id for token in self._tokenizer.model.tokenize(word)]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        self._known[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word.encode()) <= _REMEMBERED_WORD_BYTES:
+            self._known[word] = packed
         return packed

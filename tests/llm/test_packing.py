@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import struct
+import tracemalloc
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -101,6 +102,18 @@ def test_remembering_words_changes_no_id(name, texts):
     assert tokenizers(name)[1].encode(pa.array(texts)) == expected
 
 
+def test_texts_without_spaces_leave_nothing_behind_in_the_encoder():
+    encoder = tokenizers(queries.TOKENIZER_FILE)[1]
+    texts = [f"{n}{'漢字' * 500}" for n in range(200)]
+    assert encoder.encode(pa.array(texts[:1])) == [as_bytes(ids_of(texts[0]))]
+    batch = pa.array(texts)
+    tracemalloc.start()
+    encoder.encode(batch)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < batch.nbytes / 4
+
+
 def test_the_job_cuts_as_the_tokenizer_says_and_wastes_no_sequence(spark, sample_dir):
     expected = []
     for doc_id, text in sql_rows("SELECT doc_id, text FROM documents ORDER BY 1", sample_dir):
