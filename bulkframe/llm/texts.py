@@ -40,6 +40,11 @@ def chunks(
         start = stop
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed, which a worker would otherwise keep between its tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_udf(
     function: Callable[..., pa.Array], returns: str, **chunk_bounds: int
 ) -> Callable[..., Column]:
@@ -47,7 +52,9 @@ def text_udf(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0], **chunk_bounds)
-        return pa.concat_arrays([function(*(each[part] for each in columns)) for part in parts])
+        results = [function(*(each[part] for each in columns)) for part in parts]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, returns)
 

@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bulkframe.errors import MappingError
-from bulkframe.llm.texts import Words, as_lists, chunks, whole_text
+from bulkframe.llm.texts import Words, as_lists, chunks, release_memory, whole_text
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
 # In a script without spaces a word is a whole paragraph, so length is bounded as well as number.
-_REMEMBERED_WORDS = 750_000
+_REMEMBERED_WORDS = 300_000
 _REMEMBERED_WORD_BYTES = 48
 
-_CHUNK_BYTES = 2**22
 _FINAL_PUNCTUATION = r"([A-Za-zß-öø-ÿ])([.,;:!?]+)$"
 _PROBE = " The FOX,  it's 42nd\n\tin line!? Voilà. ΟΔΟΣ e\u0301 \u0301x\x0b(a-b)\x0c漢字\r\nend. "
 
@@ -51,7 +50,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.
         encoder = shared.value.setdefault("encoder", Encoder(shared.value["definition"]))
         for batch in batches:
-            for part in chunks(batch["text"], _CHUNK_BYTES):
+            for part in chunks(batch["text"]):
                 encoded = [ids + end for ids in encoder.encode(batch["text"][part])]
                 rows, pieces, contents = zip(*(
                     (row, start // step, ids[start : start + step])
@@ -63,6 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
                     "piece": pa.array(pieces, pa.int32()),
                     "ids": pa.array(contents, pa.binary()),
                 })
+            release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, ids binary").select(
