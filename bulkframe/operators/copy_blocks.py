@@ -10,6 +10,8 @@ Bytes are handled as Latin-1 text, in which a cut through a character does no ha
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,24 @@ _BYTEWISE = "ISO-8859-1"
 _BLOCK = ["file_id", "block_id"]
 
 
-def split_blocks(blocks: DataFrame) -> DataFrame:
+def split_blocks(
+    blocks: DataFrame, fetch: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """The records, as in `operators.copy_csv`, of rows ``(file_id, block_id, content)``.
 
     A file is the ``content`` of its blocks in the order of the integer ``block_id``. A block that
     comes again counts once. No task holds more than a block or a record.
+
+    Blocks that any task can read may come without ``content``, each once. Then ``fetch`` adds that
+    column to the rows it is given, and no block's content is shuffled.
     """
-    texts = blocks.select(*_BLOCK, F.decode("content", _BYTEWISE).alias("text"))
-    fragments = save(_fragments(texts.dropDuplicates(_BLOCK).join(_block_starts(texts), _BLOCK)))
+    if fetch:
+        placed = _as_text(fetch(_block_starts(_as_text(fetch(blocks)))))
+    else:
+        texts = _as_text(blocks.select(*_BLOCK, "content"))
+        # Spark may take the blocks for far smaller than they are, and would then broadcast them.
+        placed = texts.dropDuplicates(_BLOCK).join(_block_starts(texts).hint("merge"), _BLOCK)
+    fragments = save(_fragments(placed))
     broken = fragments.where(~F.col("sound")).select("file_id").distinct()
 
     # A stray quote would make one record of the rest of its file, so such files are not gathered.
@@ -57,6 +69,10 @@ def split_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _as_text(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("text", F.decode("content", _BYTEWISE)).drop("content")
+
+
 def _block_starts(texts: DataFrame) -> DataFrame:
     """Whether each block starts and ends inside quotes, and the records ``before`` it."""
     text, odd = F.col("text"), F.col("odd")

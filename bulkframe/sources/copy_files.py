@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bulkframe.functions.columns import div
 from bulkframe.operators.copy_blocks import split_blocks
@@ -92,16 +94,20 @@ def read_records(
     places = listing.where(size > whole_file_bytes).select(file_id, block_ids)
     if count := places.count():
         tasks = max(count // _BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism)
-        blocks = _read_blocks(places.repartition(tasks, "file_id", "block_id"), BLOCK_BYTES)
-        records = records.unionByName(split_blocks(blocks))
+        fetch = partial(_read_blocks, block_bytes=BLOCK_BYTES, tasks=tasks)
+        records = records.unionByName(split_blocks(places, fetch))
     return records.unionByName(hidden_files(spark, path), allowMissingColumns=True)
 
 
-def _read_blocks(places: DataFrame, block_bytes: int) -> DataFrame:
-    def read(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for place in (row for chunk in chunks for row in chunk.to_pylist()):
-            with open_file(unquote(place["file_id"])) as stream:
-                content = stream.read_at(block_bytes, place["block_id"] * block_bytes)
-            yield pa.RecordBatch.from_pylist([{**place, "content": content}])
+def _read_blocks(places: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
+    """Deal the places out to ``tasks``, and only then add the ``content`` of each."""
 
-    return places.mapInArrow(read, "file_id string, block_id bigint, content binary")
+    def read(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            for row, place in enumerate(chunk.to_pylist()):
+                with open_file(unquote(place["file_id"])) as stream:
+                    content = stream.read_at(block_bytes, place["block_id"] * block_bytes)
+                yield chunk.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
+
+    columns = T.StructType([*places.schema, T.StructField("content", T.BinaryType())])
+    return places.repartition(tasks, "file_id", "block_id").mapInArrow(read, columns)

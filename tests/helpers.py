@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -65,6 +66,14 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def exchanges(frame: DataFrame) -> list[tuple[str, set[str]]]:
+    """Each ``Exchange`` and ``BroadcastExchange`` that is planned, with the columns it carries."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(frame._jdf.queryExecution(), "formatted")
+    found = re.findall(r"^\(\d+\) (\w*Exchange)\s*\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return [(kind, set(re.findall(r"(\w+)#", columns))) for kind, columns in found]
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
 

@@ -11,12 +11,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from bulkframe import ColumnSpec, TableMapping, Workspace, read_copy_csv, types, write_copy_csv
+from bulkframe.operators.copy_blocks import split_blocks
 from bulkframe.operators.copy_csv import QUARANTINE_COLUMNS, verify_batches
 from bulkframe.plans import copy_csv, expected_sql
 from bulkframe.plans.catalog import INSPECTION, Catalog
 from bulkframe.sources.copy_files import read_records
+from bulkframe.sources.folders import save
 from bulkframe.sources.task_files import publish_file
-from tests.helpers import assert_matches_sql, rows_of, sql_rows
+from tests.helpers import assert_matches_sql, exchanges, rows_of, sql_rows
 
 PAIR = TableMapping([ColumnSpec("id", types.INT, nullable=False), ColumnSpec("text", types.TEXT)])
 
@@ -87,6 +89,33 @@ def test_reading_in_blocks_equals_reading_whole(spark, tmp_path, monkeypatch, bl
     assert rows_of(read_records(spark, str(tmp_path), whole_file_bytes=0)) == rows_of(whole)
 
 
+@pytest.fixture
+def block_moves(monkeypatch) -> list[str]:
+    """Gets the name of each exchange that is planned to carry the bytes of blocks."""
+    moves = []
+
+    def watched_save(rows):
+        moves.extend(kind for kind, columns in exchanges(rows) if columns & {"content", "text"})
+        return save(rows)
+
+    monkeypatch.setattr("bulkframe.operators.copy_blocks.save", watched_save)
+    return moves
+
+
+def test_the_blocks_of_a_file_are_neither_broadcast_nor_shuffled(spark, tmp_path, block_moves):
+    (tmp_path / "rows.csv").write_text('1,"a\nb"\n2,c\n')
+    records = read_records(spark, str(tmp_path), whole_file_bytes=0)
+    assert rows_of(records, "record_no", "record") == [(1, '1,"a\nb"'), (2, "2,c")]
+    assert block_moves == []
+
+
+def test_blocks_that_look_small_to_spark_are_not_broadcast(spark, block_moves):
+    content = "CAST(repeat(id || ',a\\n', 1000) AS binary) AS content"
+    blocks = spark.range(3).selectExpr("1 AS file_id", "id AS block_id", content)
+    assert split_blocks(blocks).count() == 3000
+    assert "BroadcastExchange" not in block_moves
+
+
 def test_files_that_spark_would_pass_over_are_never_lost_silently(spark, tmp_path):
     inbox = tmp_path / "inbox"
     for name in ("_b.csv", "march/.c.csv", "_april/d.csv", "_SUCCESS", "march/_SUCCESS"):
