@@ -165,7 +165,7 @@ class _StackedKeys:
         stored: DataFrame | None,
         calls: DataFrame | None,
     ):
-        self._call, self._order = feed.call, F.col(feed.order)
+        self._call, self._order, self._order_name = feed.call, F.col(feed.order), feed.order
         self._rules = rules
         self._stored = stored
         self._scope = [SCHEMA] if stored is not None and SCHEMA in stored.columns else []
@@ -183,21 +183,31 @@ class _StackedKeys:
         return faults.select(self._call, self._order, "spared", "rule")
 
     def all_faults(self) -> DataFrame:
-        """Keys are judged once for each call, and only the bad ones are joined back to the rows."""
-        uses = self._used.groupBy(self._key).agg(
-            F.min(self._order).alias("_first"), F.count("*").alias("_uses")
-        )
-        holder = F.when(~F.col("_taken"), F.col("_first")).alias("_holder")
-        bad = self._with_taken(uses).where("_taken OR _uses > 1").select(*self._key, holder)
-        spared = self._order.eqNullSafe(F.col("_holder")).cast("int").alias("spared")
+        """Every use of a key is a fault but its holder's, so only ids travel back to the rows."""
+        ids = [self._call, self._order, "rule"]
+        uses = self._used.select(*ids, F.lit(0).alias("spared"))
+        holders = self._holders().select(*ids, F.lit(1).alias("spared"))
         return (
-            skew_join(self._used, bad, self._key)
-            .groupBy(self._call, self._order, spared, "rule")
-            .count()
-            .where(F.col("count") > F.col("spared"))
-            .drop("count")
+            uses.union(holders)
+            .where(F.col(self._call).isNotNull())
+            .groupBy(*ids)
+            .agg(F.count_if(F.col("spared") == 0).alias("_uses"), F.max("spared").alias("spared"))
+            .where("_uses > spared")
+            .select(self._call, self._order, "spared", "rule")
         )
 
+    def _holders(self) -> DataFrame:
+        """A call's first use of each key that is not stored. Hot keys fold before the shuffle."""
+        first = F.min(self._order).alias(self._order_name)
+        if self._stored is not None:
+            held = self._stack(self._stored, *self._scope)
+            if held.dtypes == self._used.select(self._key).dtypes:
+                # Each call is a whole schema, so the stored keys can share the shuffle of the uses.
+                held = held.withColumn("_taken", F.lit(True))
+                claims = self._used.unionByName(held, allowMissingColumns=True).groupBy(self._key)
+                return claims.agg(first, F.max("_taken").alias("_taken")).where("_taken IS NULL")
+        return self._with_taken(self._used.groupBy(self._key).agg(first)).where("NOT _taken")
+
     def _with_taken(self, uses: DataFrame) -> DataFrame:
         """Add ``_taken``: whether a stored row has the key."""
         if self._stored is None:

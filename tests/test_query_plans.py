@@ -6,11 +6,15 @@ import re
 
 import pytest
 
-from bulkframe.operators.loads import judge_loads
+from bulkframe import TableMapping, Workspace, types
+from bulkframe.operators.constraints import Unique, not_null, violations
+from bulkframe.operators.feed import Feed
+from bulkframe.operators.loads import insert_with_quarantine, judge_loads
 from bulkframe.operators.lookup import find_rows
+from bulkframe.operators.positions import fold_copies
 from bulkframe.plans import audits, copy_csv, encodings, imports, lookups, mappings
 from bulkframe.plans.catalog import BASIC_PRODUCT, Catalog
-from tests.helpers import final_plan, settings
+from tests.helpers import exchanges, final_plan, rows_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -83,3 +87,33 @@ def test_a_lookup_shuffles_each_side_once_unless_keys_must_fold(spark, odd_dir,
     found = find_rows(target, keys, ["sku"], hot_keys=hot_keys)
     assert planned_at_scale(spark, found).count("Exchange") == shuffles
     assert found.count() == target.join(keys.select("sku").distinct(), "sku").count()
+
+
+def test_the_unique_keys_of_a_schema_are_shuffled_once(spark):
+    sent = [("a", 1, "x"), ("a", 2, "x"), ("a", 3, "y"), ("b", 4, "y"), ("b", 4, "y")]
+    rows = spark.createDataFrame(sent, "target_schema string, item_id long, sku string")
+    stored = spark.createDataFrame([("a", "y")] * 2, "target_schema string, sku string")
+    found = violations(Feed(rows, "target_schema", "item_id"), [Unique("sku")], stored)
+    assert [kind for kind, columns in exchanges(found) if "_key0" in columns] == ["Exchange"]
+    assert rows_of(found, "item_id", "spared") == [(2, 0), (3, 0), (4, 1)]
+
+
+def test_a_load_with_quarantine_folds_only_items_whose_id_repeats(spark, tmp_path, monkeypatch):
+    folded = []
+
+    def watched_fold(rows, ids):
+        folded.extend(rows_of(rows, *ids))
+        return fold_copies(rows, ids)
+
+    monkeypatch.setattr("bulkframe.operators.loads.fold_copies", watched_fold)
+    sent = [(7, 1, "x"), (7, 1, "x"), (7, 2, "x"), (7, 3, None), (7, None, "y"), (7, None, "y")]
+    rows = spark.createDataFrame(sent, "load_id long, item_id long, sku string")
+    calls = spark.sql("SELECT 7L AS load_id, 'a' AS target_schema, string(NULL) AS refusal")
+    workspace, mapping = Workspace(spark, tmp_path), TableMapping.of(sku=types.TEXT)
+    table = workspace.table("product", "item_id long, sku string")
+    quarantine = workspace.table("quarantine", "item_id long, sku string, disposition string")
+    feed, rules = Feed(rows, "load_id", "item_id"), [not_null("sku"), Unique("sku")]
+    insert_with_quarantine(calls, feed, mapping, table, quarantine, rules)
+    assert rows_of(table.read()) == [(None, "y"), (1, "x")]
+    assert rows_of(quarantine.read()) == [(2, "x", "23505"), (3, None, "23502")]
+    assert folded == [(None,), (None,), (1,), (1,)]
